@@ -1,0 +1,129 @@
+"""Landing responses and log files exactly once as they arrive.
+
+What has landed is remembered by the target tables themselves, not in the state store, which would have to keep a
+second copy of every payload for ever. A batch reads only the stored runs or dates that it touches.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airstar.functions.json_text import OBJECT, VALID, json_verdict
+from airstar.operators.dedup import first_by_key
+from airstar.operators.joins import range_of, rows_not_in
+from airstar.plans.extract import HTTP_OK
+from airstar.plans.landing import imported_log
+from airstar.runtime import concurrently, materialize, run_folder
+from airstar.schemas import BIGINT, DOUBLE, FEEDS, POLL_KEY, STRING, TIMESTAMP, struct
+from airstar.sources.inputs import Inputs
+from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
+from airstar.sources.quarantine import Quarantine
+from airstar.sources.tables import AppendTable
+from airstar.streaming.jobs import Replay, StreamJob, backfill
+
+ENTRY_IDENTITY = ("feed", "city", "ingested_at")
+
+_POLL = struct(run_at=TIMESTAMP, lat=DOUBLE, lon=DOUBLE)
+_HALF = struct(response_id=BIGINT, received_at=TIMESTAMP, body=STRING)
+LANDED_POLLS = struct(
+    _POLL,
+    weather_response_id=BIGINT,
+    pollution_response_id=BIGINT,
+    weather_body=STRING,
+    pollution_body=STRING,
+    landed_at=TIMESTAMP,
+)
+
+
+class PollPairing:
+    """Lands a poll once each feed has sent a good response for it, using each feed's first good one.
+
+    A half whose partner has not come yet waits in a table, for as long as it takes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.landed = AppendTable(spark, f"{path}/landed", LANDED_POLLS)
+        self._waiting = AppendTable(spark, f"{path}/waiting", struct(_POLL, weather=_HALF, pollution=_HALF))
+
+    def job(self, responses: DataFrame) -> StreamJob:
+        return StreamJob(responses, self.write_batch)
+
+    def write_batch(self, responses: DataFrame, batch_id: int) -> None:
+        good = responses.dropna(subset=POLL_KEY).where(
+            (F.col("http_status") == HTTP_OK) & (json_verdict(F.col("body"), OBJECT) == VALID)
+        )
+        arrived = good.select(
+            *POLL_KEY,
+            *[F.when(F.col("feed") == feed, F.struct(*_HALF.names)).alias(feed) for feed in FEEDS],
+            F.lit(True).alias("is_new"),
+        )
+        same_runs = range_of(responses, "run_at")
+        waiting = self._waiting.read(before=batch_id).where(same_runs).withColumn("is_new", F.lit(False))
+        touched = (
+            waiting.unionByName(arrived)
+            .groupBy(*POLL_KEY)
+            .agg(*[F.min(feed).alias(feed) for feed in FEEDS], F.bool_or("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        polls = materialize(rows_not_in(touched, self.landed.read(before=batch_id).where(same_runs), POLL_KEY))
+
+        is_complete = F.isnotnull("weather") & F.isnotnull("pollution")
+        landing = polls.where(is_complete).select(
+            *POLL_KEY,
+            *[F.col(f"{feed}.{field}").alias(f"{feed}_{field}") for field in ("response_id", "body") for feed in FEEDS],
+            F.greatest("weather.received_at", "pollution.received_at").alias("landed_at"),
+        )
+        writes = [(self.landed, landing), (self._waiting, polls.where(~is_complete))]
+        concurrently(self.spark, [partial(table.append, rows, batch_id) for table, rows in writes])
+
+
+class LogFileImport:
+    """Lands each entry of arriving log files once, although a rewritten file repeats all its earlier entries.
+
+    An entry is identified by its feed, city and timestamp. Entries without a readable timestamp are kept apart in
+    ``undated``, and files that are not sound in ``quarantine``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.log = imported_log(spark, f"{path}/log")
+        self.undated = AppendTable(spark, f"{path}/undated", ENTRIES)
+        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+
+    def job(self, files: DataFrame) -> StreamJob:
+        """``files`` has one row per file; ``keyed_logs.scan_log_files`` watches a folder for them."""
+        return StreamJob(files, self.write_batch)
+
+    def write_batch(self, files: DataFrame, batch_id: int) -> None:
+        parsed = parse_log_files(files)
+
+        def land() -> None:
+            dated = parsed.entries.where(F.isnotnull("ingested_at"))
+            landed = self.log.read(before=batch_id).where(range_of(dated, "ingest_date"))
+            unseen = rows_not_in(dated, landed, ENTRY_IDENTITY)
+            self.log.append(first_by_key(unseen, ENTRY_IDENTITY, FILE_ORDER), batch_id)
+
+        set_aside = partial(self.undated.append, parsed.entries.where(F.isnull("ingested_at")), batch_id)
+        concurrently(self.spark, [land, set_aside, partial(self.quarantine.add, parsed.unreadable, batch_id)])
+
+
+def stream_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed responses, land each poll whose two halves are good, and read the landed polls back."""
+    folder = run_folder(spark, "stream_land_polls")
+    responses = Replay(Inputs(spark, data_dir).feed_responses(), "response_id", f"{folder}/responses")
+    pairing = PollPairing(spark, folder)
+    backfill(pairing.job(responses.stream), f"{folder}/progress", responses)
+    return pairing.landed.read()
+
+
+def stream_import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log files, land each entry once, and list the landed entries with the file that first had them."""
+    folder = run_folder(spark, "stream_import_log_files")
+    files = Replay(Inputs(spark, data_dir).log_files(), "file_id", f"{folder}/files")
+    importer = LogFileImport(spark, folder)
+    backfill(importer.job(files.stream), f"{folder}/progress", files)
+    return importer.log.read().select(*ENTRY_IDENTITY, "file_id", "observed_at")
