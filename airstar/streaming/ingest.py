@@ -22,7 +22,7 @@ from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.tables import AppendTable
-from airstar.streaming.jobs import Replay, StreamJob, backfill
+from airstar.streaming.runner import Replay, StreamJob, backfill
 
 ENTRY_IDENTITY = ("feed", "city", "ingested_at")
 

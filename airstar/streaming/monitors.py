@@ -13,7 +13,7 @@ from airstar.runtime import materialize, run_folder
 from airstar.schemas import BIGINT, DATE, DOUBLE, FEEDS, POLLUTION, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
 from airstar.sources.tables import KeyedTable
-from airstar.streaming.jobs import StreamJob, backfill, replay_logs
+from airstar.streaming.runner import StreamJob, backfill, replay_logs
 
 DAYS = struct(city=STRING, date=DATE, entries=BIGINT, mean_pm2_5=DOUBLE, max_pm2_5=DOUBLE, worst_aqi=BIGINT)
 CONDITIONS = struct(

@@ -36,7 +36,7 @@ from airstar.schemas import DIMENSIONS, ENVELOPE, FEEDS, LOG_ORDER, LOGS, POLLUT
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import StarStore
 from airstar.sources.tables import COMMIT, AppendTable
-from airstar.streaming.jobs import StreamJob, backfill, replay_logs
+from airstar.streaming.runner import StreamJob, backfill, replay_logs
 
 
 class _Digest(NamedTuple):
