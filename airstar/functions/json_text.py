@@ -14,6 +14,9 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 OBJECT, ARRAY = "{", "["
 VALID, EMPTY, MALFORMED, WRONG_SHAPE = "valid", "empty", "malformed", "wrong_shape"
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_FIELDS = "array<struct<name: string, value: string>>"
+
 
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one standard JSON value.
@@ -74,36 +77,60 @@ def _is_struct_list(layout: DataType) -> bool:
     return isinstance(layout, ArrayType) and isinstance(layout.elementType, StructType)
 
 
-def json_members(text: Column, prefix: Column) -> Column:
-    """The members of a JSON object as an array of ``(name, json)``, with ``prefix`` before each name."""
-    return F.transform(
-        F.map_entries(F.from_json(text, "map<string, variant>")),
-        lambda member: F.struct(
-            F.concat(prefix, member["key"]).alias("name"), F.to_json(member["value"]).alias("json")
-        ),
-    )
+def json_shape(text: Column) -> Column:
+    """Valid JSON with every string value emptied and every plain number made 55 if whole and 5.5 if not.
+
+    Texts with the same fields and kinds of value get the same shape, so a feed's many texts have few shapes.
+    """
+    without_strings = F.regexp_replace(text, rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")', "$1$2$3")
+    up_to_number = rf'\G((?:[^"\d-]++|"{_CHARACTERS}"|[\d.-]++[eE][+-]?\d++)*+)'
+    return F.regexp_replace(without_strings, up_to_number + r"-?\d++(?:(\.)0*+\d++|\.0++)?", r"$1\5$2\5")
 
 
-def flatten_members(members: Column, max_depth: Column) -> Column:
-    """Replace every object among ``members`` by its own members, at any depth, joining names with underscores.
+def flatten_json(text: Column, list_name: Column, element_name: Column, prefix: str = "") -> Column:
+    """The non-null values of a valid JSON object as an array of ``(name, value)``, with no layout known beforehand.
 
-    ``max_depth`` may be any upper bound on the nesting, such as the number of opening braces in the text.
+    Objects are flattened at any depth, joining names with underscores; if two values get the same name, the first
+    is kept. The top-level array ``list_name`` gives way to its first object, under ``element_name``. Other arrays
+    stay whole. A value is JSON text, except that a string is unescaped and has only its opening quote.
+    Top-level fields whose name does not start with ``prefix`` are skipped.
     """
 
-    def is_object(member: Column) -> Column:
-        return member["json"].startswith(OBJECT)
+    def members(json: Column, prefix: Column) -> Column:
+        def renamed(member: Column) -> Column:
+            return F.struct(F.concat(prefix, F.substr(member["key"], F.lit(2))).alias("name"), member["value"])
+
+        return F.transform(F.map_entries(F.from_json(json, "map<string, string>")), renamed).cast(_FIELDS)
+
+    def hoisted(field: Column) -> Column:
+        first = F.when(field["value"].startswith(ARRAY + OBJECT), F.get_json_object(field["value"], "$[0]"))
+        is_list = (field["name"] == list_name) & field["value"].startswith(ARRAY)
+        return F.when(is_list, F.struct(element_name.alias("name"), first.alias("value"))).otherwise(field)
+
+    def is_object(field: Column) -> Column:
+        return field["value"].startswith(OBJECT)
+
+    def opened(field: Column) -> Column:
+        children = members(field["value"], F.concat(field["name"], F.lit("_")))
+        return F.when(is_object(field), children).otherwise(F.array(field))
 
-    def opened(member: Column) -> Column:
-        children = json_members(member["json"], F.concat(member["name"], F.lit("_")))
-        return F.when(is_object(member), children).otherwise(F.array(member))
+    def one_level_down(fields: Column, _: Column) -> Column:
+        return F.when(F.exists(fields, is_object), F.flatten(F.transform(fields, opened))).otherwise(fields)
 
-    def one_level_down(level: Column, _: Column) -> Column:
-        return F.when(F.exists(level, is_object), F.flatten(F.transform(level, opened))).otherwise(level)
+    def once_per_name(fields: Column) -> Column:
+        names = fields["name"]
+        firsts = F.filter(fields, lambda field, position: F.array_position(names, field["name"]) == position + 1)
+        return F.when(F.size(F.array_distinct(names)) == F.size(fields), fields).otherwise(firsts)
 
-    start = members.cast("array<struct<name: string, json: string>>")
-    return F.aggregate(F.array_repeat(F.lit(0), max_depth), start, one_level_down)
+    # Read as text, "5" and 5 look the same. So every string, keys included, first gets a quote inside its quotes.
+    marked = F.regexp_replace(text, f'"({_CHARACTERS}")', r'"\\"$1')
+    top_level = F.transform(members(marked, F.lit("")), hoisted).cast(_FIELDS)
+    wanted = F.filter(top_level, lambda field: field["name"].startswith(prefix))
+    # There cannot be more levels than opening braces.
+    leaves = F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{"))), wanted, one_level_down)
+    return let(F.filter(leaves, lambda leaf: leaf["value"].isNotNull()), once_per_name)
 
 
-def json_number(text: Column) -> Column:
-    """The text of a single valid JSON value as a double, or null if the value is no number."""
-    return F.when(F.contains(F.lit("-0123456789"), F.left(text, F.lit(1))), text.cast("double"))
+def json_number(value: Column) -> Column:
+    """A value from ``flatten_json`` as a double, or null if it is no number."""
+    return F.when(F.contains(F.lit("-0123456789"), F.left(value, F.lit(1))), value.cast("double"))

@@ -21,7 +21,7 @@ from airstar.plans import (
     schema_drift,
     transform,
 )
-from airstar.quality import coverage, feeds, star_audit
+from airstar.quality import coverage, feeds, service_health, star_audit
 from airstar.streaming import ingest, monitors, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -41,6 +41,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         extract.poll_feeds,
         landing.append_raw_log,
         landing.import_keyed_logs,
+        landing.export_keyed_logs,
         landing.salvage_corrupt_logs,
         landing.quarantine_corrupt_json,
     ],
@@ -110,6 +111,9 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         feeds.poll_gaps,
         feeds.arrival_delays,
         feeds.measure_quality,
+        feeds.stuck_readings,
+        service_health.request_outcomes,
+        service_health.geocode_drift,
         coverage.approx_coverage_counts,
         star_audit.audit_star_integrity,
         star_audit.location_history,

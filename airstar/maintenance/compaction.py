@@ -17,6 +17,7 @@ from airstar.sources.tables import SnapshotTable
 
 def compact_log(log: DataFrame, path: str) -> DataFrame:
     """Write the first entry of each city and payload, with the number of ``copies`` it stands for; read it back."""
+    log = log.drop("copies")
     kept = count_copies(log, "entry_id", incidental=columns_except(log, ["entry_id", "city", "payload"]))
     compacted = SnapshotTable(log.sparkSession, path, kept.schema)
     compacted.replace(kept)

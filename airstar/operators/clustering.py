@@ -20,12 +20,12 @@ def k_means(rows: DataFrame, vector: str, k: int, max_misplaced_share: float = 0
     There are ``k`` clusters, or one per distinct vector if those are fewer. The search ends once at most
     ``max_misplaced_share`` of the rows are nearer to another cluster's mean than to their own.
     """
-    seeds = rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector).take(k)
+    seeds = _seeds(rows, vector, k)
     if not seeds:
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
     # ``means`` are always the means of the clusters that ``centres`` form.
-    centres = [seed[vector] for seed in seeds]
+    centres = seeds
     means, _ = _step(rows, vector, centres, centres)
     while True:
         had_empty_cluster = len(means) < len(seeds)
@@ -40,6 +40,10 @@ def k_means(rows: DataFrame, vector: str, k: int, max_misplaced_share: float = 0
     return clustered.withColumn("distance", F.sqrt(F.get(_squared_distances(vector, means), "cluster_no")))
 
 
+def _seeds(rows: DataFrame, vector: str, k: int) -> list[Centre]:
+    return [row[vector] for row in rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector).take(k)]
+
+
 def _step(rows: DataFrame, vector: str, centres: list[Centre], earlier: list[Centre]) -> tuple[list[Centre], float]:
     """The means of the non-empty clusters around ``centres``, and the share of rows that ``earlier`` put elsewhere."""
     clusters = (

@@ -31,7 +31,13 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add, as nulls, the columns of ``schema`` that the rows lack."""
+    missing = [field for field in schema if field.name not in rows.columns]
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in missing]
+    return rows.selectExpr("*", *nulls) if missing else rows
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return with_missing_columns(spark.range(1).select(), schema).limit(0)

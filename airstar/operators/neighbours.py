@@ -14,12 +14,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstar.functions.geo import EARTH_RADIUS_KM, position_km
 from airstar.operators.columns import union_by_name
 from airstar.operators.components import connected_components
 from airstar.operators.joins import join_null_safe
 from airstar.runtime import materialize
 
-EARTH_RADIUS_KM = 6371.0
 MAX_PLACES_COMPARED = 32
 
 _AXES = ("x", "y", "z")
@@ -38,7 +38,7 @@ def neighbourhoods(points: DataFrame, radius_km: float, max_compared: int = MAX_
     places = materialize(
         points.groupBy("lat", "lon")
         .agg(F.count("*").alias("weight"))
-        .withColumns(_position())
+        .withColumns(position_km("lat", "lon"))
         .withColumn("clique", _clique_number(clique_side))
     )
     reached = _reached_cliques(places, reach, 2 * clique_side, max_compared)
@@ -98,12 +98,6 @@ def _squared_length(component: str) -> Column:
     return F.expr(" + ".join(f"power({component.format(axis)}, 2)" for axis in _AXES))
 
 
-def _position() -> dict[str, Column]:
-    lat, lon = F.radians("lat"), F.radians("lon")
-    directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return {axis: direction * EARTH_RADIUS_KM for axis, direction in zip(_AXES, directions, strict=True)}
-
-
 def _cell(side: float) -> Column:
     return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstar.operators.columns import columns_except
@@ -26,21 +26,64 @@ _POSITION_BITS = 33
 def assign_surrogate_keys(
     rows: DataFrame, key: str, order: Sequence[str], start: int = 0, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Number the rows densely from ``start`` by ``order``, which must tell all rows apart.
+    """Number the rows densely from ``start`` by ``order``, in which only identical rows may tie.
 
     The result has ``key`` followed by the ``keep`` columns: by default, all but those of ``order``.
     """
     keep = columns_except(rows, order) if keep is None else keep
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_order.select(F.monotonically_increasing_id().alias(key), *keep))
-    slice_no = F.shiftright(key, _POSITION_BITS).cast("int")
-    position = F.col(key).bitwiseAND((1 << _POSITION_BITS) - 1)
-
-    # One count per partition is all that leaves the executors.
-    sizes = dict(placed.groupBy(slice_no).count().collect())
-    first_keys = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    first_key = F.get(F.expr(f"array({', '.join(f'{first}L' for first in first_keys)})"), slice_no)
-    return placed.withColumn(key, first_key + position)
+    return placed.withColumn(key, _dense(F.col(key), _first_keys(placed, start)))
+
+
+def explode_with_keys(
+    rows: DataFrame,
+    key: str,
+    array: str,
+    *,
+    group: Sequence[str],
+    order: Sequence[str] = (),
+    crowded: Column | bool = False,
+    start: int = 0,
+) -> DataFrame:
+    """Replace ``array`` by its non-null elements and number the resulting rows densely from ``start``.
+
+    They are numbered by ``group``, then by position in the array, then by ``order``. The outcome is that of exploding
+    first and then calling ``assign_surrogate_keys``, but rows are shuffled and stored before they multiply. For that
+    a group has to stay in one slice, so ``crowded`` must be true throughout any group that may be too large for one;
+    those are exploded first after all. The ``group`` and ``order`` columns are dropped.
+    """
+    keep = columns_except(rows, [array, *group, *order])
+    is_crowded = F.lit(crowded)
+    cuts = [*group, "_early_position", *[F.when(is_crowded, F.col(name)) for name in order]]
+    sliced = materialize(
+        rows.select("*", F.posexplode_outer(F.when(is_crowded, F.col(array))).alias("_early_position", "_early"))
+        .withColumn(array, F.when(~is_crowded, F.col(array)))
+        .repartitionByRange(*cuts)
+        .sortWithinPartitions(*group, "_early_position", *order)
+    )
+    exploded = (
+        sliced.select("*", F.posexplode_outer(array).alias("_late_position", "_late"))
+        .withColumn("_position", F.coalesce("_early_position", "_late_position"))
+        .withColumn(array, F.coalesce("_early", "_late"))
+        .where(F.isnotnull(array))
+    )
+    placed = exploded.sortWithinPartitions(*group, "_position", *order).select(
+        F.monotonically_increasing_id().alias(key), array, *keep
+    )
+    return placed.withColumn(key, _dense(F.col(key), _first_keys(exploded, start)))
+
+
+def _first_keys(sliced: DataFrame, start: int) -> list[int]:
+    """The key at which each slice starts. One count per slice is all that leaves the executors."""
+    slices = sliced.rdd.getNumPartitions()
+    sizes = dict(sliced.groupBy(F.spark_partition_id()).count().collect()) if slices > 1 else {}
+    return list(accumulate((sizes.get(number, 0) for number in range(slices - 1)), initial=start))
+
+
+def _dense(row_id: Column, first_keys: list[int]) -> Column:
+    firsts = F.expr(f"array({', '.join(f'{first}L' for first in first_keys)})")
+    return F.get(firsts, F.shiftright(row_id, _POSITION_BITS).cast("int")) + row_id % (1 << _POSITION_BITS)
 
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.operators.columns import columns_matching, union_by_name
+from airstar.operators.columns import union_by_name
 from airstar.operators.dedup import first_by_key
 from airstar.operators.joins import broadcast_if_small, join_null_safe
-from airstar.plans.facts import POLLUTION_MEASURES
+from airstar.plans.normalize import measure_columns
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import (
     BIGINT,
@@ -18,6 +18,7 @@ from airstar.schemas import (
     DOUBLE,
     LOCATION_DIM,
     POLLUTANTS_FACT,
+    POLLUTION,
     STAR_TABLES,
     WEATHER_FACT,
     Dimension,
@@ -53,7 +54,8 @@ def reload_from_files(files: DataFrame, table: StarTable, warehouse: Warehouse,
     rows = join_null_safe(records, bad_files, ["file_id"], "left_anti").drop("is_valid")
     rejected = _rejected(_files_for(files, table).join(bad_files, "file_id", "left_semi"), "invalid_record")
     warehouse.prepare(table.name, rows.schema)
-    concurrently(files.sparkSession, [partial(warehouse.reload, table.name, rows), partial(quarantine.add, rejected)])
+    reload = partial(warehouse.load, table.name, rows, truncate=True)
+    concurrently(files.sparkSession, [reload, partial(quarantine.add, rejected)])
 
 
 class DeliveredStars:
@@ -136,7 +138,7 @@ def consolidate_readings(files: DataFrame) -> DataFrame:
         return first_by_key(records, keys, order).drop(*order).dropna()
 
     facts = _records_for(files, POLLUTANTS_FACT).where("is_aligned")
-    measures = columns_matching(facts, POLLUTION_MEASURES)
+    measures = measure_columns(facts, POLLUTION)
     readings = facts.groupBy("batch_id", "location_sk", "date_sk", *measures).count()
     for dimension in (LOCATION_DIM, DATE_DIM):
         readings = join_null_safe(readings, members(dimension), ["batch_id", dimension.key])

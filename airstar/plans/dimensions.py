@@ -42,8 +42,10 @@ def _members(dimension: Dimension, entries: Entries) -> tuple[DataFrame, Sequenc
     if dimension is DATE_DIM:
         hours = entries.hours.select("hour_rank", epoch_to_timestamp("hour_start").alias("date_time"))
         return hours.withColumns(calendar_parts(F.col("date_time"))), ["hour_rank"]
-    sightings = entries.sightings.select(*dimension.attributes, *entries.order)
-    return first_by_key(sightings, [dimension.natural_key], entries.order), entries.order
+    columns = [*dimension.attributes, *entries.order]
+    if dimension is LOCATION_DIM:
+        return entries.sightings.where("condition_no = 1").select(*columns), entries.order
+    return first_by_key(entries.sightings.select(*columns), [dimension.natural_key], entries.order), entries.order
 
 
 def build_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:

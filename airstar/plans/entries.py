@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstar.functions.times import floor_to_hour
-from airstar.operators.dedup import distinct_rows
+from airstar.operators.dedup import distinct_rows, first_by_key
 from airstar.operators.joins import broadcast_if_small, join_null_safe
 from airstar.operators.ordered import assign_surrogate_keys
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, flatten_pollution, flatten_weather
@@ -30,8 +30,8 @@ TIME_ROLES = (READING_TIME, *OBSERVATION_TIMES)
 class Entries:
     """Flat observations and readings of the cities that both feeds know.
 
-    ``sightings`` sums the observations up: the combinations of location and condition attributes, each at its first
-    occurrence. The ``order`` columns, which all three frames have, define what "first" means.
+    ``sightings`` sums the observations up: each city's first observation of each condition, as ``rank_sightings``
+    returns them. The ``order`` columns, which all three frames have, define what "first" means.
     """
 
     observations: DataFrame
@@ -42,8 +42,9 @@ class Entries:
     @classmethod
     def from_logs(cls, weather_log: DataFrame, pollution_log: DataFrame, order: Sequence[str] = LOG_ORDER) -> Entries:
         observations, readings = flatten_weather(weather_log), flatten_pollution(pollution_log)
-        sightings = materialize(of_cities(sightings_in(observations, order), readings.select("city").distinct()))
-        cities = broadcast_if_small(sightings.select("city").distinct())
+        polled = readings.groupBy("city").agg(F.count("*").alias("city_readings"))
+        sightings = materialize(rank_sightings(first_sightings(observations, order).join(polled, "city"), order))
+        cities = broadcast_if_small(sightings.where("condition_no = 1").select("city"))
         return cls(of_cities(observations, cities), of_cities(readings, cities), sightings, order)
 
     @cached_property
@@ -61,11 +62,21 @@ class Entries:
         return rows.select(F.inline(F.array(*hours)), *self.order).where(F.isnotnull("hour_start"))
 
 
-def sightings_in(observations: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Shrink observations to the few that can be the first of a city or of a condition."""
+def first_sightings(observations: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The location and condition attributes of each city's first observation of each condition."""
     *leading, last = order
     attributes = [*LOCATION_DIM.attributes, *WEATHER_DIM.attributes]
-    return observations.groupBy(*attributes, *leading).agg(F.min(last).alias(last))
+    # Attributes rarely change, so this hash aggregation leaves few rows for the sorting one that follows.
+    contenders = observations.groupBy(*attributes, *leading).agg(F.min(last).alias(last))
+    return first_by_key(contenders, ["city", "weather_id"], order)
+
+
+def rank_sightings(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``condition_no``, which counts a city's few conditions from 1, and ``city_order``, the place of its first."""
+    in_city = Window.partitionBy("city").orderBy(*order)
+    return sightings.withColumns(
+        {"condition_no": F.row_number().over(in_city), "city_order": F.first(F.struct(*order)).over(in_city)}
+    )
 
 
 def of_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:

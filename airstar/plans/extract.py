@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airstar.functions.json_text import ARRAY, OBJECT, VALID, decode_json, json_verdict
+from airstar.functions.json_text import ARRAY, OBJECT, VALID, decode_json
 from airstar.functions.urls import feed_urls, geocode_url
 from airstar.operators.columns import union_by_name
 from airstar.operators.dedup import last_by_key
@@ -18,9 +18,7 @@ from airstar.schemas import COORDINATES, FEEDS, POLL_KEY
 from airstar.sources.inputs import Inputs
 from airstar.sources.quarantine import Quarantine, judged_texts
 from airstar.sources.raw_logs import RawLogs
-from airstar.sources.service import Feeds, Geocoder, RecordedFeeds, RecordedGeocoder
-
-HTTP_OK = 200
+from airstar.sources.service import HTTP_OK, Feeds, Geocoder, RecordedFeeds, RecordedGeocoder, body_verdict
 
 # Request tables are drawn up for this reserved host name, so they can be shared without reaching anything.
 PLACEHOLDER_URL = "https://feeds.invalid"
@@ -29,14 +27,18 @@ PLACEHOLDER_URL = "https://feeds.invalid"
 def locate(city_list: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Look each distinct city up once and take the first hit of its last answer.
 
-    A failed or empty lookup leaves the coordinates null and stops nothing. ``verdict`` judges the body of a 200.
+    A failed or empty lookup leaves the coordinates null and stops nothing.
     """
     cities = city_list.groupBy("city").agg(F.min("city_pos").alias("city_pos"))
     answers = last_by_key(geocoder.geocode(cities.select("city")), ["city"], ["response_id"])
+    return with_first_hit(cities.join(answers, "city", "left"))
+
+
+def with_first_hit(answers: DataFrame) -> DataFrame:
+    """Add to the geocoder's answers their ``verdict``, their first hit's ``lat`` and ``lon``, and ``located``."""
     hit = F.when(F.col("verdict") == VALID, F.get(decode_json(F.col("body"), ArrayType(COORDINATES)), 0))
     return (
-        cities.join(answers, "city", "left")
-        .withColumn("verdict", _verdict(F.col("http_status"), F.col("body"), ARRAY))
+        answers.withColumn("verdict", body_verdict(ARRAY))
         .withColumn("hit", hit)
         .withColumns({"lat": F.col("hit.lat"), "lon": F.col("hit.lon")})
         .withColumn("located", F.isnotnull("lat") & F.isnotnull("lon"))
@@ -62,9 +64,7 @@ def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLog
     Unreadable bodies go to the quarantine. Polls that have landed before are skipped, so the job is safe to repeat.
     """
     cities = materialize(locate(city_list, geocoder))
-    verdicts = {
-        f"{feed}_verdict": _verdict(F.col(f"{feed}.http_status"), F.col(f"{feed}.body"), OBJECT) for feed in FEEDS
-    }
+    verdicts = {f"{feed}_verdict": body_verdict(OBJECT, prefix=f"{feed}.") for feed in FEEDS}
     polls = materialize(poll(places_in(cities), feeds).withColumns(verdicts))
 
     complete = polls.where((F.col("weather_verdict") == VALID) & (F.col("pollution_verdict") == VALID))
@@ -78,10 +78,6 @@ def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLog
     concurrently(logs.spark, [partial(logs.append, landing), partial(quarantine.add, unreadable)])
 
 
-def _verdict(status: Column, body: Column, shape: str) -> Column:
-    return F.when(status == HTTP_OK, json_verdict(body, shape))
-
-
 def recorded_service(inputs: Inputs) -> tuple[Geocoder, Feeds]:
     """The service as a data folder has recorded it."""
     return RecordedGeocoder(inputs.geocode_responses()), RecordedFeeds(inputs.feed_responses())

@@ -10,91 +10,112 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.times import floor_to_hour
-from airstar.operators.columns import columns_matching, keys_first, union_by_name
+from airstar.operators.columns import columns_except, keys_first, with_missing_columns
 from airstar.operators.dedup import distinct_rows
-from airstar.operators.joins import join_null_safe, rows_not_in
-from airstar.operators.ordered import assign_surrogate_keys
+from airstar.operators.joins import MAX_GROUP_ROWS, join_null_safe, rows_not_in
+from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import build_dimension, upsert_dimension
 from airstar.plans.entries import TIME_ROLES, Entries
 from airstar.plans.lookups import with_date_key, with_key, with_observation_keys
-from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME
+from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, measure_columns
 from airstar.runtime import concurrently, run_folder
-from airstar.schemas import DIMENSIONS, LOCATION_DIM, POLLUTANTS_FACT, WEATHER_DIM, WEATHER_FACT, Fact
+from airstar.schemas import (
+    DIMENSIONS,
+    LOCATION_DIM,
+    POLLUTANTS_FACT,
+    POLLUTION,
+    WEATHER,
+    WEATHER_DIM,
+    WEATHER_FACT,
+    Fact,
+)
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star, StarStore
 
-# Measures are picked by name, so one that a feed starts to send becomes a new fact column.
-WEATHER_MEASURES, POLLUTION_MEASURES = "^main", "^pollution"
-
 
 class AppendMode(StrEnum):
     NEW_ONLY = "new_only"
     REAPPEND = "reappend"
 
 
-class Candidates(NamedTuple):
-    """Fact rows that lack only their own key, and the extra columns that tell in which order they get it."""
-
-    rows: DataFrame
-    order: Sequence[str]
-
-    def without(self, stored: DataFrame, fact: Fact) -> Candidates:
-        """Those that equal no stored fact. A measure that one side lacks is null there."""
-        stored = stored.drop(fact.key)
-        known = union_by_name([stored, self.rows.drop(*self.order).limit(0)])
-        return Candidates(rows_not_in(union_by_name([self.rows, stored.limit(0)]), known, known.columns), self.order)
-
-    def numbered(self, fact: Fact, start: int = 0) -> DataFrame:
-        return keys_first(assign_surrogate_keys(self.rows, fact.key, self.order, start), [fact.key, *fact.foreign_keys])
-
-
 def distinct_observations(observations: DataFrame, order: Sequence[str]) -> DataFrame:
     """Observations at the grain of the weather fact, still with natural keys."""
     hours = [floor_to_hour(time).alias(time) for time in OBSERVATION_TIMES]
-    measures = [*columns_matching(observations, WEATHER_MEASURES), "visibility"]
+    measures = [*measure_columns(observations, WEATHER), "visibility"]
     return distinct_rows(observations.select(*hours, "city", "weather_id", *measures, *order), order)
 
 
 def distinct_readings(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     """The distinct readings that have a time, still with natural keys."""
     hourly = readings.where(F.isnotnull(READING_TIME)).withColumn(READING_TIME, floor_to_hour(READING_TIME))
-    return distinct_rows(hourly.select(*columns_matching(readings, POLLUTION_MEASURES), "city", *order), order)
-
+    return distinct_rows(hourly.select(*measure_columns(readings, POLLUTION), "city", *order), order)
 
-def ranked_conditions(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each city's conditions with a ``condition_rank``: cities in the order first seen, then their conditions."""
-    city_order = [f"first_{name}" for name in order]
-    conditions = distinct_rows(sightings.select("city", "weather_id", *order), order)
-    cities = distinct_rows(sightings.select("city", *order), order).toDF("city", *city_order)
-    return assign_surrogate_keys(join_null_safe(conditions, cities, ["city"]), "condition_rank", [*city_order, *order])
 
-
-def weather_candidates(observations: DataFrame, order: Sequence[str], star: Star) -> Candidates:
+def weather_rows(observations: DataFrame, star: Star) -> DataFrame:
     """Distinct observations with their natural keys replaced by those of the dimensions."""
-    return Candidates(with_observation_keys(observations, star).drop("city", "weather_id", *OBSERVATION_TIMES), order)
+    return with_observation_keys(observations, star).drop("city", "weather_id", *OBSERVATION_TIMES)
 
 
-def pair_with_conditions(readings: DataFrame, conditions: DataFrame, star: Star) -> DataFrame:
-    """Each reading once per condition of its city. Keys are looked up before the rows multiply."""
+def pollutant_rows(readings: DataFrame, sightings: DataFrame, star: Star, *city_columns: str) -> DataFrame:
+    """Distinct readings with surrogate keys, where ``weather_sk`` is still the array of all their city's conditions."""
+    conditions = F.sort_array(F.collect_list(F.struct("condition_no", "weather_sk")))["weather_sk"]
+    cities = with_key(sightings, star, WEATHER_DIM).groupBy("city", *city_columns).agg(conditions.alias("weather_sk"))
     dated = with_date_key(readings, star, READING_TIME, how="inner")
-    keyed = with_key(with_key(conditions, star, LOCATION_DIM), star, WEATHER_DIM)
-    return join_null_safe(dated, keyed, ["city"]).drop("city", "weather_id", READING_TIME)
+    return join_null_safe(dated, with_key(cities, star, LOCATION_DIM), ["city"]).drop("city", READING_TIME)
+
 
+def new_weather_facts(entries: Entries, star: Star, stored: DataFrame | None = None, start: int = 0) -> DataFrame:
+    """The entries' weather facts that equal no ``stored`` one, keyed from ``start`` in the order first seen."""
+    rows = weather_rows(distinct_observations(entries.observations, entries.order), star)
+    if stored is not None:
+        stored = with_missing_columns(stored.drop(WEATHER_FACT.key), rows.drop(*entries.order).schema)
+        rows = rows_not_in(with_missing_columns(rows, stored.schema), stored, stored.columns)
+    return _in_layout(assign_surrogate_keys(rows, WEATHER_FACT.key, entries.order, start), WEATHER_FACT)
 
-def fact_candidates(fact: Fact, entries: Entries, star: Star) -> Candidates:
-    """All rows that the entries give a fact. Their order depends on the entries alone, never on stored keys."""
-    if fact is WEATHER_FACT:
-        return weather_candidates(distinct_observations(entries.observations, entries.order), entries.order, star)
+
+def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None = None, start: int = 0) -> DataFrame:
+    """The entries' pollutant facts that equal no ``stored`` one, keyed from ``start``.
+
+    They are ordered by hour, city, condition and reading, each as first seen in the entries rather than by any stored
+    key. A reading stays a single row until the very last step.
+    """
+    group = ["hour_rank", "city_order"]
     hour_ranks = entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME))
     readings = join_null_safe(distinct_readings(entries.readings, entries.order), hour_ranks, [READING_TIME])
-    pairs = pair_with_conditions(readings, ranked_conditions(entries.sightings, entries.order), star)
-    return Candidates(pairs, ["hour_rank", "condition_rank", *entries.order])
+    rows = pollutant_rows(readings, entries.sightings, star, "city_order", "city_readings")
+    if stored is not None:
+        rows = _without_stored_conditions(rows, stored, bookkeeping=[*group, *entries.order, "city_readings"])
+    crowded = F.col("city_readings") > MAX_GROUP_ROWS
+    facts = explode_with_keys(
+        rows, POLLUTANTS_FACT.key, "weather_sk", group=group, order=entries.order, crowded=crowded, start=start
+    )
+    return _in_layout(facts.drop("city_readings"), POLLUTANTS_FACT)
+
+
+NEW_FACTS = {WEATHER_FACT: new_weather_facts, POLLUTANTS_FACT: new_pollutant_facts}
+
+
+def _without_stored_conditions(rows: DataFrame, stored: DataFrame, bookkeeping: Sequence[str]) -> DataFrame:
+    """Blank the conditions under which a reading is stored already, and drop the readings that have none left."""
+    stored = with_missing_columns(stored.drop(POLLUTANTS_FACT.key), rows.drop(*bookkeeping).schema)
+    reading = columns_except(stored, ["weather_sk"])
+    held = stored.groupBy(*reading).agg(F.collect_set("weather_sk").alias("held"))
+    blanked = F.transform("weather_sk", lambda key: F.when(~F.array_contains("held", key), key))
+    return (
+        join_null_safe(with_missing_columns(rows, stored.schema), held, reading, "left")
+        .where(F.isnull("held") | (F.size(F.array_except("weather_sk", "held")) > 0))
+        .withColumn("weather_sk", F.when(F.isnull("held"), F.col("weather_sk")).otherwise(blanked))
+        .drop("held")
+    )
+
+
+def _in_layout(facts: DataFrame, fact: Fact) -> DataFrame:
+    return keys_first(facts, [fact.key, *fact.foreign_keys])
 
 
 def append_fact(store: StarStore, fact: Fact, entries: Entries, mode: AppendMode = AppendMode.NEW_ONLY) -> None:
@@ -104,10 +125,9 @@ def append_fact(store: StarStore, fact: Fact, entries: Entries, mode: AppendMode
     appends them again, for consumers that expect every run to deliver all logged history.
     """
     table, star = store[fact], store.read(DIMENSIONS)
-    candidates = fact_candidates(fact, entries, star)
-    if mode is AppendMode.NEW_ONLY and not table.is_unwritten():
-        candidates = candidates.without(_in_logged_hours(table.read(), entries, star), fact)
-    table.append(candidates.numbered(fact, table.next_value(fact.key)))
+    compares = mode is AppendMode.NEW_ONLY and not table.is_unwritten()
+    stored = _in_logged_hours(table.read(), entries, star) if compares else None
+    table.append(NEW_FACTS[fact](entries, star, stored, table.next_value(fact.key)))
 
 
 def _in_logged_hours(stored: DataFrame, entries: Entries, star: Star) -> DataFrame:
@@ -156,7 +176,7 @@ def reappend_weather_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _built(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     entries = Entries.from_logs(*Inputs(spark, data_dir).logs())
     dimensions = concurrently(spark, [partial(build_dimension, dimension, entries) for dimension in DIMENSIONS])
-    return fact_candidates(fact, entries, dict(zip(DIMENSIONS, dimensions, strict=True))).numbered(fact)
+    return NEW_FACTS[fact](entries, dict(zip(DIMENSIONS, dimensions, strict=True)))
 
 
 def _grown(spark: SparkSession, data_dir: str, fact: Fact, mode: AppendMode) -> DataFrame:

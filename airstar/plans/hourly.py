@@ -22,11 +22,14 @@ from airstar.sources.warehouse import CatalogWarehouse, Warehouse
 class Lake:
     """Everything that the hourly run keeps, below one shared folder, and the three stages that work on it.
 
+    Each run reads the whole logs and reloads the whole warehouse; ``IncrementalLake`` does neither.
     With ``base``, the raw logs and the star continue those of a read-only data folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
-        self.spark, self.path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, base: Inputs | None = None, mode: AppendMode = AppendMode.NEW_ONLY
+    ):
+        self.spark, self.path, self.mode = spark, path, mode
         self.logs = RawLogs(spark, f"{path}/logs", base=base and base.log_path)
         self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
@@ -34,8 +37,8 @@ class Lake:
     def extract(self, city_list: DataFrame, geocoder: Geocoder, feeds: Feeds) -> None:
         extract(city_list, geocoder, feeds, self.logs, self.quarantine)
 
-    def transform(self, mode: AppendMode = AppendMode.NEW_ONLY) -> None:
-        grow_star(self.store, Entries.from_logs(self.logs.read(WEATHER), self.logs.read(POLLUTION)), FACTS, mode)
+    def transform(self) -> None:
+        grow_star(self.store, Entries.from_logs(self.logs.read(WEATHER), self.logs.read(POLLUTION)), FACTS, self.mode)
 
     def load(self, warehouse: Warehouse) -> Star:
         return publish(self.spark, self.store.read(), f"{self.path}/staging", warehouse)

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from airstar.functions.json_text import ARRAY, OBJECT, VALID, encode_json, json_verdict
 from airstar.operators.columns import union_by_name
 from airstar.operators.joins import range_of, rows_not_in
-from airstar.plans.extract import HTTP_OK
 from airstar.runtime import concurrently, materialize, run_folder, shipped
-from airstar.schemas import DATE, ENVELOPE, FEEDS, STRING, WEATHER, struct
+from airstar.schemas import DATE, ENVELOPE, FEEDS, LOG_FILES, STRING, WEATHER, struct
 from airstar.sources.inputs import Inputs
-from airstar.sources.keyed_logs import ENTRIES, parse_log, parse_log_files, unnest_log
+from airstar.sources.keyed_logs import ENTRIES, parse_log, parse_log_files, to_log_files, unnest_log
 from airstar.sources.log_repair import close_logs
 from airstar.sources.quarantine import JUDGED_TEXTS, Quarantine, judged_texts
-from airstar.sources.tables import AppendTable
+from airstar.sources.service import HTTP_OK
+from airstar.sources.tables import AppendTable, SnapshotTable
 
 ARCHIVED_ENTRIES = struct(struct(feed=STRING), ENVELOPE, ingest_date=DATE, payload_json=STRING)
 
+ENTRIES_PER_EXPORTED_FILE = 1000
+
 _PAYLOAD_OUTLINE = "dt bigint, weather array<struct<id: bigint>>, list array<struct<dt: bigint>>"
 
 
@@ -92,6 +94,20 @@ def import_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("ingest_date")
 
 
+def export_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both raw logs as JSON files keyed by city, for tools that need that format, and read the files back."""
+    inputs = Inputs(spark, data_dir)
+
+    def files_of(feed: str) -> DataFrame:
+        file_id = F.col("file_no") * len(FEEDS) + FEEDS.index(feed)
+        files = to_log_files(inputs.log(feed), ENTRIES_PER_EXPORTED_FILE)
+        return files.withColumns({"file_id": file_id, "feed": F.lit(feed)})
+
+    exported = SnapshotTable(spark, run_folder(spark, "export_keyed_logs"), LOG_FILES)
+    exported.replace(union_by_name(concurrently(spark, [partial(files_of, feed) for feed in FEEDS])))
+    return exported.read()
+
+
 def salvage_corrupt_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what can be recovered from the damaged log files as a log of its own, and read it back."""
     log = imported_log(spark, run_folder(spark, "salvage_corrupt_logs"))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airstar.functions.times import epoch_to_timestamp
-from airstar.operators.columns import columns_except
+from airstar.operators.columns import columns_except, columns_matching
 from airstar.operators.nested import flatten_structs, hoist_first_element
-from airstar.schemas import POLLUTION, WEATHER
+from airstar.schemas import MEASURE_PREFIXES, POLLUTION, WEATHER
 from airstar.sources.inputs import Inputs
 
 READING_TIME = "pollution_dt"
@@ -29,6 +29,11 @@ def flatten_pollution(log: DataFrame) -> DataFrame:
     return flatten_structs(hoist_first_element(_unwrap(log).drop("coord"), "list", "pollution"))
 
 
+def measure_columns(flat: DataFrame, feed: str) -> list[str]:
+    """The columns of a feed's flat rows that carry its measure prefix."""
+    return columns_matching(flat, f"^{MEASURE_PREFIXES[feed]}")
+
+
 def _unwrap(log: DataFrame) -> DataFrame:
     return log.select(*columns_except(log, ["payload"]), "payload.*")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -37,27 +38,45 @@ def stage_star(spark: SparkSession, star: Star, staging: str) -> Star:
     return dict(zip(star, concurrently(spark, writes), strict=True))
 
 
-def load_star(spark: SparkSession, star: Star, staged: Star, warehouse: Warehouse) -> None:
-    """Reload the warehouse from the staged copy of ``star``, dimensions first.
+def load_star(
+    spark: SparkSession, star: Star, staged: Star, warehouse: Warehouse, keep: Collection[StarTable] = ()
+) -> Star:
+    """Load the staged copy of ``star``, dimensions first, emptying every target except those to ``keep``.
 
-    No table is emptied until all five staged tables have been verified and all five targets fit them. The reloads
-    themselves are not one transaction; if one fails, running again completes the job.
+    Nothing changes until all five staged tables have been verified and all five targets fit them. The loads
+    themselves are not one transaction; if one fails, running again completes the job. Returns the warehouse's tables.
     """
-
-    def reload(table: StarTable) -> None:
-        warehouse.reload(table.name, staged[table])
-
     concurrently(spark, [partial(_verify, table, star[table], staged[table]) for table in star])
     for table, rows in staged.items():
         warehouse.prepare(table.name, rows.schema)
     for tables in (DIMENSIONS, FACTS):
-        concurrently(spark, [partial(reload, table) for table in tables])
+        loads = [partial(warehouse.load, table.name, staged[table], truncate=table not in keep) for table in tables]
+        concurrently(spark, loads)
+    return {table: warehouse.read(table.name).toDF(*rows.columns) for table, rows in star.items()}
 
 
 def publish(spark: SparkSession, star: Star, staging: str, warehouse: Warehouse) -> Star:
-    """Make the warehouse hold exactly ``star``, and return its tables."""
-    load_star(spark, star, stage_star(spark, star, staging), warehouse)
-    return {table: warehouse.read(table.name) for table in star}
+    """Make the warehouse hold exactly ``star`` by reloading every table."""
+    return load_star(spark, star, stage_star(spark, star, staging), warehouse)
+
+
+def top_up(spark: SparkSession, star: Star, staging: str, warehouse: Warehouse) -> Star:
+    """Bring a warehouse that holds an earlier state of ``star`` up to date, moving only the rows that it lacks.
+
+    The star only grows and its keys only rise, so those are the rows above the warehouse's highest key. A table
+    whose row count up to that key is off, for instance after a load that stopped halfway, is reloaded instead.
+    """
+
+    def loaded_up_to(table: StarTable) -> int | None:
+        warehouse.prepare(table.name, star[table].schema)
+        held = warehouse.read(table.name)
+        rows, highest = held.agg(F.count("*"), F.max(held[0])).first()
+        return highest if rows and rows == star[table].where(F.col(table.key) <= highest).count() else None
+
+    marks = zip(star, concurrently(spark, [partial(loaded_up_to, table) for table in star]), strict=True)
+    lacking = {table: star[table].where(F.col(table.key) > mark) for table, mark in marks if mark is not None}
+    due = {**star, **lacking}
+    return load_star(spark, due, stage_star(spark, due, staging), warehouse, keep=lacking)
 
 
 def _verify(table: StarTable, source: DataFrame, staged: DataFrame) -> None:

@@ -9,53 +9,41 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions.binding import let
-from airstar.functions.json_text import ARRAY, OBJECT, VALID, flatten_members, json_members, json_number, json_verdict
+from airstar.functions.json_text import ARRAY, OBJECT, VALID, flatten_json, json_number, json_shape
 from airstar.functions.times import timestamp_to_epoch
 from airstar.operators.columns import columns_except, union_by_name
-from airstar.plans.extract import HTTP_OK
-from airstar.plans.facts import POLLUTION_MEASURES, WEATHER_MEASURES
 from airstar.plans.normalize import READING_TIME
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import BIGINT, FEEDS, POLLUTION, WEATHER, struct
+from airstar.schemas import BIGINT, FEEDS, MEASURE_PREFIXES, WEATHER, struct
 from airstar.sources.inputs import Inputs
+from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
 
-MEASURE_PATTERNS = {WEATHER: WEATHER_MEASURES, POLLUTION: POLLUTION_MEASURES}
-
 # A feed that sends more measures than this is using data as field names, which no table layout can follow.
 MAX_MEASURES = 10_000
 
 
-def flat_records(responses: DataFrame) -> DataFrame:
-    """The readable responses, with the body replaced by ``fields``: its non-null values as ``(name, json)``.
-
-    No field needs to be known beforehand. Objects are flattened at any depth, and the feed's list of conditions or
-    readings gives way to its first element, as in the star.
-    """
-    body, feed = F.col("body"), F.col("feed")
-    list_name = F.when(feed == WEATHER, "weather").otherwise("list")
+def _readable(responses: DataFrame) -> DataFrame:
+    return responses.where(body_verdict(OBJECT) == VALID)
 
-    def hoisted(member: Column) -> Column:
-        first = F.when(member["json"].startswith(ARRAY + OBJECT), F.get_json_object(member["json"], "$[0]"))
-        is_list = (member["name"] == list_name) & member["json"].startswith(ARRAY)
-        return F.when(is_list, F.struct(feed.alias("name"), first.alias("json"))).otherwise(member)
 
-    def once_per_name(fields: Column) -> Column:
-        names = fields["name"]
-        firsts = F.filter(fields, lambda field, position: F.array_position(names, field["name"]) == position + 1)
-        return F.when(F.size(F.array_distinct(names)) == F.size(fields), fields).otherwise(firsts)
+def _flat_fields(prefix: str = "") -> Column:
+    """A body's fields, named as in the star: the feed's list of conditions or readings gives way to its first."""
+    feed = F.col("feed")
+    return flatten_json(F.col("body"), F.when(feed == WEATHER, "weather").otherwise("list"), feed, prefix)
 
-    members = F.transform(json_members(body, F.lit("")), hoisted)
-    leaves = flatten_members(members, max_depth=F.regexp_count(body, F.lit(r"\{")))
-    fields = let(F.filter(leaves, lambda leaf: leaf["json"] != "null"), once_per_name)
-    readable = responses.where((F.col("http_status") == HTTP_OK) & (json_verdict(body, OBJECT) == VALID))
-    return readable.withColumn("fields", fields).drop("body")
 
+def profile_fields(responses: DataFrame) -> DataFrame:
+    """Per feed and flat field: its kind, how many readable responses fill it or do not, and when it first came.
 
-def profile_fields(records: DataFrame) -> DataFrame:
-    """Per feed and flat field: its kind, how many records fill it and how many do not, and when it first came."""
-    value = F.col("json")
+    Responses are first counted by shape, so the costly flattening runs once per shape rather than per response.
+    """
+    shapes = (
+        _readable(responses)
+        .groupBy("feed", json_shape(F.col("body")).alias("body"))
+        .agg(F.count("*").alias("filled"), F.min("received_at").alias("first_seen"))
+    )
+    value = F.col("value")
     number = json_number(value)
     kind = (
         F.when(value.startswith('"'), "text")
@@ -64,14 +52,13 @@ def profile_fields(records: DataFrame) -> DataFrame:
         .when(number == F.rint(number), "integer")
         .otherwise("decimal")
     )
-    # A nameless field is added to every record, so that the same pass also counts each feed's records.
-    tally = F.lit(None).cast(records.schema["fields"].dataType.elementType)
+    # A nameless field is added to every shape, so that the same pass also counts each feed's responses.
     counts = materialize(
-        records.select("feed", "received_at", F.inline(F.array_append("fields", tally)))
+        shapes.select("feed", "filled", "first_seen", F.inline(F.concat(_flat_fields(), F.array(F.lit(None)))))
         .groupBy("feed", F.col("name").alias("column_name"), kind.alias("kind"))
-        .agg(F.count("*").alias("filled"), F.min("received_at").alias("first_seen"))
+        .agg(F.sum("filled").alias("filled"), F.min("first_seen").alias("first_seen"))
     )
-    totals = counts.where(F.isnull("column_name")).select("feed", F.col("filled").alias("records"))
+    totals = counts.where(F.isnull("column_name")).select("feed", F.col("filled").alias("responses"))
     common_kind = (
         F.when(F.count("*") == 1, F.min("kind"))
         .when(F.bool_and(F.col("kind").isin("integer", "decimal")), "decimal")
@@ -83,7 +70,7 @@ def profile_fields(records: DataFrame) -> DataFrame:
         .agg(common_kind.alias("kind"), F.sum("filled").alias("filled"), F.min("first_seen").alias("first_seen"))
         # There is one total per feed, and there are two feeds.
         .join(F.broadcast(totals), "feed")
-        .selectExpr("feed", "column_name", "kind", "filled", "records - filled AS missing", "first_seen")
+        .selectExpr("feed", "column_name", "kind", "filled", "responses - filled AS missing", "first_seen")
     )
 
 
@@ -98,11 +85,10 @@ class MeasureTable:
         """Add the feed's readable responses. A new measure becomes a new column, null in the older rows."""
 
         def is_measure(field: Column) -> Column:
-            named = field["name"].rlike(MEASURE_PATTERNS[self.feed]) & (field["name"] != READING_TIME)
-            return named & json_number(field["json"]).isNotNull()
+            return (field["name"] != READING_TIME) & json_number(field["value"]).isNotNull()
 
-        sent = F.map_from_entries(F.filter("fields", is_measure)).alias("sent")
-        measures = materialize(flat_records(responses.where(F.col("feed") == self.feed)).select("response_id", sent))
+        sent = F.map_from_entries(F.filter(_flat_fields(MEASURE_PREFIXES[self.feed]), is_measure)).alias("sent")
+        measures = materialize(_readable(responses.where(F.col("feed") == self.feed)).select("response_id", sent))
         names = measures.select(F.explode(F.map_keys("sent"))).distinct().take(MAX_MEASURES + 1)
         if len(names) > MAX_MEASURES:
             raise ValueError(f"The {self.feed} feed sent more than {MAX_MEASURES} different measures.")
@@ -127,7 +113,7 @@ def _column_name(measure: str) -> str:
 
 def unify_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat columns that the feeds really deliver, with their kinds and fill counts."""
-    return profile_fields(flat_records(Inputs(spark, data_dir).feed_responses()))
+    return profile_fields(Inputs(spark, data_dir).feed_responses())
 
 
 def widen_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:

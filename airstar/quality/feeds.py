@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airstar.analytics.series import both_feeds, each_entry_once, first_readings, observations
 from airstar.functions.measures import AQI_LEVELS
 from airstar.functions.times import HOUR, epoch_to_date, epoch_to_timestamp, floor_to_hour, timestamp_to_epoch
-from airstar.operators.ordered import with_earlier_max
+from airstar.operators.dedup import last_by_key
+from airstar.operators.ordered import collapse_runs, with_earlier_max
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
 from airstar.schemas import FEEDS, MAIN_MEASURES, POLLUTANTS, POLLUTION, WEATHER
 from airstar.sources.inputs import Inputs
@@ -128,6 +129,19 @@ def _profile(entries: DataFrame, feed: str, measures: Sequence[str]) -> DataFram
     )
 
 
+def find_stuck_readings(pollution_log: DataFrame, min_readings: int = 3) -> DataFrame:
+    """Runs of a city's successive reading times at which all eight components stayed exactly the same."""
+    timed = first_readings(pollution_log).where(F.isnotnull("dt")).select("dt", "city", "entry_id", *POLLUTANTS)
+    runs = collapse_runs(last_by_key(timed, ["dt", "city"], ["entry_id"]), ["city"], ["dt"], POLLUTANTS)
+    return runs.where(F.col("run_rows") >= min_readings).select(
+        "city",
+        epoch_to_timestamp("run_start").alias("stuck_since"),
+        epoch_to_timestamp("next_start").alias("changed_at"),
+        F.col("run_rows").alias("readings"),
+        "pm2_5",
+    )
+
+
 def join_feeds_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs the star's pairing by city stands for in each city, and how few of them agree in time."""
     return count_city_pairs(*Inputs(spark, data_dir).logs())
@@ -151,3 +165,8 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each measure is missing or impossible in each city, and its range otherwise."""
     return profile_measures(*Inputs(spark, data_dir).logs())
+
+
+def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which the pollution feed kept sending a city's old values under new times."""
+    return find_stuck_readings(Inputs(spark, data_dir).log(POLLUTION))

@@ -61,6 +61,9 @@ POLLUTION_PAYLOAD = struct(
 )
 PAYLOADS = {WEATHER: WEATHER_PAYLOAD, POLLUTION: POLLUTION_PAYLOAD}
 
+# Measures are picked by the start of their flat name, so one that a feed begins to send becomes a new column.
+MEASURE_PREFIXES = {WEATHER: "main", POLLUTION: "pollution"}
+
 ENVELOPE = struct(entry_id=BIGINT, city=STRING, city_pos=BIGINT, ingested_at=TIMESTAMP)
 LOGS = {feed: struct(ENVELOPE, payload=payload) for feed, payload in PAYLOADS.items()}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +21,14 @@ class FileSystem:
         """The bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """What a folder holds; nothing if it does not exist."""
-        if not self.exists(folder):
-            return []
-        statuses = self._fs.listStatus(self._path(folder))
-        return [statuses[position].getPath().getName() for position in range(len(statuses))]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, last first. Each is fetched from the JVM only when it is asked for."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        for position in reversed(range(len(matches))):
+            yield matches[position].getPath().getName()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
 
     def publish(self, finished: str, destination: str) -> None:
         """Make a finished folder appear under a new name, all at once. Fails if the name is taken."""

@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StructType
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class FileFormat(Protocol):
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame: ...
+    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame: ...
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a path that does not exist yet."""
 
 
 class Parquet:
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(path)
+    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
+        return reader.schema(schema).parquet(path)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(path)
@@ -41,9 +44,9 @@ class Csv:
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
 
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
         # With the default marker for null, which is empty text, Spark would read "" as null too.
-        return spark.read.schema(schema).options(**self.DIALECT).csv(path, mode="FAILFAST", nullValue="\n")
+        return reader.schema(schema).options(**self.DIALECT).csv(path, mode="FAILFAST", nullValue="\n")
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         flags = [field.name for field in rows.schema if isinstance(field.dataType, BooleanType)]

@@ -30,11 +30,11 @@ class Inputs:
 
     def city_list(self) -> DataFrame:
         """The cities to poll."""
-        return PARQUET.read(self.spark, self.path("city_list"), schemas.CITY_LIST)
+        return PARQUET.read(self.spark.read, self.path("city_list"), schemas.CITY_LIST)
 
     def log(self, feed: str) -> DataFrame:
         """A feed's raw log: one row per entry, with its decoded payload."""
-        return PARQUET.read(self.spark, self.log_path(feed), schemas.LOGS[feed])
+        return PARQUET.read(self.spark.read, self.log_path(feed), schemas.LOGS[feed])
 
     def logs(self) -> tuple[DataFrame, DataFrame]:
         """The weather log and the pollution log."""
@@ -42,14 +42,14 @@ class Inputs:
 
     def stored(self, table: StarTable) -> DataFrame:
         """A table of the star as earlier runs left it."""
-        return PARQUET.read(self.spark, self.stored_path(table), table.schema)
+        return PARQUET.read(self.spark.read, self.stored_path(table), table.schema)
 
     def stored_star(self, tables: tuple[StarTable, ...] = schemas.STAR_TABLES) -> dict[StarTable, DataFrame]:
         return {table: self.stored(table) for table in tables}
 
     def geocode_responses(self) -> DataFrame:
         """Recorded answers of the geocoder."""
-        return PARQUET.read(self.spark, self.path("geocode_responses"), schemas.GEOCODE_RESPONSES)
+        return PARQUET.read(self.spark.read, self.path("geocode_responses"), schemas.GEOCODE_RESPONSES)
 
     def feed_responses(self) -> DataFrame:
         """Recorded answers of both feeds."""
@@ -66,7 +66,7 @@ class Inputs:
     def _texts(self, name: str, schema: StructType) -> DataFrame:
         """Text compresses so well that a table too small to be split still takes long to parse; spread it out."""
         path = self.path(name)
-        rows = PARQUET.read(self.spark, path, schema)
+        rows = PARQUET.read(self.spark.read, path, schema)
         cores = self.spark.sparkContext.defaultParallelism
         if len(rows.inputFiles()) < cores and FileSystem(self.spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE:
             return rows.repartition(cores, schema.names[0])

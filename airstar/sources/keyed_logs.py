@@ -8,16 +8,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType
 
 from airstar.functions.binding import let
-from airstar.functions.json_text import OBJECT, STANDARD_JSON, VALID, WRONG_SHAPE, decode_json, json_verdict
+from airstar.functions.json_text import (
+    OBJECT,
+    STANDARD_JSON,
+    VALID,
+    WRONG_SHAPE,
+    decode_json,
+    encode_json,
+    json_verdict,
+)
 from airstar.functions.times import epoch_to_timestamp, parse_iso_timestamp
+from airstar.operators.ordered import assign_surrogate_keys
 from airstar.runtime import materialize
-from airstar.schemas import BIGINT, DATE, STRING, TIMESTAMP, WEATHER, struct
+from airstar.schemas import BIGINT, DATE, LOG_ORDER, STRING, TIMESTAMP, WEATHER, struct
+from airstar.sources.formats import Reader
 from airstar.sources.quarantine import judged_texts
 
 # Entries are ordered by file, by their city's position in the file, and by their position in the city's list.
@@ -45,7 +54,7 @@ class ParsedLogs:
     unreadable: DataFrame
 
 
-def scan_log_files(reader: DataFrameReader | DataStreamReader, path: str, feed: str) -> DataFrame:
+def scan_log_files(reader: Reader, path: str, feed: str) -> DataFrame:
     """One feed's files at ``path``, a row each, as ``schemas.LOG_FILES``. Pass ``spark.read`` or ``spark.readStream``.
 
     ``file_id`` rises with the second in which a file was last changed; a hash of its path fills the low 30 bits.
@@ -113,3 +122,16 @@ def unnest_log(files: DataFrame, log: Column) -> DataFrame:
         epoch_to_timestamp(observed["dt"]).alias("observed_at"),
         payload.alias("payload_json"),
     ).withColumn("ingest_date", F.col("ingested_at").cast("date"))
+
+
+def to_log_files(log: DataFrame, entries_per_file: int) -> DataFrame:
+    """A raw log as sound files ``(file_no, file_text)``, filled in log order. A busy city spans many files."""
+    timestamp = F.replace(F.col("ingested_at").cast("string"), F.lit(" "), F.lit("T"))
+    entry = F.struct(timestamp.alias("timestamp"), F.col("payload").alias("data")).alias("entry")
+    entries = assign_surrogate_keys(log.select(*LOG_ORDER, "city", entry), "position", LOG_ORDER)
+    cities = entries.groupBy(F.expr(f"position DIV {entries_per_file}").alias("file_no"), "city").agg(
+        F.min("position").alias("position"),
+        F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("entries"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct("city", "entries").alias("member"))))
+    return cities.groupBy("file_no").agg(encode_json(F.map_from_entries(in_order["member"])).alias("file_text"))

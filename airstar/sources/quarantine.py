@@ -18,14 +18,17 @@ def judged_texts(rows: DataFrame, source_table: str, source_id: str, verdict: Co
 
 
 class Quarantine:
+    """Texts with their source and verdict. Each is stored with a hash, so that repeats are found without reading it."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, JUDGED_TEXTS)
+        self._table = AppendTable(spark, path, struct(JUDGED_TEXTS, text_hash=BIGINT))
 
     def add(self, texts: DataFrame, commit: int | None = None) -> None:
         """Keep texts, once. A stream's ``commit`` number tells a replay; without one, the held texts are compared."""
+        texts = texts.withColumn("text_hash", F.xxhash64("text"))
         if commit is None:
-            texts = rows_not_in(texts, self.read(), JUDGED_TEXTS.names)
+            texts = rows_not_in(texts, self._table.read(), ["source_table", "source_id", "text_hash"])
         self._table.append(texts, commit)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("text_hash")

@@ -43,7 +43,7 @@ class RawLogs:
 
         A poll has ``city``, ``city_pos`` and ``run_at``, and for each feed a struct with ``received_at`` and ``body``.
         """
-        if self.tables[WEATHER].commits():
+        if self.tables[WEATHER].next_commit() > 0:
             landed = self._history(WEATHER).where((F.col(COMMIT) >= 0) & range_of(polls, "run_at"))
             polls = rows_not_in(polls, landed, ["city", "run_at"])
         first_id = max(table.next_value("entry_id") for table in self.tables.values())

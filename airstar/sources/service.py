@@ -5,10 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from airstar.functions.json_text import json_verdict
 from airstar.operators.joins import join_null_safe
 
+HTTP_OK = 200
+
+
+def body_verdict(shape: str, prefix: str = "") -> Column:
+    """The ``json_verdict`` on an answer's ``body``, or null unless its ``http_status`` is 200."""
+    return F.when(F.col(f"{prefix}http_status") == HTTP_OK, json_verdict(F.col(f"{prefix}body"), shape))
+
 
 class Geocoder(Protocol):
     def geocode(self, cities: DataFrame) -> DataFrame:

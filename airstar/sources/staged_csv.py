@@ -6,9 +6,12 @@ passed on to its records. Nothing here shuffles.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from airstar.functions.csv_text import parse_field, split_fields, split_lines
 from airstar.operators.columns import columns_except
@@ -20,10 +23,7 @@ def records_by_position(files: DataFrame, schema: StructType) -> DataFrame:
     Also gives ``line_no``; ``is_aligned``, whether the record splits into exactly those columns; and ``is_valid``,
     whether moreover every field is empty or fits its type.
     """
-    records = _records(files)
-    typed = records.select(
-        "*", *[parse_field(F.get("fields", at), field.dataType).alias(field.name) for at, field in enumerate(schema)]
-    )
+    typed = _with_typed_fields(_records(files), schema, lambda column_no: column_no)
     is_aligned = F.array_size("fields").eqNullSafe(len(schema))
     fitting = [f"(`{name}` IS NOT NULL OR get(fields, {at}) = '')" for at, name in enumerate(schema.names)]
     flags = {"is_aligned": is_aligned, "is_valid": is_aligned & F.expr(" AND ".join(fitting))}
@@ -42,18 +42,24 @@ def records_by_name(files: DataFrame, schema: StructType) -> DataFrame:
         .withColumns({"positions": positions, "width": F.array_size("header")})
         .drop("header")
     )
+    records = _records(described).where(F.array_size("fields") == F.col("width"))
+    typed = _with_typed_fields(records, schema, lambda column_no: F.get("positions", column_no))
+    return typed.select(*columns_except(files, ["file_text"]), *schema.names)
 
-    def field_for(column_no: int) -> Column:
-        return F.get("fields", F.get("positions", column_no))
 
-    return (
-        _records(described)
-        .where(F.array_size("fields") == F.col("width"))
-        .select(
-            *columns_except(files, ["file_text"]),
-            *[parse_field(field_for(at), field.dataType).alias(field.name) for at, field in enumerate(schema)],
-        )
-    )
+def _with_typed_fields(records: DataFrame, schema: StructType, position: Callable[[Column], Column]) -> DataFrame:
+    """Add the columns of ``schema``. Those of one type share one parsing expression, which keeps the plan small."""
+
+    def parsed(data_type: DataType, column_nos: list[int]) -> Column:
+        return F.transform(F.lit(column_nos), lambda no: parse_field(F.get("fields", position(no)), data_type))
+
+    of_type: dict[DataType, list[int]] = defaultdict(list)
+    columns = []
+    for column_no, field in enumerate(schema):
+        columns.append(f"get(_{field.dataType.typeName()}, {len(of_type[field.dataType])}) AS `{field.name}`")
+        of_type[field.dataType].append(column_no)
+    arrays = {f"_{data_type.typeName()}": parsed(data_type, column_nos) for data_type, column_nos in of_type.items()}
+    return records.withColumns(arrays).selectExpr("*", *columns).drop(*arrays)
 
 
 def _records(files: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ This assumes one writer per table and a file system that renames folders atomica
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +31,24 @@ class _CommitFolder:
         self.spark, self.path, self.schema, self.file_format = spark, path, schema, file_format
         self._files = FileSystem(spark, path)
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished writes, in ascending order."""
-        names = self._files.names(self.path)
-        return sorted(int(name.removeprefix(f"{COMMIT}=")) for name in names if name.startswith(f"{COMMIT}="))
+    def commits(self) -> Iterator[int]:
+        """The numbers of the finished writes, newest first."""
+        for name in self._files.names_descending(f"{self.path}/{COMMIT}=*"):
+            yield int(name.removeprefix(f"{COMMIT}="))
 
     def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+        """The number after the newest commit's; 0 if there is none."""
+        return next(self.commits(), -1) + 1
+
+    def is_replay(self, commit: int) -> bool:
+        """Whether this commit is already written. Only the newest can come again; an older one is a mistake."""
+        newest = self.next_commit() - 1
+        if commit < newest:
+            raise ValueError(f"{self.path} is past commit {commit}. Was its stream started on another checkpoint?")
+        return commit == newest
 
     def commit_path(self, commit: int) -> str:
-        return f"{self.path}/{COMMIT}={commit}"
+        return f"{self.path}/{COMMIT}={commit:010}"
 
     def _write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = ()) -> None:
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
@@ -48,9 +57,9 @@ class _CommitFolder:
 
     def _read_commits(self, schema: StructType) -> DataFrame:
         schema = struct(schema, **{COMMIT: BIGINT})
-        if not self.commits():
+        if self.next_commit() == 0:
             return empty_frame(self.spark, schema)
-        return self.file_format.read(self.spark, self.path, schema)
+        return self.file_format.read(self.spark.read, self.path, schema)
 
 
 class AppendTable(_CommitFolder):
@@ -75,19 +84,18 @@ class AppendTable(_CommitFolder):
         self.base = base if base and FileSystem(spark, base).exists(base) else None
         self.partition_by, self.widening = partition_by, widening
         # Every append writes all known columns, so the newest files alone tell the layout.
-        newest = self.commit_path(self.commits()[-1]) if widening and self.commits() else self.base
-        if widening and newest:
+        if widening and (newest := next(map(self.commit_path, self.commits()), self.base)):
             self.schema = spark.read.parquet(newest).schema
 
     def is_unwritten(self) -> bool:
         """Whether the table has neither a base nor any append, so that nothing needs comparing with it."""
-        return self.base is None and not self.commits()
+        return self.base is None and self.next_commit() == 0
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add rows, matching columns by name. Does nothing if the table already has the given ``commit``."""
         if commit is None:
             commit = self.next_commit()
-        elif commit in self.commits():
+        elif self.is_replay(commit):
             return
         if self.widening:
             rows = union_by_name([empty_frame(self.spark, self.schema), rows])
@@ -102,22 +110,27 @@ class AppendTable(_CommitFolder):
         appended = self._read_commits(self.schema)
         if self.base is None:
             return appended
-        return PARQUET.read(self.spark, self.base, self.schema).withColumn(COMMIT, F.lit(-1)).unionByName(appended)
+        return PARQUET.read(self.spark.read, self.base, self.schema).withColumn(COMMIT, F.lit(-1)).unionByName(appended)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands now, or as it stood ``before`` a commit. Later appends do not change the frame."""
         rows = self.history()
         return (rows if before is None else rows.where(F.col(COMMIT) < before)).select(*self.schema.names)
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream. Those of the base are not part of it."""
+        self._files.make_folder(self.path)
+        commits = f"{self.path}/{COMMIT}=*"
+        return self.file_format.read(self.spark.readStream, commits, self.schema)
+
     def next_value(self, column: str) -> int:
         """One more than the highest value of a column that rises from commit to commit, or 0 for an empty table.
 
         Only the newest commit with rows is scanned.
         """
-        sources = [(PARQUET, self.base)] if self.base else []
-        sources += [(self.file_format, self.commit_path(commit)) for commit in self.commits()]
-        for file_format, path in reversed(sources):
-            highest = file_format.read(self.spark, path, self.schema).agg(F.max(column)).first()[0]
+        appends = ((self.file_format, self.commit_path(commit)) for commit in self.commits())
+        for file_format, path in chain(appends, [(PARQUET, self.base)] if self.base else []):
+            highest = file_format.read(self.spark.read, path, self.schema).agg(F.max(column)).first()[0]
             if highest is not None:
                 return highest + 1
         return 0
@@ -131,10 +144,10 @@ class SnapshotTable(_CommitFolder):
         self._write(rows.select(*self.schema.names), self.next_commit())
 
     def read(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
+        newest = next(self.commits(), None)
+        if newest is None:
             return empty_frame(self.spark, self.schema)
-        return self.file_format.read(self.spark, self.commit_path(commits[-1]), self.schema)
+        return self.file_format.read(self.spark.read, self.commit_path(newest), self.schema)
 
 
 class KeyedTable(_CommitFolder):
@@ -152,7 +165,7 @@ class KeyedTable(_CommitFolder):
 
     def upsert(self, changes: DataFrame, commit: int) -> None:
         """Insert or replace one row per key. If a row has ``is_removed`` set, its key leaves the table instead."""
-        if commit in self.commits():
+        if self.is_replay(commit):
             # A replayed batch changes nothing, but must still be computed for the stream to rebuild its state.
             changes.write.format("noop").mode("append").save()
             return

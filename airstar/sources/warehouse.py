@@ -14,8 +14,8 @@ class Warehouse(Protocol):
     def prepare(self, table: str, schema: StructType) -> None:
         """Make sure, without changing any rows, that rows of ``schema`` can be loaded into the table."""
 
-    def reload(self, table: str, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition, and load the rows by column position."""
+    def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
+        """Insert rows by column position. With ``truncate``, the table is first emptied but keeps its definition."""
 
     def read(self, table: str) -> DataFrame: ...
 
@@ -39,8 +39,8 @@ class CatalogWarehouse:
         else:
             self.spark.catalog.createTable(self._qualified(table), schema=schema)
 
-    def reload(self, table: str, rows: DataFrame) -> None:
-        rows.write.insertInto(self._qualified(table), overwrite=True)
+    def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
+        rows.write.insertInto(self._qualified(table), overwrite=truncate)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -66,9 +66,9 @@ class JdbcWarehouse:
     def prepare(self, table: str, schema: StructType) -> None:
         _check_width(table, self.read(table), schema)
 
-    def reload(self, table: str, rows: DataFrame) -> None:
+    def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
         writer = rows.toDF(*self.read(table).columns).write.options(truncate=True, numPartitions=self.connections)
-        writer.jdbc(self.url, self._qualified(table), mode="overwrite", properties=self.properties)
+        writer.jdbc(self.url, self._qualified(table), "overwrite" if truncate else "append", self.properties)
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.read.option("preferTimestampNTZ", True)

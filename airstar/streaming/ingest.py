@@ -11,16 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions.json_text import OBJECT, VALID, json_verdict
+from airstar.functions.json_text import OBJECT, VALID
 from airstar.operators.dedup import first_by_key
 from airstar.operators.joins import range_of, rows_not_in
-from airstar.plans.extract import HTTP_OK
 from airstar.plans.landing import imported_log
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import BIGINT, DOUBLE, FEEDS, POLL_KEY, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
 from airstar.sources.quarantine import Quarantine
+from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
 from airstar.streaming.runner import Replay, StreamJob, backfill
 
@@ -53,9 +53,7 @@ class PollPairing:
         return StreamJob(responses, self.write_batch)
 
     def write_batch(self, responses: DataFrame, batch_id: int) -> None:
-        good = responses.dropna(subset=POLL_KEY).where(
-            (F.col("http_status") == HTTP_OK) & (json_verdict(F.col("body"), OBJECT) == VALID)
-        )
+        good = responses.dropna(subset=POLL_KEY).where(body_verdict(OBJECT) == VALID)
         arrived = good.select(
             *POLL_KEY,
             *[F.when(F.col("feed") == feed, F.struct(*_HALF.names)).alias(feed) for feed in FEEDS],

@@ -11,6 +11,7 @@ Neither part can be stored already, so the pollutant fact, by far the largest ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,24 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.operators.columns import columns_except, empty_frame, union_by_name
-from airstar.operators.dedup import first_by_key
 from airstar.operators.joins import broadcast_if_small, range_of, rows_not_in
+from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import upsert_dimension
-from airstar.plans.entries import Entries, of_cities, sightings_in
-from airstar.plans.facts import (
-    Candidates,
-    distinct_observations,
-    distinct_readings,
-    pair_with_conditions,
-    weather_candidates,
-)
+from airstar.plans.entries import Entries, first_sightings, of_cities, rank_sightings
+from airstar.plans.facts import distinct_observations, distinct_readings, pollutant_rows, weather_rows
+from airstar.plans.hourly import Lake
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
+from airstar.plans.publish import top_up
 from airstar.plans.transform import list_star
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import DIMENSIONS, ENVELOPE, FEEDS, LOG_ORDER, LOGS, POLLUTANTS_FACT, WEATHER_FACT, Fact
 from airstar.sources.inputs import Inputs
-from airstar.sources.star_store import StarStore
+from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
+from airstar.sources.warehouse import Warehouse
 from airstar.streaming.runner import StreamJob, backfill, replay_logs
 
 
@@ -51,11 +49,10 @@ def _digest(weather_log: DataFrame, pollution_log: DataFrame) -> dict[str, _Dige
     flat_weather = flatten_weather(weather_log)
     observations = distinct_observations(flat_weather, LOG_ORDER)
     readings = distinct_readings(flatten_pollution(pollution_log), LOG_ORDER)
-    condition = ["city", "weather_id"]
     return {
         "observations": _Digest(observations, columns_except(observations, LOG_ORDER), "dt"),
         "readings": _Digest(readings, columns_except(readings, LOG_ORDER), READING_TIME),
-        "sightings": _Digest(first_by_key(sightings_in(flat_weather, LOG_ORDER), condition, LOG_ORDER), condition),
+        "sightings": _Digest(first_sightings(flat_weather, LOG_ORDER), ["city", "weather_id"]),
         "polled_cities": _Digest(pollution_log.select("city").distinct(), ["city"]),
     }
 
@@ -110,15 +107,13 @@ class StarRefresh:
         concurrently(self.spark, [partial(upsert_dimension, self.store, each, entries) for each in DIMENSIONS])
 
         star = self.store.read(DIMENSIONS)
-        pairs = union_by_name(
-            pair_with_conditions(readings, partners.select("city", "weather_id"), star)
-            for readings, partners in pairings
-        )
-        candidates = {
-            WEATHER_FACT: weather_candidates(entries.observations, LOG_ORDER, star),
-            POLLUTANTS_FACT: Candidates(pairs.withColumn("condition", F.col("weather_sk")), [*LOG_ORDER, "condition"]),
+        weather = weather_rows(entries.observations, star)
+        pollutants = union_by_name(pollutant_rows(readings, partners, star) for readings, partners in pairings)
+        numberings = {
+            WEATHER_FACT: partial(assign_surrogate_keys, weather, order=LOG_ORDER),
+            POLLUTANTS_FACT: partial(explode_with_keys, pollutants, array="weather_sk", group=LOG_ORDER),
         }
-        concurrently(self.spark, [partial(self._append, fact, rows, batch_id) for fact, rows in candidates.items()])
+        concurrently(self.spark, [partial(self._append, fact, number, batch_id) for fact, number in numberings.items()])
 
     def _remember(self, name: str, digest: _Digest, batch_id: int) -> None:
         table, unseen = self._memory[name], digest.rows
@@ -136,13 +131,33 @@ class StarRefresh:
         """The sightings of the cities in both feeds. All of a city's are new when the pollution feed first has it."""
         is_new = F.col(COMMIT) == batch_id
         polled = self._memory["polled_cities"].history().select("city", is_new.alias("is_newly_polled"))
-        sightings = self._memory["sightings"].history().join(polled, "city")
-        return broadcast_if_small(materialize(sightings.withColumn("is_new", is_new | F.col("is_newly_polled"))))
+        sightings = rank_sightings(self._memory["sightings"].history().join(polled, "city"), LOG_ORDER)
+        conditions = sightings.withColumn("is_new", is_new | F.col("is_newly_polled")).drop("city_order")
+        return broadcast_if_small(materialize(conditions))
 
-    def _append(self, fact: Fact, candidates: Candidates, batch_id: int) -> None:
+    def _append(self, fact: Fact, number: Callable[..., DataFrame], batch_id: int) -> None:
         table = self.store[fact]
-        if batch_id not in table.commits():
-            table.append(candidates.numbered(fact, table.next_value(fact.key)), batch_id)
+        if not table.is_replay(batch_id):
+            table.append(number(key=fact.key, start=table.next_value(fact.key)), batch_id)
+
+
+class IncrementalLake(Lake):
+    """A lake whose runs fold in only the newly landed entries and move only the new rows to the warehouse.
+
+    Its star is separate from that of a plain ``Lake`` in the same folder, and its keys may differ.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._refresh = StarRefresh(spark, f"{path}/incremental")
+        self.store = self._refresh.store
+
+    def transform(self) -> None:
+        logs = [self.logs.tables[feed].stream() for feed in FEEDS]
+        self._refresh.job(*logs).catch_up(f"{self.path}/incremental/progress")
+
+    def load(self, warehouse: Warehouse) -> Star:
+        return top_up(self.spark, self.store.read(), f"{self.path}/staging", warehouse)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

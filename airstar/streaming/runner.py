@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,6 +54,12 @@ class StreamJob:
         self.start(checkpoint).awaitTermination()
 
 
+def repeat(spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str = "1 hour") -> StreamingQuery:
+    """Run ``action`` now and at the start of every interval. Missed intervals are not made up; a failure stops it."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return StreamJob(ticks, lambda tick, batch_id: action()).start(checkpoint, every)
+
+
 class Replay:
     """A table cut by ``order`` into deliveries of about equal size, which appear in ``stream`` one at a time.
 

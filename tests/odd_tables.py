@@ -57,7 +57,8 @@ def _with_holes(random: Random, value: object, filler: object = None) -> object:
 
 
 def _main_measures(level: int) -> dict:
-    return dict(zip(schemas.MAIN_MEASURES.names, [280.5 + level] * 4 + [1000 + level**2, 45 * level, 1, -1], strict=True))
+    values = [280.5 + level] * 4 + [1000 + level**2, 45 * level, 1, -1]
+    return dict(zip(schemas.MAIN_MEASURES.names, values, strict=True))
 
 
 def _components(level: int) -> dict:
@@ -68,14 +69,15 @@ def _payload(random: Random, feed: str, city: str) -> dict:
     dt = START + random.randrange(-30, 60) * HOUR + random.choice([0, 0, 1, 1800, HOUR - 1])
     lat, lon = PLACES[city]
     if feed == schemas.POLLUTION:
-        first = {"dt": dt, "main": {"aqi": random.choice([0, 1, 4, 5, 5])}, "components": _components(random.randrange(6))}
+        aqi = random.choice([0, 1, 4, 5, 5])
+        first = {"dt": dt, "main": {"aqi": aqi}, "components": _components(random.randrange(6))}
         return {"coord": {"lon": lon, "lat": lat}, "list": [first, {"dt": 0}][: random.randint(1, 2)]}
     conditions = [{"id": n, "main": "Bab"[n], "description": ["", "x, y", " z"][n]} for n in random.sample(range(3), 2)]
     return {
         "coord": {"lon": lon, "lat": lat},
         "weather": [condition | {"icon": random.choice("dn")} for condition in conditions],
         "base": "masts",
-        "main": _main_measures(random.randrange(4)) | {"feels_like": 280.0},
+        "main": _main_measures(random.randrange(4)),
         "visibility": 10000,
         "dt": dt,
         "sys": {"country": "XA", "sunrise": random.choice([0, START + 2 * HOUR]), "sunset": 4102444799},
@@ -99,7 +101,8 @@ def _log(random: Random, feed: str) -> list[dict]:
 
 def _sent_payload(random: Random, feed: str, city: str) -> dict:
     """A payload as text may have it: with mistyped parts and with fields that no layout knows."""
-    payload = {name: _with_holes(random, part, random.choice([None, "n/a"])) for name, part in _payload(random, feed, city).items()}
+    parts = _payload(random, feed, city).items()
+    payload = {name: _with_holes(random, part, random.choice([None, "n/a"])) for name, part in parts}
     extras = [
         {"wind": {"gust": {"max": {"speed": random.choice([1, 2.5])}}, "calm": True, "none": {}}},
         {"maintenance": 5.0, "Main": 1, "main_Temp": 2, "main.x y`": 3, "main_note": "4", "pollution_extra": 1e3},
@@ -111,12 +114,13 @@ def _sent_payload(random: Random, feed: str, city: str) -> dict:
 def _answer(random: Random, response_id: int, content: object) -> dict:
     body = random.choice(BAD_BODIES) if random.random() < 0.12 else json.dumps(content)
     status = random.choice([200] * 12 + [429, None])
-    return {"response_id": response_id, "received_at": at(START + random.random() * 9e3), "http_status": status, "body": body}
+    received_at = at(START + random.random() * 9e3)
+    return {"response_id": response_id, "received_at": received_at, "http_status": status, "body": body}
 
 
 def _geocode_responses(random: Random) -> list[dict]:
     responses, ids = [], count()
-    for city, (lat, lon) in [*PLACES.items()] * 2:
+    for city, (lat, lon) in [*zip(PLACES, reversed(PLACES.values()), strict=True), *PLACES.items()]:
         hit = random.choice([{"lat": lat, "lon": lon}] * 8 + [{"lat": lat}, {"lat": str(lat), "lon": int(lon)}, 5])
         responses.append({"city": city} | _answer(random, next(ids), [hit, {"lat": 1, "lon": 1}]))
     return responses
@@ -157,7 +161,7 @@ def _stored_star(random: Random) -> dict[str, list[dict]]:
         return random.choice([*range(0, 2 * members, 2)] * 3 + [None, 99])
 
     def weather_fact() -> tuple:
-        measures = _main_measures(random.randrange(4)) | {"feels_like": 280.0}
+        measures = _main_measures(random.randrange(4))
         return key(5), key(3), key(9), random.choice([0, 12, None]), key(10), *measures.values(), 10000
 
     def pollutants_fact() -> tuple:
@@ -195,11 +199,13 @@ def _staged_files(random: Random, star: dict[str, list[dict]]) -> list[dict]:
         quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(buffer, quoting=quoting, lineterminator=random.choice(["\n", "\r\n", "\n\n"]))
         writer.writerow(names)
-        writer.writerows([spelt(row.get(name, 1.5)) for name in names] for row in random.choices(rows, k=random.randrange(12)))
+        for row in random.choices(rows, k=random.randrange(12)):
+            writer.writerow([spelt(row.get(name, 1.5)) for name in names])
         sound = buffer.getvalue()
         return random.choice([sound] * 30 + [sound.rstrip()] * 8 + [sound + "1,2", sound + '"1,2', ""])
 
-    deliveries = [(batch, name) for batch in range(40) for name in star for _ in range(random.choice([1] * 40 + [0, 2]))]
+    copies = [1] * 40 + [0, 2]
+    deliveries = [(batch, name) for batch in range(40) for name in star for _ in range(random.choice(copies))]
     return [
         {"file_id": n, "batch_id": batch, "target_table": name, "file_text": text(star[name])}
         for n, (batch, name) in enumerate(deliveries)
