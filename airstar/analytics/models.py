@@ -36,7 +36,7 @@ def cluster_cities(pollution_log: DataFrame, clusters: int = 4) -> DataFrame:
         for name, (mean, deviation) in zip(POLLUTANTS, cities.agg(*scales).first(), strict=True)
     ]
     profiles = cities.select("city", "entries", F.array(*standardized).alias("profile"))
-    return k_means(profiles, "profile", clusters).drop("profile")
+    return k_means(profiles, "city", "profile", clusters).drop("profile")
 
 
 def predict_aqi(pollution_log: DataFrame) -> DataFrame:

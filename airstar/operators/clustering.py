@@ -1,7 +1,7 @@
 """Repeatable k-means.
 
 MLlib's version seeds itself by sampling partitions and may return fewer clusters than asked for. Here the seeds
-depend only on the values, and no cluster stays empty. Each step is one aggregation that returns a row per cluster.
+depend only on row ids, and no cluster stays empty. Each step is one aggregation that returns a row per cluster.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 Centre = Sequence[float]
 
 
-def k_means(rows: DataFrame, vector: str, k: int, max_misplaced_share: float = 0.005) -> DataFrame:
+def k_means(rows: DataFrame, row_id: str, vector: str, k: int, max_misplaced_share: float = 0.005) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean. ``rows`` is scanned often: materialize it.
 
     There are ``k`` clusters, or one per distinct vector if those are fewer. The search ends once at most
     ``max_misplaced_share`` of the rows are nearer to another cluster's mean than to their own.
     """
-    seeds = _seeds(rows, vector, k)
+    seeds = _seeds(rows, row_id, vector, k)
     if not seeds:
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
@@ -40,8 +40,10 @@ def k_means(rows: DataFrame, vector: str, k: int, max_misplaced_share: float = 0
     return clustered.withColumn("distance", F.sqrt(F.get(_squared_distances(vector, means), "cluster_no")))
 
 
-def _seeds(rows: DataFrame, vector: str, k: int) -> list[Centre]:
-    return [row[vector] for row in rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector).take(k)]
+def _seeds(rows: DataFrame, row_id: str, vector: str, k: int) -> list[Centre]:
+    """Distinct vectors drawn by id. The vectors' own hashes would not do: their last digits vary with partitioning."""
+    drawn = rows.groupBy(vector).agg(F.min(F.xxhash64(row_id)).alias("lot")).orderBy("lot").take(k)
+    return [row[vector] for row in drawn]
 
 
 def _step(rows: DataFrame, vector: str, centres: list[Centre], earlier: list[Centre]) -> tuple[list[Centre], float]:

@@ -57,7 +57,7 @@ def test_entries_keep_their_positions_and_any_payload(spark):
     texts = [json.dumps({"z": [], 'é"': [{}, {"data": payload}]}) for payload in payloads]
     entries = parse_log_files(log_files(spark, *texts)).entries.where("seq = 1")
     expected = [
-        (n, 1, 'é"', None if n else at(START), canonical_json(json.dumps(payload))) for n, payload in enumerate(payloads)
+        (n, 1, 'é"', None if n else at(START), canonical_json(json.dumps(data))) for n, data in enumerate(payloads)
     ]
     assert_same_rows(entries.select("file_id", "city_pos", "city", "observed_at", "payload_json"), expected)
 
@@ -77,8 +77,9 @@ def test_files_on_disk_are_imported_once_into_folders_by_date(spark, tmp_path):
 
 def test_salvage_at_every_cut_and_after_every_kind_of_fault(spark):
     sound = '{ "a]}\\"": [ {"data": {"s": "}]", "n": [{}]}} , {} ],"\\u00e9" :[],\n"c":[{"data":1}]}'
-    texts = [sound[:cut] for cut in range(len(sound) + 1)]
-    texts += [sound[:cut] + fault + sound[cut:] for cut in range(len(sound) + 1) for fault in ("x", ",", "NaN", "1,", "}")]
+    cuts = range(len(sound) + 1)
+    texts = [sound[:cut] for cut in cuts]
+    texts += [sound[:cut] + fault + sound[cut:] for cut in cuts for fault in ("x", ",", "NaN", "1,", "}")]
     expected = [entry for n, text in enumerate(texts) for entry in recoverable(n, text)]
     found = salvage(log_files(spark, *texts)).select("file_id", "city_pos", "seq", "city", "payload_json")
     assert_same_rows(found, expected)

@@ -168,9 +168,8 @@ def test_as_of_join(spark, max_group_rows):
         name="event",
         max_group_rows=max_group_rows,
     )
-    assert_same_rows(joined.select("id", "event.time", F.col("event.id").alias("event_id")), [
-        (n, *match(key, time)) for key, time, n in rows
-    ])
+    expected = [(n, *match(key, time)) for key, time, n in rows]
+    assert_same_rows(joined.selectExpr("id", "event.time", "event.id AS event_id"), expected)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -201,14 +200,13 @@ def test_neighbourhoods_in_crowds_at_the_pole_and_on_the_date_line(spark, max_co
 
 def test_k_means_makes_one_cluster_per_distinct_vector_if_those_are_few(spark):
     rows = frame(spark, "id int, v array<double>", [(n, [n % 2 * 1e-7, 5.0]) for n in range(10)])
-    found = rows_of(k_means(rows, "v", 4).select("id", "cluster_no", "distance"))
-    assert groups_of((n, cluster) for n, cluster, _ in found) == {frozenset(range(0, 10, 2)), frozenset(range(1, 10, 2))}
-    assert {cluster for _, cluster, _ in found} == {0, 1}
+    found = rows_of(k_means(rows, "id", "v", 4).select("id", "cluster_no", "distance"))
+    assert [cluster for _, cluster, _ in found] in ([0, 1] * 5, [1, 0] * 5)
     assert np.allclose([distance for _, _, distance in found], 0, atol=1e-15)
 
 
 def test_k_means_refills_a_cluster_that_runs_empty(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_seeds", lambda *_: [[0.0], [1.0], [18.5]])
-    rows = frame(spark, "v array<double>", [([value],) for value in (0.0, 1.0, 9.0, 10.0, 10.0, 10.0, 10.0, 18.5)])
-    found = rows_of(k_means(rows, "v", 3).select(F.get("v", 0), "cluster_no"))
+    rows = frame(spark, "id int, v array<double>", list(enumerate([[0.0], [1.0], [9.0], *[[10.0]] * 4, [18.5]])))
+    found = rows_of(k_means(rows, "id", "v", 3).select(F.get("v", 0), "cluster_no"))
     assert groups_of(found) == {frozenset([0.0, 1.0]), frozenset([9.0, 10.0]), frozenset([18.5])}

@@ -48,7 +48,7 @@ def test_keys_of_a_first_poll_follow_the_order_first_seen(spark, tmp_path):
 def test_a_later_run_adds_to_the_star_and_changes_nothing(spark, tmp_path, file_format):
     store = StarStore(spark, str(tmp_path), file_format=file_format)
     weather = [entry(1, "a", observation(timezone=0)), entry(2, "late", observation())]
-    pollution = [entry(1, "a", reading(START + 300)), entry(2, "a", reading(START + 3300)), entry(3, "a", reading(None))]
+    pollution = [entry(n, "a", reading(dt)) for n, dt in enumerate([START + 300, START + 3300, None])]
     first = {table: rows_of(rows) for table, rows in grow(spark, store, weather, pollution).items()}
     assert [len(rows) for rows in first.values()] == [1, 1, 1, 1, 1]
 
@@ -83,7 +83,7 @@ def test_a_new_measure_becomes_a_column_that_is_null_in_older_facts(spark, tmp_p
     assert_same_rows(star[POLLUTANTS_FACT].select("pollutants_sk", "pollution_components_pm1"), [(0, None), (1, 1.5)])
 
 
-def test_a_run_that_stops_halfway_is_completed_by_the_next_and_a_third_adds_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_is_completed_by_the_next_and_a_third_adds_nothing(spark, odd_dir, tmp_path, monkeypatch):
     inputs = Inputs(spark, odd_dir)
     entries = Entries.from_logs(*inputs.logs())
 
