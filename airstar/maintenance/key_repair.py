@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.operators.columns import union_by_name
-from airstar.operators.joins import join_null_safe, rows_not_in
+from airstar.operators.joins import broadcast_if_small, join_null_safe, rows_not_in
 from airstar.operators.ordered import with_earlier_max
 from airstar.plans.lookups import with_key, with_observation_keys
 from airstar.plans.normalize import flatten_weather
@@ -61,7 +61,7 @@ def repair_keys(star: Star, weather_log: DataFrame) -> dict[Fact, DataFrame]:
     unseen = with_shifts(rows_not_in(star[POLLUTANTS_FACT].select(*_KEYS).distinct(), seen, _KEYS))
     proposed = unseen.select(*_KEYS, *[F.coalesce(f"shifted_{key}", key).alias(f"repaired_{key}") for key in _KEYS])
     confirmed = join_null_safe(proposed, seen.toDF(*moved), list(moved), "left_semi")
-    pollutants = join_null_safe(star[POLLUTANTS_FACT], materialize(confirmed), _KEYS, "left")
+    pollutants = join_null_safe(star[POLLUTANTS_FACT], broadcast_if_small(materialize(confirmed)), _KEYS, "left")
     return {WEATHER_FACT: weather, POLLUTANTS_FACT: _repointed(pollutants, star[POLLUTANTS_FACT].columns)}
 
 
@@ -97,7 +97,8 @@ def find_shifts(star: Star, dimension: Dimension, witnesses: DataFrame) -> DataF
 
     every_fact = F.lit(2**63 - 1)
     until = F.when(~F.col("dangles"), F.col("last_wrong")).otherwise(every_fact)
-    return materialize(union_by_name([witnessed, inferred]).select("stored", "target", until.alias("until")))
+    shifts = union_by_name([witnessed, inferred]).select("stored", "target", until.alias("until"))
+    return broadcast_if_small(materialize(shifts))
 
 
 def _observations_in_stored_hours(star: Star, weather_log: DataFrame) -> DataFrame:

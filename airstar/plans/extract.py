@@ -51,11 +51,14 @@ def places_in(rows: DataFrame) -> DataFrame:
     return rows.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct()
 
 
-def poll(places: DataFrame, feeds: Feeds) -> DataFrame:
-    """One row per run and place, with each feed's last answer as a struct and the number of ``responses``."""
+def pair_answers(responses: DataFrame) -> DataFrame:
+    """One row per run and place, with each feed's last answer as a struct and the number of ``responses``.
+
+    The responses may be recorded ones or come from any ``Feeds.poll``, such as that of the live service.
+    """
     answer = F.struct("response_id", "received_at", "http_status", "body")
     last_answers = [F.max(F.when(F.col("feed") == feed, answer)).alias(feed) for feed in FEEDS]
-    return feeds.poll(places).groupBy(*POLL_KEY).agg(*last_answers, F.count("*").alias("responses"))
+    return responses.groupBy(*POLL_KEY).agg(*last_answers, F.count("*").alias("responses"))
 
 
 def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLogs, quarantine: Quarantine) -> None:
@@ -65,7 +68,7 @@ def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLog
     """
     cities = materialize(locate(city_list, geocoder))
     verdicts = {f"{feed}_verdict": body_verdict(OBJECT, prefix=f"{feed}.") for feed in FEEDS}
-    polls = materialize(poll(places_in(cities), feeds).withColumns(verdicts))
+    polls = materialize(pair_answers(feeds.poll(places_in(cities))).withColumns(verdicts))
 
     complete = polls.where((F.col("weather_verdict") == VALID) & (F.col("pollution_verdict") == VALID))
     landing = join_null_safe(complete, cities.where("located").select("city", "city_pos", "lat", "lon"), ["lat", "lon"])
@@ -118,7 +121,7 @@ def poll_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEEDS
         for field, name in (("http_status", "status"), ("body", "body"))
     ]
-    polls = poll(places_in(responses), RecordedFeeds(responses)).select(*POLL_KEY, *answers, "responses")
+    polls = pair_answers(responses.dropna(subset=POLL_KEY)).select(*POLL_KEY, *answers, "responses")
     complete = F.col("weather_status").eqNullSafe(HTTP_OK) & F.col("pollution_status").eqNullSafe(HTTP_OK)
     return polls.withColumn("complete", complete)
 

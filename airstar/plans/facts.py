@@ -43,17 +43,17 @@ class AppendMode(StrEnum):
     REAPPEND = "reappend"
 
 
-def distinct_observations(observations: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Observations at the grain of the weather fact, still with natural keys."""
+def observations_by_hour(observations: DataFrame, order: Sequence[str]) -> DataFrame:
+    """What the weather fact keeps of each observation, still with natural keys."""
     hours = [floor_to_hour(time).alias(time) for time in OBSERVATION_TIMES]
     measures = [*measure_columns(observations, WEATHER), "visibility"]
-    return distinct_rows(observations.select(*hours, "city", "weather_id", *measures, *order), order)
+    return observations.select(*hours, "city", "weather_id", *measures, *order)
 
 
-def distinct_readings(readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The distinct readings that have a time, still with natural keys."""
+def readings_by_hour(readings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """What the pollutant fact keeps of each reading that has a time, still with natural keys."""
     hourly = readings.where(F.isnotnull(READING_TIME)).withColumn(READING_TIME, floor_to_hour(READING_TIME))
-    return distinct_rows(hourly.select(*measure_columns(readings, POLLUTION), "city", *order), order)
+    return hourly.select(*measure_columns(readings, POLLUTION), "city", *order)
 
 
 def weather_rows(observations: DataFrame, star: Star) -> DataFrame:
@@ -71,7 +71,7 @@ def pollutant_rows(readings: DataFrame, sightings: DataFrame, star: Star, *city_
 
 def new_weather_facts(entries: Entries, star: Star, stored: DataFrame | None = None, start: int = 0) -> DataFrame:
     """The entries' weather facts that equal no ``stored`` one, keyed from ``start`` in the order first seen."""
-    rows = weather_rows(distinct_observations(entries.observations, entries.order), star)
+    rows = weather_rows(distinct_rows(observations_by_hour(entries.observations, entries.order), entries.order), star)
     if stored is not None:
         stored = with_missing_columns(stored.drop(WEATHER_FACT.key), rows.drop(*entries.order).schema)
         rows = rows_not_in(with_missing_columns(rows, stored.schema), stored, stored.columns)
@@ -86,8 +86,9 @@ def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None =
     """
     group = ["hour_rank", "city_order"]
     hour_ranks = entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME))
-    readings = join_null_safe(distinct_readings(entries.readings, entries.order), hour_ranks, [READING_TIME])
-    rows = pollutant_rows(readings, entries.sightings, star, "city_order", "city_readings")
+    readings = distinct_rows(readings_by_hour(entries.readings, entries.order), entries.order)
+    ranked = join_null_safe(readings, hour_ranks, [READING_TIME])
+    rows = pollutant_rows(ranked, entries.sightings, star, "city_order", "city_readings")
     if stored is not None:
         rows = _without_stored_conditions(rows, stored, bookkeeping=[*group, *entries.order, "city_readings"])
     crowded = F.col("city_readings") > MAX_GROUP_ROWS

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -32,7 +33,7 @@ class Csv:
     """CSV as warehouses load it: a header, inner quotes doubled, ``True`` and ``False``, and nothing trimmed.
 
     An empty field is null and ``""`` is empty text. Columns are read by position, and a malformed record fails the
-    read. Fields must not hold line breaks, which keeps large files splittable.
+    read. Text may hold line breaks; tables without text, such as the facts, stay splittable within a file.
     """
 
     DIALECT = {
@@ -45,8 +46,10 @@ class Csv:
     }
 
     def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
-        # With the default marker for null, which is empty text, Spark would read "" as null too.
-        return reader.schema(schema).options(**self.DIALECT).csv(path, mode="FAILFAST", nullValue="\n")
+        has_text = any(isinstance(field.dataType, StringType) for field in schema)
+        # Spark reads an empty field as the null marker. With the default marker, empty text, "" would be null too.
+        options = {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "multiLine": has_text, "lineSep": "\n"}
+        return reader.schema(schema).options(**self.DIALECT, **options).csv(path)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         flags = [field.name for field in rows.schema if isinstance(field.dataType, BooleanType)]

@@ -38,6 +38,10 @@ class RawLogs:
     def read(self, feed: str) -> DataFrame:
         return self._history(feed).drop(COMMIT)
 
+    def stream(self, feed: str) -> DataFrame:
+        """The appended entries as a stream. Unlike ``read``, it also has a half whose partner failed to land."""
+        return self.tables[feed].stream()
+
     def append(self, polls: DataFrame) -> None:
         """Land the polls that are not logged yet, with entry ids above all others and rising with ``run_at``.
 

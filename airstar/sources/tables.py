@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -175,10 +175,13 @@ class KeyedTable(_CommitFolder):
             changes = self._current(self._versions(commit - 1).unionByName(changes.withColumn(COMMIT, F.lit(commit))))
         self._write(changes.select(*self.schema.names, self.REMOVED), commit)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands now, or as it stood ``before`` a commit."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The table as it stands now, or as it stood ``before`` a commit.
+
+        ``where`` is applied in the scan, so once it holds for a version of a row it must hold for all later ones.
+        """
         newest = (self.next_commit() if before is None else before) - 1
-        return self._current(self._versions(newest)).select(*self.schema.names)
+        return self._current(self._versions(newest).where(where)).select(*self.schema.names)
 
     def _versions(self, newest: int) -> DataFrame:
         versions = self._read_commits(struct(self.schema, **{self.REMOVED: BOOLEAN}))

@@ -21,7 +21,10 @@ class Warehouse(Protocol):
 
 
 class CatalogWarehouse:
-    """Tables of one database in the session's catalog. The database and missing tables are created."""
+    """Tables of one database in the session's catalog. The database and missing tables are created.
+
+    Tables are created as external ones, so a session whose catalog is not persistent finds their rows again.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark, self.database = spark, database
@@ -37,7 +40,8 @@ class CatalogWarehouse:
         if self.spark.catalog.tableExists(self._qualified(table)):
             _check_width(table, self.read(table), schema)
         else:
-            self.spark.catalog.createTable(self._qualified(table), schema=schema)
+            folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}"
+            self.spark.catalog.createTable(self._qualified(table), folder, schema=schema)
 
     def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
         rows.write.insertInto(self._qualified(table), overwrite=truncate)

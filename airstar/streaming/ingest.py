@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import OBJECT, VALID
-from airstar.operators.dedup import first_by_key
 from airstar.operators.joins import range_of, rows_not_in
 from airstar.plans.landing import imported_log
 from airstar.runtime import concurrently, materialize, run_folder
@@ -22,6 +21,7 @@ from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
+from airstar.streaming.memory import Memory
 from airstar.streaming.runner import Replay, StreamJob, backfill
 
 ENTRY_IDENTITY = ("feed", "city", "ingested_at")
@@ -98,15 +98,13 @@ class LogFileImport:
 
     def write_batch(self, files: DataFrame, batch_id: int) -> None:
         parsed = parse_log_files(files)
-
-        def land() -> None:
-            dated = parsed.entries.where(F.isnotnull("ingested_at"))
-            landed = self.log.read(before=batch_id).where(range_of(dated, "ingest_date"))
-            unseen = rows_not_in(dated, landed, ENTRY_IDENTITY)
-            self.log.append(first_by_key(unseen, ENTRY_IDENTITY, FILE_ORDER), batch_id)
-
-        set_aside = partial(self.undated.append, parsed.entries.where(F.isnull("ingested_at")), batch_id)
-        concurrently(self.spark, [land, set_aside, partial(self.quarantine.add, parsed.unreadable, batch_id)])
+        landed = Memory(self.log, ENTRY_IDENTITY, narrow_by="ingest_date", order=FILE_ORDER)
+        writes = [
+            (landed.add, parsed.entries.where(F.isnotnull("ingested_at"))),
+            (self.undated.append, parsed.entries.where(F.isnull("ingested_at"))),
+            (self.quarantine.add, parsed.unreadable),
+        ]
+        concurrently(self.spark, [partial(write, rows, batch_id) for write, rows in writes])
 
 
 def stream_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:

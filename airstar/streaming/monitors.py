@@ -9,13 +9,18 @@ from airstar.analytics.series import first_readings, observations
 from airstar.functions.measures import WORST_AQI, measured
 from airstar.functions.times import HOUR, epoch_to_date, epoch_to_timestamp, timestamp_to_epoch
 from airstar.operators.columns import union_by_name
-from airstar.runtime import materialize, run_folder
+from airstar.operators.joins import range_of
+from airstar.runtime import run_folder
 from airstar.schemas import BIGINT, DATE, DOUBLE, FEEDS, POLLUTION, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
-from airstar.sources.tables import KeyedTable
+from airstar.sources.tables import AppendTable, KeyedTable
+from airstar.streaming.memory import Memory
 from airstar.streaming.runner import StreamJob, backfill, replay_logs
 
-DAYS = struct(city=STRING, date=DATE, entries=BIGINT, mean_pm2_5=DOUBLE, max_pm2_5=DOUBLE, worst_aqi=BIGINT)
+# An alert ends once this many seconds pass without a reading at the worst level.
+ALERT_GAP = 2 * HOUR
+
+ALERTS = struct(city=STRING, started_at=TIMESTAMP, last_seen_at=TIMESTAMP, entries=BIGINT, peak_pm2_5=DOUBLE)
 CONDITIONS = struct(
     city=STRING,
     observed_at=TIMESTAMP,
@@ -26,78 +31,109 @@ CONDITIONS = struct(
     aqi=BIGINT,
     pm2_5=DOUBLE,
 )
-ALERTS = struct(city=STRING, started_at=TIMESTAMP, last_seen_at=TIMESTAMP, entries=BIGINT, peak_pm2_5=DOUBLE)
+_DAYS = struct(
+    city=STRING, date=DATE, entries=BIGINT, sum_pm2_5=DOUBLE, count_pm2_5=BIGINT, max_pm2_5=DOUBLE, worst_aqi=BIGINT
+)
+_READINGS = struct(entry_id=BIGINT, city=STRING, dt=BIGINT, aqi=BIGINT, pm2_5=DOUBLE)
 
-# An alert ends once this many seconds pass without a reading at the worst level.
-ALERT_GAP = 2 * HOUR
 
+def _timed_readings(pollution_log: DataFrame) -> DataFrame:
+    return first_readings(pollution_log).where(F.isnotnull("dt")).select(*_READINGS.names)
 
-def days_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, DAYS, ["city", "date"])
 
+def _counted_readings(spark: SparkSession, path: str) -> Memory:
+    return Memory(AppendTable(spark, f"{path}/counted", _READINGS), ["entry_id"], narrow_by="entry_id")
 
-def conditions_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CONDITIONS, ["city"])
 
+class DailyAirQuality:
+    """Air quality per city and day. A day is corrected whenever a new entry falls in it, however long ago it was."""
 
-def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ALERTS, ["city", "started_at"])
+    def __init__(self, spark: SparkSession, path: str):
+        self._counted = _counted_readings(spark, path)
+        self._days = KeyedTable(spark, f"{path}/days", _DAYS, ["city", "date"])
 
+    def job(self, pollution_log: DataFrame) -> StreamJob:
+        return StreamJob(_timed_readings(pollution_log), self.write_batch)
 
-def keep_daily_air_quality(pollution_log: DataFrame, days: KeyedTable) -> StreamJob:
-    """Upsert each city's day whenever a new entry falls in it, however long ago that day was."""
-    readings = first_readings(pollution_log).where(F.isnotnull("dt")).select("entry_id", "city", "dt", "aqi", "pm2_5")
-    totals = (
-        readings.dropDuplicates(["entry_id"])
-        .groupBy("city", epoch_to_date("dt").alias("date"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.avg(measured("pm2_5")).alias("mean_pm2_5"),
-            F.max(measured("pm2_5")).alias("max_pm2_5"),
-            F.max("aqi").alias("worst_aqi"),
+    def write_batch(self, readings: DataFrame, batch_id: int) -> None:
+        self._counted.add(readings, batch_id)
+        new = self._counted.brought_by(batch_id).select(
+            "city",
+            epoch_to_date("dt").alias("date"),
+            F.lit(1).alias("entries"),
+            measured("pm2_5").alias("sum_pm2_5"),
+            measured("pm2_5").isNotNull().cast("int").alias("count_pm2_5"),
+            measured("pm2_5").alias("max_pm2_5"),
+            F.col("aqi").alias("worst_aqi"),
+            F.lit(True).alias("is_new"),
         )
-    )
-    return StreamJob(totals, days.upsert, "update")
+        days = (
+            union_by_name([self._days.read(before=batch_id, where=range_of(new, "date")), new])
+            .groupBy("city", "date")
+            .agg(
+                *[F.sum(name).alias(name) for name in ("entries", "sum_pm2_5", "count_pm2_5")],
+                *[F.max(name).alias(name) for name in ("max_pm2_5", "worst_aqi", "is_new")],
+            )
+        )
+        self._days.upsert(days.where("is_new").drop("is_new"), batch_id)
+
+    def read(self) -> DataFrame:
+        mean = F.try_divide("sum_pm2_5", "count_pm2_5").alias("mean_pm2_5")
+        return self._days.read().select("city", "date", "entries", mean, "max_pm2_5", "worst_aqi")
+
 
+class LatestConditions:
+    """Each city's newest observation and newest reading. Spark's state holds one row per city."""
 
-def keep_latest_conditions(weather_log: DataFrame, pollution_log: DataFrame, conditions: KeyedTable) -> StreamJob:
-    """Upsert each city's newest observation and newest reading. The state is one row per city."""
-    weather = F.struct("dt", "entry_id", "weather_id", "temp", "humidity").alias("weather")
-    pollution = F.struct("dt", "entry_id", "aqi", "pm2_5").alias("pollution")
-    entries = union_by_name(
-        [
+    def __init__(self, spark: SparkSession, path: str):
+        self._cities = KeyedTable(spark, f"{path}/cities", CONDITIONS, ["city"])
+
+    def job(self, weather_log: DataFrame, pollution_log: DataFrame) -> StreamJob:
+        weather = F.struct("dt", "entry_id", "weather_id", "temp", "humidity").alias("weather")
+        pollution = F.struct("dt", "entry_id", "aqi", "pm2_5").alias("pollution")
+        entries = [
             observations(weather_log).where(F.isnotnull("dt")).select("city", weather),
-            first_readings(pollution_log).where(F.isnotnull("dt")).select("city", pollution),
+            _timed_readings(pollution_log).select("city", pollution),
         ]
-    )
-    latest = entries.groupBy("city").agg(*[F.max(feed).alias(feed) for feed in FEEDS])
-    rows = latest.select(
-        "city",
-        epoch_to_timestamp("weather.dt").alias("observed_at"),
-        "weather.weather_id",
-        F.col("weather.temp").alias("main_temp"),
-        F.col("weather.humidity").alias("main_humidity"),
-        epoch_to_timestamp("pollution.dt").alias("reading_at"),
-        "pollution.aqi",
-        "pollution.pm2_5",
-    )
-    return StreamJob(rows, conditions.upsert, "update")
+        latest = union_by_name(entries).groupBy("city").agg(*[F.max(feed).alias(feed) for feed in FEEDS])
+        rows = latest.select(
+            "city",
+            epoch_to_timestamp("weather.dt").alias("observed_at"),
+            "weather.weather_id",
+            F.col("weather.temp").alias("main_temp"),
+            F.col("weather.humidity").alias("main_humidity"),
+            epoch_to_timestamp("pollution.dt").alias("reading_at"),
+            "pollution.aqi",
+            "pollution.pm2_5",
+        )
+        return StreamJob(rows, self._cities.upsert, "update")
+
+    def read(self) -> DataFrame:
+        return self._cities.read()
 
 
-def keep_alerts(pollution_log: DataFrame, alerts: KeyedTable) -> StreamJob:
-    """Group readings at the worst level into alerts, which a late reading may extend or merge.
+class Alerts:
+    """Readings at the worst level, grouped into alerts that a late reading may extend or merge.
 
     Spark's session windows would emit an alert only once a watermark closed it, so the table itself holds the spans.
     """
-    worst = first_readings(pollution_log).where(F.isnotnull("dt") & (F.col("aqi") == WORST_AQI))
-    unseen = worst.select("entry_id", "city", "dt", "pm2_5").dropDuplicates(["entry_id"])
 
-    def write_batch(readings: DataFrame, batch_id: int) -> None:
-        spans = materialize(_spans(readings))
-        stored = alerts.read(before=batch_id).join(spans.select("city").distinct(), "city", "left_semi")
-        alerts.upsert(_alert_changes(stored, spans), batch_id)
+    def __init__(self, spark: SparkSession, path: str):
+        self._counted = _counted_readings(spark, path)
+        self._alerts = KeyedTable(spark, f"{path}/alerts", ALERTS, ["city", "started_at"])
+
+    def job(self, pollution_log: DataFrame) -> StreamJob:
+        return StreamJob(_timed_readings(pollution_log).where(F.col("aqi") == WORST_AQI), self.write_batch)
+
+    def write_batch(self, readings: DataFrame, batch_id: int) -> None:
+        self._counted.add(readings, batch_id)
+        new = self._counted.brought_by(batch_id)
+        out_of_reach = epoch_to_timestamp(F.lit(new.agg(F.min("dt")).first()[0]) - ALERT_GAP)
+        stored = self._alerts.read(before=batch_id, where=F.col("last_seen_at") > out_of_reach)
+        self._alerts.upsert(_alert_changes(stored, _spans(new)), batch_id)
 
-    return StreamJob(unseen, write_batch)
+    def read(self) -> DataFrame:
+        return self._alerts.read()
 
 
 def _spans(readings: DataFrame) -> DataFrame:
@@ -143,8 +179,8 @@ def stream_daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pollution log into a table of air quality per city and day, and read the table back."""
     folder = run_folder(spark, "stream_daily_air_quality")
     [log] = replay_logs(Inputs(spark, data_dir), folder, [POLLUTION])
-    days = days_table(spark, f"{folder}/days")
-    backfill(keep_daily_air_quality(log.stream, days), f"{folder}/progress", log)
+    days = DailyAirQuality(spark, folder)
+    backfill(days.job(log.stream), f"{folder}/progress", log)
     return days.read()
 
 
@@ -152,8 +188,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs into a table of each city's newest weather and air quality, and read the table back."""
     folder = run_folder(spark, "stream_latest_conditions")
     logs = replay_logs(Inputs(spark, data_dir), folder)
-    conditions = conditions_table(spark, f"{folder}/conditions")
-    backfill(keep_latest_conditions(*[log.stream for log in logs], conditions), f"{folder}/progress", *logs)
+    conditions = LatestConditions(spark, folder)
+    backfill(conditions.job(*[log.stream for log in logs]), f"{folder}/progress", *logs)
     return conditions.read()
 
 
@@ -161,6 +197,6 @@ def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pollution log into a table of alerts, and read the table back."""
     folder = run_folder(spark, "stream_aqi_alerts")
     [log] = replay_logs(Inputs(spark, data_dir), folder, [POLLUTION])
-    alerts = alerts_table(spark, f"{folder}/alerts")
-    backfill(keep_alerts(log.stream, alerts), f"{folder}/progress", log)
+    alerts = Alerts(spark, folder)
+    backfill(alerts.job(log.stream), f"{folder}/progress", log)
     return alerts.read()

@@ -13,127 +13,109 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.operators.columns import columns_except, empty_frame, union_by_name
-from airstar.operators.joins import broadcast_if_small, range_of, rows_not_in
+from airstar.operators.joins import broadcast_if_small
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import upsert_dimension
 from airstar.plans.entries import Entries, first_sightings, of_cities, rank_sightings
-from airstar.plans.facts import distinct_observations, distinct_readings, pollutant_rows, weather_rows
+from airstar.plans.facts import observations_by_hour, pollutant_rows, readings_by_hour, weather_rows
 from airstar.plans.hourly import Lake
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
 from airstar.plans.publish import top_up
 from airstar.plans.transform import list_star
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import DIMENSIONS, ENVELOPE, FEEDS, LOG_ORDER, LOGS, POLLUTANTS_FACT, WEATHER_FACT, Fact
+from airstar.schemas import DIMENSIONS, FEEDS, LOG_ORDER, LOGS, POLLUTANTS_FACT, WEATHER_FACT, Fact
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
 from airstar.sources.warehouse import Warehouse
+from airstar.streaming.memory import Memory
 from airstar.streaming.runner import StreamJob, backfill, replay_logs
 
 
-class _Digest(NamedTuple):
-    """Rows worth remembering, the columns that identify one, and the hour, if any, that narrows the search for it."""
+def _digest(observations: DataFrame, readings: DataFrame) -> tuple[DataFrame, ...]:
+    """What there is to remember: observations, readings, sightings, and the cities that the pollution feed knows."""
+    return (
+        observations_by_hour(observations, LOG_ORDER),
+        readings_by_hour(readings, LOG_ORDER),
+        first_sightings(observations, LOG_ORDER),
+        readings.select("city"),
+    )
 
-    rows: DataFrame
-    identity: list[str]
-    hour: str | None = None
 
-
-def _digest(weather_log: DataFrame, pollution_log: DataFrame) -> dict[str, _Digest]:
-    flat_weather = flatten_weather(weather_log)
-    observations = distinct_observations(flat_weather, LOG_ORDER)
-    readings = distinct_readings(flatten_pollution(pollution_log), LOG_ORDER)
-    return {
-        "observations": _Digest(observations, columns_except(observations, LOG_ORDER), "dt"),
-        "readings": _Digest(readings, columns_except(readings, LOG_ORDER), READING_TIME),
-        "sightings": _Digest(first_sightings(flat_weather, LOG_ORDER), ["city", "weather_id"]),
-        "polled_cities": _Digest(pollution_log.select("city").distinct(), ["city"]),
-    }
+def _cities(conditions: DataFrame) -> DataFrame:
+    return broadcast_if_small(conditions.select("city"))
 
 
 class StarRefresh:
-    """A star that one stream fills from empty, next to the *memory* that it needs to do so.
-
-    The memory holds the distinct observations and readings, each city's conditions, and the cities that the pollution
-    feed knows. Every row is committed under the batch that first brought it, which tells what is new in a batch even
-    when the batch is replayed.
-    """
+    """A star that one stream fills from empty, next to the memories that it needs to do so."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.store = StarStore(spark, f"{path}/star")
-        self._memory = {
-            name: AppendTable(spark, f"{path}/memory/{name}", digest.rows.schema)
-            for name, digest in _digest(*[empty_frame(spark, LOGS[feed]) for feed in FEEDS]).items()
-        }
+        def table(name: str, like: DataFrame) -> AppendTable:
+            return AppendTable(spark, f"{path}/memory/{name}", like.schema)
+
+        def distinct(name: str, like: DataFrame, hour: str) -> Memory:
+            return Memory(table(name, like), columns_except(like, LOG_ORDER), hour, LOG_ORDER)
+
+        self.spark, self.store = spark, StarStore(spark, f"{path}/star")
+        weather, pollution = (empty_frame(spark, LOGS[feed]) for feed in FEEDS)
+        observations, readings, sightings, polled = _digest(flatten_weather(weather), flatten_pollution(pollution))
+        self._observations = distinct("observations", observations, "dt")
+        self._readings = distinct("readings", readings, READING_TIME)
+        self._sightings = Memory(table("sightings", sightings), ["city", "weather_id"])
+        self._polled = Memory(table("polled_cities", polled), ["city"])
 
     def job(self, weather_log: DataFrame, pollution_log: DataFrame) -> StreamJob:
-        entries = union_by_name(
-            log.select(*ENVELOPE.names, F.lit(feed).alias("feed"), F.col("payload").alias(feed))
-            for feed, log in zip(FEEDS, (weather_log, pollution_log), strict=True)
-        )
+        flat = dict(zip(FEEDS, (flatten_weather(weather_log), flatten_pollution(pollution_log)), strict=True))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            logs = [
-                batch.where(F.col("feed") == feed).select(*ENVELOPE.names, F.col(feed).alias("payload"))
-                for feed in FEEDS
-            ]
-            self.fold(*logs, batch_id)
+            batch.persist()
+            try:
+                self.fold(*[batch.where(F.col("feed") == feed).select(flat[feed].columns) for feed in FEEDS], batch_id)
+            finally:
+                batch.unpersist()
 
-        return StreamJob(entries, write_batch)
+        return StreamJob(union_by_name(flat[feed].withColumn("feed", F.lit(feed)) for feed in FEEDS), write_batch)
 
-    def fold(self, weather_log: DataFrame, pollution_log: DataFrame, batch_id: int) -> None:
-        """Add one batch of both logs: first to the memory, then to the dimensions, last to the facts."""
-        digests = _digest(weather_log, pollution_log)
-        concurrently(self.spark, [partial(self._remember, name, digest, batch_id) for name, digest in digests.items()])
+    def fold(self, observations: DataFrame, readings: DataFrame, batch_id: int) -> None:
+        """Add one batch of flat entries: first to the memories, then to the dimensions, last to the facts."""
+        memories = (self._observations, self._readings, self._sightings, self._polled)
+        additions = zip(memories, _digest(observations, readings), strict=True)
+        concurrently(self.spark, [partial(memory.add, rows, batch_id) for memory, rows in additions])
 
         conditions = self._conditions(batch_id)
         new_conditions = conditions.where("is_new")
-        new_observations, earlier_observations = self._recall("observations", batch_id)
-        new_readings, earlier_readings = self._recall("readings", batch_id)
-        pairings = [(new_readings, conditions), (earlier_readings, new_conditions)]
-        released = of_cities(earlier_observations, conditions.where("is_newly_polled"))
+        earlier_readings = of_cities(self._readings.before(batch_id), _cities(new_conditions))
+        released = of_cities(self._observations.before(batch_id), _cities(conditions.where("is_newly_polled")))
+        admitted = _cities(conditions)
+        new_readings = of_cities(self._readings.brought_by(batch_id), admitted)
         entries = Entries(
-            observations=of_cities(new_observations, conditions).union(released),
-            readings=union_by_name(of_cities(readings, partners) for readings, partners in pairings),
+            observations=of_cities(self._observations.brought_by(batch_id), admitted).union(released),
+            readings=new_readings.union(earlier_readings),
             sightings=new_conditions,
         )
         concurrently(self.spark, [partial(upsert_dimension, self.store, each, entries) for each in DIMENSIONS])
 
         star = self.store.read(DIMENSIONS)
         weather = weather_rows(entries.observations, star)
-        pollutants = union_by_name(pollutant_rows(readings, partners, star) for readings, partners in pairings)
+        pairings = [(new_readings, conditions), (earlier_readings, new_conditions)]
+        pollutants = union_by_name(pollutant_rows(rows, partners, star) for rows, partners in pairings)
         numberings = {
             WEATHER_FACT: partial(assign_surrogate_keys, weather, order=LOG_ORDER),
             POLLUTANTS_FACT: partial(explode_with_keys, pollutants, array="weather_sk", group=LOG_ORDER),
         }
         concurrently(self.spark, [partial(self._append, fact, number, batch_id) for fact, number in numberings.items()])
 
-    def _remember(self, name: str, digest: _Digest, batch_id: int) -> None:
-        table, unseen = self._memory[name], digest.rows
-        if not table.is_unwritten():
-            known = table.read().where(range_of(digest.rows, digest.hour)) if digest.hour else table.read()
-            unseen = rows_not_in(digest.rows, known, digest.identity)
-        table.append(unseen, batch_id)
-
-    def _recall(self, name: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that this batch brought, and the earlier ones."""
-        table = self._memory[name]
-        return table.history().where(F.col(COMMIT) == batch_id).drop(COMMIT), table.read(before=batch_id)
-
     def _conditions(self, batch_id: int) -> DataFrame:
         """The sightings of the cities in both feeds. All of a city's are new when the pollution feed first has it."""
         is_new = F.col(COMMIT) == batch_id
-        polled = self._memory["polled_cities"].history().select("city", is_new.alias("is_newly_polled"))
-        sightings = rank_sightings(self._memory["sightings"].history().join(polled, "city"), LOG_ORDER)
-        conditions = sightings.withColumn("is_new", is_new | F.col("is_newly_polled")).drop("city_order")
-        return broadcast_if_small(materialize(conditions))
+        polled = self._polled.table.history().select("city", is_new.alias("is_newly_polled"))
+        sightings = rank_sightings(self._sightings.table.history().join(polled, "city"), LOG_ORDER)
+        return materialize(sightings.withColumn("is_new", is_new | F.col("is_newly_polled")))
 
     def _append(self, fact: Fact, number: Callable[..., DataFrame], batch_id: int) -> None:
         table = self.store[fact]
@@ -153,7 +135,7 @@ class IncrementalLake(Lake):
         self.store = self._refresh.store
 
     def transform(self) -> None:
-        logs = [self.logs.tables[feed].stream() for feed in FEEDS]
+        logs = [self.logs.stream(feed) for feed in FEEDS]
         self._refresh.job(*logs).catch_up(f"{self.path}/incremental/progress")
 
     def load(self, warehouse: Warehouse) -> Star:

@@ -17,7 +17,7 @@ from airstar.sources.inputs import Inputs
 
 REPLAY_DELIVERIES = 3
 
-# Without a watermark, state only grows, so it belongs on the executors' disks rather than in their heaps.
+# State grows with the number of cities and never expires, so it belongs on the executors' disks, not in their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 from airstar.plans.transform import list_star
 from airstar.schemas import FEED_RESPONSES, FEEDS, LOGS, POLLUTION, WEATHER
 from airstar.sources.keyed_logs import scan_log_files
-from airstar.streaming import monitors
 from airstar.streaming.ingest import LogFileImport, PollPairing
+from airstar.streaming.monitors import Alerts, DailyAirQuality, LatestConditions
 from airstar.streaming.refresh import StarRefresh, incremental_refresh
 from airstar.streaming.runner import repeat
 from tests.compare import assert_same_rows, rows_of, run_spec
@@ -44,8 +44,8 @@ def catch_up_with_a_crash(job, tmp_path):
 
 
 def test_a_late_entry_corrects_its_day_and_a_redelivered_one_does_not(spark, tmp_path):
-    log, days = Inbox(spark, tmp_path / "log", LOGS[POLLUTION]), monitors.days_table(spark, f"{tmp_path}/days")
-    job = monitors.keep_daily_air_quality(log.stream, days)
+    log, days = Inbox(spark, tmp_path / "log", LOGS[POLLUTION]), DailyAirQuality(spark, str(tmp_path))
+    job = days.job(log.stream)
     log.deliver(entry(1, "a", reading(0, pm2_5=10.0)), entry(2, "a", reading(START, pm2_5=-9999.0)))
     catch_up_with_a_crash(job, tmp_path)
     log.deliver(entry(1, "a", reading(0, pm2_5=10.0)), entry(3, "a", reading(60, aqi=4, pm2_5=20.0)))
@@ -53,9 +53,21 @@ def test_a_late_entry_corrects_its_day_and_a_redelivered_one_does_not(spark, tmp
     assert_same_rows(days.read(), [("a", at(0).date(), 2, 15.0, 20.0, 4), ("a", at(START).date(), 1, None, None, 2)])
 
 
+def test_an_older_entry_never_replaces_the_latest_even_after_a_replay(spark, tmp_path):
+    weather, pollution = (Inbox(spark, tmp_path / feed, LOGS[feed]) for feed in FEEDS)
+    latest = LatestConditions(spark, str(tmp_path))
+    job = latest.job(weather.stream, pollution.stream)
+    weather.deliver(entry(1, "a", observation(START, condition=7)))
+    catch_up_with_a_crash(job, tmp_path)
+    weather.deliver(entry(2, "a", observation(START - 1, condition=8)))
+    pollution.deliver(entry(1, "a", reading(0)))
+    job.catch_up(f"{tmp_path}/progress")
+    assert_same_rows(latest.read(), [("a", at(START), 7, 280.0, None, at(0), 2, 10.0)])
+
+
 def test_late_readings_extend_and_merge_alerts(spark, tmp_path):
-    log, alerts = Inbox(spark, tmp_path / "log", LOGS[POLLUTION]), monitors.alerts_table(spark, f"{tmp_path}/alerts")
-    job = monitors.keep_alerts(log.stream, alerts)
+    log, alerts = Inbox(spark, tmp_path / "log", LOGS[POLLUTION]), Alerts(spark, str(tmp_path))
+    job = alerts.job(log.stream)
 
     def worst(*hours):
         return [entry(hour, "a", reading(hour * HOUR, aqi=5, pm2_5=float(hour))) for hour in hours]

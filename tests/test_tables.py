@@ -100,7 +100,7 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
 def test_every_value_survives_csv(spark, tmp_path):
     layout = struct(id=BIGINT, text=STRING, number=DOUBLE, flag=BOOLEAN, day=DATE, time=TIMESTAMP)
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#", "\t", "\x00"]
-    texts += ["e\u0301\U0002000b"]
+    texts += ["e\u0301\U0002000b", "\n", "a\r\nb", "a\r", "\ufeff"]
     skipped_hour = date(2025, 3, 9), at(START + 2 * HOUR)
     rows = [(n, text, 0.1 * 10.0 ** (3 * n - 9), n > 3, *skipped_hour) for n, text in enumerate(texts)]
     rows.append((2**63 - 1, None, None, None, None, None))
