@@ -55,7 +55,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.set_defaults(action=_run_stages, stages=stages)
         command.add_argument("lake", help="shared folder for the raw logs, the star, staging and the quarantine")
-        command.add_argument("--base", help="read-only data folder whose logs and star the lake continues")
+        command.add_argument("--base", help="read-only data folder whose logs and star a new lake continues")
         command.add_argument("--incremental", action="store_true", help="process and load only what is new")
         command.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
         command.add_argument("--hourly", action="store_true", help="keep running, once at the start of every hour")
@@ -131,7 +131,10 @@ def _extract(lake: Lake, options: Namespace) -> None:
         city_list = lake.spark.read.parquet(options.city_list)
     else:
         city_list = lake.spark.createDataFrame(list(enumerate(options.city)), CITY_LIST)
-    lake.extract(city_list, service, service)
+    polled, listed = lake.extract(city_list, service, service).count(), city_list.select("city").distinct().count()
+    if listed and not polled:
+        raise ConnectionError("No city could be polled. Check the service's address and the access key.")
+    print(f"Polled {polled} of {listed} cities.")
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

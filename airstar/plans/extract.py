@@ -61,10 +61,11 @@ def pair_answers(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*POLL_KEY).agg(*last_answers, F.count("*").alias("responses"))
 
 
-def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLogs, quarantine: Quarantine) -> None:
+def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLogs, quarantine: Quarantine) -> DataFrame:
     """Append each poll to both logs if both feeds answered 200 with a JSON object, and otherwise to neither.
 
     Unreadable bodies go to the quarantine. Polls that have landed before are skipped, so the job is safe to repeat.
+    Returns the ``city`` and ``run_at`` of the complete polls, whether they landed now or before.
     """
     cities = materialize(locate(city_list, geocoder))
     verdicts = {f"{feed}_verdict": body_verdict(OBJECT, prefix=f"{feed}.") for feed in FEEDS}
@@ -79,6 +80,7 @@ def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLog
     ]
     unreadable = union_by_name(bodies).where(F.col("verdict") != VALID)
     concurrently(logs.spark, [partial(logs.append, landing), partial(quarantine.add, unreadable)])
+    return landing.select("city", "run_at")
 
 
 def recorded_service(inputs: Inputs) -> tuple[Geocoder, Feeds]:

@@ -11,6 +11,7 @@ from airstar.plans.publish import publish
 from airstar.plans.transform import list_star
 from airstar.runtime import run_folder
 from airstar.schemas import FACTS, POLLUTION, WEATHER
+from airstar.sources.filesystem import FileSystem
 from airstar.sources.inputs import Inputs
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.raw_logs import RawLogs
@@ -23,19 +24,21 @@ class Lake:
     """Everything that the hourly run keeps, below one shared folder, and the three stages that work on it.
 
     Each run reads the whole logs and reloads the whole warehouse; ``IncrementalLake`` does neither.
-    With ``base``, the raw logs and the star continue those of a read-only data folder.
+    With ``base``, the raw logs and the star continue those of a read-only data folder. It can be given only to a
+    new lake, which remembers it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, base: Inputs | None = None, mode: AppendMode = AppendMode.NEW_ONLY
     ):
         self.spark, self.path, self.mode = spark, path, mode
+        self.base = base = _settle_base(spark, path, base)
         self.logs = RawLogs(spark, f"{path}/logs", base=base and base.log_path)
         self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
-    def extract(self, city_list: DataFrame, geocoder: Geocoder, feeds: Feeds) -> None:
-        extract(city_list, geocoder, feeds, self.logs, self.quarantine)
+    def extract(self, city_list: DataFrame, geocoder: Geocoder, feeds: Feeds) -> DataFrame:
+        return extract(city_list, geocoder, feeds, self.logs, self.quarantine)
 
     def transform(self) -> None:
         grow_star(self.store, Entries.from_logs(self.logs.read(WEATHER), self.logs.read(POLLUTION)), FACTS, self.mode)
@@ -54,6 +57,23 @@ class Lake:
         return self.load(warehouse)
 
 
+def _settle_base(spark: SparkSession, path: str, base: Inputs | None) -> Inputs | None:
+    """A lake's keys continue those of its base, so it must never be opened without that base or with another."""
+    files, note = FileSystem(spark, path), f"{path}/base.txt"
+    settled = files.read_note(note)
+    if base is None:
+        return Inputs(spark, settled) if settled else None
+    base_files = FileSystem(spark, base.data_dir)
+    if not base_files.exists(base.data_dir):
+        raise FileNotFoundError(f"There is no data folder {base.data_dir}.")
+    given = base_files.qualified(base.data_dir)
+    if settled is None and not any(files.exists(f"{path}/{part}") for part in ("logs", "star")):
+        files.write_note(note, given)
+    elif settled != given:
+        raise ValueError(f"The lake {path} was started from {settled or 'nothing'}, not from {given}.")
+    return base
+
+
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded polls, fold the logs into the stored star, publish it, and list the warehouse's rows."""
     inputs, folder = Inputs(spark, data_dir), run_folder(spark, "hourly_run")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in the one form that means the same from any working folder."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -27,6 +32,18 @@ class FileSystem:
         for position in reversed(range(len(matches))):
             yield matches[position].getPath().getName()
 
+    def read_note(self, path: str) -> str | None:
+        """The text of a small file, or None if there is none."""
+        if not self.exists(path):
+            return None
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, path: str, text: str) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

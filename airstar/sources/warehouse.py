@@ -9,6 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airstar.sources.filesystem import FileSystem
+
 
 class Warehouse(Protocol):
     def prepare(self, table: str, schema: StructType) -> None:
@@ -41,6 +43,7 @@ class CatalogWarehouse:
             _check_width(table, self.read(table), schema)
         else:
             folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}"
+            FileSystem(self.spark, folder).make_folder(folder)
             self.spark.catalog.createTable(self._qualified(table), folder, schema=schema)
 
     def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:

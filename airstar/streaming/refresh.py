@@ -131,6 +131,8 @@ class IncrementalLake(Lake):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        if self.base:
+            raise ValueError(f"The lake {path} continues {self.base.data_dir}, which incremental runs cannot do.")
         self._refresh = StarRefresh(spark, f"{path}/incremental")
         self.store = self._refresh.store
 

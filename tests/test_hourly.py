@@ -13,6 +13,7 @@ from airstar.plans.transform import list_star
 from airstar.schemas import POLLUTANTS_FACT, STAR_TABLES, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.warehouse import CatalogWarehouse
+from airstar.streaming.refresh import IncrementalLake
 from tests.compare import assert_same_rows, run_spec
 from tests.fake_service import ACCESS_KEY, fake_service
 from tests.rows import HOUR, START, observation, reading
@@ -30,10 +31,21 @@ def test_a_failed_stage_stops_the_run_and_a_rerun_completes_it(spark, odd_dir, t
         failing.run(inputs.city_list(), *recorded_service(inputs), warehouse)
     assert spark.catalog.listTables(warehouse.database) == []
 
-    star = Lake(spark, str(tmp_path), base=inputs).run(inputs.city_list(), *recorded_service(inputs), warehouse)
+    star = Lake(spark, str(tmp_path)).run(inputs.city_list(), *recorded_service(inputs), warehouse)
     assert_same_rows(list_star(star), run_spec(odd_dir, "hourly_run"))
 
 
+def test_a_lake_keeps_the_base_that_it_was_started_from(spark, odd_dir, empty_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Lake(spark, str(tmp_path), Inputs(spark, f"{odd_dir}/mistyped"))
+    Lake(spark, str(tmp_path), Inputs(spark, odd_dir))
+    Lake(spark, str(tmp_path), Inputs(spark, f"file:{odd_dir}/"))
+    with pytest.raises(ValueError, match="was started from"):
+        Lake(spark, str(tmp_path), Inputs(spark, empty_dir))
+    with pytest.raises(ValueError, match="incremental runs cannot"):
+        IncrementalLake(spark, str(tmp_path))
+
+
 def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     database = CatalogWarehouse.new_in(spark, str(tmp_path)).database
     command = ["run", f"{tmp_path}/lake", "--incremental", "--database", database]
@@ -50,6 +62,13 @@ def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
         assert [spark.table(f"{database}.{table.name}").count() for table in STAR_TABLES] == expected
 
 
+def test_a_run_in_which_no_city_answers_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, ACCESS_KEY)
+    monkeypatch.setattr(cli, "LiveService", lambda *_: fake_service(tmp_path / "calls"))
+    with pytest.raises(ConnectionError):
+        cli.main(["extract", f"{tmp_path}/lake", "--service-url", "https://feeds.invalid", "--city", "silent"], spark)
+
+
 def test_a_migrated_history_keeps_its_keys_and_can_be_continued(spark, tmp_path):
     files = {
         "date_dim.csv": "date_sk,date_time,is_weekend\n4,2025-03-09 00:00:00,True\n",
