@@ -22,8 +22,9 @@ _TOLERANCES_PER_PERIOD = 12
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The key columns of the result are those of ``left``.
 
-    This is also the join to use on a key that may be hot. Spark shuffles both sides afresh for it and never reuses
-    its partitioning in a later grouping, so adaptive execution is always free to split an oversized partition.
+    This is also the join to use on a key that may be hot. Adaptive execution splits an oversized partition only if
+    the join shares its shuffles with no other step, and unlike a plain join this one never shares them with a grouping
+    or a window. It does share them with a directly adjacent null-safe join on the same key, so avoid that.
     """
     renamed = {name: f"_right_{name}" for name in on}
     equal = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
@@ -90,17 +91,15 @@ def join_as_of(
     crowded = broadcast_if_small(materialize(part_counts.where("_parts > 1")))
     parts = F.coalesce("_parts", F.lit(1))
 
-    salted_rows = placed.distinct().join(crowded, group, "left").withColumn("_part", F.pmod(F.xxhash64(row_id), parts))
-    copied_events = (
-        last_by_key(events, [key, time], [row_id])
-        .withColumn("_period", F.explode(F.sequence(period_of(F.col(time)), period_of(F.col(time) + tolerance))))
-        .join(crowded, group, "left")
-        .select(
-            *group,
-            time,
-            F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"),
-            F.struct(*columns_except(events, [key])).alias("_event"),
-        )
+    salt = F.pmod(F.xxhash64(row_id), parts)
+    salted_rows = join_null_safe(placed.distinct(), crowded, group, "left").withColumn("_part", salt)
+    periods_reached = F.explode(F.sequence(period_of(F.col(time)), period_of(F.col(time) + tolerance)))
+    placed_events = last_by_key(events, [key, time], [row_id]).withColumn("_period", periods_reached)
+    copied_events = join_null_safe(placed_events, crowded, group, "left").select(
+        *group,
+        time,
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"),
+        F.struct(*columns_except(events, [key])).alias("_event"),
     )
     timeline = (
         Window.partitionBy(*group, "_part")

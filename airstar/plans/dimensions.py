@@ -44,7 +44,7 @@ def _members(dimension: Dimension, entries: Entries) -> tuple[DataFrame, Sequenc
         return hours.withColumns(calendar_parts(F.col("date_time"))), ["hour_rank"]
     columns = [*dimension.attributes, *entries.order]
     if dimension is LOCATION_DIM:
-        return entries.sightings.where("condition_no = 1").select(*columns), entries.order
+        return entries.cities.select(*columns), entries.order
     return first_by_key(entries.sightings.select(*columns), [dimension.natural_key], entries.order), entries.order
 
 

@@ -28,10 +28,10 @@ TIME_ROLES = (READING_TIME, *OBSERVATION_TIMES)
 
 @dataclass
 class Entries:
-    """Flat observations and readings of the cities that both feeds know.
+    """Flat observations and readings, and the ``sightings`` of the cities that both feeds know.
 
-    ``sightings`` sums the observations up: each city's first observation of each condition, as ``rank_sightings``
-    returns them. The ``order`` columns, which all three frames have, define what "first" means.
+    A sighting is a city's first observation of a condition, as ``rank_sightings`` returns it. Only the entries of
+    cities with a sighting count. The ``order`` columns, which all three frames have, define what "first" means.
     """
 
     observations: DataFrame
@@ -44,13 +44,19 @@ class Entries:
         observations, readings = flatten_weather(weather_log), flatten_pollution(pollution_log)
         polled = readings.groupBy("city").agg(F.count("*").alias("city_readings"))
         sightings = materialize(rank_sightings(first_sightings(observations, order).join(polled, "city"), order))
-        cities = broadcast_if_small(sightings.where("condition_no = 1").select("city"))
-        return cls(of_cities(observations, cities), of_cities(readings, cities), sightings, order)
+        return cls(observations, readings, sightings, order)
+
+    @property
+    def cities(self) -> DataFrame:
+        """Each city's first sighting."""
+        return self.sightings.where("condition_no = 1")
 
     @cached_property
     def hours(self) -> DataFrame:
         """Every ``hour_start`` in the entries, with ``hour_rank`` by first occurrence and the ``role`` it had then."""
-        stacked = self._stack(self.readings, [READING_TIME]).union(self._stack(self.observations, OBSERVATION_TIMES))
+        cities = broadcast_if_small(self.cities.select("city"))
+        readings, observations = of_cities(self.readings, cities), of_cities(self.observations, cities)
+        stacked = self._stack(readings, [READING_TIME]).union(self._stack(observations, OBSERVATION_TIMES))
         order = ["role", *self.order]
         return assign_surrogate_keys(distinct_rows(stacked, order), "hour_rank", order, keep=["hour_start", "role"])
 

@@ -20,7 +20,7 @@ from airstar.operators.dedup import distinct_rows
 from airstar.operators.joins import MAX_GROUP_ROWS, join_null_safe, rows_not_in
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import build_dimension, upsert_dimension
-from airstar.plans.entries import TIME_ROLES, Entries
+from airstar.plans.entries import TIME_ROLES, Entries, of_cities
 from airstar.plans.lookups import with_date_key, with_key, with_observation_keys
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, measure_columns
 from airstar.runtime import concurrently, run_folder
@@ -56,22 +56,25 @@ def readings_by_hour(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     return hourly.select(*measure_columns(readings, POLLUTION), "city", *order)
 
 
-def weather_rows(observations: DataFrame, star: Star) -> DataFrame:
-    """Distinct observations with their natural keys replaced by those of the dimensions."""
-    return with_observation_keys(observations, star).drop("city", "weather_id", *OBSERVATION_TIMES)
+def weather_rows(observations: DataFrame, cities: DataFrame, star: Star) -> DataFrame:
+    """Those of the distinct observations that are of the given cities, with surrogate keys for natural ones."""
+    keyed = with_observation_keys(observations, {**star, LOCATION_DIM: of_cities(star[LOCATION_DIM], cities)})
+    return keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *OBSERVATION_TIMES)
 
 
 def pollutant_rows(readings: DataFrame, sightings: DataFrame, star: Star, *city_columns: str) -> DataFrame:
     """Distinct readings with surrogate keys, where ``weather_sk`` is still the array of all their city's conditions."""
     conditions = F.sort_array(F.collect_list(F.struct("condition_no", "weather_sk")))["weather_sk"]
-    cities = with_key(sightings, star, WEATHER_DIM).groupBy("city", *city_columns).agg(conditions.alias("weather_sk"))
+    keyed = with_key(with_key(sightings, star, WEATHER_DIM), star, LOCATION_DIM)
+    cities = keyed.groupBy("city", "location_sk", *city_columns).agg(conditions.alias("weather_sk"))
     dated = with_date_key(readings, star, READING_TIME, how="inner")
-    return join_null_safe(dated, with_key(cities, star, LOCATION_DIM), ["city"]).drop("city", READING_TIME)
+    return join_null_safe(dated, cities, ["city"]).drop("city", READING_TIME)
 
 
 def new_weather_facts(entries: Entries, star: Star, stored: DataFrame | None = None, start: int = 0) -> DataFrame:
     """The entries' weather facts that equal no ``stored`` one, keyed from ``start`` in the order first seen."""
-    rows = weather_rows(distinct_rows(observations_by_hour(entries.observations, entries.order), entries.order), star)
+    observations = distinct_rows(observations_by_hour(entries.observations, entries.order), entries.order)
+    rows = weather_rows(observations, entries.cities, star)
     if stored is not None:
         stored = with_missing_columns(stored.drop(WEATHER_FACT.key), rows.drop(*entries.order).schema)
         rows = rows_not_in(with_missing_columns(rows, stored.schema), stored, stored.columns)

@@ -125,10 +125,10 @@ def unnest_log(files: DataFrame, log: Column) -> DataFrame:
 
 
 def to_log_files(log: DataFrame, entries_per_file: int) -> DataFrame:
-    """A raw log as sound files ``(file_no, file_text)``, filled in log order. A busy city spans many files."""
+    """A log's entries, each once, as sound files ``(file_no, file_text)`` in log order. A city may span files."""
     timestamp = F.replace(F.col("ingested_at").cast("string"), F.lit(" "), F.lit("T"))
     entry = F.struct(timestamp.alias("timestamp"), F.col("payload").alias("data")).alias("entry")
-    entries = assign_surrogate_keys(log.select(*LOG_ORDER, "city", entry), "position", LOG_ORDER)
+    entries = assign_surrogate_keys(log.select(*LOG_ORDER, "city", entry).distinct(), "position", LOG_ORDER)
     cities = entries.groupBy(F.expr(f"position DIV {entries_per_file}").alias("file_no"), "city").agg(
         F.min("position").alias("position"),
         F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("entries"),

@@ -47,8 +47,12 @@ def _digest(observations: DataFrame, readings: DataFrame) -> tuple[DataFrame, ..
     )
 
 
-def _cities(conditions: DataFrame) -> DataFrame:
-    return broadcast_if_small(conditions.select("city"))
+def _earlier_rows(memory: Memory, conditions: DataFrame, batch_id: int) -> DataFrame:
+    """The history of the conditions' cities. Those are usually few, so this is one scan and no shuffle."""
+    history = memory.before(batch_id)
+    if batch_id == 0:
+        return history.limit(0)
+    return materialize(of_cities(history, broadcast_if_small(conditions.select("city"))))
 
 
 class StarRefresh:
@@ -89,19 +93,15 @@ class StarRefresh:
 
         conditions = self._conditions(batch_id)
         new_conditions = conditions.where("is_new")
-        earlier_readings = of_cities(self._readings.before(batch_id), _cities(new_conditions))
-        released = of_cities(self._observations.before(batch_id), _cities(conditions.where("is_newly_polled")))
-        admitted = _cities(conditions)
-        new_readings = of_cities(self._readings.brought_by(batch_id), admitted)
-        entries = Entries(
-            observations=of_cities(self._observations.brought_by(batch_id), admitted).union(released),
-            readings=new_readings.union(earlier_readings),
-            sightings=new_conditions,
-        )
+        recalls = [(self._readings, new_conditions), (self._observations, conditions.where("is_newly_polled"))]
+        earlier_readings, released = concurrently(self.spark, [partial(_earlier_rows, *of, batch_id) for of in recalls])
+        new_readings = self._readings.brought_by(batch_id)
+        due_observations = self._observations.brought_by(batch_id).union(released)
+        entries = Entries(due_observations, new_readings.union(earlier_readings), conditions)
         concurrently(self.spark, [partial(upsert_dimension, self.store, each, entries) for each in DIMENSIONS])
 
         star = self.store.read(DIMENSIONS)
-        weather = weather_rows(entries.observations, star)
+        weather = weather_rows(due_observations, entries.cities, star)
         pairings = [(new_readings, conditions), (earlier_readings, new_conditions)]
         pollutants = union_by_name(pollutant_rows(rows, partners, star) for rows, partners in pairings)
         numberings = {

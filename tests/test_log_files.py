@@ -102,7 +102,7 @@ def test_exported_files_are_bounded_and_import_without_loss(spark, request, data
     expected = [
         (feed, row["city"], row["ingested_at"], row["payload"] and canonical_json(json.dumps(row["payload"])))
         for feed in FEEDS
-        for row in read_table(data_dir, f"{feed}_log")
+        for row in {row["entry_id"]: row for row in read_table(data_dir, f"{feed}_log")}.values()
     ]
     assert_same_rows(parsed.entries.select("feed", "city", "ingested_at", "payload_json"), expected)
     assert all(entries <= 100 for _, entries in rows_of(parsed.entries.groupBy("file_id").count()))
