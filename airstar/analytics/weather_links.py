@@ -75,18 +75,24 @@ def compare_conditions(weather_log: DataFrame, pollution_log: DataFrame) -> Data
 
 def correlate(weather_log: DataFrame, pollution_log: DataFrame, min_hours: int = 24) -> DataFrame:
     """Pearson's coefficient per city, weather factor and pollutant; null if either never varies."""
-    pairs = paired_hours(weather_log, pollution_log, FACTORS, POLLUTANTS)
-    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _correlation("value", "level")))
+
+    def summary(factor: str) -> Column:
+        level = F.when(F.isnotnull(factor), F.col("level"))
+        coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _correlation(factor, level)))
+        return F.struct(
+            F.lit(factor).alias("factor"),
+            "pollutant",
+            F.count(factor).alias("paired_hours"),
+            F.when(varies(factor) & varies(level), coefficient).alias("correlation"),
+        )
+
     return (
-        pairs.unpivot(["city", *FACTORS], list(POLLUTANTS), "pollutant", "level")
+        paired_hours(weather_log, pollution_log, FACTORS, POLLUTANTS)
+        .unpivot(["city", *FACTORS], list(POLLUTANTS), "pollutant", "level")
         .where("level >= 0")
-        .unpivot(["city", "pollutant", "level"], list(FACTORS), "factor", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("city", "factor", "pollutant")
-        .agg(
-            F.count("*").alias("paired_hours"),
-            F.when(varies("value") & varies("level"), coefficient).alias("correlation"),
-        )
+        .groupBy("city", "pollutant")
+        .agg(F.array(*map(summary, FACTORS)).alias("summaries"))
+        .select("city", F.inline("summaries"))
         .where(F.col("paired_hours") >= min_hours)
     )
 
@@ -141,7 +147,7 @@ def regress_on_weather(weather_log: DataFrame, pollution_log: DataFrame, min_hou
     )
 
 
-def _correlation(a: str, b: str) -> Column:
+def _correlation(a: str, b: Column | str) -> Column:
     """Aggregate: like ``corr``, but null rather than an error where a side is constant."""
     return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 

@@ -90,7 +90,7 @@ def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None =
     group = ["hour_rank", "city_order"]
     hour_ranks = entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME))
     readings = distinct_rows(readings_by_hour(entries.readings, entries.order), entries.order)
-    ranked = join_null_safe(readings, hour_ranks, [READING_TIME])
+    ranked = readings.join(hour_ranks, READING_TIME)
     rows = pollutant_rows(ranked, entries.sightings, star, "city_order", "city_readings")
     if stored is not None:
         rows = _without_stored_conditions(rows, stored, bookkeeping=[*group, *entries.order, "city_readings"])

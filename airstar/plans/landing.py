@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import ARRAY, OBJECT, VALID, encode_json, json_verdict
-from airstar.operators.columns import union_by_name
+from airstar.operators.columns import union_by_name, with_missing_columns
 from airstar.operators.joins import range_of, rows_not_in
 from airstar.runtime import concurrently, materialize, run_folder, shipped
 from airstar.schemas import DATE, ENVELOPE, FEEDS, LOG_FILES, STRING, WEATHER, struct
+from airstar.sources.formats import WHOLE_FILES
 from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import ENTRIES, parse_log, parse_log_files, to_log_files, unnest_log
 from airstar.sources.log_repair import close_logs
@@ -21,8 +22,6 @@ from airstar.sources.tables import AppendTable, SnapshotTable
 
 ARCHIVED_ENTRIES = struct(struct(feed=STRING), ENVELOPE, ingest_date=DATE, payload_json=STRING)
 
-ENTRIES_PER_EXPORTED_FILE = 1000
-
 _PAYLOAD_OUTLINE = "dt bigint, weather array<struct<id: bigint>>, list array<struct<dt: bigint>>"
 
 
@@ -54,6 +53,13 @@ def import_files(files: DataFrame, log: AppendTable, quarantine: Quarantine) ->
     concurrently(log.spark, [partial(log.append, parsed.entries), partial(quarantine.add, parsed.unreadable)])
 
 
+def export_files(log: DataFrame, path: str, entries_per_file: int = 10_000) -> DataFrame:
+    """Replace the snapshot at ``path`` by JSON files keyed by city that hold a raw log, and read the files back."""
+    exported = SnapshotTable(log.sparkSession, path, struct(file_text=STRING), WHOLE_FILES)
+    exported.replace(to_log_files(log, entries_per_file))
+    return exported.read()
+
+
 def salvage(files: DataFrame) -> DataFrame:
     """The entries that damaged files hold complete before their first fault. Sound files give none."""
     damaged = files.where(parse_log(F.col("file_text")).isNull())
@@ -95,17 +101,15 @@ def import_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both raw logs as JSON files keyed by city, for tools that need that format, and read the files back."""
-    inputs = Inputs(spark, data_dir)
+    """Write both raw logs as JSON files keyed by city, for tools that need that format, and list what they hold."""
+    inputs, folder = Inputs(spark, data_dir), run_folder(spark, "export_keyed_logs")
 
-    def files_of(feed: str) -> DataFrame:
-        file_id = F.col("file_no") * len(FEEDS) + FEEDS.index(feed)
-        files = to_log_files(inputs.log(feed), ENTRIES_PER_EXPORTED_FILE)
-        return files.withColumns({"file_id": file_id, "feed": F.lit(feed)})
+    def export(feed: str) -> DataFrame:
+        return export_files(inputs.log(feed), f"{folder}/{feed}").withColumn("feed", F.lit(feed))
 
-    exported = SnapshotTable(spark, run_folder(spark, "export_keyed_logs"), LOG_FILES)
-    exported.replace(union_by_name(concurrently(spark, [partial(files_of, feed) for feed in FEEDS])))
-    return exported.read()
+    files = union_by_name(concurrently(spark, [partial(export, feed) for feed in FEEDS]))
+    entries = unnest_log(with_missing_columns(files, LOG_FILES), parse_log(F.col("file_text")))
+    return entries.select("feed", "city", "ingested_at", "payload_json")
 
 
 def salvage_corrupt_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def with_key(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
 def with_date_key(rows: DataFrame, star: Star, time: str, key: str = "date_sk", how: str = "left") -> DataFrame:
     """Add, as ``key``, the date key of the hour in which the Unix seconds ``time`` fall."""
     hours = star[DATE_DIM].select(timestamp_to_epoch("date_time").alias("_hour"), F.col("date_sk").alias(key))
-    return join_null_safe(rows.withColumn("_hour", floor_to_hour(time)), hours, ["_hour"], how).drop("_hour")
+    return rows.join(hours, floor_to_hour(time) == F.col("_hour"), how).drop("_hour")
 
 
 def with_observation_keys(observations: DataFrame, star: Star) -> DataFrame:
@@ -46,14 +46,14 @@ def with_attributes(
     facts: DataFrame, star: Star, dimension: Dimension, *attributes: str, how: str = "left"
 ) -> DataFrame:
     """Add attributes of the member that each fact points to."""
-    return join_null_safe(facts, star[dimension].select(dimension.key, *attributes), [dimension.key], how)
+    return facts.join(star[dimension].select(dimension.key, *attributes), dimension.key, how)
 
 
 def with_sun_hours(facts: DataFrame, star: Star) -> DataFrame:
     """Add ``sunrise_hour`` and ``sunset_hour`` to weather facts."""
     for role in ("sunrise", "sunset"):
         hours = star[DATE_DIM].select("date_sk", "date_time").toDF(f"{role}_date_sk", f"{role}_hour")
-        facts = join_null_safe(facts, hours, [f"{role}_date_sk"], "left")
+        facts = facts.join(hours, f"{role}_date_sk", "left")
     return facts
 
 

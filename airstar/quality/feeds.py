@@ -129,8 +129,11 @@ def _profile(entries: DataFrame, feed: str, measures: Sequence[str]) -> DataFram
     )
 
 
-def find_stuck_readings(pollution_log: DataFrame, min_readings: int = 3) -> DataFrame:
-    """Runs of a city's successive reading times at which all eight components stayed exactly the same."""
+def find_stuck_readings(pollution_log: DataFrame, min_readings: int = 2) -> DataFrame:
+    """Runs of a city's successive reading times at which all eight components stayed exactly the same.
+
+    Eight real measurements do not all repeat by chance, so two such readings are evidence enough.
+    """
     timed = first_readings(pollution_log).where(F.isnotnull("dt")).select("dt", "city", "entry_id", *POLLUTANTS)
     runs = collapse_runs(last_by_key(timed, ["dt", "city"], ["entry_id"]), ["city"], ["dt"], POLLUTANTS)
     return runs.where(F.col("run_rows") >= min_readings).select(

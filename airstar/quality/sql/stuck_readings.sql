@@ -8,4 +8,4 @@ WITH series AS (
   FROM series WINDOW in_city AS (PARTITION BY city ORDER BY dt)
 )
 SELECT city, min(dt) AS stuck_since, last(next_time ORDER BY dt) AS changed_at, count(*) AS readings, pm2_5
-FROM numbered GROUP BY city, levels, pm2_5, run HAVING count(*) >= 3
+FROM numbered GROUP BY city, levels, pm2_5, run HAVING count(*) >= 2

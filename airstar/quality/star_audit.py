@@ -34,7 +34,7 @@ def _audit_fact(star: Star, fact: Fact) -> DataFrame:
     failures = {(fact.key, "repeated"): F.col("count") - 1}
     for key, dimension in fact.foreign_keys.items():
         members = star[dimension].select(F.col(dimension.key).alias(key), F.lit(True).alias(f"{key}_found"))
-        facts = join_null_safe(facts, members, [key], "left")
+        facts = facts.join(members, key, "left")
         failures[key, "null_key"] = F.when(F.isnull(key), F.col("count"))
         failures[key, "dangling_key"] = F.when(F.isnotnull(key) & F.isnull(f"{key}_found"), F.col("count"))
     return _report(fact, facts, failures)

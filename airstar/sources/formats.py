@@ -57,4 +57,14 @@ class Csv:
         spelt.write.partitionBy(*partition_by).options(**self.DIALECT).csv(path)
 
 
-PARQUET, CSV = Parquet(), Csv()
+class WholeFiles:
+    """A table of one text column, stored as one file per row."""
+
+    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
+        return reader.text(path, wholetext=True).toDF(*schema.names)
+
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
+
+
+PARQUET, CSV, WHOLE_FILES = Parquet(), Csv(), WholeFiles()

@@ -125,7 +125,7 @@ def unnest_log(files: DataFrame, log: Column) -> DataFrame:
 
 
 def to_log_files(log: DataFrame, entries_per_file: int) -> DataFrame:
-    """A log's entries, each once, as sound files ``(file_no, file_text)`` in log order. A city may span files."""
+    """A log's entries, each once, as the ``file_text`` of sound files, in log order. A city may span files."""
     timestamp = F.replace(F.col("ingested_at").cast("string"), F.lit(" "), F.lit("T"))
     entry = F.struct(timestamp.alias("timestamp"), F.col("payload").alias("data")).alias("entry")
     entries = assign_surrogate_keys(log.select(*LOG_ORDER, "city", entry).distinct(), "position", LOG_ORDER)
@@ -134,4 +134,5 @@ def to_log_files(log: DataFrame, entries_per_file: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("entries"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", F.struct("city", "entries").alias("member"))))
-    return cities.groupBy("file_no").agg(encode_json(F.map_from_entries(in_order["member"])).alias("file_text"))
+    files = cities.groupBy("file_no").agg(encode_json(F.map_from_entries(in_order["member"])).alias("file_text"))
+    return files.select("file_text")

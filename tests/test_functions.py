@@ -45,6 +45,7 @@ def test_times_ignore_the_session_zone(spark, zone):
 def test_iso_timestamps(spark):
     readable = {
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
+        "2025-03-09T02:30": datetime(2025, 3, 9, 2, 30),
         "2025-03-09 02:30:00.25": datetime(2025, 3, 9, 2, 30, 0, 250000),
         "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),
         "2025-03-09T04:30:00+02:00": datetime(2025, 3, 9, 2, 30),
@@ -60,7 +61,7 @@ def test_json_verdicts(spark):
         **dict.fromkeys([None, "", " \t\r\n"], "empty"),
         **dict.fromkeys(malformed, "malformed"),
         **dict.fromkeys(["[]", "null", "-1.5e3", '"{}"'], "wrong_shape"),
-        **dict.fromkeys(["{}", '\n {"a": ["]}", {"b": null}]}\r\n'], "valid"),
+        **dict.fromkeys(["{}", '{"\\ud800": "\\udc00"}', '\n {"a": ["]}", {"b": null}]}\r\n'], "valid"),
     }
     check(spark, json_verdict(F.col(X), OBJECT), cases)
     check(spark, json_verdict(F.col(X), ARRAY), {"[]": "valid", "{}": "wrong_shape", "[]]": "malformed"})

@@ -32,6 +32,13 @@ def warehouse(spark, tmp_path):
     return CatalogWarehouse.new_in(spark, str(tmp_path))
 
 
+@pytest.fixture
+def url(spark, tmp_path):
+    """An empty Derby database. Derby ships with Spark and runs inside its process, without a server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def assert_holds(warehouse, star):
     for table, rows in star.items():
         assert rows_of(warehouse.read(table.name)) == rows_of(rows)
@@ -71,10 +78,16 @@ def test_topping_up_moves_only_new_rows_and_reloads_a_table_with_holes(spark, st
     assert staged_rows(WEATHER_FACT) == star[WEATHER_FACT].count()
 
 
-def test_jdbc_loads_by_position_and_keeps_the_definition(spark, tmp_path):
-    # Derby ships with Spark and runs inside its process, without a server.
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+def test_the_star_survives_a_jdbc_warehouse(spark, star, earlier_star, url, tmp_path):
+    for table, rows in star.items():
+        rows.limit(1).write.jdbc(url, table.name)
+    warehouse = JdbcWarehouse(spark, url)
+    publish(spark, earlier_star, f"{tmp_path}/staging", warehouse)
+    top_up(spark, star, f"{tmp_path}/staging", warehouse)
+    assert_holds(warehouse, star)
+
+
+def test_jdbc_loads_by_position_and_keeps_the_definition(spark, url):
     old = frame(spark, "sk bigint, label string", [(1, "old")])
     old.write.option("createTableColumnTypes", "sk SMALLINT").jdbc(url, "star.places")
 

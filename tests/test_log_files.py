@@ -4,13 +4,12 @@ import json
 
 import pytest
 
-from airstar.plans import landing
-from airstar.plans.landing import export_keyed_logs, import_files, imported_log, salvage, salvage_corrupt_logs
-from airstar.schemas import FEEDS, LOG_FILES, WEATHER
+from airstar.plans.landing import export_files, import_files, imported_log, salvage, salvage_corrupt_logs
+from airstar.schemas import LOG_FILES, WEATHER
 from airstar.sources.keyed_logs import parse_log_files, scan_log_files
 from airstar.sources.quarantine import Quarantine
-from tests.compare import assert_same_rows, canonical_json, rows_of
-from tests.rows import START, at, frame, read_table
+from tests.compare import assert_same_rows, canonical_json
+from tests.rows import START, at, entry, frame, read_table, weather_log
 
 
 def log_files(spark, *texts):
@@ -23,7 +22,7 @@ def sound_log(text):
     except ValueError:
         return None
     lists = isinstance(log, dict) and all(isinstance(entries, list) for entries in log.values())
-    return log if lists and all(isinstance(entry, dict) for entries in log.values() for entry in entries) else None
+    return log if lists and all(isinstance(item, dict) for entries in log.values() for item in entries) else None
 
 
 def recoverable(file_id, text):
@@ -32,9 +31,9 @@ def recoverable(file_id, text):
         return []
     closings = (sound_log(text[:end] + "]}") for end in range(len(text), 0, -1) if text[end - 1] == "}")
     return [
-        (file_id, city_pos, seq, city, None if entry.get("data") is None else canonical_json(json.dumps(entry["data"])))
+        (file_id, city_pos, seq, city, None if item.get("data") is None else canonical_json(json.dumps(item["data"])))
         for city_pos, (city, entries) in enumerate(next(filter(None, closings), {}).items())
-        for seq, entry in enumerate(entries)
+        for seq, item in enumerate(entries)
     ]
 
 
@@ -80,7 +79,7 @@ def test_salvage_at_every_cut_and_after_every_kind_of_fault(spark):
     cuts = range(len(sound) + 1)
     texts = [sound[:cut] for cut in cuts]
     texts += [sound[:cut] + fault + sound[cut:] for cut in cuts for fault in ("x", ",", "NaN", "1,", "}")]
-    expected = [entry for n, text in enumerate(texts) for entry in recoverable(n, text)]
+    expected = [item for n, text in enumerate(texts) for item in recoverable(n, text)]
     found = salvage(log_files(spark, *texts)).select("file_id", "city_pos", "seq", "city", "payload_json")
     assert_same_rows(found, expected)
 
@@ -89,20 +88,14 @@ def test_salvage_at_every_cut_and_after_every_kind_of_fault(spark):
 def test_salvaging_a_data_folder(spark, request, data):
     data_dir = request.getfixturevalue(data)
     files = read_table(data_dir, "log_files")
-    expected = [entry for file in files for entry in recoverable(file["file_id"], file["file_text"])]
+    expected = [item for file in files for item in recoverable(file["file_id"], file["file_text"])]
     found = salvage_corrupt_logs(spark, data_dir).select("file_id", "city_pos", "seq", "city", "payload_json")
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
-def test_exported_files_are_bounded_and_import_without_loss(spark, request, data, monkeypatch):
-    monkeypatch.setattr(landing, "ENTRIES_PER_EXPORTED_FILE", 100)
-    data_dir = request.getfixturevalue(data)
-    parsed = parse_log_files(export_keyed_logs(spark, data_dir))
-    expected = [
-        (feed, row["city"], row["ingested_at"], row["payload"] and canonical_json(json.dumps(row["payload"])))
-        for feed in FEEDS
-        for row in {row["entry_id"]: row for row in read_table(data_dir, f"{feed}_log")}.values()
-    ]
-    assert_same_rows(parsed.entries.select("feed", "city", "ingested_at", "payload_json"), expected)
-    assert all(entries <= 100 for _, entries in rows_of(parsed.entries.groupBy("file_id").count()))
+def test_exported_files_are_bounded_json_documents_in_log_order(spark, tmp_path):
+    entries = [entry(9 - n, city, {"dt": 9 - n}, city_pos="za".index(city)) for n, city in enumerate("aaaaz")]
+    export_files(weather_log(spark, *entries, entries[0]), str(tmp_path), entries_per_file=3)
+    logs = [json.loads(path.read_text()) for path in tmp_path.glob("*/part-*")]
+    times = [[(city, [logged["data"]["dt"] for logged in log[city]]) for city in log] for log in logs]
+    assert sorted(times) == [[("a", [8, 9])], [("z", [5]), ("a", [6, 7])]]

@@ -172,5 +172,6 @@ def test_models_cope_with_no_history_and_with_a_single_example(spark, odd_dir, e
     levels = dict.fromkeys(POLLUTANTS, 4.0)
     log = pollution_log(spark, *[entry(hour, "a", reading(hour * HOUR, 3, **levels)) for hour in (0, 6, 500, 506)])
     assert_same_rows(predict_aqi(log).select("predicted_aqi"), [(3,), (3,)])
+    assert_same_rows(predict_aqi(log.where("entry_id > 0")).select("predicted_aqi"), [(3,), (3,)])
     assert_same_rows(backtest_forecast(log).select("predicted"), [(4.0,)])
     assert_same_rows(cluster_cities(log), [("a", 4, 0, 0.0)])
