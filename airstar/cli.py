@@ -39,11 +39,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "jobs":
         _list_jobs()
         return
-    if options.command in STAGE_COMMANDS:
-        if "extract" in options.stages and not os.environ.get(ACCESS_KEY_VARIABLE):
-            parser.error(f"set {ACCESS_KEY_VARIABLE} to the service's access key")
-        if options.incremental and (options.base or options.reappend):
-            parser.error("--incremental goes with neither --base nor --reappend")
+    if "extract" in getattr(options, "stages", ()) and not os.environ.get(ACCESS_KEY_VARIABLE):
+        parser.error(f"set {ACCESS_KEY_VARIABLE} to the service's access key")
     options.action(spark or build_session(f"airstar {options.command}"), options)
 
 
@@ -56,8 +53,9 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=_run_stages, stages=stages)
         command.add_argument("lake", help="shared folder for the raw logs, the star, staging and the quarantine")
         command.add_argument("--base", help="read-only data folder whose logs and star a new lake continues")
-        command.add_argument("--incremental", action="store_true", help="process and load only what is new")
-        command.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
+        manner = command.add_mutually_exclusive_group()
+        manner.add_argument("--incremental", action="store_true", help="process and load only what is new")
+        manner.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
         command.add_argument("--hourly", action="store_true", help="keep running, once at the start of every hour")
         if "extract" in stages:
             command.add_argument("--service-url", required=True, help="scheme and host of the feed service")
@@ -104,11 +102,11 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_stages(spark: SparkSession, options: Namespace) -> None:
+    base = Inputs(spark, options.base) if options.base else None
     if options.incremental:
-        lake = IncrementalLake(spark, options.lake)
+        lake = IncrementalLake(spark, options.lake, base)
     else:
-        mode = AppendMode.REAPPEND if options.reappend else AppendMode.NEW_ONLY
-        lake = Lake(spark, options.lake, Inputs(spark, options.base) if options.base else None, mode)
+        lake = Lake(spark, options.lake, base, AppendMode.REAPPEND if options.reappend else AppendMode.NEW_ONLY)
     stages: dict[str, Callable[[], object]] = {
         "extract": partial(_extract, lake, options),
         "transform": lake.transform,

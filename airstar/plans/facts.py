@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.times import floor_to_hour
@@ -56,28 +56,54 @@ def readings_by_hour(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     return hourly.select(*measure_columns(readings, POLLUTION), "city", *order)
 
 
-def weather_rows(observations: DataFrame, cities: DataFrame, star: Star) -> DataFrame:
-    """Those of the distinct observations that are of the given cities, with surrogate keys for natural ones."""
+def weather_rows(observations: DataFrame, cities: DataFrame, star: Star, stored: DataFrame | None) -> DataFrame:
+    """The distinct observations of the given cities, with surrogate keys, except those that are ``stored``."""
     keyed = with_observation_keys(observations, {**star, LOCATION_DIM: of_cities(star[LOCATION_DIM], cities)})
-    return keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *OBSERVATION_TIMES)
+    rows = keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *OBSERVATION_TIMES)
+    if stored is None:
+        return rows
+    rows, stored = _with_same_measures(rows, stored.drop(WEATHER_FACT.key), WEATHER)
+    return rows_not_in(rows, stored, stored.columns)
 
 
-def pollutant_rows(readings: DataFrame, sightings: DataFrame, star: Star, *city_columns: str) -> DataFrame:
-    """Distinct readings with surrogate keys, where ``weather_sk`` is still the array of all their city's conditions."""
+def pollutant_rows(
+    readings: DataFrame, sightings: DataFrame, star: Star, stored: DataFrame | None, city_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct readings of the sighted cities, with surrogate keys and the sightings' ``city_columns``.
+
+    ``weather_sk`` is still an array of all the city's conditions. Those under which the reading is ``stored`` are
+    null in it, and a reading with none left is dropped.
+    """
     conditions = F.sort_array(F.collect_list(F.struct("condition_no", "weather_sk")))["weather_sk"]
     keyed = with_key(with_key(sightings, star, WEATHER_DIM), star, LOCATION_DIM)
     cities = keyed.groupBy("city", "location_sk", *city_columns).agg(conditions.alias("weather_sk"))
     dated = with_date_key(readings, star, READING_TIME, how="inner")
-    return join_null_safe(dated, cities, ["city"]).drop("city", READING_TIME)
+    rows = join_null_safe(dated, cities, ["city"]).drop("city", READING_TIME)
+    if stored is None:
+        return rows
+
+    rows, stored = _with_same_measures(rows, stored.drop(POLLUTANTS_FACT.key), POLLUTION)
+    reading = columns_except(stored, ["weather_sk"])
+    held = stored.groupBy(*reading).agg(F.collect_set("weather_sk").alias("held"))
+    blanked = F.transform("weather_sk", lambda key: F.when(~F.array_contains("held", key), key))
+    return (
+        join_null_safe(rows, held, reading, "left")
+        .where(F.isnull("held") | (F.size(F.array_except("weather_sk", "held")) > 0))
+        .withColumn("weather_sk", F.when(F.isnull("held"), F.col("weather_sk")).otherwise(blanked))
+        .drop("held")
+    )
+
+
+def _with_same_measures(rows: DataFrame, stored: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """A measure that only one side has is null on the other."""
+    stored = with_missing_columns(stored, rows.select(*measure_columns(rows, feed)).schema)
+    return with_missing_columns(rows, stored.schema), stored
 
 
 def new_weather_facts(entries: Entries, star: Star, stored: DataFrame | None = None, start: int = 0) -> DataFrame:
     """The entries' weather facts that equal no ``stored`` one, keyed from ``start`` in the order first seen."""
     observations = distinct_rows(observations_by_hour(entries.observations, entries.order), entries.order)
-    rows = weather_rows(observations, entries.cities, star)
-    if stored is not None:
-        stored = with_missing_columns(stored.drop(WEATHER_FACT.key), rows.drop(*entries.order).schema)
-        rows = rows_not_in(with_missing_columns(rows, stored.schema), stored, stored.columns)
+    rows = weather_rows(observations, entries.cities, star, stored)
     return _in_layout(assign_surrogate_keys(rows, WEATHER_FACT.key, entries.order, start), WEATHER_FACT)
 
 
@@ -91,9 +117,7 @@ def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None =
     hour_ranks = entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME))
     readings = distinct_rows(readings_by_hour(entries.readings, entries.order), entries.order)
     ranked = readings.join(hour_ranks, READING_TIME)
-    rows = pollutant_rows(ranked, entries.sightings, star, "city_order", "city_readings")
-    if stored is not None:
-        rows = _without_stored_conditions(rows, stored, bookkeeping=[*group, *entries.order, "city_readings"])
+    rows = pollutant_rows(ranked, entries.sightings, star, stored, city_columns=["city_order", "city_readings"])
     crowded = F.col("city_readings") > MAX_GROUP_ROWS
     facts = explode_with_keys(
         rows, POLLUTANTS_FACT.key, "weather_sk", group=group, order=entries.order, crowded=crowded, start=start
@@ -104,20 +128,6 @@ def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None =
 NEW_FACTS = {WEATHER_FACT: new_weather_facts, POLLUTANTS_FACT: new_pollutant_facts}
 
 
-def _without_stored_conditions(rows: DataFrame, stored: DataFrame, bookkeeping: Sequence[str]) -> DataFrame:
-    """Blank the conditions under which a reading is stored already, and drop the readings that have none left."""
-    stored = with_missing_columns(stored.drop(POLLUTANTS_FACT.key), rows.drop(*bookkeeping).schema)
-    reading = columns_except(stored, ["weather_sk"])
-    held = stored.groupBy(*reading).agg(F.collect_set("weather_sk").alias("held"))
-    blanked = F.transform("weather_sk", lambda key: F.when(~F.array_contains("held", key), key))
-    return (
-        join_null_safe(with_missing_columns(rows, stored.schema), held, reading, "left")
-        .where(F.isnull("held") | (F.size(F.array_except("weather_sk", "held")) > 0))
-        .withColumn("weather_sk", F.when(F.isnull("held"), F.col("weather_sk")).otherwise(blanked))
-        .drop("held")
-    )
-
-
 def _in_layout(facts: DataFrame, fact: Fact) -> DataFrame:
     return keys_first(facts, [fact.key, *fact.foreign_keys])
 
@@ -130,15 +140,15 @@ def append_fact(store: StarStore, fact: Fact, entries: Entries, mode: AppendMode
     """
     table, star = store[fact], store.read(DIMENSIONS)
     compares = mode is AppendMode.NEW_ONLY and not table.is_unwritten()
-    stored = _in_logged_hours(table.read(), entries, star) if compares else None
+    stored = table.read().where(may_repeat(entries, star)) if compares else None
     table.append(NEW_FACTS[fact](entries, star, stored, table.next_value(fact.key)))
 
 
-def _in_logged_hours(stored: DataFrame, entries: Entries, star: Star) -> DataFrame:
-    """Skip stored history older than the entries. Date keys rise from run to run, so whole files go unread."""
+def may_repeat(entries: Entries, star: Star) -> Column:
+    """Which stored facts the entries could repeat. Date keys rise from run to run, so older files go unread."""
     fact_hours = entries.hours.where(F.col("role") <= TIME_ROLES.index("dt"))
     lowest = with_date_key(fact_hours, star, "hour_start").agg(F.min("date_sk")).first()[0]
-    return stored.where((F.col("date_sk") >= lowest) | F.isnull("date_sk"))
+    return (F.col("date_sk") >= lowest) | F.isnull("date_sk")
 
 
 def grow_star(

@@ -26,21 +26,20 @@ class StarStore:
         base: Callable[[StarTable], str] | None = None,
         file_format: FileFormat = PARQUET,
     ):
-        self.spark = spark
-        self._tables = {
-            table: AppendTable(
-                spark,
-                f"{path}/{table.name}",
-                table.schema,
-                base=base(table) if base else None,
-                widening=table in FACTS and file_format is PARQUET,
-                file_format=file_format,
-            )
-            for table in STAR_TABLES
-        }
+        self.spark, self.path, self.base, self.file_format = spark, path, base, file_format
+        self._opened: dict[StarTable, AppendTable] = {}
 
     def __getitem__(self, table: StarTable) -> AppendTable:
-        return self._tables[table]
+        if table not in self._opened:
+            self._opened[table] = AppendTable(
+                self.spark,
+                f"{self.path}/{table.name}",
+                table.schema,
+                base=self.base(table) if self.base else None,
+                widening=table in FACTS and self.file_format is PARQUET,
+                file_format=self.file_format,
+            )
+        return self._opened[table]
 
     def read(self, tables: tuple[StarTable, ...] = STAR_TABLES) -> Star:
         """The tables as they stand. Facts are pinned first, so their keys resolve even while a job is writing."""

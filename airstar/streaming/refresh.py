@@ -6,12 +6,11 @@ facts of a batch are therefore
 
     (new readings x all conditions of their city)  +  (earlier readings x conditions new to their city)
 
-Neither part can be stored already, so the pollutant fact, by far the largest table, is never searched.
+No earlier batch can have written either part, so what the stream has added to the facts is never searched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,13 @@ from airstar.operators.joins import broadcast_if_small
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import upsert_dimension
 from airstar.plans.entries import Entries, first_sightings, of_cities, rank_sightings
-from airstar.plans.facts import observations_by_hour, pollutant_rows, readings_by_hour, weather_rows
+from airstar.plans.facts import may_repeat, observations_by_hour, pollutant_rows, readings_by_hour, weather_rows
 from airstar.plans.hourly import Lake
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
 from airstar.plans.publish import top_up
 from airstar.plans.transform import list_star
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import DIMENSIONS, FEEDS, LOG_ORDER, LOGS, POLLUTANTS_FACT, WEATHER_FACT, Fact
+from airstar.schemas import DIMENSIONS, FACTS, FEEDS, LOG_ORDER, LOGS, WEATHER_FACT, Fact
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
@@ -56,16 +55,20 @@ def _earlier_rows(memory: Memory, conditions: DataFrame, batch_id: int) -> DataF
 
 
 class StarRefresh:
-    """A star that one stream fills from empty, next to the memories that it needs to do so."""
+    """A star that one stream grows, next to the memories that it needs to do so.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``base``, it continues the stored star of that data folder, and the folder's logs join the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
         def table(name: str, like: DataFrame) -> AppendTable:
             return AppendTable(spark, f"{path}/memory/{name}", like.schema)
 
         def distinct(name: str, like: DataFrame, hour: str) -> Memory:
             return Memory(table(name, like), columns_except(like, LOG_ORDER), hour, LOG_ORDER)
 
-        self.spark, self.store = spark, StarStore(spark, f"{path}/star")
+        self.spark, self.base = spark, base
+        self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
         weather, pollution = (empty_frame(spark, LOGS[feed]) for feed in FEEDS)
         observations, readings, sightings, polled = _digest(flatten_weather(weather), flatten_pollution(pollution))
         self._observations = distinct("observations", observations, "dt")
@@ -87,28 +90,33 @@ class StarRefresh:
 
     def fold(self, observations: DataFrame, readings: DataFrame, batch_id: int) -> None:
         """Add one batch of flat entries: first to the memories, then to the dimensions, last to the facts."""
-        memories = (self._observations, self._readings, self._sightings, self._polled)
-        additions = zip(memories, _digest(observations, readings), strict=True)
-        concurrently(self.spark, [partial(memory.add, rows, batch_id) for memory, rows in additions])
-
+        self._remember(observations, readings, batch_id)
         conditions = self._conditions(batch_id)
         new_conditions = conditions.where("is_new")
-        recalls = [(self._readings, new_conditions), (self._observations, conditions.where("is_newly_polled"))]
-        earlier_readings, released = concurrently(self.spark, [partial(_earlier_rows, *of, batch_id) for of in recalls])
+        earlier_readings, released_observations = concurrently(
+            self.spark,
+            [
+                partial(_earlier_rows, self._readings, new_conditions, batch_id),
+                partial(_earlier_rows, self._observations, conditions.where("is_newly_polled"), batch_id),
+            ],
+        )
         new_readings = self._readings.brought_by(batch_id)
-        due_observations = self._observations.brought_by(batch_id).union(released)
-        entries = Entries(due_observations, new_readings.union(earlier_readings), conditions)
+        entries = Entries(
+            observations=self._observations.brought_by(batch_id).union(released_observations),
+            readings=new_readings.union(earlier_readings),
+            sightings=conditions,
+        )
         concurrently(self.spark, [partial(upsert_dimension, self.store, each, entries) for each in DIMENSIONS])
+        self._append_facts(entries, [(new_readings, conditions), (earlier_readings, new_conditions)], batch_id)
 
-        star = self.store.read(DIMENSIONS)
-        weather = weather_rows(due_observations, entries.cities, star)
-        pairings = [(new_readings, conditions), (earlier_readings, new_conditions)]
-        pollutants = union_by_name(pollutant_rows(rows, partners, star) for rows, partners in pairings)
-        numberings = {
-            WEATHER_FACT: partial(assign_surrogate_keys, weather, order=LOG_ORDER),
-            POLLUTANTS_FACT: partial(explode_with_keys, pollutants, array="weather_sk", group=LOG_ORDER),
-        }
-        concurrently(self.spark, [partial(self._append, fact, number, batch_id) for fact, number in numberings.items()])
+    def _remember(self, observations: DataFrame, readings: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and self.base:
+            weather_log, pollution_log = self.base.logs()
+            observations = union_by_name([observations, flatten_weather(weather_log)])
+            readings = union_by_name([readings, flatten_pollution(pollution_log)])
+        memories = (self._observations, self._readings, self._sightings, self._polled)
+        additions = zip(memories, _digest(observations, readings), strict=True)
+        concurrently(self.spark, [partial(memory.add, rows, batch_id) for memory, rows in additions])
 
     def _conditions(self, batch_id: int) -> DataFrame:
         """The sightings of the cities in both feeds. All of a city's are new when the pollution feed first has it."""
@@ -117,10 +125,24 @@ class StarRefresh:
         sightings = rank_sightings(self._sightings.table.history().join(polled, "city"), LOG_ORDER)
         return materialize(sightings.withColumn("is_new", is_new | F.col("is_newly_polled")))
 
-    def _append(self, fact: Fact, number: Callable[..., DataFrame], batch_id: int) -> None:
-        table = self.store[fact]
-        if not table.is_replay(batch_id):
-            table.append(number(key=fact.key, start=table.next_value(fact.key)), batch_id)
+    def _append_facts(self, entries: Entries, pairings: list[tuple[DataFrame, DataFrame]], batch_id: int) -> None:
+        """``pairings`` tells which readings are due under which conditions."""
+        star = self.store.read(DIMENSIONS)
+
+        def append(fact: Fact) -> None:
+            table = self.store[fact]
+            if table.is_replay(batch_id):
+                return
+            start = table.next_value(fact.key)
+            inherited = table.read(before=0).where(may_repeat(entries, star)) if table.base else None
+            if fact is WEATHER_FACT:
+                rows = weather_rows(entries.observations, entries.cities, star, inherited)
+                table.append(assign_surrogate_keys(rows, fact.key, LOG_ORDER, start), batch_id)
+            else:
+                rows = union_by_name(pollutant_rows(*pairing, star, inherited) for pairing in pairings)
+                table.append(explode_with_keys(rows, fact.key, "weather_sk", group=LOG_ORDER, start=start), batch_id)
+
+        concurrently(self.spark, [partial(append, fact) for fact in FACTS])
 
 
 class IncrementalLake(Lake):
@@ -129,11 +151,9 @@ class IncrementalLake(Lake):
     Its star is separate from that of a plain ``Lake`` in the same folder, and its keys may differ.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.base:
-            raise ValueError(f"The lake {path} continues {self.base.data_dir}, which incremental runs cannot do.")
-        self._refresh = StarRefresh(spark, f"{path}/incremental")
+    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
+        super().__init__(spark, path, base)
+        self._refresh = StarRefresh(spark, f"{path}/incremental", self.base)
         self.store = self._refresh.store
 
     def transform(self) -> None:

@@ -42,8 +42,14 @@ def test_a_lake_keeps_the_base_that_it_was_started_from(spark, odd_dir, empty_di
     Lake(spark, str(tmp_path), Inputs(spark, f"file:{odd_dir}/"))
     with pytest.raises(ValueError, match="was started from"):
         Lake(spark, str(tmp_path), Inputs(spark, empty_dir))
-    with pytest.raises(ValueError, match="incremental runs cannot"):
-        IncrementalLake(spark, str(tmp_path))
+
+
+def test_an_incremental_run_continues_a_stored_star_like_a_full_one(spark, odd_dir, tmp_path):
+    inputs, warehouse = Inputs(spark, odd_dir), CatalogWarehouse.new_in(spark, str(tmp_path))
+    star = IncrementalLake(spark, str(tmp_path), inputs).run(inputs.city_list(), *recorded_service(inputs), warehouse)
+    found, expected = list_star(star).toArrow(), run_spec(odd_dir, "hourly_run")
+    assert_same_rows(found.drop_columns("sk"), expected.drop_columns("sk"))
+    assert_same_rows(found.select(["table_name", "sk"]), expected.select(["table_name", "sk"]))
 
 
 def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
