@@ -21,8 +21,9 @@ from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
+from airstar.streaming.backfill import backfill, replay_in_order
 from airstar.streaming.memory import Memory
-from airstar.streaming.runner import Replay, StreamJob, backfill
+from airstar.streaming.runner import StreamJob
 
 ENTRY_IDENTITY = ("feed", "city", "ingested_at")
 
@@ -110,7 +111,7 @@ class LogFileImport:
 def stream_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed responses, land each poll whose two halves are good, and read the landed polls back."""
     folder = run_folder(spark, "stream_land_polls")
-    responses = Replay(Inputs(spark, data_dir).feed_responses(), "response_id", f"{folder}/responses")
+    responses = replay_in_order(Inputs(spark, data_dir).feed_responses(), "response_id", f"{folder}/responses")
     pairing = PollPairing(spark, folder)
     backfill(pairing.job(responses.stream), f"{folder}/progress", responses)
     return pairing.landed.read()
@@ -119,7 +120,7 @@ def stream_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log files, land each entry once, and list the landed entries with the file that first had them."""
     folder = run_folder(spark, "stream_import_log_files")
-    files = Replay(Inputs(spark, data_dir).log_files(), "file_id", f"{folder}/files")
+    files = replay_in_order(Inputs(spark, data_dir).log_files(), "file_id", f"{folder}/files")
     importer = LogFileImport(spark, folder)
     backfill(importer.job(files.stream), f"{folder}/progress", files)
     return importer.log.read().select(*ENTRY_IDENTITY, "file_id", "observed_at")

@@ -14,8 +14,9 @@ from airstar.runtime import run_folder
 from airstar.schemas import BIGINT, DATE, DOUBLE, FEEDS, POLLUTION, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
 from airstar.sources.tables import AppendTable, KeyedTable
+from airstar.streaming.backfill import backfill, replay_logs
 from airstar.streaming.memory import Memory
-from airstar.streaming.runner import StreamJob, backfill, replay_logs
+from airstar.streaming.runner import StreamJob
 
 # An alert ends once this many seconds pass without a reading at the worst level.
 ALERT_GAP = 2 * HOUR

@@ -32,8 +32,9 @@ from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
 from airstar.sources.warehouse import Warehouse
+from airstar.streaming.backfill import backfill, replay_logs
 from airstar.streaming.memory import Memory
-from airstar.streaming.runner import StreamJob, backfill, replay_logs
+from airstar.streaming.runner import StreamJob
 
 
 def _digest(observations: DataFrame, readings: DataFrame) -> tuple[DataFrame, ...]:

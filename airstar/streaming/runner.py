@@ -1,53 +1,27 @@
-"""Starting streaming jobs, and feeding them a stored table as if it were arriving."""
+"""Starting streaming jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstar.runtime import concurrently
-from airstar.schemas import FEEDS
-from airstar.sources.filesystem import FileSystem
-from airstar.sources.inputs import Inputs
-
-REPLAY_DELIVERIES = 3
-
-# State grows with the number of cities and never expires, so it belongs on the executors' disks, not in their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the function that writes each of its batches, given the batch's rows and id."""
 
     stream: DataFrame
-    write_batch: Callable[[DataFrame, int], None]
+    write_batch: Callable[[DataFrame, int], object]
     output_mode: str = "append"
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 hour"``, or by default work off what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch).trigger(**trigger)
-        # A query copies the session's settings when it starts. Those that the user has chosen are left alone.
-        conf = self.stream.sparkSession.conf
-        defaults = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-        try:
-            for name, value in defaults.items():
-                conf.set(name, value)
-            return writer.option("checkpointLocation", checkpoint).start()
-        finally:
-            for name in defaults:
-                conf.unset(name)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, checkpoint: str) -> None:
         """Resume from the checkpoint, process all that has arrived since, and stop."""
@@ -58,39 +32,3 @@ def repeat(spark: SparkSession, action: Callable[[], object], checkpoint: str, e
     """Run ``action`` now and at the start of every interval. Missed intervals are not made up; a failure stops it."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return StreamJob(ticks, lambda tick, batch_id: action()).start(checkpoint, every)
-
-
-class Replay:
-    """A table cut by ``order`` into deliveries of about equal size, which appear in ``stream`` one at a time.
-
-    This is how a streaming job is backfilled from stored history without taking it all in one batch.
-    """
-
-    def __init__(self, rows: DataFrame, order: str, folder: str, deliveries: int = REPLAY_DELIVERIES):
-        spark = rows.sparkSession
-        self.deliveries, self._folder, self._files = deliveries, folder, FileSystem(spark, folder)
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
-        delivery = sum(((F.col(order) > end).cast("int") for end in ends[:-1]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived/*")
-
-    def deliver(self, number: int) -> None:
-        held = f"{self._folder}/held/delivery={number}"
-        if self._files.exists(held):
-            self._files.publish(held, f"{self._folder}/arrived/{number}")
-
-
-def replay_logs(inputs: Inputs, folder: str, feeds: Sequence[str] = FEEDS) -> list[Replay]:
-    """The raw logs of a data folder as streams, in order of arrival."""
-    return concurrently(
-        inputs.spark, [partial(Replay, inputs.log(feed), "entry_id", f"{folder}/{feed}_log") for feed in feeds]
-    )
-
-
-def backfill(job: StreamJob, checkpoint: str, *replays: Replay) -> None:
-    """Hand the job one delivery of each replay at a time. It stops after each and resumes from its checkpoint."""
-    for number in range(max(replay.deliveries for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        job.catch_up(checkpoint)

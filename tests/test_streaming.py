@@ -12,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from airstar.plans.transform import list_star
 from airstar.schemas import FEED_RESPONSES, FEEDS, LOGS, POLLUTION, WEATHER
+from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import scan_log_files
+from airstar.streaming.backfill import backfill, replay_logs
 from airstar.streaming.ingest import LogFileImport, PollPairing
 from airstar.streaming.monitors import Alerts, DailyAirQuality, LatestConditions
 from airstar.streaming.refresh import StarRefresh, incremental_refresh
-from airstar.streaming.runner import repeat
+from airstar.streaming.runner import StreamJob, repeat
 from tests.compare import assert_same_rows, rows_of, run_spec
 from tests.rows import HOUR, START, arrow_table, at, entry, observation, reading
 
@@ -153,6 +155,18 @@ def test_the_streamed_star_equals_the_built_one_but_for_its_keys(spark, request,
     assert_same_rows(streamed.select(["table_name", "sk"]), built.select(["table_name", "sk"]))
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_brings_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
+    log, batches = Inputs(spark, odd_dir).log(WEATHER), []
+    log.repartition(files).write.parquet(f"{tmp_path}/weather_log.parquet")
+    [replay] = replay_logs(Inputs(spark, tmp_path), f"{tmp_path}/copy", [WEATHER])
+    job = StreamJob(replay.stream.select("entry_id"), lambda rows, _: batches.append(rows_of(rows)))
+    backfill(job, f"{tmp_path}/progress", replay)
+    assert len(batches) == 3
+    assert_same_rows(sum(batches, []), log.select("entry_id"))
+    assert (tmp_path / "copy").exists() == (files == 1)
+
+
 def test_an_action_repeats_until_stopped(spark, tmp_path):
     runs, ran_thrice = count(1), Event()
     query = repeat(spark, lambda: next(runs) == 3 and ran_thrice.set(), f"{tmp_path}/clock", every="100 milliseconds")
