@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_MANTISSA = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"\A{_MANTISSA}(?:[eE][+-]?\d+)?\z"
 _SCIENTIFIC = rf"\A{_MANTISSA}[eE][+-]?\d{{1,3}}\z"
 _WHOLE = r"\A[+-]?\d+(?:\.0*)?\z"

@@ -14,6 +14,7 @@ from airstar.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_GROUP_ROWS = 1_000_000
+MAX_LISTED_VALUES = 2_000
 
 _WORD_BYTES = 8
 _TOLERANCES_PER_PERIOD = 12
@@ -39,15 +40,23 @@ def rows_not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFra
     return join_null_safe(rows, known.select(*on).distinct(), on, "left_anti")
 
 
-def range_of(batch: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies between the batch's extremes, or is null if the batch has nulls.
+def touched_by(batch: DataFrame, column: str, max_values: int = MAX_LISTED_VALUES) -> Column:
+    """A condition that holds wherever ``column``, a number or a time, has one of its values in the batch.
 
-    The bounds are literals and reach the scan, so comparing a batch with history skips the files that cannot match.
+    It consists of literals and reaches the scan, so comparing a batch with history skips what cannot match. The
+    values are listed, so that one stray old value does not bring in everything since; too many become a range.
     """
-    bounds = [bound(column).cast("string") for bound in (F.min, F.max)]
-    low, high, has_null = batch.agg(*bounds, F.bool_or(F.isnull(column))).first()
-    low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in (low, high))
-    return F.col(column).between(low, high) | (F.isnull(column) & bool(has_null))
+
+    def literal(text: str) -> str:
+        return f"CAST('{text}' AS {batch.schema[column].dataType.simpleString()})"
+
+    values = batch.select(column).distinct().select(F.col(column).cast("string"))
+    texts = [text for (text,) in values.take(max_values + 1)]
+    if len(texts) > max_values:
+        low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return F.expr(f"`{column}` BETWEEN {literal(low)} AND {literal(high)}") | F.isnull(column)
+    listed = ", ".join(literal(text) for text in texts if text is not None)
+    return F.expr(f"`{column}` IN ({listed or 'NULL'})") | (F.isnull(column) & (None in texts))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airstar.functions.times import floor_to_hour
 from airstar.operators.columns import columns_except, keys_first, with_missing_columns
 from airstar.operators.dedup import distinct_rows
-from airstar.operators.joins import MAX_GROUP_ROWS, join_null_safe, rows_not_in
+from airstar.operators.joins import MAX_GROUP_ROWS, join_null_safe, rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import build_dimension, upsert_dimension
 from airstar.plans.entries import TIME_ROLES, Entries, of_cities
@@ -147,8 +147,7 @@ def append_fact(store: StarStore, fact: Fact, entries: Entries, mode: AppendMode
 def may_repeat(entries: Entries, star: Star) -> Column:
     """Which stored facts the entries could repeat. Date keys rise from run to run, so older files go unread."""
     fact_hours = entries.hours.where(F.col("role") <= TIME_ROLES.index("dt"))
-    lowest = with_date_key(fact_hours, star, "hour_start").agg(F.min("date_sk")).first()[0]
-    return (F.col("date_sk") >= lowest) | F.isnull("date_sk")
+    return touched_by(with_date_key(fact_hours, star, "hour_start"), "date_sk") | F.isnull("date_sk")
 
 
 def grow_star(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.json_text import ARRAY, OBJECT, VALID, encode_json, json_verdict
 from airstar.operators.columns import union_by_name, with_missing_columns
-from airstar.operators.joins import range_of, rows_not_in
+from airstar.operators.joins import rows_not_in, touched_by
 from airstar.runtime import concurrently, materialize, run_folder, shipped
 from airstar.schemas import DATE, ENVELOPE, FEEDS, LOG_FILES, STRING, WEATHER, struct
 from airstar.sources.formats import WHOLE_FILES
@@ -48,7 +48,7 @@ def archive(entries: DataFrame, feed: str, log: AppendTable) -> None:
 def import_files(files: DataFrame, log: AppendTable, quarantine: Quarantine) -> None:
     """Append every entry of the sound files and quarantine the other files. Files imported before are skipped."""
     if not log.is_unwritten():
-        files = rows_not_in(files, log.read().where(range_of(files, "file_id")), ["feed", "file_id"])
+        files = rows_not_in(files, log.read().where(touched_by(files, "file_id")), ["feed", "file_id"])
     parsed = parse_log_files(files)
     concurrently(log.spark, [partial(log.append, parsed.entries), partial(quarantine.add, parsed.unreadable)])
 

@@ -48,7 +48,7 @@ class LiveService:
     """Serves as both ``Geocoder`` and ``Feeds``.
 
     Requests are spread over ``connections`` tasks, each sending one at a time, which bounds the load on the service
-    however large the cluster. Answers are materialized at once, so no later step or lost executor asks again.
+    however large the cluster. Answers are materialized at once, so only a task that fails asks again.
     Polls belong to the current UTC hour, so running twice within an hour lands them once.
     """
 

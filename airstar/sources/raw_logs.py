@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import decode_json
-from airstar.operators.joins import range_of, rows_not_in
+from airstar.operators.joins import rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys
 from airstar.runtime import concurrently
 from airstar.schemas import FEEDS, LOGS, PAYLOADS, POLLUTION, STRING, TIMESTAMP, WEATHER, struct
@@ -48,7 +48,7 @@ class RawLogs:
         A poll has ``city``, ``city_pos`` and ``run_at``, and for each feed a struct with ``received_at`` and ``body``.
         """
         if self.tables[WEATHER].next_commit() > 0:
-            landed = self._history(WEATHER).where((F.col(COMMIT) >= 0) & range_of(polls, "run_at"))
+            landed = self._history(WEATHER).where((F.col(COMMIT) >= 0) & touched_by(polls, "run_at"))
             polls = rows_not_in(polls, landed, ["city", "run_at"])
         first_id = max(table.next_value("entry_id") for table in self.tables.values())
         polls = assign_surrogate_keys(polls, "entry_id", ["run_at", "city_pos"], first_id, keep=polls.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import OBJECT, VALID
-from airstar.operators.joins import range_of, rows_not_in
+from airstar.operators.joins import rows_not_in, touched_by
 from airstar.plans.landing import imported_log
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import BIGINT, DOUBLE, FEEDS, POLL_KEY, STRING, TIMESTAMP, struct
@@ -60,7 +60,7 @@ class PollPairing:
             *[F.when(F.col("feed") == feed, F.struct(*_HALF.names)).alias(feed) for feed in FEEDS],
             F.lit(True).alias("is_new"),
         )
-        same_runs = range_of(responses, "run_at")
+        same_runs = touched_by(responses, "run_at")
         waiting = self._waiting.read(before=batch_id).where(same_runs).withColumn("is_new", F.lit(False))
         touched = (
             waiting.unionByName(arrived)

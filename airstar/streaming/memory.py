@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstar.operators.dedup import first_by_key
-from airstar.operators.joins import range_of, rows_not_in
+from airstar.operators.joins import rows_not_in, touched_by
 from airstar.sources.tables import COMMIT, AppendTable
 
 
@@ -18,8 +18,8 @@ class Memory:
     """A table that holds each row of a stream once, committed under the batch that first brought it.
 
     Without a watermark, ``dropDuplicates`` would keep every key in the executors' state for ever and send all copies
-    of a row to one task. Here history stays in files, and a batch reads only those within its own range of the
-    ``narrow_by`` column, in which repeats must agree. What a batch brought can be asked again when it is replayed.
+    of a row to one task. Here history stays in files, and a batch is compared only with the hours or dates that it
+    has in ``narrow_by``, in which repeats must agree. What a batch brought can be asked again when it is replayed.
     """
 
     table: AppendTable
@@ -33,7 +33,7 @@ class Memory:
             return
         unseen = first_by_key(rows, self.identity, self.order) if self.order else rows.distinct()
         if not self.table.is_unwritten():
-            known = self.table.read().where(range_of(rows, self.narrow_by)) if self.narrow_by else self.table.read()
+            known = self.table.read().where(touched_by(rows, self.narrow_by)) if self.narrow_by else self.table.read()
             unseen = rows_not_in(unseen, known, self.identity)
         self.table.append(unseen, batch_id)
 

@@ -9,7 +9,7 @@ from airstar.analytics.series import first_readings, observations
 from airstar.functions.measures import WORST_AQI, measured
 from airstar.functions.times import HOUR, epoch_to_date, epoch_to_timestamp, timestamp_to_epoch
 from airstar.operators.columns import union_by_name
-from airstar.operators.joins import range_of
+from airstar.operators.joins import touched_by
 from airstar.runtime import run_folder
 from airstar.schemas import BIGINT, DATE, DOUBLE, FEEDS, POLLUTION, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
@@ -35,15 +35,16 @@ CONDITIONS = struct(
 _DAYS = struct(
     city=STRING, date=DATE, entries=BIGINT, sum_pm2_5=DOUBLE, count_pm2_5=BIGINT, max_pm2_5=DOUBLE, worst_aqi=BIGINT
 )
-_READINGS = struct(entry_id=BIGINT, city=STRING, dt=BIGINT, aqi=BIGINT, pm2_5=DOUBLE)
+_READINGS = struct(entry_id=BIGINT, city=STRING, dt=BIGINT, date=DATE, aqi=BIGINT, pm2_5=DOUBLE)
 
 
 def _timed_readings(pollution_log: DataFrame) -> DataFrame:
-    return first_readings(pollution_log).where(F.isnotnull("dt")).select(*_READINGS.names)
+    readings = first_readings(pollution_log).where(F.isnotnull("dt"))
+    return readings.withColumn("date", epoch_to_date("dt")).select(*_READINGS.names)
 
 
 def _counted_readings(spark: SparkSession, path: str) -> Memory:
-    return Memory(AppendTable(spark, f"{path}/counted", _READINGS), ["entry_id"], narrow_by="entry_id")
+    return Memory(AppendTable(spark, f"{path}/counted", _READINGS), ["entry_id"], narrow_by="date")
 
 
 class DailyAirQuality:
@@ -60,7 +61,7 @@ class DailyAirQuality:
         self._counted.add(readings, batch_id)
         new = self._counted.brought_by(batch_id).select(
             "city",
-            epoch_to_date("dt").alias("date"),
+            "date",
             F.lit(1).alias("entries"),
             measured("pm2_5").alias("sum_pm2_5"),
             measured("pm2_5").isNotNull().cast("int").alias("count_pm2_5"),
@@ -69,7 +70,7 @@ class DailyAirQuality:
             F.lit(True).alias("is_new"),
         )
         days = (
-            union_by_name([self._days.read(before=batch_id, where=range_of(new, "date")), new])
+            union_by_name([self._days.read(before=batch_id, where=touched_by(new, "date")), new])
             .groupBy("city", "date")
             .agg(
                 *[F.sum(name).alias(name) for name in ("entries", "sum_pm2_5", "count_pm2_5")],

@@ -13,12 +13,12 @@ from airstar.operators.clustering import k_means
 from airstar.operators.columns import columns_matching, keys_first, union_by_name
 from airstar.operators.components import connected_components
 from airstar.operators.dedup import count_copies, first_by_key, last_by_key
-from airstar.operators.joins import broadcast_if_small, join_as_of, join_null_safe, range_of, rows_not_in
+from airstar.operators.joins import broadcast_if_small, join_as_of, join_null_safe, rows_not_in, touched_by
 from airstar.operators.neighbours import neighbourhoods
 from airstar.operators.nested import flatten_structs, hoist_first_element
 from airstar.operators.ordered import assign_surrogate_keys, collapse_runs, explode_with_keys, with_earlier_max
 from tests.compare import assert_same_rows, final_plan, rows_of
-from tests.rows import frame, settings
+from tests.rows import HOUR, START, at, frame, settings
 
 
 @pytest.fixture(autouse=True)
@@ -77,8 +77,17 @@ def test_null_matches_null(spark):
     left, right = frame(spark, "key int", [(None,), (0,), (1,)]), frame(spark, "key int, v int", [(None, 7), (1, 8)])
     assert_same_rows(join_null_safe(left, right, ["key"], "left"), [(None, 7), (0, None), (1, 8)])
     assert_same_rows(rows_not_in(left, right, ["key"]), [(0,)])
-    assert_same_rows(left.where(range_of(right, "key")), [(None,), (1,)])
-    assert_same_rows(left.where(range_of(right.limit(0), "key")), [])
+
+
+@pytest.mark.parametrize(
+    ("batch", "kept"), [([], []), ([None], [None]), ([4, 1, 4], [1, 4]), ([1, 2, 4], [None, 1, 2, 3, 4])]
+)
+def test_history_is_narrowed_to_a_batchs_values_or_else_to_their_range(spark, batch, kept):
+    def hours(values):
+        return frame(spark, "hour timestamp_ntz", [(value and at(START + value * HOUR),) for value in values])
+
+    history = hours([None, 1, 2, 3, 4, 5])
+    assert_same_rows(history.where(touched_by(hours(batch), "hour", max_values=2)), hours(kept))
 
 
 def test_only_a_frame_measured_to_be_small_is_broadcast(spark):

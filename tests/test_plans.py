@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from airstar.jobs import JOBS
-from airstar.operators.joins import range_of
+from airstar.operators.joins import touched_by
 from airstar.plans.landing import archive, archive_log
 from airstar.runtime import materialize, run_folder, shared_folder
 from airstar.schemas import WEATHER
@@ -54,11 +54,11 @@ def test_the_ranking_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("most_polluted_cities"))
 
 
-def test_a_batch_reads_only_the_date_folders_in_its_range(spark, odd_dir, tmp_path):
+def test_a_batch_reads_only_the_date_folders_that_it_touches(spark, odd_dir, tmp_path):
     log = archive_log(spark, str(tmp_path))
     archive(Inputs(spark, odd_dir).log(WEATHER), WEATHER, log)
-    same_dates = range_of(log.read().where("ingest_date = '2025-03-10'"), "ingest_date")
-    assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-03-10", final_plan(log.read().where(same_dates)))
+    same_dates = touched_by(log.read().where("ingest_date = '2025-03-10'"), "ingest_date")
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-03-10", final_plan(log.read().where(same_dates)))
 
 
 def test_intermediate_results_and_outputs_go_to_the_shared_folder(spark):
