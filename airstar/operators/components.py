@@ -2,7 +2,8 @@
 
 Each pass merges the nodes that are connected within one partition of the edges, then rewrites the edges to the merged
 nodes. Representatives are picked in a fresh pseudo-random order every time, which shrinks even a long chain by a
-constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Edges are
+partitioned by node range, so where linked nodes have close numbers, two or three passes are enough.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstar.runtime import materialize, shipped
+from airstar.runtime import materialize_as_table, shipped
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,18 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is labelled by one of its nodes. Nodes that have no edge to another node are left out.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    edges, passes = _distinct_edges(edges), 0
+    edges, passes = _distinct_edges(edges), []
     while not edges.isEmpty():
-        merges = materialize(_merge_within_partitions(edges, seed=passes))
-        labels = materialize(_follow(labels, "component", merges).union(merges).distinct()) if passes else merges
+        merges = materialize_as_table(_merge_within_partitions(edges, seed=len(passes)))
         edges = _distinct_edges(_follow(_follow(edges, "a", merges), "b", merges))
-        passes += 1
+        passes.append(merges)
+    # Going backwards, the tables grow, so all of this costs about as much as its last join.
+    for merges in reversed(passes):
+        labels = _follow(merges, "component", labels)
     return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return materialize_as_table(ordered.distinct().repartitionByRange("a", "b"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -55,10 +58,11 @@ def _propose_representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     if not batches:
         return
     a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-    ends = np.column_stack([np.concatenate([rank_a, rank_b]), np.concatenate([a, b])])
-    by_rank, positions = np.unique(ends, axis=0, return_inverse=True)
-    ranks, nodes = by_rank.T
-    left, right = positions.reshape(2, -1)
+    nodes, first_ends, positions = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    ranks = np.concatenate([rank_a, rank_b])[first_ends]
+    by_rank = np.argsort(ranks)
+    nodes, ranks = nodes[by_rank], ranks[by_rank]
+    left, right = np.argsort(by_rank)[positions].reshape(2, -1)
 
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():

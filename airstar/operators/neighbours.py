@@ -20,11 +20,15 @@ from airstar.operators.components import connected_components
 from airstar.operators.joins import join_null_safe
 from airstar.runtime import materialize
 
-MAX_PLACES_COMPARED = 32
+MAX_PLACES_COMPARED = 512
 
 _AXES = ("x", "y", "z")
 _PLACE = ("lat", "lon", *_AXES, "clique")
 
+# A cell's three indexes are packed into one bigint, which leaves room for this many cells along each axis.
+_CELLS_PER_AXIS = 1 << 21
+_MIN_SIDE_KM = 2 * EARTH_RADIUS_KM / (_CELLS_PER_AXIS - 4)
+
 
 def neighbourhoods(points: DataFrame, radius_km: float, max_compared: int = MAX_PLACES_COMPARED) -> DataFrame:
     """Add two columns to points with ``lat`` and ``lon``.
@@ -35,11 +39,13 @@ def neighbourhoods(points: DataFrame, radius_km: float, max_compared: int = MAX_
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     # All places in a cube of this side are within reach of each other, so chains can be traced between cubes.
     clique_side = 0.999 * reach / math.sqrt(3)
+    if clique_side < _MIN_SIDE_KM:
+        raise ValueError(f"A radius of {radius_km} km is too small.")
     places = materialize(
         points.groupBy("lat", "lon")
         .agg(F.count("*").alias("weight"))
         .withColumns(position_km("lat", "lon"))
-        .withColumn("clique", _clique_number(clique_side))
+        .withColumn("clique", _cell(clique_side))
     )
     reached = _reached_cliques(places, reach, 2 * clique_side, max_compared)
     chains = connected_components(reached.select(F.col("clique").alias("a"), F.col("other_clique").alias("b")))
@@ -53,22 +59,31 @@ def neighbourhoods(points: DataFrame, radius_km: float, max_compared: int = MAX_
 def _reached_cliques(places: DataFrame, reach: float, side: float, max_compared: int) -> DataFrame:
     """Rows saying that a place has ``weight`` points of ``other_clique`` within reach, its own points included."""
     found = []
-    probes = places.select(*_PLACE, _cells_around(_cell(side), scale=1, steps=(-1, 0, 1)))
+    probes = _probe(places, _cell(side), steps=(-1, 0, 1))
     while True:
         in_cells = places.withColumn("cell", _cell(side))
-        visits = materialize(_visit(probes, in_cells, reach, max_compared))
+        can_split = side / 2 >= _MIN_SIDE_KM
+        visits = materialize(_visit(probes, in_cells, reach, max_compared if can_split else math.inf))
         found.append(visits.where("action = 'count'"))
         found.append(_compare(visits.where("action = 'compare'"), in_cells, reach))
         crowded = visits.where("action = 'split'")
         if crowded.isEmpty():
-            break
-        probes = crowded.select(*_PLACE, _cells_around(F.col("cell"), scale=2, steps=(0, 1)))
-        side /= 2
-    totals = union_by_name(found).groupBy("lat", "lon", "clique", "other_clique").agg(F.sum("weight").alias("weight"))
-    return materialize(totals)
+            return materialize(_add_up(union_by_name(found)))
+        probes, side = _probe(crowded, 2 * F.col("cell"), steps=(0, 1)), side / 2
+
+
+def _add_up(found: DataFrame) -> DataFrame:
+    return found.groupBy("lat", "lon", "clique", "other_clique").agg(F.sum("weight").alias("weight"))
+
 
+def _probe(places: DataFrame, cell: Column, steps: tuple[int, ...]) -> DataFrame:
+    """Each place once for every cell that is a combination of ``steps`` along the axes away from ``cell``."""
+    offsets = F.lit([_packed(*step) for step in product(steps, repeat=len(_AXES))])
+    around = places.select(*_PLACE, cell.alias("cell")).withColumn("offset", F.explode(offsets))
+    return around.select(*_PLACE, (F.col("cell") + F.col("offset")).alias("cell"))
 
-def _visit(probes: DataFrame, in_cells: DataFrame, reach: float, max_compared: int) -> DataFrame:
+
+def _visit(probes: DataFrame, in_cells: DataFrame, reach: float, max_compared: float) -> DataFrame:
     """Decide for each place and probed cell within its reach whether to count, compare or split the cell."""
     boxes = in_cells.groupBy("cell").agg(
         *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
@@ -90,25 +105,18 @@ def _visit(probes: DataFrame, in_cells: DataFrame, reach: float, max_compared: i
 
 def _compare(visits: DataFrame, in_cells: DataFrame, reach: float) -> DataFrame:
     others = in_cells.select("cell", "weight", *[F.col(name).alias(f"other_{name}") for name in (*_AXES, "clique")])
-    return visits.select(*_PLACE, "cell").join(others, "cell").where(_squared_length("{0} - other_{0}") <= reach**2)
+    pairs = visits.select(*_PLACE, "cell").join(others, "cell")
+    return _add_up(pairs.where(_squared_length("{0} - other_{0}") <= reach**2))
 
 
 def _squared_length(component: str) -> Column:
     """The squared length of the vector whose component along each axis is ``component.format(axis)``."""
-    return F.expr(" + ".join(f"power({component.format(axis)}, 2)" for axis in _AXES))
+    return F.expr(" + ".join(f"({component}) * ({component})".format(axis) for axis in _AXES))
 
 
 def _cell(side: float) -> Column:
-    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
-
-
-def _clique_number(side: float) -> Column:
-    span = 2 * math.ceil(EARTH_RADIUS_KM / side) + 1
-    x, y, z = (_cell(side)[axis] for axis in _AXES)
-    return (x * span + y) * span + z
+    return _packed(*[F.floor(F.col(axis) / side) for axis in _AXES])
 
 
-def _cells_around(cell: Column, scale: int, steps: tuple[int, ...]) -> Column:
-    """One row for each cell at ``scale * cell + step``, with every combination of steps along the axes."""
-    shifted = [[(cell[axis] * scale + step).alias(axis) for step in steps] for axis in _AXES]
-    return F.explode(F.array(*[F.struct(*corner) for corner in product(*shifted)])).alias("cell")
+def _packed(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
+    return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z

@@ -9,7 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions.json_text import ARRAY, OBJECT, VALID, flatten_json, json_number, json_shape
+from airstar.functions.json_fields import flatten_json, json_number, json_shape
+from airstar.functions.json_text import ARRAY, OBJECT, VALID
 from airstar.functions.times import timestamp_to_epoch
 from airstar.operators.columns import columns_except, union_by_name
 from airstar.plans.normalize import READING_TIME

@@ -62,6 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the planner learns the true size. Use this in loops that join a result with itself.
+
+    A checkpoint keeps the size that was estimated for it. Joins multiply estimates, and within twenty passes the
+    numbers have so many digits that planning never ends.
+    """
+    path = run_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. Waits for all, then returns their results or raises."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]

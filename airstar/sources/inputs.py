@@ -61,7 +61,7 @@ class Inputs:
 
     def staged_files(self) -> DataFrame:
         """Delivered CSV files, one row per file."""
-        return self._texts("staged_files", schemas.STAGED_FILES)
+        return PARQUET.read(self.spark.read, self.path("staged_files"), schemas.STAGED_FILES)
 
     def _texts(self, name: str, schema: StructType) -> DataFrame:
         """Text compresses so well that a table too small to be split still takes long to parse; spread it out."""

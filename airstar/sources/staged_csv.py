@@ -1,7 +1,7 @@
-"""Records of delivered CSV files, which arrive as rows with the whole file in ``file_text``.
+"""Records of delivered CSV files, which arrive as rows with a ``file_id`` and the whole ``file_text``.
 
 The first line of a file is its header and every further non-empty line is a record. All other columns of a file are
-passed on to its records. Nothing here shuffles.
+passed on to its records. Typing fields costs far more than moving lines, so a large file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType, StructType
 from airstar.functions.csv_text import parse_field, split_fields, split_lines
 from airstar.operators.columns import columns_except
 
+_BLOCK_LINES = 10_000
+
 
 def records_by_position(files: DataFrame, schema: StructType) -> DataFrame:
     """Each record's fields as the columns of ``schema``, whatever the header says. Unfit fields are null.
@@ -65,6 +67,7 @@ def _with_typed_fields(records: DataFrame, schema: StructType, position: Callabl
 def _records(files: DataFrame) -> DataFrame:
     passed_on = columns_except(files, ["file_text"])
     lines = files.select(*passed_on, F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line"))
-    records = lines.where("line_no > 0 AND line != ''")
+    block = F.expr(f"line_no DIV {_BLOCK_LINES}")
+    records = lines.where("line_no > 0 AND line != ''").repartition("file_id", block)
     # Coming out of a generator, the fields are split once; a plain column would be copied into every later filter.
     return records.select(*passed_on, "line_no", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))

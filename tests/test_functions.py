@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType
 
 from airstar.functions import times
 from airstar.functions.csv_text import parse_field, split_fields
-from airstar.functions.json_text import ARRAY, OBJECT, decode_json, json_shape, json_verdict
+from airstar.functions.json_fields import json_shape
+from airstar.functions.json_text import ARRAY, OBJECT, decode_json, json_verdict
 from airstar.functions.urls import feed_urls, geocode_url
 from airstar.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct
 from tests.rows import HOUR, START, at, frame, settings

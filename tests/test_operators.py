@@ -184,10 +184,18 @@ def test_as_of_join(spark, max_group_rows):
 def test_components_of_a_long_chain_and_a_star(spark):
     nodes = Random(4).sample(range(-(10**12), 10**12), 400)
     edges = [*zip(nodes[:250], nodes[1:251], strict=True), *[(nodes[300], node) for node in nodes[301:]]]
-    labels = connected_components(frame(spark, "a bigint, b bigint", [*edges, *edges[:5], (7, 7)]))
+    with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        labels = connected_components(frame(spark, "a bigint, b bigint", [*edges, *edges[:5], (7, 7)]))
     assert groups_of(rows_of(labels)) == linked_groups(edges)
 
 
+def test_a_scattered_chain_that_takes_many_passes_is_one_component(spark):
+    edges = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        labels = connected_components(edges)
+    assert_same_rows(labels.agg(F.count("*"), F.count_distinct("component")), [(20_001, 1)])
+
+
 @pytest.mark.parametrize("max_compared", [2, 1000])
 def test_neighbourhoods_in_crowds_at_the_pole_and_on_the_date_line(spark, max_compared):
     random = Random(5)
