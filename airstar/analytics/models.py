@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstar.analytics.series import each_entry_once, first_readings, hourly_pm2_5
-from airstar.functions.measures import AQI_LEVELS, measured, varies
+from airstar.functions.measures import AQI_LEVELS, measured
 from airstar.functions.times import DAY, HOUR, epoch_to_timestamp
 from airstar.operators.clustering import k_means
 from airstar.runtime import materialize
@@ -21,8 +21,10 @@ from airstar.sources.inputs import Inputs
 HELD_OUT_SECONDS = 7 * DAY
 FORECAST_FEATURES = ["above_usual", "above_recent", "daily_wave", "half_daily_wave"]
 
-# Sums of doubles depend on their order in the last digits. Rounding keeps equal profiles equal on any cluster.
+# Sums of doubles depend on their order in the last digits. Rounding keeps equal profiles equal on any cluster, and a
+# spread that is no more than such noise must not be blown up by standardizing.
 _PROFILE_PLACES = 12
+_MIN_DEVIATION = 1e-9
 
 
 def cluster_cities(pollution_log: DataFrame, clusters: int = 4) -> DataFrame:
@@ -30,9 +32,9 @@ def cluster_cities(pollution_log: DataFrame, clusters: int = 4) -> DataFrame:
     levels = [F.round(F.log1p(F.avg(measured(name))), _PROFILE_PLACES).alias(name) for name in POLLUTANTS]
     readings = each_entry_once(first_readings(pollution_log), "city", *POLLUTANTS)
     cities = materialize(readings.groupBy("city").agg(F.count("*").alias("entries"), *levels).dropna())
-    scales = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in POLLUTANTS]
+    scales = [F.struct(F.avg(name), F.coalesce(F.stddev_pop(name), F.lit(0.0))) for name in POLLUTANTS]
     standardized = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > _MIN_DEVIATION else F.lit(0.0)
         for name, (mean, deviation) in zip(POLLUTANTS, cities.agg(*scales).first(), strict=True)
     ]
     profiles = cities.select("city", "entries", F.array(*standardized).alias("profile"))

@@ -52,15 +52,24 @@ def places_in(rows: DataFrame) -> DataFrame:
 
 
 def pair_answers(responses: DataFrame) -> DataFrame:
-    """One row per run and place, with each feed's last answer as a struct and the number of ``responses``.
-
-    The responses may be recorded ones or come from any ``Feeds.poll``, such as that of the live service.
-    """
+    """One row per run and place, with each feed's last answer as a struct and the number of ``responses``."""
     answer = F.struct("response_id", "received_at", "http_status", "body")
     last_answers = [F.max(F.when(F.col("feed") == feed, answer)).alias(feed) for feed in FEEDS]
     return responses.groupBy(*POLL_KEY).agg(*last_answers, F.count("*").alias("responses"))
 
 
+def poll_outcomes(responses: DataFrame) -> DataFrame:
+    """Each poll's two statuses and bodies, from recorded responses or from any ``Feeds.poll``, such as the live one."""
+    answers = [
+        F.col(f"{feed}.{field}").alias(f"{feed}_{name}")
+        for feed in FEEDS
+        for field, name in (("http_status", "status"), ("body", "body"))
+    ]
+    polls = pair_answers(responses.dropna(subset=POLL_KEY)).select(*POLL_KEY, *answers, "responses")
+    complete = F.col("weather_status").eqNullSafe(HTTP_OK) & F.col("pollution_status").eqNullSafe(HTTP_OK)
+    return polls.withColumn("complete", complete)
+
+
 def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLogs, quarantine: Quarantine) -> DataFrame:
     """Append each poll to both logs if both feeds answered 200 with a JSON object, and otherwise to neither.
 
@@ -117,15 +126,7 @@ def format_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds' answers for every run and place, side by side; a poll is complete if both have status 200."""
-    responses = Inputs(spark, data_dir).feed_responses()
-    answers = [
-        F.col(f"{feed}.{field}").alias(f"{feed}_{name}")
-        for feed in FEEDS
-        for field, name in (("http_status", "status"), ("body", "body"))
-    ]
-    polls = pair_answers(responses.dropna(subset=POLL_KEY)).select(*POLL_KEY, *answers, "responses")
-    complete = F.col("weather_status").eqNullSafe(HTTP_OK) & F.col("pollution_status").eqNullSafe(HTTP_OK)
-    return polls.withColumn("complete", complete)
+    return poll_outcomes(Inputs(spark, data_dir).feed_responses())
 
 
 def extract_polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from airstar.plans.extract import extract, list_landed_polls, locate, recorded_service
+from airstar.plans.extract import extract, list_landed_polls, locate, poll_outcomes, recorded_service
 from airstar.schemas import CITY_LIST, FEEDS, POLLUTION, WEATHER
 from airstar.sources import live_service
 from airstar.sources.inputs import Inputs
@@ -49,6 +49,12 @@ def test_lookups_pause_and_the_key_stays_out_of_plans(spark, tmp_path):
     assert "made-up" not in final_plan(cities) + repr(service)
 
 
+def test_live_answers_can_stand_in_for_recorded_ones(spark, tmp_path):
+    places = frame(spark, "lat double, lon double", [(1.0, 0.0), (2.0, 0.0)])
+    polls = poll_outcomes(fake_service(tmp_path / "calls").poll(places))
+    assert_same_rows(polls.select("lat", "pollution_status", "complete"), [(1.0, 200, True), (2.0, 429, False)])
+
+
 def test_a_refusal_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "slow down", {}, io.BytesIO("später".encode()))
