@@ -36,6 +36,7 @@ from airstar.sources.tables import SnapshotTable
 REPAIRED = (LOCATION_DIM, WEATHER_DIM)
 _KEYS = [dimension.key for dimension in REPAIRED]
 _CONTENT = [name for name in WEATHER_FACT.attributes if name not in _KEYS]
+_EVERY_FACT = 2**63 - 1
 
 
 def repair_keys(star: Star, weather_log: DataFrame) -> dict[Fact, DataFrame]:
@@ -69,38 +70,42 @@ def find_shifts(star: Star, dimension: Dimension, witnesses: DataFrame) -> DataF
     """The shifted keys as ``(stored, target, until)``, where ``until`` is the last weather fact that is affected."""
     members = with_key(star[dimension].withColumnRenamed(dimension.key, "stored"), star, dimension)
     members = members.select("stored", F.col(dimension.key).alias("member"))
-    testimony = witnesses.select(WEATHER_FACT.key, dimension.key, f"logged_{dimension.key}")
-    is_right = F.col("member").eqNullSafe(F.col("logged"))
-    keys = (
-        join_null_safe(testimony.toDF("fact", "stored", "logged").dropna(), members, ["stored"], "left")
-        .groupBy("stored", F.isnull("member").alias("dangles"))
-        .agg(
-            F.min(F.when(~is_right, F.col("logged"))).alias("target"),
-            F.max(F.when(~is_right, F.col("logged"))).alias("rival"),
-            F.max(F.when(~is_right, F.col("fact"))).alias("last_wrong"),
-            F.max(F.when(is_right, -F.col("fact"))).alias("negated_first_right"),
-        )
-    )
-    # With both columns negated, the maximum over earlier rows is the first right fact among all higher keys.
-    keys = with_earlier_max(keys.withColumn("rank", -F.col("stored")), [], ["rank"], "negated_first_right", "above")
-    first_right = -F.greatest("negated_first_right", "above")
-    witnessed = materialize(
-        keys.where((F.col("target") == F.col("rival")) & F.coalesce(first_right > F.col("last_wrong"), F.lit(True)))
-    )
+    evidence = _weigh_witnesses(witnesses, dimension, members)
+    witnessed = evidence.where("is_shifted")
 
     distance = F.col("target") - F.col("stored")
     common = witnessed.where("dangles").agg(F.when(F.min(distance) == F.max(distance), F.min(distance))).first()[0]
     used = union_by_name(star[fact].select(F.col(dimension.key).alias("stored")) for fact in FACTS).distinct()
-    known = members.select("stored").union(keys.select("stored"))
+    known = members.select("stored").union(evidence.select("stored"))
     inferred = rows_not_in(used, known, ["stored"]).withColumn("target", F.col("stored") + common)
     inferred = inferred.join(members.select(F.col("stored").alias("target")), "target", "left_semi")
 
-    every_fact = F.lit(2**63 - 1)
-    until = F.when(~F.col("dangles"), F.col("last_wrong")).otherwise(every_fact)
+    until = F.when(~F.col("dangles"), F.col("last_wrong")).otherwise(_EVERY_FACT)
     shifts = union_by_name([witnessed, inferred]).select("stored", "target", until.alias("until"))
     return broadcast_if_small(materialize(shifts))
 
 
+def _weigh_witnesses(witnesses: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Per witnessed ``stored`` key: whether it ``dangles``, and whether it ``is_shifted`` to ``target``."""
+    testimony = witnesses.select(WEATHER_FACT.key, dimension.key, f"logged_{dimension.key}")
+    is_right = F.col("member").eqNullSafe(F.col("logged"))
+    wrongly_named = F.when(~is_right, F.col("logged"))
+    keys = (
+        join_null_safe(testimony.toDF("fact", "stored", "logged").dropna(), members, ["stored"], "left")
+        .groupBy("stored", F.isnull("member").alias("dangles"))
+        .agg(
+            F.when(F.min(wrongly_named) == F.max(wrongly_named), F.min(wrongly_named)).alias("target"),
+            F.max(F.when(~is_right, F.col("fact"))).alias("last_wrong"),
+            F.min(F.when(is_right, F.col("fact"))).alias("first_right"),
+        )
+    )
+    # The minimum over all higher keys is, with both sides negated, the maximum over all earlier rows.
+    negated = keys.withColumns({"minus_key": -F.col("stored"), "minus_first": -F.col("first_right")})
+    compared = with_earlier_max(negated, [], ["minus_key"], "minus_first", "minus_first_above")
+    contradicted = F.least("first_right", -F.col("minus_first_above")) <= F.col("last_wrong")
+    return materialize(compared.withColumn("is_shifted", F.isnotnull("target") & ~contradicted.eqNullSafe(True)))
+
+
 def _observations_in_stored_hours(star: Star, weather_log: DataFrame) -> DataFrame:
     """Logged observations with today's keys. An observation without a condition says nothing about conditions."""
     keyed = with_observation_keys(flatten_weather(weather_log), star).where(F.isnotnull("date_sk"))
