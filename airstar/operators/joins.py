@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from airstar.operators.columns import columns_except, union_by_name
 from airstar.operators.dedup import last_by_key
-from airstar.runtime import materialize
+from airstar.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_GROUP_ROWS = 1_000_000
@@ -32,6 +32,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """Like ``join_null_safe``, but the rows of one key are dealt over all tasks by the hash of the column ``by``.
+
+    A ``lookup`` row is copied only to the salts that its key really has, so rare keys cost nothing extra. ``rows``
+    is read twice, and ``how`` must not keep unmatched ``lookup`` rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup, on)
+    return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """Join on a key that may be hot: by broadcast if the flat, materialized ``lookup`` fits, else spread ``by``."""
+    if measure_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), on, how)
+    return join_spread(rows, lookup, on, by, how)
+
+
 def rows_not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal no ``known`` row in the ``on`` columns. Nulls compare equal.
 
@@ -61,13 +79,17 @@ def touched_by(batch: DataFrame, column: str, max_values: int = MAX_LISTED_VALUE
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a flat, materialized frame and mark it for broadcast if it fits; otherwise it will be shuffled."""
+    return F.broadcast(rows) if measure_bytes(rows) <= max_bytes else rows
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """An upper bound on the size of a flat frame in Spark's row format."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise TypeError("Only flat frames can be measured.")
     texts = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
     fixed_bytes = F.lit(_WORD_BYTES * (1 + len(rows.columns) + len(texts)))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_bytes)
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= max_bytes else rows
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def join_as_of(

@@ -34,6 +34,10 @@ def build_session(app_name: str = "airstar", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
