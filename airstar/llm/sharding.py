@@ -193,11 +193,12 @@ def _table(values: Iterable[int]) -> Column:
 
 
 def _with_slots(placed: DataFrame, lanes: int) -> DataFrame:
-    """Number each shard's rows lane by lane, so that no task has to hold a whole shard."""
-    laned = placed.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(lanes)))
+    """Number each shard's rows by a hash, one range of hashes at a time, so that no task holds a whole shard."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32"), 32)
+    laned = placed.withColumn("lane", F.shiftright(draw * lanes, 32))
     through_lane = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
     starts = laned.groupBy("shard", "lane").count().withColumn("start", through_lane - F.col("count"))
-    in_lane = Window.partitionBy("shard", "lane").orderBy(F.xxhash64("doc_id"), "doc_id", "text_crc32", "size")
+    in_lane = Window.partitionBy("shard", "lane").orderBy(draw, "doc_id", "text_crc32", "size")
     slot = F.col("start") + F.row_number().over(in_lane) - 1
     return laned.join(starts, ["shard", "lane"]).select(*placed.columns, slot.alias("slot"))
 
