@@ -165,10 +165,11 @@ class LineIndex:
 
         # Each shard is split by its number of probes, so a line that most documents hold burdens no single task.
         probes = self._sharded(materialize_as_table(keys))
-        parts = materialize_as_table(probes.groupBy("shard").agg(F.ceil(F.count("*") / _MAX_PROBES_PER_TASK).alias("n")))
-        dealt = probes.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), "n"))
-        copies = filters.join(F.broadcast(parts), "shard").withColumn("part", F.expr("explode(sequence(0L, n - 1))"))
-        cogrouped = dealt.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        part_counts = probes.groupBy("shard").agg(F.ceil(F.count("*") / _MAX_PROBES_PER_TASK).alias("parts"))
+        parts = F.broadcast(materialize_as_table(part_counts))
+        dealt = probes.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), "parts"))
+        copies = filters.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+        cogrouped = dealt.drop("parts").groupBy("shard", "part").cogroup(copies.drop("parts").groupBy("shard", "part"))
         return cogrouped.applyInArrow(lambda rows, stored: _passing(rows, _bank(stored, shards)), keys.schema)
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
