@@ -52,7 +52,8 @@ CODE_IDENTIFIERS = """
 """.split()
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
-_BLOCK_BYTES = 8 * 1024 * 1024
+_BLOCK_HEADER_BYTES = 3
+_TEXT_BLOCK_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Novelty:
     min_length: int = 16
     reach: int = 40
     context: int = 512
-    threshold: float = 0.7
+    threshold: float = 0.74
     level: int = 12
 
 
@@ -99,11 +100,13 @@ class Scanner:
     def cost(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that a span adds. Copies of it nearby do not make it cheaper."""
         candidate, width = text[start:end], self._novelty.context
-        context = (text[end : end + width] + text[max(0, start - width) : start]).replace(candidate, "")
-        return (self._compressed_size(context + candidate) - self._compressed_size(context)) / len(candidate)
-
-    def _compressed_size(self, text: str) -> int:
-        return len(self._compressor.compress(text.encode()))
+        context = (text[end : end + width] + text[max(0, start - width) : start]).replace(candidate, "").encode()
+        # Ending the block in between keeps the candidate from changing how its context is coded.
+        stream = self._compressor.compressobj(size=len(context) + len(candidate))
+        stream.compress(context)
+        stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        added = stream.compress(candidate.encode()) + stream.flush()
+        return (len(added) - _BLOCK_HEADER_BYTES) / len(candidate)
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for match in self._candidate.finditer(text):
@@ -134,12 +137,12 @@ def with_secrets(docs: DataFrame, identifiers: bytes, novelty: Novelty = Novelty
         return {"secrets": pa.array([scanner.spans(text) if text else [] for text in suspects], pa.list_(_SPAN))}
 
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
-    return annotate(docs, scan, schema, block_bytes=_BLOCK_BYTES)
+    return annotate(docs, scan, schema, block_bytes=_TEXT_BLOCK_BYTES)
 
 
 def _count_identifiers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in text_blocks(batch["text"], _BLOCK_BYTES):
+        for texts in text_blocks(batch["text"], _TEXT_BLOCK_BYTES):
             words = Words.split(utf8(texts), "[A-Za-z]")
             counts = pa.record_batch({"identifier": words.vocabulary.cast(pa.binary()), "seen": np.bincount(words.ids)})
             yield counts.filter(pc.match_substring_regex(counts["identifier"], "^[A-Za-z][a-z]{3,14}$"))
