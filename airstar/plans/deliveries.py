@@ -83,7 +83,7 @@ class DeliveredStars:
         accepted_files = join_null_safe(files, accepted, ["batch_id"], "left_semi")
         rejected = _rejected(join_null_safe(files, accepted, ["batch_id"], "left_anti"), "rejected_batch")
 
-        commit = max(stored.next_commit() for stored in self._tables.values())
+        commit = max(stored.next_commit() for stored in (*self._tables.values(), self._ledger))
         appends = [
             partial(stored.append, _records_for(accepted_files, table), commit)
             for table, stored in self._tables.items()

@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -28,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_JOBS_AT_ONCE = 8
+
 
 def build_session(app_name: str = "airstar", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them, so any session will do."""
@@ -80,11 +84,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. Waits for all, then returns their results or raises."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(job) for job in jobs]
     return [future.result() for future in futures]
 
 
+def for_each(spark: SparkSession, keys: Iterable[K], job: Callable[[K], T]) -> dict[K, T]:
+    """Run ``job`` for all keys side by side, and return its results by key."""
+    keys = list(keys)
+    return dict(zip(keys, concurrently(spark, [partial(job, key) for key in keys]), strict=True))
+
+
 def shipped(function: Callable[..., T]) -> Callable[..., T]:
     """Send ``function`` to executors along with its task, so that they need not have its module installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
@@ -9,11 +10,12 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``path``. It offers no way to delete anything."""
+    """The Hadoop file system that holds ``path``. It can delete only folders that this very object has made."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -47,6 +49,19 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def draft(self, parent: str) -> str:
+        """A new path below ``parent`` that readers ignore, for a folder that is to be published or discarded."""
+        path = f"{parent}/_pending-{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Delete a folder that began as one of this object's drafts."""
+        if path not in self._own:
+            raise PermissionError(f"{path} was not made by this run.")
+        self._own.remove(path)
+        self._fs.delete(self._path(path), True)
+
     def publish(self, finished: str, destination: str) -> None:
         """Make a finished folder appear under a new name, all at once. Fails if the name is taken."""
         source, target = self._path(finished), self._path(destination)
@@ -55,3 +70,5 @@ class FileSystem:
         # If another writer wins the race for the name, Hadoop moves the folder inside theirs and reports success.
         if not renamed or self._fs.exists(self._path(target, source.getName())):
             raise FileExistsError(f"Could not publish {destination}; is another job writing there?")
+        if finished in self._own:
+            self._own ^= {finished, destination}

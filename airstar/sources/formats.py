@@ -6,13 +6,25 @@ import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 Reader = DataFrameReader | DataStreamReader
 
+BATCH_BYTES = 16 * 1024**3
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader whose batches hold files of at most ``batch_bytes`` together, or else a single file."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d")
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches only ``path``. A file stream accepts a plain path only if it is a folder."""
+    return f"{path[:-1]}[{path[-1]}]"
+
 
 class FileFormat(Protocol):
     def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame: ...

@@ -13,6 +13,7 @@ from airstar.operators.joins import rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys
 from airstar.runtime import concurrently
 from airstar.schemas import FEEDS, LOGS, PAYLOADS, POLLUTION, STRING, TIMESTAMP, WEATHER, struct
+from airstar.sources.formats import BATCH_BYTES
 from airstar.sources.tables import COMMIT, AppendTable
 
 
@@ -38,9 +39,9 @@ class RawLogs:
     def read(self, feed: str) -> DataFrame:
         return self._history(feed).drop(COMMIT)
 
-    def stream(self, feed: str) -> DataFrame:
-        """The appended entries as a stream. Unlike ``read``, it also has a half whose partner failed to land."""
-        return self.tables[feed].stream()
+    def stream(self, feed: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The entries as a stream. Unlike ``read``, it also has a half whose partner failed to land."""
+        return self.tables[feed].stream(batch_bytes)
 
     def append(self, polls: DataFrame) -> None:
         """Land the polls that are not logged yet, with entry ids above all others and rising with ``run_at``.

@@ -1,7 +1,7 @@
 """Tables as plain folders that a stopped job cannot damage.
 
 Every write goes to a hidden folder, which is then renamed to ``commit=N``. Readers see all of a write or none of it,
-written files are never changed or removed, and any tool can read the table as an ordinary partitioned folder. A
+no run changes or removes another run's files, and any tool can read the table as an ordinary partitioned folder. A
 stream passes its batch id as the commit number, which makes a replayed batch harmless.
 
 This assumes one writer per table and a file system that renames folders atomically, as Spark's checkpoints do.
@@ -9,7 +9,6 @@ This assumes one writer per table and a file system that renames folders atomica
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -21,7 +20,7 @@ from airstar.operators.columns import empty_frame, union_by_name
 from airstar.operators.dedup import last_by_key
 from airstar.schemas import BIGINT, BOOLEAN, struct
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.formats import PARQUET, FileFormat
+from airstar.sources.formats import BATCH_BYTES, PARQUET, FileFormat, as_pattern, stream_reader
 
 COMMIT = "commit"
 
@@ -50,10 +49,13 @@ class _CommitFolder:
     def commit_path(self, commit: int) -> str:
         return f"{self.path}/{COMMIT}={commit:010}"
 
-    def _write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = ()) -> None:
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        self.file_format.write(rows, pending, partition_by)
-        self._files.publish(pending, self.commit_path(commit))
+    def _write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = (), keep_empty: bool = True) -> None:
+        draft = self._files.draft(self.path)
+        self.file_format.write(rows, draft, partition_by)
+        if keep_empty or not self.file_format.read(self.spark.read, draft, rows.schema).isEmpty():
+            self._files.publish(draft, self.commit_path(commit))
+        else:
+            self._files.discard(draft)
 
     def _read_commits(self, schema: StructType) -> DataFrame:
         schema = struct(schema, **{COMMIT: BIGINT})
@@ -66,7 +68,8 @@ class AppendTable(_CommitFolder):
     """A table that only grows. It is empty until the first append.
 
     ``base`` names Parquet files that hold the table's older rows; they are read in place and never copied or
-    changed. With ``widening``, a Parquet table takes on the new columns of an append, null in older rows.
+    changed. With ``widening``, a Parquet table takes on the new columns of an append, null in older rows. Each file
+    is in the order ``sort_by``, which lets a scan skip most of it when it filters on those columns.
     """
 
     def __init__(
@@ -77,12 +80,13 @@ class AppendTable(_CommitFolder):
         *,
         base: str | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         widening: bool = False,
         file_format: FileFormat = PARQUET,
     ):
         super().__init__(spark, path, schema, file_format)
         self.base = base if base and FileSystem(spark, base).exists(base) else None
-        self.partition_by, self.widening = partition_by, widening
+        self.partition_by, self.sort_by, self.widening = partition_by, sort_by, widening
         # Every append writes all known columns, so the newest files alone tell the layout.
         if widening and (newest := next(map(self.commit_path, self.commits()), self.base)):
             self.schema = spark.read.parquet(newest).schema
@@ -92,18 +96,25 @@ class AppendTable(_CommitFolder):
         return self.base is None and self.next_commit() == 0
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Add rows, matching columns by name. Does nothing if the table already has the given ``commit``."""
+        """Add rows, matching columns by name. Does nothing if the table already has the given ``commit``.
+
+        An append without rows leaves no commit, unless it creates the table or widens it.
+        """
         if commit is None:
             commit = self.next_commit()
         elif self.is_replay(commit):
             return
+        sets_layout = self.is_unwritten()
         if self.widening:
             rows = union_by_name([empty_frame(self.spark, self.schema), rows])
+            sets_layout |= rows.columns != self.schema.names
             self.schema = rows.schema
         if self.partition_by:
             # Gives each partition folder few files, yet lets Spark split an oversized one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows.select(*self.schema.names), commit, self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._write(rows.select(*self.schema.names), commit, self.partition_by, keep_empty=sets_layout)
 
     def history(self) -> DataFrame:
         """All rows, with the number of the ``commit`` that added them: -1 for those of the base."""
@@ -117,16 +128,19 @@ class AppendTable(_CommitFolder):
         rows = self.history()
         return (rows if before is None else rows.where(F.col(COMMIT) < before)).select(*self.schema.names)
 
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream. Those of the base are not part of it."""
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The rows as a stream, whose batches take up to ``batch_bytes`` each of the base and of the appends."""
         self._files.make_folder(self.path)
         commits = f"{self.path}/{COMMIT}=*"
-        return self.file_format.read(self.spark.readStream, commits, self.schema)
+        appended = self.file_format.read(stream_reader(self.spark, batch_bytes), commits, self.schema)
+        if self.base is None:
+            return appended
+        return PARQUET.read(stream_reader(self.spark, batch_bytes), as_pattern(self.base), self.schema).union(appended)
 
     def next_value(self, column: str) -> int:
         """One more than the highest value of a column that rises from commit to commit, or 0 for an empty table.
 
-        Only the newest commit with rows is scanned.
+        Only the newest commit with rows is scanned, and runs that add nothing leave no commits to pass over.
         """
         appends = ((self.file_format, self.commit_path(commit)) for commit in self.commits())
         for file_format, path in chain(appends, [(PARQUET, self.base)] if self.base else []):
@@ -149,6 +163,10 @@ class SnapshotTable(_CommitFolder):
             return empty_frame(self.spark, self.schema)
         return self.file_format.read(self.spark.read, self.commit_path(newest), self.schema)
 
+    def withdraw(self) -> None:
+        """Delete the newest copy, which this very object must have written."""
+        self._files.discard(self.commit_path(self.next_commit() - 1))
+
 
 class KeyedTable(_CommitFolder):
     """A table with one row per key, changed by a stream whose batch ids count up without gaps.

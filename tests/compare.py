@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airstar.sql_specs import spec_sql
-from tests.rows import TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 
@@ -68,3 +68,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def files_in(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    tag, context = uuid.uuid4().hex, spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))

@@ -13,7 +13,7 @@ from airstar.schemas import DATE_DIM, FACTS, LOCATION_DIM, POLLUTANTS_FACT, WEAT
 from airstar.sources.formats import CSV, PARQUET
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import StarStore
-from tests.compare import assert_same_rows, rows_of, run_spec
+from tests.compare import assert_same_rows, count_jobs, rows_of, run_spec
 from tests.rows import HOUR, START, entry, observation, pollution_log, reading, settings, weather_log
 
 
@@ -60,6 +60,18 @@ def test_a_later_run_adds_to_the_star_and_changes_nothing(spark, tmp_path, file_
     assert second[WEATHER_FACT].count() == 3
 
 
+def test_runs_that_add_nothing_all_cost_the_same_and_leave_nothing_behind(spark, tmp_path):
+    def run():
+        grow(spark, StarStore(spark, str(tmp_path)), [entry(1, "a", observation())], [entry(1, "a", reading())])
+
+    run()
+    written = sorted(tmp_path.rglob("*"))
+    # Adaptive execution starts a job per shuffle, and cancels those that turn out to be needless at varying times.
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len({count_jobs(spark, run) for _ in range(3)}) == 1
+    assert sorted(tmp_path.rglob("*")) == written
+
+
 def test_reappending_doubles_the_facts_but_not_the_dimensions(spark, tmp_path):
     store = StarStore(spark, str(tmp_path))
     for _ in range(2):

@@ -67,6 +67,16 @@ def test_publishing_never_takes_an_existing_name(spark, tmp_path):
         FileSystem(spark, str(tmp_path)).publish(f"{tmp_path}/mine", f"{tmp_path}/theirs")
 
 
+def test_only_what_a_run_wrote_itself_can_be_deleted(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), PAIRS).replace(frame(spark, PAIRS, [(1, "earlier run")]))
+    table = SnapshotTable(spark, str(tmp_path), PAIRS)
+    table.replace(frame(spark, PAIRS, [(2, "this run")]))
+    table.withdraw()
+    with pytest.raises(PermissionError):
+        table.withdraw()
+    assert_same_rows(table.read(), [(1, "earlier run")])
+
+
 def test_a_table_widens_and_stays_wide(spark, tmp_path):
     def opened():
         return AppendTable(spark, str(tmp_path), struct(id=BIGINT), widening=True)
