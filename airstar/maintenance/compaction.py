@@ -51,7 +51,8 @@ def compact_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), run_folder(spark, "compact_stored_facts")
 
     def compact(fact: Fact) -> DataFrame:
-        kept = compact_fact(inputs.stored(fact), fact, SnapshotTable(spark, f"{folder}/{fact.name}", fact.schema))
+        stored = inputs.stored(fact)
+        kept = compact_fact(stored, fact, SnapshotTable(spark, f"{folder}/{fact.name}", stored.schema))
         identity = [F.lit(fact.name).alias("table_name"), F.col(fact.key).alias("sk")]
         return kept.select(*identity, "location_sk", "weather_sk", "date_sk", "copies")
 

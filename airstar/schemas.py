@@ -76,6 +76,7 @@ GEOCODE_RESPONSES = struct(struct(response_id=BIGINT, city=STRING), ANSWER)
 FEED_RESPONSES = struct(struct(response_id=BIGINT, run_at=TIMESTAMP, feed=STRING, lat=DOUBLE, lon=DOUBLE), ANSWER)
 LOG_FILES = struct(file_id=BIGINT, feed=STRING, file_text=STRING)
 STAGED_FILES = struct(file_id=BIGINT, batch_id=BIGINT, target_table=STRING, file_text=STRING)
+FLAT_FILES = struct(file_id=BIGINT, table_name=STRING, file_text=STRING)
 
 # A poll is one run asking both feeds about one place.
 POLL_KEY = ("run_at", "lat", "lon")

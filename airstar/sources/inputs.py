@@ -1,12 +1,16 @@
-"""The input tables of a data folder, each stored as ``NAME.parquet``."""
+"""The tables of a data folder, each stored as ``NAME.parquet``."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airstar import schemas
-from airstar.schemas import StarTable
+from airstar.operators.columns import keys_first
+from airstar.runtime import for_each
+from airstar.schemas import Fact, StarTable
 from airstar.sources.filesystem import FileSystem
 from airstar.sources.formats import PARQUET
 
@@ -41,7 +45,9 @@ class Inputs:
         return self.log(schemas.WEATHER), self.log(schemas.POLLUTION)
 
     def stored(self, table: StarTable) -> DataFrame:
-        """A table of the star as earlier runs left it."""
+        """A table of the star as earlier runs left it. A fact keeps any further measures, after its usual columns."""
+        if table in schemas.FACTS:
+            return self._at_least(self.stored_path(table), table.schema)
         return PARQUET.read(self.spark.read, self.stored_path(table), table.schema)
 
     def stored_star(self, tables: tuple[StarTable, ...] = schemas.STAR_TABLES) -> dict[StarTable, DataFrame]:
@@ -63,6 +69,29 @@ class Inputs:
         """Delivered CSV files, one row per file."""
         return PARQUET.read(self.spark.read, self.path("staged_files"), schemas.STAGED_FILES)
 
+    def flat_files(self) -> DataFrame:
+        """The pieces of a star kept as CSV and of its logs kept as JSON, one row per piece."""
+        return self._texts("flat_files", schemas.FLAT_FILES)
+
+    def warehouse_rows(self, table: StarTable) -> DataFrame:
+        """What earlier loads left in one of the warehouse's tables."""
+        layout = schemas.struct(table.schema, table_name=schemas.STRING)
+        rows = PARQUET.read(self.spark.read, self.path("warehouse_rows"), layout)
+        return rows.where(rows.table_name == table.name).drop("table_name")
+
+    def shifted(self, fact: Fact) -> DataFrame:
+        """Facts from the time when dimensions were still renumbered, with the ``run_at`` that appended each."""
+        layout = schemas.struct(fact.schema, run_at=schemas.TIMESTAMP)
+        return self._at_least(self.path(f"shifted_{fact.name}"), layout)
+
+    def _at_least(self, path: str, declared: StructType) -> DataFrame:
+        """All stored columns, the ``declared`` ones first. Those must be there, with their types."""
+        rows = self.spark.read.parquet(path)
+        found = {field.simpleString() for field in rows.schema}
+        if unfit := [field.simpleString() for field in declared if field.simpleString() not in found]:
+            raise ValueError(f"{path} lacks the columns {', '.join(unfit)}.")
+        return keys_first(rows, declared.names)
+
     def _texts(self, name: str, schema: StructType) -> DataFrame:
         """Text compresses so well that a table too small to be split still takes long to parse; spread it out."""
         path = self.path(name)
@@ -71,3 +100,16 @@ class Inputs:
         if len(rows.inputFiles()) < cores and FileSystem(self.spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE:
             return rows.repartition(cores, schema.names[0])
         return rows
+
+
+def write_data_folder(spark: SparkSession, data_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write the tables that a data folder does not have yet. Each appears whole or not at all."""
+    folder, files = Inputs(spark, data_dir), FileSystem(spark, data_dir)
+
+    def write(name: str) -> None:
+        if not files.exists(folder.path(name)):
+            draft = files.draft(data_dir)
+            PARQUET.write(tables[name], draft)
+            files.publish(draft, folder.path(name))
+
+    for_each(spark, tables, write)

@@ -42,9 +42,25 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "staged_files": _staged_files(random, star),
         **logs,
         **{f"stored_{name}": rows for name, rows in star.items()},
+        "warehouse_rows": _warehouse_rows(random, star),
     }
 
 
+def _warehouse_rows(random: Random, star: dict[str, list[dict]]) -> list[dict]:
+    """The star with rows missing; and, except among the hours, with rows repeated, altered or under strange keys."""
+
+    def versions(row: dict) -> list[list[dict]]:
+        key, *_, last = row
+        return [[row, row], [row | {last: None}], [row | {key: None}], [row, row | {key: row[key] + 9001}]]
+
+    return [
+        held | {"table_name": name}
+        for name, rows in star.items()
+        for row in rows
+        for held in random.choice([[row]] * 4 + [[]] + ([] if name == schemas.DATE_DIM.name else versions(row)))
+    ]
+
+
 def _with_holes(random: Random, value: object, filler: object = None) -> object:
     """The value with a few of its parts, at any depth, replaced by the filler, and a few lists emptied."""
     if random.random() < 0.02:

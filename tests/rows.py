@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from airstar import schemas
 
+STAR_COLUMNS = {field.name: field.dataType for table in schemas.STAR_TABLES for field in table.schema}
 TABLES = {
     "city_list": schemas.CITY_LIST,
     "geocode_responses": schemas.GEOCODE_RESPONSES,
@@ -23,6 +24,9 @@ TABLES = {
     "staged_files": schemas.STAGED_FILES,
     **{f"{feed}_log": schema for feed, schema in schemas.LOGS.items()},
     **{f"stored_{table.name}": table.schema for table in schemas.STAR_TABLES},
+    **{f"shifted_{fact.name}": schemas.struct(fact.schema, run_at=schemas.TIMESTAMP) for fact in schemas.FACTS},
+    "flat_files": schemas.FLAT_FILES,
+    "warehouse_rows": schemas.struct(table_name=schemas.STRING, **STAR_COLUMNS),
 }
 
 HOUR = 3600
