@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from functools import partial
 from urllib.parse import unquote
@@ -12,26 +14,26 @@ from pyspark.sql import functions as F
 from airstar.functions.json_fields import flatten_json, json_number, json_shape
 from airstar.functions.json_text import ARRAY, OBJECT, VALID
 from airstar.functions.times import timestamp_to_epoch
-from airstar.operators.columns import columns_except, union_by_name
+from airstar.operators.columns import union_by_name
 from airstar.plans.normalize import READING_TIME
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import BIGINT, FEEDS, MEASURE_PREFIXES, WEATHER, struct
+from airstar.sources.filesystem import FileSystem
 from airstar.sources.inputs import Inputs
 from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
 
-# A feed that sends more measures than this is using data as field names, which no table layout can follow.
-MAX_MEASURES = 10_000
+# Planning slows down sharply with a table's width, so a feed's measures are stored in groups of this many columns.
+GROUP_COLUMNS = 500
 
 
 def _readable(responses: DataFrame) -> DataFrame:
     return responses.where(body_verdict(OBJECT) == VALID)
 
 
-def _flat_fields(prefix: str = "") -> Column:
+def _flat_fields(feed: Column, body: Column, prefix: str = "") -> Column:
     """A body's fields, named as in the star: the feed's list of conditions or readings gives way to its first."""
-    feed = F.col("feed")
-    return flatten_json(F.col("body"), F.when(feed == WEATHER, "weather").otherwise("list"), feed, prefix)
+    return flatten_json(body, F.when(feed == WEATHER, "weather").otherwise("list"), feed, prefix)
 
 
 def profile_fields(responses: DataFrame) -> DataFrame:
@@ -54,8 +56,9 @@ def profile_fields(responses: DataFrame) -> DataFrame:
         .otherwise("decimal")
     )
     # A nameless field is added to every shape, so that the same pass also counts each feed's responses.
+    fields = F.concat(_flat_fields(F.col("feed"), F.col("body")), F.array(F.lit(None)))
     counts = materialize(
-        shapes.select("feed", "filled", "first_seen", F.inline(F.concat(_flat_fields(), F.array(F.lit(None)))))
+        shapes.select("feed", "filled", "first_seen", F.inline(fields))
         .groupBy("feed", F.col("name").alias("column_name"), kind.alias("kind"))
         .agg(F.sum("filled").alias("filled"), F.min("first_seen").alias("first_seen"))
     )
@@ -75,41 +78,78 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     )
 
 
+def sent_measures(feed: str, body: Column) -> Column:
+    """A map from the flat name of each measure in a readable body to its amount."""
+
+    def is_measure(field: Column) -> Column:
+        return (field["name"] != READING_TIME) & json_number(field["value"]).isNotNull()
+
+    fields = _flat_fields(F.lit(feed), body, MEASURE_PREFIXES[feed])
+    return F.map_from_entries(F.filter(fields, is_measure)).cast("map<string, double>")
+
+
+def measure_names(rows: DataFrame, sent: str) -> list[str]:
+    """The names in the maps ``sent``, sorted. They are collected because each is to become a column."""
+    return sorted(name for (name,) in rows.select(F.explode(F.map_keys(sent))).distinct().collect())
+
+
+def column_name(measure: str) -> str:
+    """Percent-encode what a column name cannot safely hold, capitals included: Spark ignores case, and feeds don't."""
+    return re.sub("[^a-z0-9_]", lambda found: "".join(f"%{byte:02x}" for byte in found[0].encode()), measure)
+
+
 class MeasureTable:
-    """One feed's measures, with a row per response and a column per measure that the feed has ever sent."""
+    """One feed's measures, with a row per response and a column per measure that the feed has ever sent.
 
-    def __init__(self, spark: SparkSession, path: str, feed: str):
-        self.feed = feed
-        self.table = AppendTable(spark, path, struct(response_id=BIGINT), widening=True)
+    The columns are stored in ``groups`` of up to ``group_columns``, each keyed by ``response_id``. The first group is
+    written last and lists the responses, so an append that stopped halfway is invisible until it is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, feed: str, group_columns: int = GROUP_COLUMNS):
+        self.spark, self.path, self.feed, self.group_columns = spark, path, feed, group_columns
+        last = next(FileSystem(spark, path).names_descending(f"{path}/columns_*"), "columns_0")
+        self.groups = [self._group(number) for number in range(int(last.removeprefix("columns_")) + 1)]
 
     def append(self, responses: DataFrame) -> None:
         """Add the feed's readable responses. A new measure becomes a new column, null in the older rows."""
-
-        def is_measure(field: Column) -> Column:
-            return (field["name"] != READING_TIME) & json_number(field["value"]).isNotNull()
-
-        sent = F.map_from_entries(F.filter(_flat_fields(MEASURE_PREFIXES[self.feed]), is_measure)).alias("sent")
-        measures = materialize(_readable(responses.where(F.col("feed") == self.feed)).select("response_id", sent))
-        names = measures.select(F.explode(F.map_keys("sent"))).distinct().take(MAX_MEASURES + 1)
-        if len(names) > MAX_MEASURES:
-            raise ValueError(f"The {self.feed} feed sent more than {MAX_MEASURES} different measures.")
-        columns = [F.col("sent")[name].cast("double").alias(_column_name(name)) for (name,) in sorted(names)]
-        self.table.append(measures.select("response_id", *columns))
+        own = _readable(responses.where(F.col("feed") == self.feed))
+        measures = materialize(own.select("response_id", sent_measures(self.feed, F.col("body")).alias("sent")))
+        known = [unquote(name) for group in self.groups for name in group.schema.names[1:]]
+        names = list(dict.fromkeys(known + measure_names(measures, "sent")))
+        self.groups += map(self._group, range(len(self.groups), math.ceil(len(names) / self.group_columns)))
+        commit = self.groups[0].next_commit()
+
+        def write(number: int) -> None:
+            share = names[number * self.group_columns : (number + 1) * self.group_columns]
+            # One lookup expression for the whole group keeps the plan small.
+            amounts = measures.withColumn("amounts", F.transform(_constant(share), lambda name: F.col("sent")[name]))
+            columns = [f"amounts[{at}] AS `{column_name(name)}`" for at, name in enumerate(share)]
+            self.groups[number].append(amounts.selectExpr("response_id", *columns), commit)
+
+        concurrently(self.spark, [partial(write, number) for number in range(1, len(self.groups))])
+        write(0)
 
     def cells(self) -> DataFrame:
         """The table in long form: one row per response and measure, with a null amount where none was sent."""
-        rows = self.table.read()
-        cells = [
-            F.struct(F.lit(unquote(name)), F.lit(self.feed), F.col(name).alias("amount"))
-            for name in columns_except(rows, ["response_id"])
-        ]
-        listed = F.array(*cells).cast("array<struct<measure: string, feed: string, amount: double>>")
-        return rows.select("response_id", F.inline(listed))
 
+        def unpivoted(rows: DataFrame) -> DataFrame:
+            columns = rows.columns[1:]
+            amounts = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})").cast("array<double>")
+            cells = rows.select("response_id", F.posexplode(amounts).alias("at", "amount"))
+            measure = _constant([unquote(name) for name in columns])[F.col("at")].alias("measure")
+            return cells.select("response_id", measure, F.lit(self.feed).alias("feed"), "amount")
 
-def _column_name(measure: str) -> str:
-    """Percent-encode what a column name cannot safely hold, capitals included: Spark ignores case, and feeds don't."""
-    return re.sub("[^a-z0-9_]", lambda found: "".join(f"%{byte:02x}" for byte in found[0].encode()), measure)
+        first, *others = (group.read() for group in self.groups)
+        padded = [first.select("response_id").join(rows, "response_id", "left") for rows in others]
+        return union_by_name(map(unpivoted, [first, *padded]))
+
+    def _group(self, number: int) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/columns_{number:06}", struct(response_id=BIGINT), widening=True)
+
+
+def _constant(names: list[str]) -> Column:
+    """An array of names as a single literal, which is far quicker to build than one literal per name."""
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")
 
 
 def unify_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:

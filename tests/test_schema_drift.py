@@ -5,11 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from airstar.plans import schema_drift
 from airstar.plans.schema_drift import MeasureTable, unify_record_schema, widen_fact_measures
 from airstar.schemas import FEED_RESPONSES, WEATHER
 from tests.compare import assert_same_rows
-from tests.rows import frame, read_table
+from tests.rows import at, frame, read_table, write_tables
 
 DATA = ["odd_dir", "sample_dir", "empty_dir"]
 
@@ -73,17 +72,28 @@ def test_measure_cells(spark, request, data):
     assert_same_rows(widen_fact_measures(spark, data_dir), expected)
 
 
-def test_a_later_run_adds_columns_but_not_without_limit(spark, tmp_path, monkeypatch):
-    def run(response_id, **measures):
-        body = json.dumps({"main": measures})
-        response = {"response_id": response_id, "feed": WEATHER, "http_status": 200, "body": body}
-        MeasureTable(spark, str(tmp_path), WEATHER).append(frame(spark, FEED_RESPONSES, [response]))
-
-    run(1, temp=280, note="n/a")
-    run(2, dew_point=270.5)
-    monkeypatch.setattr(schema_drift, "MAX_MEASURES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        run(3, a=1, b=2, c=3)
-    rows = MeasureTable(spark, str(tmp_path), WEATHER).table.read()
-    assert rows.columns == ["response_id", "main_temp", "main_dew_point"]
-    assert_same_rows(rows, [(1, 280.0, None), (2, None, 270.5)])
+def answer(response_id, **measures):
+    body = json.dumps({"main": measures})
+    return {"response_id": response_id, "run_at": at(response_id), "feed": WEATHER, "http_status": 200, "body": body}
+
+
+def test_later_runs_add_columns_and_groups_of_columns(spark, tmp_path):
+    def opened():
+        return MeasureTable(spark, str(tmp_path), WEATHER, group_columns=2)
+
+    for response in (answer(1, temp=280, note="n/a"), answer(2, dew_point=270.5), answer(3, temp=1, A=2)):
+        opened().append(frame(spark, FEED_RESPONSES, [response]))
+    first, second = (group.read() for group in opened().groups)
+    assert first.columns == ["response_id", "main_temp", "main_dew_point"]
+    assert_same_rows(first, [(1, 280.0, None), (2, None, 270.5), (3, 1.0, None)])
+    assert_same_rows(second, [(3, 2.0)])
+    cells = opened().cells().where("measure = 'main_A'").select("response_id", "amount")
+    assert_same_rows(cells, [(1, None), (2, None), (3, 2.0)])
+
+
+def test_a_body_with_over_ten_thousand_measures_yields_all_its_cells(spark, tmp_path):
+    many = {f"m{n}": float(n) for n in range(10_001)}
+    data_dir = write_tables(tmp_path, feed_responses=[answer(1, m7=0.5), answer(2, **many)])
+    expected = [(1, f"main_{name}", WEATHER, 0.5 if name == "m7" else None) for name in many]
+    expected += [(2, f"main_{name}", WEATHER, amount) for name, amount in many.items()]
+    assert_same_rows(widen_fact_measures(spark, data_dir), expected)
