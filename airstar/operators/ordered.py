@@ -107,8 +107,8 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per longest run of a group's consecutive rows with equal ``values``.
 
-    Besides ``keys`` and ``values`` it has ``run_no`` (from 1), ``run_rows``, ``run_start`` (the first ``order``
-    column of its first row) and ``next_start`` (that of the following run, null for the last).
+    Besides ``keys`` and ``values`` it has ``run_no`` (from 1), ``run_rows``, ``run_start`` and ``run_end`` (the first
+    ``order`` column of its first and last row) and ``next_start`` (the following run's start, null for the last).
     """
     part = [*keys, _SLICE]
     in_slice = Window.partitionBy(*part).orderBy(*order)
@@ -118,7 +118,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .withColumn("_change", changes.cast("int"))
         .withColumn("run_no", F.sum("_change").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*part, "run_no", "_value")
-        .agg(F.count("*").alias("run_rows"), F.min(order[0]).alias("run_start"))
+        .agg(F.count("*").alias("run_rows"), F.min(order[0]).alias("run_start"), F.max(order[0]).alias("run_end"))
         .withColumn("next_start", F.lead("run_start").over(Window.partitionBy(*part).orderBy("run_no")))
     )
     # Only the slices on either side of a cut need stitching: at most two rows per partition.
@@ -128,9 +128,10 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .agg(
             F.sum("run_rows").alias("run_rows"),
             F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
             F.max_by(F.coalesce("next_start", "_next_slice_start"), _SLICE).alias("next_start"),
         )
-        .select(*keys, "run_no", "_value.*", "run_rows", "run_start", "next_start")
+        .select(*keys, "run_no", "_value.*", "run_rows", "run_start", "run_end", "next_start")
     )
 
 

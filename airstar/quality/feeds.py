@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstar.analytics.series import both_feeds, each_entry_once, first_readings, observations
-from airstar.functions.measures import AQI_LEVELS
+from airstar.functions.measures import AQI_LEVELS, measured
 from airstar.functions.times import HOUR, epoch_to_date, epoch_to_timestamp, floor_to_hour, timestamp_to_epoch
 from airstar.operators.dedup import last_by_key
 from airstar.operators.ordered import collapse_runs, with_earlier_max
@@ -129,19 +129,28 @@ def _profile(entries: DataFrame, feed: str, measures: Sequence[str]) -> DataFram
     )
 
 
-def find_stuck_readings(pollution_log: DataFrame, min_readings: int = 2) -> DataFrame:
-    """Runs of a city's successive reading times at which all eight components stayed exactly the same.
+def find_stuck_readings(pollution_log: DataFrame, min_seconds: int = HOUR, min_components: int = 4) -> DataFrame:
+    """Spells of ``min_seconds`` or more in which a city's components stayed exactly the same under new reading times.
 
-    Eight real measurements do not all repeat by chance, so two such readings are evidence enough.
+    Shorter ones are normal, as the feed is updated hourly. Values that are missing or "not measured" repeat for other
+    reasons, so a reading counts only if it has ``min_components`` real ones; others neither form nor end a spell.
     """
-    timed = first_readings(pollution_log).where(F.isnotnull("dt")).select("dt", "city", "entry_id", *POLLUTANTS)
-    runs = collapse_runs(last_by_key(timed, ["dt", "city"], ["entry_id"]), ["city"], ["dt"], POLLUTANTS)
-    return runs.where(F.col("run_rows") >= min_readings).select(
-        "city",
-        epoch_to_timestamp("run_start").alias("stuck_since"),
-        epoch_to_timestamp("next_start").alias("changed_at"),
-        F.col("run_rows").alias("readings"),
-        "pm2_5",
+    real_components = sum(measured(pollutant).isNotNull().cast("int") for pollutant in POLLUTANTS)
+    timed = first_readings(pollution_log).where(F.isnotnull("dt") & (real_components >= min_components))
+    series = last_by_key(timed.select("dt", "city", "entry_id", *POLLUTANTS), ["dt", "city"], ["entry_id"])
+    seconds = F.col("run_end") - F.col("run_start")
+    return (
+        collapse_runs(series, ["city"], ["dt"], POLLUTANTS)
+        .where(seconds >= min_seconds)
+        .select(
+            "city",
+            epoch_to_timestamp("run_start").alias("stuck_since"),
+            epoch_to_timestamp("run_end").alias("last_seen_at"),
+            (seconds / HOUR).alias("stuck_hours"),
+            epoch_to_timestamp("next_start").alias("changed_at"),
+            F.col("run_rows").alias("readings"),
+            "pm2_5",
+        )
     )
 
 
@@ -171,5 +180,5 @@ def measure_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells in which the pollution feed kept sending a city's old values under new times."""
+    """Spells of an hour or more in which the pollution feed kept sending a city's old values under new times."""
     return find_stuck_readings(Inputs(spark, data_dir).log(POLLUTION))

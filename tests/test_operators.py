@@ -153,7 +153,7 @@ def test_runs_cross_slices(spark, run_length):
     for key in {row[0] for row in rows}:
         runs = [(v, list(run)) for v, run in groupby((row for row in rows if row[0] == key), lambda row: row[3])]
         starts = [run[0][1] for _, run in runs] + [None]
-        expected += [(key, no + 1, v, len(run), starts[no], starts[no + 1]) for no, (v, run) in enumerate(runs)]
+        expected += [(key, n + 1, v, len(run), starts[n], run[-1][1], starts[n + 1]) for n, (v, run) in enumerate(runs)]
     source = frame(spark, "key string, time int, n int, v int", rows)
     assert_same_rows(collapse_runs(source, ["key"], ["time", "n"], ["v"]), expected)
 
