@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +12,44 @@ from airstar.functions.csv_text import parse_field
 from airstar.functions.json_text import decode_json
 from airstar.operators.columns import empty_frame, keys_first, with_missing_columns
 from airstar.operators.ordered import assign_surrogate_keys
-from airstar.schemas import DOUBLE, LOGS, PAYLOADS, STAR_TABLES, StarTable
+from airstar.plans.schema_drift import column_name
+from airstar.schemas import DOUBLE, LOGS, PAYLOADS, POLLUTANTS_FACT, STAR_TABLES, StarTable
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.formats import CSV, PARQUET
-from airstar.sources.inputs import Inputs
-from airstar.sources.keyed_logs import FILE_ORDER, parse_log_files, scan_log_files
+from airstar.sources.formats import CSV
+from airstar.sources.inputs import write_data_folder
+from airstar.sources.keyed_logs import FILE_ORDER, FileRegister, parse_log_files, scan_log_files
 from airstar.sources.quarantine import Quarantine
 
 
+def stored_name(header: str, table: StarTable) -> str:
+    """The column that a CSV header stands for. Older files leave out the prefix of the pollutant measures."""
+    lacks_prefix = table is POLLUTANTS_FACT and (header == "main_aqi" or header.startswith("components_"))
+    return column_name(unquote(f"pollution_{header}" if lacks_prefix else header))
+
+
+def decoded_entries(entries: DataFrame, feed: str) -> DataFrame:
+    """One feed's entries of parsed log files, with their decoded ``payload``."""
+    payload = decode_json(F.col("payload_json"), PAYLOADS[feed])
+    return entries.where(F.col("feed") == feed).withColumn("payload", payload)
+
+
+def as_raw_log(entries: DataFrame, feed: str) -> DataFrame:
+    """Decoded entries as a raw log, numbered from 0 in file order. Each keeps its whole payload as ``payload_json``."""
+    entry_id, *others = LOGS[feed].names
+    return assign_surrogate_keys(entries, entry_id, FILE_ORDER, keep=[*others, "payload_json"])
+
+
 def scan_csv_if_exists(spark: SparkSession, path: str, table: StarTable) -> DataFrame:
     """A star table from CSV of any size, matched by header name, or an empty table if there is no such path.
 
-    Pollutant columns may lack their ``pollution_`` prefix, as they do in older files. Missing columns are null and
-    unknown ones are taken as further measures. A field that does not fit its type fails the read.
+    Missing columns are null, unknown ones are further measures, and a field that does not fit its type fails the read.
     """
     if not FileSystem(spark, path).exists(path):
         return empty_frame(spark, table.schema)
     types = {field.name: field.dataType for field in table.schema}
 
     def typed(header: str) -> Column:
-        name = f"pollution_{header}" if f"pollution_{header}" in types else header
-        field = F.col(f"`{header}`")
+        name, field = stored_name(header, table), F.col(f"`{header}`")
         complaint = F.raise_error(F.concat(F.lit(f"{table.name}.{name} cannot hold "), field))
         return F.coalesce(parse_field(field, types.get(name, DOUBLE)), F.when(field != "", complaint)).alias(name)
 
@@ -43,14 +61,16 @@ def scan_csv_if_exists(spark: SparkSession, path: str, table: StarTable) -> Data
 def migrate(spark: SparkSession, csv_folder: str, log_paths: Mapping[str, str], data_dir: str) -> None:
     """Write a new data folder from ``csv_folder/TABLE.csv`` and each feed's JSON log files. All keys are kept.
 
-    The folder can be queried as it is and can be the base of a ``Lake``. Unsound log files go to its quarantine.
+    The folder can be queried as it is and can be the base of a ``Lake``. Unsound log files go to its quarantine. After
+    a stop, running again writes the tables that are still missing.
     """
-    target = Inputs(spark, data_dir)
-    for table in STAR_TABLES:
-        PARQUET.write(scan_csv_if_exists(spark, f"{csv_folder}/{table.name}.csv", table), target.stored_path(table))
+    tables = {
+        f"stored_{table.name}": scan_csv_if_exists(spark, f"{csv_folder}/{table.name}.csv", table)
+        for table in STAR_TABLES
+    }
     for feed, path in log_paths.items():
-        parsed = parse_log_files(scan_log_files(spark.read, path, feed))
-        entries = parsed.entries.withColumn("payload", decode_json(F.col("payload_json"), PAYLOADS[feed]))
-        entry_id, *others = LOGS[feed].names
-        PARQUET.write(assign_surrogate_keys(entries, entry_id, FILE_ORDER, keep=others), target.log_path(feed))
+        files = FileRegister(spark, f"{data_dir}/imported_files").identify(scan_log_files(spark.read, path, feed))
+        parsed = parse_log_files(files)
         Quarantine(spark, f"{data_dir}/quarantine").add(parsed.unreadable)
+        tables[f"{feed}_log"] = as_raw_log(decoded_entries(parsed.entries, feed), feed)
+    write_data_folder(spark, data_dir, tables)

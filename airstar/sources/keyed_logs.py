@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,11 +23,13 @@ from airstar.functions.json_text import (
     json_verdict,
 )
 from airstar.functions.times import epoch_to_timestamp, parse_iso_timestamp
+from airstar.operators.joins import broadcast_if_small, rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys
 from airstar.runtime import materialize
-from airstar.schemas import BIGINT, DATE, LOG_ORDER, STRING, TIMESTAMP, WEATHER, struct
+from airstar.schemas import BIGINT, DATE, LOG_FILES, LOG_ORDER, STRING, TIMESTAMP, WEATHER, struct
 from airstar.sources.formats import Reader
 from airstar.sources.quarantine import judged_texts
+from airstar.sources.tables import AppendTable
 
 # Entries are ordered by file, by their city's position in the file, and by their position in the city's list.
 FILE_ORDER = ("file_id", "city_pos", "seq")
@@ -55,14 +57,33 @@ class ParsedLogs:
 
 
 def scan_log_files(reader: Reader, path: str, feed: str) -> DataFrame:
-    """One feed's files at ``path``, a row each, as ``schemas.LOG_FILES``. Pass ``spark.read`` or ``spark.readStream``.
+    """One feed's files at ``path``, a row each, for a ``FileRegister``. Pass ``spark.read`` or ``spark.readStream``."""
+    return reader.text(path, wholetext=True).select(
+        F.unix_micros("_metadata.file_modification_time").alias("changed_at"),
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(feed).alias("feed"),
+        F.col("value").alias("file_text"),
+    )
+
+
+class FileRegister:
+    """Gives every version of a file, known by its full path and the time of its last change, a lasting ``file_id``.
 
-    ``file_id`` rises with the second in which a file was last changed; a hash of its path fills the low 30 bits.
+    New files get ids above all earlier ones, rising with that time. The table also tells which file an id stands for.
     """
-    files = reader.text(path, wholetext=True)
-    changed = F.unix_seconds("_metadata.file_modification_time")
-    file_id = F.shiftleft(changed, 30) + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 30))
-    return files.select(file_id.alias("file_id"), F.lit(feed).alias("feed"), F.col("value").alias("file_text"))
+
+    _VERSION = ("changed_at", "path")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, path, struct(file_id=BIGINT, changed_at=BIGINT, path=STRING))
+
+    def identify(self, scanned: DataFrame) -> DataFrame:
+        """Scanned files as ``schemas.LOG_FILES``. Safe to repeat."""
+        unseen = materialize(rows_not_in(scanned.select(*self._VERSION).distinct(), self.table.read(), self._VERSION))
+        first_id = self.table.next_value("file_id")
+        self.table.append(assign_surrogate_keys(unseen, "file_id", self._VERSION, first_id, keep=self._VERSION))
+        known = self.table.read().where(touched_by(scanned, "changed_at"))
+        return scanned.join(broadcast_if_small(known), list(self._VERSION)).select(*LOG_FILES.names)
 
 
 def parse_log_files(files: DataFrame) -> ParsedLogs:

@@ -1,12 +1,14 @@
 """JSON log files keyed by city. The damaged files are made up for the tests."""
 
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstar.plans.landing import export_files, import_files, imported_log, salvage, salvage_corrupt_logs
 from airstar.schemas import LOG_FILES, WEATHER
-from airstar.sources.keyed_logs import parse_log_files, scan_log_files
+from airstar.sources.keyed_logs import FileRegister, parse_log_files, scan_log_files
 from airstar.sources.quarantine import Quarantine
 from tests.compare import assert_same_rows, canonical_json
 from tests.rows import START, at, entry, frame, read_table, weather_log
@@ -16,6 +18,10 @@ def log_files(spark, *texts):
     return frame(spark, LOG_FILES, [(n, WEATHER, text) for n, text in enumerate(texts)])
 
 
+def files_on_disk(spark, folder):
+    return FileRegister(spark, f"{folder}/register").identify(scan_log_files(spark.read, f"{folder}/in", WEATHER))
+
+
 def sound_log(text):
     try:
         log = json.loads(text, parse_constant=int)
@@ -68,12 +74,24 @@ def test_files_on_disk_are_imported_once_into_folders_by_date(spark, tmp_path):
     (tmp_path / "in/cut.json").write_text('{\n "a": [')
     log, quarantine = imported_log(spark, f"{tmp_path}/log"), Quarantine(spark, f"{tmp_path}/quarantine")
     for _ in range(2):
-        import_files(scan_log_files(spark.read, f"{tmp_path}/in", WEATHER), log, quarantine)
+        import_files(files_on_disk(spark, tmp_path), log, quarantine)
     assert_same_rows(log.read().select("seq", "ingested_at"), [(0, at(START + 9000.5)), (1, None)])
     assert_same_rows(quarantine.read().select("text"), [('{\n "a": [',)])
     assert list(tmp_path.glob("log/*/ingest_date=2025-03-09/*.parquet"))
 
 
+def test_files_of_one_instant_both_land_even_if_their_paths_hash_alike(spark, tmp_path):
+    short_hash = F.pmod(F.xxhash64(F.concat(F.lit(f"file:{tmp_path}/in/"), "id")), F.lit(1 << 30))
+    alike = spark.range(200_000).groupBy(short_hash).agg(F.collect_list("id").alias("names")).where("size(names) = 2")
+    log, quarantine = imported_log(spark, f"{tmp_path}/log"), Quarantine(spark, f"{tmp_path}/quarantine")
+    (tmp_path / "in").mkdir()
+    for name, city in zip(alike.first().names, "ab", strict=True):
+        (tmp_path / f"in/{name}").write_text(json.dumps({city: [{}]}))
+        os.utime(tmp_path / f"in/{name}", (START, START))
+        import_files(files_on_disk(spark, tmp_path), log, quarantine)
+    assert_same_rows(log.read().select("file_id", "city"), [(0, "a"), (1, "b")])
+
+
 def test_salvage_at_every_cut_and_after_every_kind_of_fault(spark):
     sound = '{ "a]}\\"": [ {"data": {"s": "}]", "n": [{}]}} , {} ],"\\u00e9" :[],\n"c":[{"data":1}]}'
     cuts = range(len(sound) + 1)
