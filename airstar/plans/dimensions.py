@@ -31,10 +31,14 @@ def upsert_dimension(store: StarStore, dimension: Dimension, entries: Entries) -
     table = store[dimension]
     if table.is_unwritten():
         table.append(build_dimension(dimension, entries))
-        return
+    else:
+        table.append(new_members(dimension, entries, table.read(), table.next_value(dimension.key)))
+
+
+def new_members(dimension: Dimension, entries: Entries, stored: DataFrame, start: int) -> DataFrame:
+    """The entries' members whose natural key is not ``stored``, keyed from ``start`` in the order first seen."""
     members, order = _members(dimension, entries)
-    unseen = rows_not_in(members, table.read(), [dimension.natural_key])
-    table.append(assign_surrogate_keys(unseen, dimension.key, order, table.next_value(dimension.key)))
+    return assign_surrogate_keys(rows_not_in(members, stored, [dimension.natural_key]), dimension.key, order, start)
 
 
 def _members(dimension: Dimension, entries: Entries) -> tuple[DataFrame, Sequence[str]]:

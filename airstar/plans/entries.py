@@ -41,7 +41,10 @@ class Entries:
 
     @classmethod
     def from_logs(cls, weather_log: DataFrame, pollution_log: DataFrame, order: Sequence[str] = LOG_ORDER) -> Entries:
-        observations, readings = flatten_weather(weather_log), flatten_pollution(pollution_log)
+        return cls.from_flat(flatten_weather(weather_log), flatten_pollution(pollution_log), order)
+
+    @classmethod
+    def from_flat(cls, observations: DataFrame, readings: DataFrame, order: Sequence[str] = LOG_ORDER) -> Entries:
         polled = readings.groupBy("city").agg(F.count("*").alias("city_readings"))
         sightings = materialize(rank_sightings(first_sightings(observations, order).join(polled, "city"), order))
         return cls(observations, readings, sightings, order)

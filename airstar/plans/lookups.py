@@ -6,6 +6,8 @@ splits the partitions of hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ def with_key(rows: DataFrame, star: Star, dimension: Dimension) -> DataFrame:
 
 def with_date_key(rows: DataFrame, star: Star, time: str, key: str = "date_sk", how: str = "left") -> DataFrame:
     """Add, as ``key``, the date key of the hour in which the Unix seconds ``time`` fall."""
-    hours = star[DATE_DIM].select(timestamp_to_epoch("date_time").alias("_hour"), F.col("date_sk").alias(key))
+    # A century has under a million hours, so one task finds the lowest key of each without a shuffle.
+    by_hour = star[DATE_DIM].coalesce(1).groupBy(timestamp_to_epoch("date_time").alias("_hour"))
+    hours = by_hour.agg(F.min("date_sk").alias(key))
     return rows.join(hours, floor_to_hour(time) == F.col("_hour"), how).drop("_hour")
 
 
@@ -49,6 +53,13 @@ def with_attributes(
     return facts.join(star[dimension].select(dimension.key, *attributes), dimension.key, how)
 
 
+def with_natural_keys(facts: DataFrame, star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add the hour, condition id and city that each fact points to, or null where it points to none."""
+    for dimension in dimensions:
+        facts = with_attributes(facts, star, dimension, dimension.natural_key)
+    return facts
+
+
 def with_sun_hours(facts: DataFrame, star: Star) -> DataFrame:
     """Add ``sunrise_hour`` and ``sunset_hour`` to weather facts."""
     for role in ("sunrise", "sunset"):

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import decode_json
 from airstar.operators.columns import union_by_name
 from airstar.plans.entries import Entries
 from airstar.plans.facts import grow_star
-from airstar.plans.lookups import with_attributes
+from airstar.plans.lookups import with_natural_keys
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import DIMENSIONS, FACTS, FEEDS, PAYLOADS, POLLUTANTS_FACT, WEATHER_FACT, StarTable
 from airstar.sources.formats import CSV
@@ -23,20 +23,23 @@ from airstar.sources.star_store import Star, StarStore
 HEADLINE_MEASURES = {WEATHER_FACT: "main_temp", POLLUTANTS_FACT: "pollution_components_pm2_5"}
 
 
-def list_star(star: Star) -> DataFrame:
-    """All five tables in one listing: each row's key, the natural keys it holds or points to, and a measure."""
+def list_star(star: Star, *carried: str) -> DataFrame:
+    """All five tables in one listing: each row's key, the natural keys it holds or points to, and a measure.
 
-    def listed(table: StarTable, rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("sk"), *columns)
-
-    parts = [listed(dimension, star[dimension], dimension.natural_key) for dimension in DIMENSIONS]
+    The ``carried`` columns, which every table must have, follow those.
+    """
+    parts = [listed(dimension, star[dimension], dimension.natural_key, *carried) for dimension in DIMENSIONS]
     facts = union_by_name(
-        listed(fact, star[fact].withColumnRenamed(measure, "measure"), "measure", *[each.key for each in DIMENSIONS])
+        listed(fact, star[fact], F.col(measure).alias("measure"), *[each.key for each in DIMENSIONS], *carried)
         for fact, measure in HEADLINE_MEASURES.items()
     )
-    for dimension in DIMENSIONS:
-        facts = with_attributes(facts, star, dimension, dimension.natural_key)
-    return union_by_name([*parts, facts]).select("table_name", "sk", "city", "weather_id", "date_time", "measure")
+    listing = union_by_name([*parts, with_natural_keys(facts, star)])
+    return listing.select("table_name", "sk", "city", "weather_id", "date_time", "measure", *carried)
+
+
+def listed(table: StarTable, rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns of a table's rows, after its ``table_name`` and each row's own key ``sk``."""
+    return rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("sk"), *columns)
 
 
 def fold_log_files(files: DataFrame, store: StarStore, quarantine: Quarantine) -> None:
