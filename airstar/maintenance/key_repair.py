@@ -11,65 +11,128 @@ witnesses, a stored key counts as shifted if
 
 Keys that point nowhere and have no witness take the shift of the witnessed ones, if those all moved by one amount.
 A weather fact is repointed if its key is shifted and either points nowhere or was written no later than the last wrong
-witness. The log cannot witness pollutant facts. One is repointed only if that turns a pair of city and condition that
-was never observed into one that was. Whatever remains doubtful is left as it is.
+witness.
+
+The log cannot witness pollutant facts, but those written before the renumbering are the ones with the lowest own keys.
+That block reaches to the last fact which makes sense only when shifted, because it points nowhere or to a pair of city
+and condition that was never observed, and on to the end of that fact's hour. It stops short of the first fact which
+makes sense only as it is. The whole mapping is applied to all of the block and to nothing else.
+
+Every fact gets a ``status``. It is *doubtful*, and left as it is, if it still points nowhere, if the log contradicts
+it, or if it has a shifted key and the evidence does not tell on which side of the renumbering it was written.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.operators.columns import union_by_name
-from airstar.operators.joins import broadcast_if_small, join_null_safe, rows_not_in
+from airstar.operators.joins import join_null_safe, look_up, rows_not_in
 from airstar.operators.ordered import with_earlier_max
 from airstar.plans.lookups import with_key, with_observation_keys
 from airstar.plans.normalize import flatten_weather
-from airstar.runtime import concurrently, materialize, run_folder
+from airstar.plans.transform import listed
+from airstar.runtime import for_each, materialize, run_folder
 from airstar.schemas import FACTS, LOCATION_DIM, POLLUTANTS_FACT, WEATHER, WEATHER_DIM, WEATHER_FACT, Dimension, Fact
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star
 from airstar.sources.tables import SnapshotTable
 
+SOUND, REPOINTED, DOUBTFUL = "sound", "repointed", "doubtful"
 REPAIRED = (LOCATION_DIM, WEATHER_DIM)
+
 _KEYS = [dimension.key for dimension in REPAIRED]
+_FORMER_KEYS = [f"stored_{key}" for key in _KEYS]
+_REPAIRED_KEYS = [f"repaired_{key}" for key in _KEYS]
 _CONTENT = [name for name in WEATHER_FACT.attributes if name not in _KEYS]
-_EVERY_FACT = 2**63 - 1
+_NO_FACT, _EVERY_FACT = -(2**63), 2**63 - 1
 
 
 def repair_keys(star: Star, weather_log: DataFrame) -> dict[Fact, DataFrame]:
-    """Both facts with repaired keys, and the former keys as ``stored_location_sk`` and ``stored_weather_sk``."""
-    observed = materialize(_observations_in_stored_hours(star, weather_log))
-    witnesses = materialize(_witnesses(star[WEATHER_FACT], observed))
-    shifts = concurrently(
-        weather_log.sparkSession, [partial(find_shifts, star, dimension, witnesses) for dimension in REPAIRED]
+    """Both facts with repaired keys, the former ``stored_location_sk`` and ``stored_weather_sk``, and ``status``."""
+    observed = materialize(logged_observations(star, weather_log))
+    witnesses = materialize(find_witnesses(star[WEATHER_FACT], observed))
+    shifts = for_each(weather_log.sparkSession, REPAIRED, lambda dimension: find_shifts(star, dimension, witnesses))
+    weather = _repair_weather(star[WEATHER_FACT], shifts, witnesses)
+    seen = weather.where(F.col("status") != DOUBTFUL).select(*_KEYS).union(observed.select(*_KEYS)).distinct()
+    pollutants = _repair_pollutants(star[POLLUTANTS_FACT], shifts, materialize(seen))
+    return {WEATHER_FACT: weather, POLLUTANTS_FACT: pollutants}
+
+
+def _repair_weather(facts: DataFrame, shifts: Mapping[Dimension, DataFrame], witnesses: DataFrame) -> DataFrame:
+    own_key = WEATHER_FACT.key
+    testimony = witnesses.select(own_key, *[f"logged_{key}" for key in _KEYS])
+    moved = {f"repaired_{key}": F.expr(f"if({own_key} <= {key}_until, {key}_target, {key})") for key in _KEYS}
+    rows = _with_shifts(facts.join(testimony, own_key, "left"), shifts, by=own_key).withColumns(moved)
+    is_wrong = _for_either("repaired_{key} = {key} AND ({key}_member IS NULL OR {key}_member != logged_{key})")
+    status = F.when(_for_either("repaired_{key} != {key}"), REPOINTED).when(is_wrong, DOUBTFUL).otherwise(SOUND)
+    return repointed(rows.withColumn("status", status), facts.columns)
+
+
+def _repair_pollutants(facts: DataFrame, shifts: Mapping[Dimension, DataFrame], seen: DataFrame) -> DataFrame:
+    own_key = F.col(POLLUTANTS_FACT.key)
+    pairs = facts.groupBy(*_KEYS).agg(F.min(own_key).alias("first_use"), F.max(own_key).alias("last_use"))
+    moved = {f"repaired_{key}": F.coalesce(f"{key}_target", key) for key in _KEYS}
+    pairs = _with_shifts(pairs, shifts, by="first_use").withColumns(moved)
+    for keys, flag in ((_KEYS, "fits_stored"), (_REPAIRED_KEYS, "fits_repaired")):
+        pairs = join_null_safe(pairs, seen.toDF(*keys).withColumn(flag, F.lit(True)), keys, "left").fillna(False, flag)
+    is_recovered = _for_either("{key}_member IS NULL AND {key}_target IS NOT NULL")
+    evidence = {
+        "is_older": is_recovered | F.expr("fits_repaired AND NOT fits_stored"),
+        "is_newer": ~is_recovered & F.expr("fits_stored AND NOT fits_repaired"),
+        "is_shifted": _for_either("repaired_{key} != {key}"),
+        "dangles": _for_either("{key} IS NOT NULL AND {key}_member IS NULL"),
+    }
+    pairs = materialize(pairs.withColumns(evidence))
+    last_older, first_newer = pairs.agg(
+        F.coalesce(F.max(F.when(F.col("is_older"), F.col("last_use"))), F.lit(_NO_FACT)),
+        F.coalesce(F.min(F.when(F.col("is_newer"), F.col("first_use"))), F.lit(_EVERY_FACT)),
+    ).first()
+
+    in_block = (own_key <= _end_of_hour(facts, last_older)) & (own_key < first_newer)
+    is_unplaced = (own_key < first_newer) | (own_key <= last_older)
+    status = (
+        F.when(F.col("is_shifted") & in_block, REPOINTED)
+        .when(F.col("dangles") | (F.col("is_shifted") & is_unplaced), DOUBTFUL)
+        .otherwise(SOUND)
     )
+    suspects = pairs.where("is_shifted OR dangles").select(*_KEYS, *_REPAIRED_KEYS, "is_shifted", "dangles")
+    rows = look_up(facts, suspects, _KEYS, by=POLLUTANTS_FACT.key, how="left")
+    return repointed(rows.withColumn("status", status), facts.columns)
 
-    def with_shifts(facts: DataFrame) -> DataFrame:
-        for key, moves in zip(_KEYS, shifts, strict=True):
-            facts = join_null_safe(facts, moves.toDF(key, f"shifted_{key}", f"{key}_until"), [key], "left")
-        return facts
 
-    moved = {
-        f"repaired_{key}": F.when(F.col(WEATHER_FACT.key) <= F.col(f"{key}_until"), F.col(f"shifted_{key}"))
-        for key in _KEYS
-    }
-    weather = _repointed(with_shifts(star[WEATHER_FACT]).withColumns(moved), star[WEATHER_FACT].columns)
+def _end_of_hour(facts: DataFrame, last: int) -> int:
+    """The own key up to which the pollutant facts from ``last`` on have one hour. A run writes those together."""
+    own_key = F.col(POLLUTANTS_FACT.key)
+    if last == _NO_FACT:
+        return last
+    hour = facts.where(own_key == last).agg(F.min("date_sk")).first()[0]
+    others = facts.where((own_key > last) & ~F.col("date_sk").eqNullSafe(hour))
+    return others.agg(F.coalesce(F.min(own_key) - 1, F.lit(_EVERY_FACT))).first()[0]
+
+
+def _with_shifts(rows: DataFrame, shifts: Mapping[Dimension, DataFrame], by: str) -> DataFrame:
+    for dimension, keys in shifts.items():
+        named = keys.toDF(dimension.key, *[f"{dimension.key}_{name}" for name in keys.columns[1:]])
+        rows = look_up(rows, named, [dimension.key], by, "left")
+    return rows
+
 
-    seen = weather.select(*_KEYS).union(observed.select(*_KEYS)).distinct()
-    unseen = with_shifts(rows_not_in(star[POLLUTANTS_FACT].select(*_KEYS).distinct(), seen, _KEYS))
-    proposed = unseen.select(*_KEYS, *[F.coalesce(f"shifted_{key}", key).alias(f"repaired_{key}") for key in _KEYS])
-    confirmed = join_null_safe(proposed, seen.toDF(*moved), list(moved), "left_semi")
-    pollutants = join_null_safe(star[POLLUTANTS_FACT], broadcast_if_small(materialize(confirmed)), _KEYS, "left")
-    return {WEATHER_FACT: weather, POLLUTANTS_FACT: _repointed(pollutants, star[POLLUTANTS_FACT].columns)}
+def _for_either(condition: str) -> Column:
+    """Whether a SQL condition on ``{key}`` is true for the location or for the condition."""
+    return F.expr(" OR ".join(f"({condition.format(key=key)}) IS TRUE" for key in _KEYS))
 
 
 def find_shifts(star: Star, dimension: Dimension, witnesses: DataFrame) -> DataFrame:
-    """The shifted keys as ``(stored, target, until)``, where ``until`` is the last weather fact that is affected."""
+    """Each existing or shifted key as ``(stored, member, target, until)``.
+
+    ``member`` is the lowest key of the member that it reaches today, and ``until`` the last weather fact affected.
+    """
     members = with_key(star[dimension].withColumnRenamed(dimension.key, "stored"), star, dimension)
-    members = members.select("stored", F.col(dimension.key).alias("member"))
+    members = materialize(members.select("stored", F.col(dimension.key).alias("member")))
     evidence = _weigh_witnesses(witnesses, dimension, members)
     witnessed = evidence.where("is_shifted")
 
@@ -82,21 +145,23 @@ def find_shifts(star: Star, dimension: Dimension, witnesses: DataFrame) -> DataF
 
     until = F.when(~F.col("dangles"), F.col("last_wrong")).otherwise(_EVERY_FACT)
     shifts = union_by_name([witnessed, inferred]).select("stored", "target", until.alias("until"))
-    return broadcast_if_small(materialize(shifts))
+    return materialize(members.join(shifts, "stored", "full"))
 
 
 def _weigh_witnesses(witnesses: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Per witnessed ``stored`` key: whether it ``dangles``, and whether it ``is_shifted`` to ``target``."""
-    testimony = witnesses.select(WEATHER_FACT.key, dimension.key, f"logged_{dimension.key}")
+    stored, logged = F.col(dimension.key).alias("stored"), F.col(f"logged_{dimension.key}").alias("logged")
+    ends = [F.min(WEATHER_FACT.key).alias("first"), F.max(WEATHER_FACT.key).alias("last")]
+    spans = witnesses.groupBy(stored, logged).agg(*ends).dropna()
     is_right = F.col("member").eqNullSafe(F.col("logged"))
     wrongly_named = F.when(~is_right, F.col("logged"))
     keys = (
-        join_null_safe(testimony.toDF("fact", "stored", "logged").dropna(), members, ["stored"], "left")
+        join_null_safe(spans, members, ["stored"], "left")
         .groupBy("stored", F.isnull("member").alias("dangles"))
         .agg(
             F.when(F.min(wrongly_named) == F.max(wrongly_named), F.min(wrongly_named)).alias("target"),
-            F.max(F.when(~is_right, F.col("fact"))).alias("last_wrong"),
-            F.min(F.when(is_right, F.col("fact"))).alias("first_right"),
+            F.max(F.when(~is_right, F.col("last"))).alias("last_wrong"),
+            F.min(F.when(is_right, F.col("first"))).alias("first_right"),
         )
     )
     # The minimum over all higher keys is, with both sides negated, the maximum over all earlier rows.
@@ -106,14 +171,14 @@ def _weigh_witnesses(witnesses: DataFrame, dimension: Dimension, members: DataFr
     return materialize(compared.withColumn("is_shifted", F.isnotnull("target") & ~contradicted.eqNullSafe(True)))
 
 
-def _observations_in_stored_hours(star: Star, weather_log: DataFrame) -> DataFrame:
-    """Logged observations with today's keys. An observation without a condition says nothing about conditions."""
+def logged_observations(star: Star, weather_log: DataFrame) -> DataFrame:
+    """The observations of stored hours, with today's keys. One without a condition says nothing about conditions."""
     keyed = with_observation_keys(flatten_weather(weather_log), star).where(F.isnotnull("date_sk"))
     named = keyed.withColumn("weather_sk", F.when(F.isnotnull("weather_id"), F.col("weather_sk")))
     return named.select(*_KEYS, *_CONTENT, "city", "weather_id")
 
 
-def _witnesses(facts: DataFrame, observed: DataFrame) -> DataFrame:
+def find_witnesses(facts: DataFrame, observed: DataFrame) -> DataFrame:
     """Weather facts with the keys that the log gives their content, where it is unanimous."""
     verdicts = [
         F.when(F.min(each.natural_key) == F.max(each.natural_key), F.min(each.key)).alias(f"logged_{each.key}")
@@ -123,26 +188,26 @@ def _witnesses(facts: DataFrame, observed: DataFrame) -> DataFrame:
     return join_null_safe(facts, logged, _CONTENT).drop(*_CONTENT)
 
 
-def _repointed(facts: DataFrame, columns: list[str]) -> DataFrame:
-    former = {f"stored_{key}": F.col(key) for key in _KEYS}
-    repaired = {key: F.coalesce(f"repaired_{key}", key) for key in _KEYS}
-    return facts.withColumns(former).withColumns(repaired).select(*columns, *former)
+def repointed(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """Give the facts whose ``status`` says so their ``repaired_`` keys, and all of them their former ones."""
+    former = dict(zip(_FORMER_KEYS, map(F.col, _KEYS), strict=True))
+    repaired = {key: F.expr(f"if(status = '{REPOINTED}', repaired_{key}, {key})") for key in _KEYS}
+    return facts.withColumns(former).withColumns(repaired).select(*columns, *former, "status")
 
 
-def repair_shifted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both stored facts anew with shifted keys repaired, and list every fact's former and present keys."""
-    inputs, folder = Inputs(spark, data_dir), run_folder(spark, "repair_shifted_keys")
-    repaired = repair_keys(inputs.stored_star(), inputs.log(WEATHER))
+def write_repaired(spark: SparkSession, repaired: Mapping[Fact, DataFrame], path: str) -> DataFrame:
+    """Write the facts below ``path`` with all their own columns, and list their former and present keys and status."""
 
     def write(fact: Fact) -> DataFrame:
-        SnapshotTable(spark, f"{folder}/{fact.name}", fact.schema).replace(repaired[fact])
-        former = [f"stored_{key}" for key in _KEYS]
-        return repaired[fact].select(
-            F.lit(fact.name).alias("table_name"),
-            F.col(fact.key).alias("sk"),
-            *former,
-            *_KEYS,
-            (F.array(*former) != F.array(*_KEYS)).alias("repointed"),
-        )
+        rows = repaired[fact]
+        SnapshotTable(spark, f"{path}/{fact.name}", rows.drop(*_FORMER_KEYS, "status").schema).replace(rows)
+        return listed(fact, rows, *_FORMER_KEYS, *_KEYS, (F.col("status") == REPOINTED).alias("repointed"), "status")
 
-    return union_by_name(concurrently(spark, [partial(write, fact) for fact in FACTS]))
+    return union_by_name(for_each(spark, repaired, write).values())
+
+
+def repair_shifted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both stored facts anew with shifted keys repaired, and list every fact's keys and status."""
+    inputs = Inputs(spark, data_dir)
+    repaired = repair_keys(inputs.stored_star(), inputs.log(WEATHER))
+    return write_repaired(spark, repaired, run_folder(spark, "repair_shifted_keys"))

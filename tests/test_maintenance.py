@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from airstar.maintenance.compaction import compact_fact, compact_log
 from airstar.maintenance.key_repair import repair_keys, repair_shifted_keys
+from airstar.maintenance.members import merge_members
+from airstar.maintenance.run_repair import repair_renumbered_runs, repair_runs
+from airstar.operators.columns import union_by_name
 from airstar.plans.entries import Entries
 from airstar.plans.facts import grow_star
-from airstar.schemas import FACTS, WEATHER_FACT
+from airstar.schemas import FACTS, POLLUTANTS_FACT, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import StarStore
 from airstar.sources.tables import SnapshotTable
@@ -35,15 +38,35 @@ def test_compacting_facts_again_removes_nothing(spark, odd_dir, tmp_path):
     assert rows_of(target.read()) == compacted
 
 
+def test_merging_members_survives_a_stop_after_the_facts_and_then_changes_nothing(spark, odd_dir, tmp_path):
+    stored = Inputs(spark, odd_dir).stored_star()
+    merged = merge_members(spark, stored, str(tmp_path))
+    for state in (stored | {fact: merged[fact] for fact in FACTS}, merged):
+        for table, rows in merge_members(spark, state, str(tmp_path)).items():
+            assert rows.columns == table.schema.names
+            assert_same_rows(rows, merged[table])
+
+
+def six_hours_of_four_cities(spark, folder, conditions):
+    polls = [(4 * hour + n, START + hour * HOUR, f"c{n}") for hour in range(6) for n in range(4)]
+    weather = weather_log(spark, *[entry(n, city, observation(dt, n % conditions, 280.0 + n)) for n, dt, city in polls])
+    pollution = pollution_log(spark, *[entry(n, city, reading(dt)) for n, dt, city in polls])
+    store = StarStore(spark, str(folder))
+    grow_star(store, Entries.from_logs(weather, pollution), FACTS)
+    return store.read(), weather
+
+
 @pytest.fixture(scope="module")
 def history(spark, tmp_path_factory):
-    """Six hours of four cities, each with its own condition, and a log that has lost the first hour."""
-    polls = [(4 * hour + n, START + hour * HOUR, n) for hour in range(6) for n in range(4)]
-    weather = weather_log(spark, *[entry(no, f"c{n}", observation(dt, n, 280.0 + no)) for no, dt, n in polls])
-    pollution = pollution_log(spark, *[entry(no, f"c{n}", reading(dt)) for no, dt, n in polls])
-    store = StarStore(spark, str(tmp_path_factory.mktemp("history")))
-    grow_star(store, Entries.from_logs(weather, pollution), FACTS)
-    return store.read(), weather.where("entry_id >= 4")
+    """Each city has its own condition, and the log has lost the first hour."""
+    star, log = six_hours_of_four_cities(spark, tmp_path_factory.mktemp("history"), conditions=4)
+    return star, log.where("entry_id >= 4")
+
+
+@pytest.fixture(scope="module")
+def shared_history(spark, tmp_path_factory):
+    """All cities have seen the same three conditions, so most shifted pairs of city and condition look plausible."""
+    return six_hours_of_four_cities(spark, tmp_path_factory.mktemp("shared"), conditions=3)
 
 
 def with_keys(star, key, expression):
@@ -61,6 +84,43 @@ def test_facts_from_before_a_renumbering_are_repointed_and_later_ones_are_not(hi
     assert_repaired_to(with_keys(star, key, f"{key} + if({{sk}} < 12 AND {key} >= 1, 1, 0)"), log, star)
 
 
+@pytest.mark.parametrize("hours", [3, 6])
+@pytest.mark.parametrize("key", ["weather_sk", "location_sk"])
+def test_pollutant_facts_are_restored_although_cities_share_conditions(shared_history, key, hours):
+    star, log = shared_history
+    was_shifted = f"date_sk < {hours} AND {key} >= 1"
+    repaired = repair_keys(with_keys(star, key, f"{key} + if({was_shifted}, 1, 0)"), log)
+    for fact, rows in repaired.items():
+        expected = star[fact].withColumn("repointed", F.expr(was_shifted))
+        assert_same_rows(rows.select(*fact.schema.names, F.col("status") == "repointed"), expected)
+    undecidable = star[POLLUTANTS_FACT].where(f"date_sk >= {hours} AND {key} >= 2")
+    assert_same_rows(repaired[POLLUTANTS_FACT].where("status = 'doubtful'").select(undecidable.columns), undecidable)
+
+
+def test_each_run_is_decoded_by_its_own_numbering(shared_history):
+    star, log = shared_history
+    runs = [
+        {"run_at": F.lit(0), "location_sk": F.expr("location_sk + 1"), "weather_sk": F.expr("(weather_sk + 1) % 3")},
+        {"run_at": F.lit(1), "weather_sk": F.expr("if(date_sk = 0 AND location_sk = 0, 77, weather_sk)")},
+    ]
+    facts = {fact: union_by_name(map(star[fact].withColumns, runs)) for fact in FACTS}
+    status = F.expr("if(weather_sk = 77, 'doubtful', 'sound')")
+    for fact, rows in repair_runs(facts, star, log.where("city != 'c2'")).items():
+        assert_same_rows(rows.where("run_at = 0 AND status = 'repointed'").select(*fact.schema.names), star[fact])
+        untouched = facts[fact].where("run_at = 1").withColumn("status", status)
+        assert_same_rows(rows.where("run_at = 1").select(untouched.columns), untouched)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
+def test_decoded_runs_keep_every_fact_and_point_only_to_members(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    facts = repair_renumbered_runs(spark, data_dir).toArrow().to_pylist()
+    assert len(facts) == sum(len(read_table(data_dir, f"shifted_{fact.name}")) for fact in FACTS)
+    for key, table in (("weather_sk", "stored_weather_dim"), ("location_sk", "stored_location_dim")):
+        members = {None, *[row[key] for row in read_table(data_dir, table)]}
+        assert all(fact[key] in members for fact in facts if fact["status"] != "doubtful")
+
+
 def test_dangling_keys_without_a_witness_follow_the_common_shift(history):
     star, log = history
     assert_repaired_to(with_keys(star, "weather_sk", "weather_sk + if({sk} < 5, 40, 0)"), log, star)
