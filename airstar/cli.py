@@ -56,6 +56,7 @@ def _parser() -> ArgumentParser:
         manner = command.add_mutually_exclusive_group()
         manner.add_argument("--incremental", action="store_true", help="process and load only what is new")
         manner.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
+        manner.add_argument("--widen", action="store_true", help="add fact columns for measures that are newly sent")
         command.add_argument("--hourly", action="store_true", help="keep running, once at the start of every hour")
         if "extract" in stages:
             command.add_argument("--service-url", required=True, help="scheme and host of the feed service")
@@ -78,6 +79,13 @@ def _parser() -> ArgumentParser:
     takeover.set_defaults(action=_migrate)
     for name in ("csv_folder", "weather_log", "pollution_log", "data_dir"):
         takeover.add_argument(name)
+
+    compact = commands.add_parser("compact", help="merge a lake's commits into a data folder, the base of a new lake")
+    compact.set_defaults(action=lambda spark, options: _open_lake(spark, options).compact_into(options.data_dir))
+    compact.set_defaults(base=None, reappend=False, widen=False)
+    compact.add_argument("lake")
+    compact.add_argument("data_dir")
+    compact.add_argument("--incremental", action="store_true", help="take the star of the incremental runs")
     return parser
 
 
@@ -101,12 +109,16 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
     migrate(spark, options.csv_folder, log_paths, options.data_dir)
 
 
-def _run_stages(spark: SparkSession, options: Namespace) -> None:
+def _open_lake(spark: SparkSession, options: Namespace) -> Lake:
     base = Inputs(spark, options.base) if options.base else None
     if options.incremental:
-        lake = IncrementalLake(spark, options.lake, base)
-    else:
-        lake = Lake(spark, options.lake, base, AppendMode.REAPPEND if options.reappend else AppendMode.NEW_ONLY)
+        return IncrementalLake(spark, options.lake, base)
+    mode = AppendMode.REAPPEND if options.reappend else AppendMode.NEW_ONLY
+    return Lake(spark, options.lake, base, mode, options.widen)
+
+
+def _run_stages(spark: SparkSession, options: Namespace) -> None:
+    lake = _open_lake(spark, options)
     stages: dict[str, Callable[[], object]] = {
         "extract": partial(_extract, lake, options),
         "transform": lake.transform,

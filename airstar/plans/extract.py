@@ -92,7 +92,7 @@ def extract(city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, logs: RawLog
     return landing.select("city", "run_at")
 
 
-def recorded_service(inputs: Inputs) -> tuple[Geocoder, Feeds]:
+def recorded_service(inputs: Inputs) -> tuple[RecordedGeocoder, RecordedFeeds]:
     """The service as a data folder has recorded it."""
     return RecordedGeocoder(inputs.geocode_responses()), RecordedFeeds(inputs.feed_responses())
 

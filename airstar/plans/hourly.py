@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from airstar.plans.entries import Entries
 from airstar.plans.extract import extract, recorded_service
 from airstar.plans.facts import AppendMode, grow_star
-from airstar.plans.publish import publish
+from airstar.plans.publish import Staging, publish
 from airstar.plans.transform import list_star
+from airstar.plans.widening import wide_entries
 from airstar.runtime import run_folder
-from airstar.schemas import FACTS, POLLUTION, WEATHER
+from airstar.schemas import FACTS, FEEDS
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.inputs import Inputs
+from airstar.sources.inputs import Inputs, write_data_folder
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.raw_logs import RawLogs
 from airstar.sources.service import Feeds, Geocoder
@@ -25,13 +26,18 @@ class Lake:
 
     Each run reads the whole logs and reloads the whole warehouse; ``IncrementalLake`` does neither.
     With ``base``, the raw logs and the star continue those of a read-only data folder. It can be given only to a
-    new lake, which remembers it.
+    new lake, which remembers it. With ``widen``, measures that a feed starts to send become new fact columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, base: Inputs | None = None, mode: AppendMode = AppendMode.NEW_ONLY
+        self,
+        spark: SparkSession,
+        path: str,
+        base: Inputs | None = None,
+        mode: AppendMode = AppendMode.NEW_ONLY,
+        widen: bool = False,
     ):
-        self.spark, self.path, self.mode = spark, path, mode
+        self.spark, self.path, self.mode, self.widen = spark, path, mode, widen
         self.base = base = _settle_base(spark, path, base)
         self.logs = RawLogs(spark, f"{path}/logs", base=base and base.log_path)
         self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
@@ -41,10 +47,12 @@ class Lake:
         return extract(city_list, geocoder, feeds, self.logs, self.quarantine)
 
     def transform(self) -> None:
-        grow_star(self.store, Entries.from_logs(self.logs.read(WEATHER), self.logs.read(POLLUTION)), FACTS, self.mode)
+        entries_of = wide_entries if self.widen else Entries.from_logs
+        grow_star(self.store, entries_of(*map(self.logs.read, FEEDS)), FACTS, self.mode)
 
     def load(self, warehouse: Warehouse) -> Star:
-        return publish(self.spark, self.store.read(), f"{self.path}/staging", warehouse)
+        with Staging(self.spark, f"{self.path}/staging") as staging:
+            return publish(self.store.read(), staging, warehouse)
 
     def run(self, city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, warehouse: Warehouse) -> Star:
         """Run the stages in order and return the warehouse's tables.
@@ -56,6 +64,16 @@ class Lake:
         self.transform()
         return self.load(warehouse)
 
+    def compact_into(self, data_dir: str) -> None:
+        """Merge the base and all the runs' small commits into a new data folder, for a new lake to continue.
+
+        This lake is left as it is, and must not run in the meantime. After a stop, running again writes the rest.
+        """
+        tables = {f"stored_{table.name}": rows for table, rows in self.store.read().items()}
+        tables |= {f"{feed}_log": self.logs.read(feed) for feed in FEEDS}
+        in_key_order = {name: rows.sort(rows.columns[0]) for name, rows in tables.items()}
+        write_data_folder(self.spark, data_dir, in_key_order)
+
 
 def _settle_base(spark: SparkSession, path: str, base: Inputs | None) -> Inputs | None:
     """A lake's keys continue those of its base, so it must never be opened without that base or with another."""

@@ -1,18 +1,19 @@
-"""The load job: stage the star as CSV, validate it, and reload the warehouse. Also CSV exports for people."""
+"""The load job: stage the star as CSV, validate it, and reload or top up the warehouse. Also CSV exports for people."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstar.operators.joins import broadcast_if_small
 from airstar.plans.lookups import with_attributes, with_sun_hours
 from airstar.plans.transform import list_star
-from airstar.runtime import concurrently, run_folder
+from airstar.runtime import for_each, materialize, run_folder
 from airstar.schemas import DATE_DIM, DIMENSIONS, FACTS, LOCATION_DIM, WEATHER_DIM, WEATHER_FACT, StarTable
 from airstar.sources.formats import CSV
 from airstar.sources.inputs import Inputs
@@ -20,6 +21,8 @@ from airstar.sources.star_store import Star
 from airstar.sources.tables import SnapshotTable
 from airstar.sources.warehouse import CatalogWarehouse, Warehouse
 
+KEPT, ADDED, REPLACED, REMOVED = "kept", "added", "replaced", "removed"
+
 
 class StagingError(RuntimeError):
     """A staged table is malformed or differs from the table that it was written from."""
@@ -32,51 +35,134 @@ def write_csv_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return snapshot.read()
 
 
-def stage_star(spark: SparkSession, star: Star, staging: str) -> Star:
-    """Stage each table as CSV in its own folder below ``staging``, superseding the last copy."""
-    writes = [partial(write_csv_snapshot, rows, f"{staging}/{table.name}") for table, rows in star.items()]
-    return dict(zip(star, concurrently(spark, writes), strict=True))
+class Staging:
+    """The folder in which tables wait as CSV to be loaded, each superseding its last copy.
+
+    Used in a ``with`` block, it deletes the copies that it wrote itself once the block has succeeded, so they do not
+    pile up from run to run. Those of a failed run stay, to be looked at.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._written: list[SnapshotTable] = []
+
+    def stage(self, star: Star) -> Star:
+        """Write the tables and return them as read back."""
+
+        def write(table: StarTable) -> DataFrame:
+            copy = SnapshotTable(self.spark, f"{self.path}/{table.name}", star[table].schema, CSV)
+            copy.replace(star[table])
+            self._written.append(copy)
+            return copy.read()
+
+        return for_each(self.spark, star, write)
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        while self._written and not failure:
+            self._written.pop().withdraw()
 
 
 def load_star(
-    spark: SparkSession, star: Star, staged: Star, warehouse: Warehouse, keep: Collection[StarTable] = ()
+    spark: SparkSession,
+    star: Star,
+    staged: Star,
+    warehouse: Warehouse,
+    growing: Collection[StarTable] = (),
+    survivors: Star | None = None,
 ) -> Star:
-    """Load the staged copy of ``star``, dimensions first, emptying every target except those to ``keep``.
+    """Load the staged copy of ``star``, dimensions first. Returns the warehouse's tables.
 
+    The ``growing`` tables are appended to. All others are emptied, and get their ``survivors`` back with the load.
     Nothing changes until all five staged tables have been verified and all five targets fit them. The loads
-    themselves are not one transaction; if one fails, running again completes the job. Returns the warehouse's tables.
+    themselves are not one transaction; if one fails, running again completes the job.
     """
-    concurrently(spark, [partial(_verify, table, star[table], staged[table]) for table in star])
+
+    def load(table: StarTable) -> None:
+        rows = survivors[table].union(staged[table]) if table in (survivors or {}) else staged[table]
+        if table not in growing or not rows.isEmpty():
+            warehouse.load(table.name, rows, truncate=table not in growing)
+
+    for_each(spark, star, lambda table: _verify(table, star[table], staged[table]))
     for table, rows in staged.items():
         warehouse.prepare(table.name, rows.schema)
     for tables in (DIMENSIONS, FACTS):
-        loads = [partial(warehouse.load, table.name, staged[table], truncate=table not in keep) for table in tables]
-        concurrently(spark, loads)
+        for_each(spark, tables, load)
     return {table: warehouse.read(table.name).toDF(*rows.columns) for table, rows in star.items()}
 
 
-def publish(spark: SparkSession, star: Star, staging: str, warehouse: Warehouse) -> Star:
+def publish(star: Star, staging: Staging, warehouse: Warehouse) -> Star:
     """Make the warehouse hold exactly ``star`` by reloading every table."""
-    return load_star(spark, star, stage_star(spark, star, staging), warehouse)
+    return load_star(staging.spark, star, staging.stage(star), warehouse)
+
+
+def restore(spark: SparkSession, star: Star, warehouse: Warehouse) -> None:
+    """Put a saved copy of the warehouse's tables back as it is, without staging."""
+
+    def put_back(table: StarTable) -> None:
+        warehouse.prepare(table.name, star[table].schema)
+        warehouse.load(table.name, star[table], truncate=True)
+
+    for_each(spark, star, put_back)
+
+
+@dataclass(frozen=True)
+class Difference:
+    """The rows that a warehouse table is ``due``, each with its ``change``: added or replaced.
+
+    If the table also has rows that must go, ``survivors`` is a copy of those that may stay.
+    """
+
+    due: DataFrame
+    survivors: DataFrame | None = None
+
+
+def compare(table: StarTable, rows: DataFrame, warehouse: Warehouse) -> Difference:
+    """Compare every row with the warehouse's. One is kept if the warehouse has its key once, equal in every column."""
+    warehouse.prepare(table.name, rows.schema)
+    attributes = rows.columns[1:]
+    # A key's only row is also the maximum of its rows, and maxima of plain columns shrink before the shuffle.
+    maxima = F.struct(*[F.max(name).alias(name) for name in attributes]).alias("_held")
+    held = warehouse.read(table.name).toDF(*rows.columns).groupBy(table.key).agg(F.count("*").alias("_copies"), maxima)
+    change = (
+        F.when(F.isnull("_is_stored"), REMOVED)
+        .when(F.isnull("_copies"), ADDED)
+        .when((F.col("_copies") == 1) & F.col("_held").eqNullSafe(F.struct(*attributes)), KEPT)
+        .otherwise(REPLACED)
+    )
+    compared = rows.withColumn("_is_stored", F.lit(True)).join(held, table.key, "full")
+    changes = materialize(compared.select(*rows.columns, change.alias("change")).where(F.col("change") != KEPT))
+    due = changes.where(F.col("change") != REMOVED)
+    if changes.where(F.col("change") != ADDED).isEmpty():
+        return Difference(due)
+    return Difference(due, rows.join(broadcast_if_small(changes.select(table.key)), table.key, "left_anti"))
+
+
+def settle(differences: Mapping[StarTable, Difference], staging: Staging, warehouse: Warehouse) -> Star:
+    """Stage and load only what is due. A table is rewritten only if it loses rows. Safe to repeat from the start."""
+    due = {table: difference.due.drop("change") for table, difference in differences.items()}
+    survivors = {table: each.survivors for table, each in differences.items() if each.survivors is not None}
+    return load_star(staging.spark, due, staging.stage(due), warehouse, due.keys() - survivors.keys(), survivors)
 
 
-def top_up(spark: SparkSession, star: Star, staging: str, warehouse: Warehouse) -> Star:
-    """Bring a warehouse that holds an earlier state of ``star`` up to date, moving only the rows that it lacks.
+def top_up(star: Star, staging: Staging, warehouse: Warehouse) -> Star:
+    """Bring a warehouse that only these runs write to up to date, without comparing its rows.
 
-    The star only grows and its keys only rise, so those are the rows above the warehouse's highest key. A table
-    whose row count up to that key is off, for instance after a load that stopped halfway, is reloaded instead.
+    The star only grows and its keys only rise, so the rows above the warehouse's highest key are due. A table whose
+    row count up to that key is off, for instance after a load that stopped halfway, is compared in full after all.
     """
 
-    def loaded_up_to(table: StarTable) -> int | None:
+    def difference(table: StarTable) -> Difference:
         warehouse.prepare(table.name, star[table].schema)
-        held = warehouse.read(table.name)
-        rows, highest = held.agg(F.count("*"), F.max(held[0])).first()
-        return highest if rows and rows == star[table].where(F.col(table.key) <= highest).count() else None
+        count, highest = warehouse.extent(table.name)
+        is_loaded = F.lit(False) if highest is None else F.col(table.key) <= highest
+        if count != star[table].where(is_loaded).count():
+            return compare(table, star[table], warehouse)
+        return Difference(star[table].where(~is_loaded).withColumn("change", F.lit(ADDED)))
 
-    marks = zip(star, concurrently(spark, [partial(loaded_up_to, table) for table in star]), strict=True)
-    lacking = {table: star[table].where(F.col(table.key) > mark) for table, mark in marks if mark is not None}
-    due = {**star, **lacking}
-    return load_star(spark, due, stage_star(spark, due, staging), warehouse, keep=lacking)
+    return settle(for_each(staging.spark, star, difference), staging, warehouse)
 
 
 def _verify(table: StarTable, source: DataFrame, staged: DataFrame) -> None:
@@ -98,7 +184,21 @@ def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored star to a new catalog database by way of CSV, and list the warehouse's rows."""
     folder = run_folder(spark, "publish_star")
     star = Inputs(spark, data_dir).stored_star()
-    return list_star(publish(spark, star, f"{folder}/staging", CatalogWarehouse.new_in(spark, folder)))
+    return list_star(publish(star, Staging(spark, f"{folder}/staging"), CatalogWarehouse.new_in(spark, folder)))
+
+
+def top_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make an earlier warehouse equal the stored star by staging only what differs, and list its rows' changes."""
+    inputs, folder = Inputs(spark, data_dir), run_folder(spark, "top_up_warehouse")
+    star, warehouse = inputs.stored_star(), CatalogWarehouse.new_in(spark, folder)
+    restore(spark, {table: inputs.warehouse_rows(table) for table in star}, warehouse)
+    differences = for_each(spark, star, lambda table: compare(table, star[table], warehouse))
+    loaded = settle(differences, Staging(spark, f"{folder}/staging"), warehouse)
+    marked = {
+        table: rows.join(differences[table].due.select(table.key, "change"), table.key, "left")
+        for table, rows in loaded.items()
+    }
+    return list_star(marked, "change").fillna(KEPT, "change")
 
 
 def export_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from airstar.sources.filesystem import FileSystem
 
@@ -21,9 +22,12 @@ class Warehouse(Protocol):
 
     def read(self, table: str) -> DataFrame: ...
 
+    def extent(self, table: str) -> tuple[int, int | None]:
+        """The table's number of rows and the highest value of its first column, computed where the rows are."""
+
 
 class CatalogWarehouse:
-    """Tables of one database in the session's catalog. The database and missing tables are created.
+    """Tables of one database in the session's catalog. The database, missing tables and new last columns are made.
 
     Tables are created as external ones, so a session whose catalog is not persistent finds their rows again.
     """
@@ -39,12 +43,17 @@ class CatalogWarehouse:
         return cls(spark, f"airstar_{uuid.uuid4().hex}", f"{folder}/warehouse")
 
     def prepare(self, table: str, schema: StructType) -> None:
-        if self.spark.catalog.tableExists(self._qualified(table)):
-            _check_width(table, self.read(table), schema)
-        else:
+        if not self.spark.catalog.tableExists(self._qualified(table)):
             folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}"
             FileSystem(self.spark, folder).make_folder(folder)
             self.spark.catalog.createTable(self._qualified(table), folder, schema=schema)
+            return
+        columns = self.read(table).columns
+        if len(columns) < len(schema) and columns == schema.names[: len(columns)]:
+            added = StructType([StructField(field.name, field.dataType) for field in schema[len(columns) :]])
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({added.toDDL()})", [self._qualified(table)])
+        else:
+            _check_width(table, columns, schema)
 
     def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
         rows.write.insertInto(self._qualified(table), overwrite=truncate)
@@ -52,12 +61,16 @@ class CatalogWarehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def extent(self, table: str) -> tuple[int, int | None]:
+        rows = self.read(table)
+        return tuple(rows.agg(F.count("*"), F.max(rows[0])).first())
+
     def _qualified(self, table: str) -> str:
         return f"{self.database}.{table}"
 
 
 class JdbcWarehouse:
-    """Existing tables of a SQL database, written by the executors over at most ``connections`` connections each."""
+    """Existing tables of a SQL database, which executors read and write over up to ``connections`` connections each."""
 
     def __init__(
         self,
@@ -71,20 +84,39 @@ class JdbcWarehouse:
         self.properties, self.connections = dict(properties or {}), connections
 
     def prepare(self, table: str, schema: StructType) -> None:
-        _check_width(table, self.read(table), schema)
+        _check_width(table, self._columns(table), schema)
 
     def load(self, table: str, rows: DataFrame, *, truncate: bool) -> None:
-        writer = rows.toDF(*self.read(table).columns).write.options(truncate=True, numPartitions=self.connections)
+        writer = rows.toDF(*self._columns(table)).write.options(truncate=True, numPartitions=self.connections)
         writer.jdbc(self.url, self._qualified(table), "overwrite" if truncate else "append", self.properties)
 
     def read(self, table: str) -> DataFrame:
+        """The rows, fetched in parallel by ranges of the first column, which must be an integer."""
+        lowest, highest = self._ask(table, "MIN({key}) AS lowest, MAX({key}) AS highest")
+        ranges = {"lowerBound": int(lowest or 0), "upperBound": int(highest or 0), "numPartitions": self.connections}
+        return self._scan(self._qualified(table), column=self._columns(table)[0], **ranges)
+
+    def extent(self, table: str) -> tuple[int, int | None]:
+        count, highest = self._ask(table, "COUNT(*) AS row_count, MAX({key}) AS highest")
+        return int(count), None if highest is None else int(highest)
+
+    def _ask(self, table: str, aggregates: str) -> Row:
+        """Let the database compute aggregates, in which ``{key}`` stands for the table's first column."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        selected = aggregates.format(key=dialect.quoteIdentifier(self._columns(table)[0]))
+        return self._scan(f"(SELECT {selected} FROM {self._qualified(table)}) answer").first()
+
+    def _columns(self, table: str) -> list[str]:
+        return self._scan(self._qualified(table)).columns
+
+    def _scan(self, source: str, **ranges: object) -> DataFrame:
         reader = self.spark.read.option("preferTimestampNTZ", True)
-        return reader.jdbc(self.url, self._qualified(table), properties=self.properties)
+        return reader.jdbc(self.url, source, properties=self.properties, **ranges)
 
     def _qualified(self, table: str) -> str:
         return f"{self.namespace}.{table}" if self.namespace else table
 
 
-def _check_width(table: str, target: DataFrame, schema: StructType) -> None:
-    if len(target.columns) != len(schema):
-        raise ValueError(f"The warehouse's {table} has {len(target.columns)} columns, but the load has {len(schema)}.")
+def _check_width(table: str, columns: list[str], schema: StructType) -> None:
+    if len(columns) != len(schema):
+        raise ValueError(f"The warehouse's {table} has {len(columns)} columns, but the load has {len(schema)}.")

@@ -1,64 +1,98 @@
-"""Feeding stored history to a streaming job in several batches, rather than in one that holds everything."""
+"""Feeding stored history to a streaming job, in place and in batches of bounded size.
+
+The more history there is, the more batches there are; their size does not grow. Whatever the size, the job stops and
+resumes from its saved progress at least twice, and a backfill that fails can be started again with the same arguments.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airstar.runtime import concurrently
-from airstar.schemas import FEEDS
+from airstar.schemas import FEEDS, LOGS
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.formats import PARQUET
+from airstar.sources.formats import BATCH_BYTES, PARQUET, as_pattern, stream_reader
 from airstar.sources.inputs import Inputs
 from airstar.streaming.runner import StreamJob
 
-BATCHES = 3
+STARTS = 3
+
+
+def backfill_logs(
+    job: Callable[..., StreamJob],
+    inputs: Inputs,
+    checkpoint: str,
+    feeds: Sequence[str] = FEEDS,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Run ``job`` on one stream per raw log, whose batches have up to ``batch_bytes`` and no particular order.
+
+    Each stream is a union of file sources on the same files, one per range of entry ids, and every start lets one
+    more of them see the files. The ranges reach the scans, so a log that was written in order is read only once.
+    """
+    ranges = {feed: _equal_ranges(inputs.log(feed), "entry_id") for feed in feeds}
+
+    def source(feed: str, number: int, is_open: bool) -> DataFrame:
+        reader = stream_reader(inputs.spark, batch_bytes).option("pathGlobFilter", "*" if is_open else "_no_file")
+        return PARQUET.read(reader, as_pattern(inputs.log_path(feed)), LOGS[feed]).where(ranges[feed][number])
+
+    for start in range(STARTS):
+        streams = [reduce(DataFrame.union, [source(feed, n, n <= start) for n in range(STARTS)]) for feed in feeds]
+        job(*streams).catch_up(checkpoint)
+
 
+def backfill_in_order(
+    job: Callable[[DataFrame], StreamJob],
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Run ``job`` on a Parquet table in order of its first column, one range of about ``batch_bytes`` per batch.
 
-@dataclass(frozen=True)
-class Replay:
-    """A stored table as a stream. If it has ``deliveries``, each makes a further part of the table appear."""
+    A file source cannot order its files by content, so each range is a stream of its own, whose one batch is numbered
+    like the range. The job must therefore keep its state in tables rather than in the checkpoint.
+    """
+    files, order, plan = FileSystem(spark, checkpoint), F.col(schema.names[0]), f"{checkpoint}/plan"
+    if not files.exists(plan):
+        cuts = even_cuts(PARQUET.read(spark.read, path, schema), order, batch_count(spark, path, batch_bytes))
+        draft = files.draft(checkpoint)
+        files.write_note(f"{draft}/cuts.json", json.dumps(cuts))
+        files.publish(draft, plan)
 
-    stream: DataFrame
-    deliveries: Sequence[Callable[[], None]] = ()
+    def run(number: int, in_range: Column) -> None:
+        step = job(PARQUET.read(spark.readStream, as_pattern(path), schema).where(in_range))
+        replace(step, write_batch=lambda rows, _: step.write_batch(rows, number)).catch_up(f"{checkpoint}/{number}")
 
+    for number, in_range in enumerate(between_cuts(order, json.loads(files.read_note(f"{plan}/cuts.json")))):
+        run(number, in_range)
 
-def replay_in_order(rows: DataFrame, order: str, folder: str, batches: int = BATCHES) -> Replay:
-    """Copy the rows below ``folder``, cut by ``order`` into deliveries of about equal size."""
-    spark = rows.sparkSession
-    shares = [number / batches for number in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
-    delivery = sum(((F.col(order) > end).cast("int") for end in ends[:-1]), F.lit(0))
-    PARQUET.write(rows.withColumn("delivery", delivery), f"{folder}/held", partition_by=["delivery"])
 
-    files = FileSystem(spark, folder)
-    moves = [(f"{folder}/held/delivery={number}", f"{folder}/arrived/{number}") for number in range(batches)]
-    deliveries = [partial(files.publish, held, arrived) for held, arrived in moves if files.exists(held)]
-    return Replay(PARQUET.read(spark.readStream, f"{folder}/arrived/*", rows.schema), deliveries)
+def batch_count(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> int:
+    return max(STARTS, math.ceil(FileSystem(spark, path).size(path) / batch_bytes))
 
 
-def replay_logs(inputs: Inputs, folder: str, feeds: Sequence[str] = FEEDS, batches: int = BATCHES) -> list[Replay]:
-    """The raw logs as streams, in no particular order. A log is read in place unless it has too few files."""
+def even_cuts(rows: DataFrame, order: Column, batches: int) -> list[int]:
+    """Values of an integer column that cut the rows into up to ``batches`` ranges of about equal size."""
+    shares = [number / batches for number in range(1, batches)]
+    return sorted(set(rows.agg(F.percentile_approx(order, shares, accuracy=20 * batches)).first()[0] or []))
 
-    def replay(feed: str) -> Replay:
-        log = inputs.log(feed)
-        files_per_batch = len(log.inputFiles()) // batches
-        if not files_per_batch:
-            return replay_in_order(log, "entry_id", f"{folder}/{feed}_log", batches)
-        reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return Replay(PARQUET.read(reader, inputs.log_path(feed), log.schema))
 
-    return concurrently(inputs.spark, [partial(replay, feed) for feed in feeds])
+def between_cuts(order: Column, cuts: Sequence[Column | int]) -> list[Column]:
+    """One condition per range. Together they cover all values, and each cut belongs to the range below it."""
+    above = [F.lit(True), *[order > cut for cut in cuts], F.lit(False)]
+    return [lower & ~upper for lower, upper in pairwise(above)]
 
 
-def backfill(job: StreamJob, checkpoint: str, *replays: Replay) -> None:
-    """Run the job over the replays. It stops after each delivery and resumes from its checkpoint."""
-    for number in range(max(1, *[len(replay.deliveries) for replay in replays])):
-        for replay in replays:
-            if number < len(replay.deliveries):
-                replay.deliveries[number]()
-        job.catch_up(checkpoint)
+def _equal_ranges(rows: DataFrame, order: str) -> list[Column]:
+    low, high = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
+    return between_cuts(F.col(order), [low + (high - low) * number // STARTS for number in range(1, STARTS)])

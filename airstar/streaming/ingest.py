@@ -15,13 +15,14 @@ from airstar.functions.json_text import OBJECT, VALID
 from airstar.operators.joins import rows_not_in, touched_by
 from airstar.plans.landing import imported_log
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import BIGINT, DOUBLE, FEEDS, POLL_KEY, STRING, TIMESTAMP, struct
+from airstar.schemas import BIGINT, DOUBLE, FEED_RESPONSES, FEEDS, LOG_FILES, POLL_KEY, STRING, TIMESTAMP, struct
+from airstar.sources.formats import BATCH_BYTES, stream_reader
 from airstar.sources.inputs import Inputs
-from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, parse_log_files
+from airstar.sources.keyed_logs import ENTRIES, FILE_ORDER, FileRegister, parse_log_files, scan_log_files
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.service import body_verdict
 from airstar.sources.tables import AppendTable
-from airstar.streaming.backfill import backfill, replay_in_order
+from airstar.streaming.backfill import backfill_in_order
 from airstar.streaming.memory import Memory
 from airstar.streaming.runner import StreamJob
 
@@ -92,11 +93,17 @@ class LogFileImport:
         self.log = imported_log(spark, f"{path}/log")
         self.undated = AppendTable(spark, f"{path}/undated", ENTRIES)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.register = FileRegister(spark, f"{path}/files")
 
     def job(self, files: DataFrame) -> StreamJob:
-        """``files`` has one row per file; ``keyed_logs.scan_log_files`` watches a folder for them."""
+        """``files`` has one row per file, as ``schemas.LOG_FILES``."""
         return StreamJob(files, self.write_batch)
 
+    def watch(self, folder: str, feed: str, batch_bytes: int = BATCH_BYTES) -> StreamJob:
+        """The job that imports one feed's files as they appear in a folder."""
+        scanned = scan_log_files(stream_reader(self.spark, batch_bytes), folder, feed)
+        return StreamJob(scanned, lambda files, batch_id: self.write_batch(self.register.identify(files), batch_id))
+
     def write_batch(self, files: DataFrame, batch_id: int) -> None:
         parsed = parse_log_files(files)
         landed = Memory(self.log, ENTRY_IDENTITY, narrow_by="ingest_date", order=FILE_ORDER)
@@ -110,17 +117,15 @@ class LogFileImport:
 
 def stream_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed responses, land each poll whose two halves are good, and read the landed polls back."""
-    folder = run_folder(spark, "stream_land_polls")
-    responses = replay_in_order(Inputs(spark, data_dir).feed_responses(), "response_id", f"{folder}/responses")
+    folder, responses = run_folder(spark, "stream_land_polls"), Inputs(spark, data_dir).path("feed_responses")
     pairing = PollPairing(spark, folder)
-    backfill(pairing.job(responses.stream), f"{folder}/progress", responses)
+    backfill_in_order(pairing.job, spark, responses, FEED_RESPONSES, f"{folder}/progress")
     return pairing.landed.read()
 
 
 def stream_import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log files, land each entry once, and list the landed entries with the file that first had them."""
-    folder = run_folder(spark, "stream_import_log_files")
-    files = replay_in_order(Inputs(spark, data_dir).log_files(), "file_id", f"{folder}/files")
+    folder, files = run_folder(spark, "stream_import_log_files"), Inputs(spark, data_dir).path("log_files")
     importer = LogFileImport(spark, folder)
-    backfill(importer.job(files.stream), f"{folder}/progress", files)
+    backfill_in_order(importer.job, spark, files, LOG_FILES, f"{folder}/progress")
     return importer.log.read().select(*ENTRY_IDENTITY, "file_id", "observed_at")

@@ -14,7 +14,7 @@ from airstar.runtime import run_folder
 from airstar.schemas import BIGINT, DATE, DOUBLE, FEEDS, POLLUTION, STRING, TIMESTAMP, struct
 from airstar.sources.inputs import Inputs
 from airstar.sources.tables import AppendTable, KeyedTable
-from airstar.streaming.backfill import backfill, replay_logs
+from airstar.streaming.backfill import backfill_logs
 from airstar.streaming.memory import Memory
 from airstar.streaming.runner import StreamJob
 
@@ -180,25 +180,22 @@ def _alert_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
 def stream_daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pollution log into a table of air quality per city and day, and read the table back."""
     folder = run_folder(spark, "stream_daily_air_quality")
-    [log] = replay_logs(Inputs(spark, data_dir), folder, [POLLUTION])
     days = DailyAirQuality(spark, folder)
-    backfill(days.job(log.stream), f"{folder}/progress", log)
+    backfill_logs(days.job, Inputs(spark, data_dir), f"{folder}/progress", [POLLUTION])
     return days.read()
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs into a table of each city's newest weather and air quality, and read the table back."""
     folder = run_folder(spark, "stream_latest_conditions")
-    logs = replay_logs(Inputs(spark, data_dir), folder)
     conditions = LatestConditions(spark, folder)
-    backfill(conditions.job(*[log.stream for log in logs]), f"{folder}/progress", *logs)
+    backfill_logs(conditions.job, Inputs(spark, data_dir), f"{folder}/progress")
     return conditions.read()
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pollution log into a table of alerts, and read the table back."""
     folder = run_folder(spark, "stream_aqi_alerts")
-    [log] = replay_logs(Inputs(spark, data_dir), folder, [POLLUTION])
     alerts = Alerts(spark, folder)
-    backfill(alerts.job(log.stream), f"{folder}/progress", log)
+    backfill_logs(alerts.job, Inputs(spark, data_dir), f"{folder}/progress", [POLLUTION])
     return alerts.read()

@@ -6,76 +6,91 @@ facts of a batch are therefore
 
     (new readings x all conditions of their city)  +  (earlier readings x conditions new to their city)
 
-No earlier batch can have written either part, so what the stream has added to the facts is never searched.
+No earlier batch can have written either part, so what the stream has added to the facts is never searched. What it
+remembers is sorted by a bucket of the city, and a batch reads only the buckets of the cities that it concerns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstar.functions.times import epoch_to_timestamp, timestamp_to_epoch
 from airstar.operators.columns import columns_except, empty_frame, union_by_name
-from airstar.operators.joins import broadcast_if_small
+from airstar.operators.joins import broadcast_if_small, touched_by
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import upsert_dimension
 from airstar.plans.entries import Entries, first_sightings, of_cities, rank_sightings
+from airstar.plans.extract import recorded_service
 from airstar.plans.facts import may_repeat, observations_by_hour, pollutant_rows, readings_by_hour, weather_rows
 from airstar.plans.hourly import Lake
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
-from airstar.plans.publish import top_up
+from airstar.plans.publish import Staging, restore, top_up
 from airstar.plans.transform import list_star
 from airstar.runtime import concurrently, materialize, run_folder
 from airstar.schemas import DIMENSIONS, FACTS, FEEDS, LOG_ORDER, LOGS, WEATHER_FACT, Fact
+from airstar.sources.formats import BATCH_BYTES
 from airstar.sources.inputs import Inputs
+from airstar.sources.service import RecordedFeeds
 from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
-from airstar.sources.warehouse import Warehouse
-from airstar.streaming.backfill import backfill, replay_logs
+from airstar.sources.warehouse import CatalogWarehouse, Warehouse
+from airstar.streaming.backfill import backfill_logs, batch_count, between_cuts, even_cuts
 from airstar.streaming.memory import Memory
 from airstar.streaming.runner import StreamJob
 
+CITY_BUCKETS = 1024
+BUCKET = "city_bucket"
 
-def _digest(observations: DataFrame, readings: DataFrame) -> tuple[DataFrame, ...]:
+
+def _digest(observations: DataFrame, readings: DataFrame) -> list[DataFrame]:
     """What there is to remember: observations, readings, sightings, and the cities that the pollution feed knows."""
-    return (
+    parts = [
         observations_by_hour(observations, LOG_ORDER),
         readings_by_hour(readings, LOG_ORDER),
         first_sightings(observations, LOG_ORDER),
         readings.select("city"),
-    )
+    ]
+    return [rows.withColumn(BUCKET, F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS))) for rows in parts]
+
+
+def _only(cities: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the remembered rows of some cities. Their buckets reach the scan, which skips all others."""
+    in_buckets, names = touched_by(cities, BUCKET), broadcast_if_small(cities.select("city"))
+    return lambda rows: of_cities(rows.where(in_buckets), names)
 
 
 def _earlier_rows(memory: Memory, conditions: DataFrame, batch_id: int) -> DataFrame:
-    """The history of the conditions' cities. Those are usually few, so this is one scan and no shuffle."""
+    """The history of the conditions' cities."""
     history = memory.before(batch_id)
-    if batch_id == 0:
-        return history.limit(0)
-    return materialize(of_cities(history, broadcast_if_small(conditions.select("city"))))
+    return (history.limit(0) if batch_id == 0 else materialize(_only(conditions)(history))).drop(BUCKET)
 
 
 class StarRefresh:
     """A star that one stream grows, next to the memories that it needs to do so.
 
-    With ``base``, it continues the stored star of that data folder, and the folder's logs join the first batch.
+    With ``base``, it continues the stored star of that data folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
         def table(name: str, like: DataFrame) -> AppendTable:
-            return AppendTable(spark, f"{path}/memory/{name}", like.schema)
+            return AppendTable(spark, f"{path}/memory/{name}", like.schema, sort_by=[BUCKET])
 
         def distinct(name: str, like: DataFrame, hour: str) -> Memory:
             return Memory(table(name, like), columns_except(like, LOG_ORDER), hour, LOG_ORDER)
 
-        self.spark, self.base = spark, base
+        self.spark = spark
         self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
         weather, pollution = (empty_frame(spark, LOGS[feed]) for feed in FEEDS)
         observations, readings, sightings, polled = _digest(flatten_weather(weather), flatten_pollution(pollution))
         self._observations = distinct("observations", observations, "dt")
         self._readings = distinct("readings", readings, READING_TIME)
-        self._sightings = Memory(table("sightings", sightings), ["city", "weather_id"])
-        self._polled = Memory(table("polled_cities", polled), ["city"])
+        self._sightings = Memory(table("sightings", sightings), ["city", "weather_id"], narrow_by=BUCKET)
+        self._polled = Memory(table("polled_cities", polled), ["city"], narrow_by=BUCKET)
+        self._memories = (self._observations, self._readings, self._sightings, self._polled)
 
     def job(self, weather_log: DataFrame, pollution_log: DataFrame) -> StreamJob:
         flat = dict(zip(FEEDS, (flatten_weather(weather_log), flatten_pollution(pollution_log)), strict=True))
@@ -101,9 +116,9 @@ class StarRefresh:
                 partial(_earlier_rows, self._observations, conditions.where("is_newly_polled"), batch_id),
             ],
         )
-        new_readings = self._readings.brought_by(batch_id)
+        new_readings = self._readings.brought_by(batch_id).drop(BUCKET)
         entries = Entries(
-            observations=self._observations.brought_by(batch_id).union(released_observations),
+            observations=self._observations.brought_by(batch_id).drop(BUCKET).union(released_observations),
             readings=new_readings.union(earlier_readings),
             sightings=conditions,
         )
@@ -111,19 +126,15 @@ class StarRefresh:
         self._append_facts(entries, [(new_readings, conditions), (earlier_readings, new_conditions)], batch_id)
 
     def _remember(self, observations: DataFrame, readings: DataFrame, batch_id: int) -> None:
-        if batch_id == 0 and self.base:
-            weather_log, pollution_log = self.base.logs()
-            observations = union_by_name([observations, flatten_weather(weather_log)])
-            readings = union_by_name([readings, flatten_pollution(pollution_log)])
-        memories = (self._observations, self._readings, self._sightings, self._polled)
-        additions = zip(memories, _digest(observations, readings), strict=True)
+        additions = zip(self._memories, _digest(observations, readings), strict=True)
         concurrently(self.spark, [partial(memory.add, rows, batch_id) for memory, rows in additions])
 
     def _conditions(self, batch_id: int) -> DataFrame:
-        """The sightings of the cities in both feeds. All of a city's are new when the pollution feed first has it."""
-        is_new = F.col(COMMIT) == batch_id
-        polled = self._polled.table.history().select("city", is_new.alias("is_newly_polled"))
-        sightings = rank_sightings(self._sightings.table.history().join(polled, "city"), LOG_ORDER)
+        """The sightings of the batch's cities that both feeds know. A newly polled city's are all new."""
+        news = union_by_name(memory.brought_by(batch_id).select("city", BUCKET) for memory in self._memories)
+        of_batch, is_new = _only(materialize(news.distinct())), F.col(COMMIT) == batch_id
+        polled = of_batch(self._polled.table.history()).select("city", is_new.alias("is_newly_polled"))
+        sightings = rank_sightings(of_batch(self._sightings.table.history()).join(polled, "city"), LOG_ORDER)
         return materialize(sightings.withColumn("is_new", is_new | F.col("is_newly_polled")))
 
     def _append_facts(self, entries: Entries, pairings: list[tuple[DataFrame, DataFrame]], batch_id: int) -> None:
@@ -152,23 +163,47 @@ class IncrementalLake(Lake):
     Its star is separate from that of a plain ``Lake`` in the same folder, and its keys may differ.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
+    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None, batch_bytes: int = BATCH_BYTES):
         super().__init__(spark, path, base)
-        self._refresh = StarRefresh(spark, f"{path}/incremental", self.base)
+        self._refresh, self.batch_bytes = StarRefresh(spark, f"{path}/incremental", self.base), batch_bytes
         self.store = self._refresh.store
 
     def transform(self) -> None:
-        logs = [self.logs.stream(feed) for feed in FEEDS]
+        logs = [self.logs.stream(feed, self.batch_bytes).select(*LOGS[feed].names) for feed in FEEDS]
         self._refresh.job(*logs).catch_up(f"{self.path}/incremental/progress")
 
     def load(self, warehouse: Warehouse) -> Star:
-        return top_up(self.spark, self.store.read(), f"{self.path}/staging", warehouse)
+        with Staging(self.spark, f"{self.path}/staging") as staging:
+            return top_up(self.store.read(), staging, warehouse)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both raw logs into a new star, stopping and resuming between batches, and list its rows."""
     folder = run_folder(spark, "incremental_refresh")
-    logs = replay_logs(Inputs(spark, data_dir), folder)
     refresh = StarRefresh(spark, folder)
-    backfill(refresh.job(*[log.stream for log in logs]), f"{folder}/progress", *logs)
+    backfill_logs(refresh.job, Inputs(spark, data_dir), f"{folder}/progress")
     return list_star(refresh.store.read())
+
+
+def incremental_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on the logs, then extract, fold in and load the recorded polls batch by batch; list the warehouse."""
+    inputs, folder = Inputs(spark, data_dir), run_folder(spark, "incremental_hourly_run")
+    stored, warehouse = inputs.stored_star(), CatalogWarehouse.new_in(spark, folder)
+    restore(spark, stored, warehouse)
+    lake = IncrementalLake(spark, folder, inputs)
+    first_new_keys = concurrently(spark, [partial(lake.store[table].next_value, table.key) for table in stored])
+    lake.transform()
+    star = lake.load(warehouse)
+
+    geocoder, feeds = recorded_service(inputs)
+    run, batches = timestamp_to_epoch("run_at"), batch_count(spark, inputs.path("feed_responses"))
+    last_runs = [epoch_to_timestamp(F.lit(cut)) for cut in even_cuts(feeds.responses, run, batches)]
+    for is_due in between_cuts(F.col("run_at"), last_runs):
+        due = RecordedFeeds(feeds.responses.where(is_due))
+        star = IncrementalLake(spark, folder).run(inputs.city_list(), geocoder, due, warehouse)
+
+    marked = {
+        table: star[table].withColumn("stored_sk", F.when(F.col(table.key) < first_new, F.col(table.key)))
+        for table, first_new in zip(stored, first_new_keys, strict=True)
+    }
+    return list_star(marked, "stored_sk")

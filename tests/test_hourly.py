@@ -13,7 +13,7 @@ from airstar.plans.transform import list_star
 from airstar.schemas import POLLUTANTS_FACT, STAR_TABLES, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.warehouse import CatalogWarehouse
-from airstar.streaming.refresh import IncrementalLake
+from airstar.streaming.refresh import incremental_hourly_run
 from tests.compare import assert_same_rows, run_spec
 from tests.fake_service import ACCESS_KEY, fake_service
 from tests.rows import HOUR, START, observation, reading
@@ -44,12 +44,13 @@ def test_a_lake_keeps_the_base_that_it_was_started_from(spark, odd_dir, empty_di
         Lake(spark, str(tmp_path), Inputs(spark, empty_dir))
 
 
-def test_an_incremental_run_continues_a_stored_star_like_a_full_one(spark, odd_dir, tmp_path):
-    inputs, warehouse = Inputs(spark, odd_dir), CatalogWarehouse.new_in(spark, str(tmp_path))
-    star = IncrementalLake(spark, str(tmp_path), inputs).run(inputs.city_list(), *recorded_service(inputs), warehouse)
-    found, expected = list_star(star).toArrow(), run_spec(odd_dir, "hourly_run")
-    assert_same_rows(found.drop_columns("sk"), expected.drop_columns("sk"))
-    assert_same_rows(found.select(["table_name", "sk"]), expected.select(["table_name", "sk"]))
+@pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
+def test_incremental_runs_continue_a_stored_star_like_a_full_one(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found, expected = incremental_hourly_run(spark, data_dir), run_spec(data_dir, "hourly_run")
+    assert_same_rows(found.drop("sk", "stored_sk"), expected.drop_columns("sk"))
+    assert_same_rows(found.select("table_name", "sk"), expected.select(["table_name", "sk"]))
+    assert_same_rows(found.where("stored_sk = sk").drop("stored_sk"), run_spec(data_dir, "publish_star"))
 
 
 def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
@@ -66,6 +67,14 @@ def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     for expected in ([1, 1, 1, 1, 1], [2, 2, 1, 2, 4]):
         cli.main(command, spark)
         assert [spark.table(f"{database}.{table.name}").count() for table in STAR_TABLES] == expected
+    assert not list(tmp_path.glob("lake/staging/*/*"))
+
+    cli.main(["compact", f"{tmp_path}/lake", f"{tmp_path}/merged", "--incremental"], spark)
+    successor = Lake(spark, f"{tmp_path}/next", Inputs(spark, f"{tmp_path}/merged"))
+    successor.transform()
+    for table, rows in successor.store.read().items():
+        assert_same_rows(rows, spark.table(f"{database}.{table.name}"))
+        assert len(rows.inputFiles()) == 1
 
 
 def test_a_run_in_which_no_city_answers_fails(spark, tmp_path, monkeypatch):

@@ -6,14 +6,22 @@ from pathlib import Path
 import pytest
 
 from airstar.plans.deliveries import DeliveredStars, reload_from_files
-from airstar.plans.publish import StagingError, load_star, publish, stage_star, top_up
-from airstar.schemas import LOCATION_DIM, POLLUTANTS_FACT, STAGED_FILES, STAR_TABLES, WEATHER_DIM, WEATHER_FACT
+from airstar.plans.publish import Staging, StagingError, compare, load_star, publish, restore, settle, top_up
+from airstar.schemas import (
+    DATE_DIM,
+    LOCATION_DIM,
+    POLLUTANTS_FACT,
+    STAGED_FILES,
+    STAR_TABLES,
+    WEATHER_DIM,
+    WEATHER_FACT,
+)
 from airstar.sources.formats import CSV
 from airstar.sources.inputs import Inputs
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.tables import SnapshotTable
 from airstar.sources.warehouse import CatalogWarehouse, JdbcWarehouse
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, files_in, rows_of
 from tests.rows import frame
 
 
@@ -32,6 +40,11 @@ def warehouse(spark, tmp_path):
     return CatalogWarehouse.new_in(spark, str(tmp_path))
 
 
+@pytest.fixture
+def staging(spark, tmp_path):
+    return Staging(spark, f"{tmp_path}/staging")
+
+
 @pytest.fixture
 def url(spark, tmp_path):
     """An empty Derby database. Derby ships with Spark and runs inside its process, without a server."""
@@ -44,15 +57,28 @@ def assert_holds(warehouse, star):
         assert rows_of(warehouse.read(table.name)) == rows_of(rows)
 
 
-def test_publishing_replaces_older_rows_and_can_be_repeated(spark, star, earlier_star, warehouse, tmp_path):
+def staged_keys(staging, table):
+    copy = SnapshotTable(staging.spark, f"{staging.path}/{table.name}", table.schema, CSV)
+    return rows_of(copy.read().select(table.key))
+
+
+def test_publishing_replaces_older_rows_and_staged_copies_do_not_pile_up(spark, star, earlier_star, warehouse, staging):
+    with pytest.raises(InterruptedError), staging:
+        staging.stage(star)
+        raise InterruptedError
+    left_by_a_failed_run = files_in(staging.path)
     for published in (star, earlier_star, earlier_star):
-        publish(spark, published, f"{tmp_path}/staging", warehouse)
+        with Staging(spark, staging.path) as later_run:
+            publish(published, later_run, warehouse)
         assert_holds(warehouse, published)
+    assert left_by_a_failed_run and files_in(staging.path) == left_by_a_failed_run
 
 
-def test_nothing_changes_unless_all_staged_tables_and_targets_are_sound(spark, star, earlier_star, warehouse, tmp_path):
-    publish(spark, earlier_star, f"{tmp_path}/staging", warehouse)
-    staged = stage_star(spark, star, f"{tmp_path}/staging")
+def test_nothing_changes_unless_all_staged_tables_and_targets_are_sound(
+    spark, star, earlier_star, warehouse, staging, tmp_path
+):
+    publish(earlier_star, staging, warehouse)
+    staged = staging.stage(star)
     [staged_file] = staged[POLLUTANTS_FACT].inputFiles()
     text = Path(staged_file.removeprefix("file://")).read_text()
     damage = {"be read": text.replace(",0.1\n", ",n/a\n", 1), "differs": text.replace(",0.1\n", ",0.2\n", 1)}
@@ -62,29 +88,53 @@ def test_nothing_changes_unless_all_staged_tables_and_targets_are_sound(spark, s
         with pytest.raises(StagingError, match=complaint):
             load_star(spark, star, broken, warehouse)
     with pytest.raises(ValueError, match="15 columns"):
-        publish(spark, {**star, WEATHER_FACT: star[WEATHER_FACT].drop("visibility")}, f"{tmp_path}/staging", warehouse)
+        publish({**star, WEATHER_FACT: star[WEATHER_FACT].drop("visibility")}, staging, warehouse)
     assert_holds(warehouse, earlier_star)
 
 
-def test_topping_up_moves_only_new_rows_and_reloads_a_table_with_holes(spark, star, earlier_star, warehouse, tmp_path):
-    def staged_rows(table):
-        return SnapshotTable(spark, f"{tmp_path}/staging/{table.name}", table.schema, CSV).read().count()
-
+def test_topping_up_moves_only_the_rows_that_are_new_or_left_a_hole(star, earlier_star, warehouse, staging):
     holed = {**earlier_star, WEATHER_FACT: earlier_star[WEATHER_FACT].where("weather_fact_sk != 2")}
-    top_up(spark, holed, f"{tmp_path}/staging", warehouse)
-    top_up(spark, star, f"{tmp_path}/staging", warehouse)
+    top_up(holed, staging, warehouse)
+    top_up(star, staging, warehouse)
+    assert_holds(warehouse, star)
+    for table, rows in star.items():
+        assert staged_keys(staging, table) == rows_of(rows.subtract(holed[table]).select(table.key))
+
+
+def test_settling_a_damaged_warehouse_survives_a_stop_and_then_changes_nothing(
+    spark, odd_dir, star, warehouse, staging, tmp_path, monkeypatch
+):
+    def run():
+        settle({table: compare(table, rows, warehouse) for table, rows in star.items()}, staging, warehouse)
+
+    def load_only_dimensions(table, rows, truncate):
+        if table.endswith("fact"):
+            raise InterruptedError
+        CatalogWarehouse.load(warehouse, table, rows, truncate=truncate)
+
+    restore(spark, {table: Inputs(spark, odd_dir).warehouse_rows(table) for table in star}, warehouse)
+    earlier_hours = files_in(tmp_path / "warehouse" / DATE_DIM.name)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "load", load_only_dimensions)
+        run()
+    run()
     assert_holds(warehouse, star)
-    assert staged_rows(POLLUTANTS_FACT) == star[POLLUTANTS_FACT].count() - 3
-    assert staged_rows(WEATHER_FACT) == star[WEATHER_FACT].count()
+    settled = files_in(tmp_path / "warehouse")
+    assert earlier_hours.items() < settled.items()
+    run()
+    assert files_in(tmp_path / "warehouse") == settled and not any(staged_keys(staging, table) for table in star)
 
 
-def test_the_star_survives_a_jdbc_warehouse(spark, star, earlier_star, url, tmp_path):
+def test_the_star_survives_a_jdbc_warehouse(spark, star, earlier_star, url, staging, monkeypatch):
     for table, rows in star.items():
         rows.limit(1).write.jdbc(url, table.name)
-    warehouse = JdbcWarehouse(spark, url)
-    publish(spark, earlier_star, f"{tmp_path}/staging", warehouse)
-    top_up(spark, star, f"{tmp_path}/staging", warehouse)
+    warehouse = JdbcWarehouse(spark, url, connections=3)
+    publish(earlier_star, staging, warehouse)
+    top_up(star, staging, warehouse)
     assert_holds(warehouse, star)
+    assert warehouse.read(WEATHER_FACT.name).rdd.getNumPartitions() == 3
+    monkeypatch.delattr(JdbcWarehouse, "read")
+    assert warehouse.extent(WEATHER_FACT.name) == (1500, 2998)
 
 
 def test_jdbc_loads_by_position_and_keeps_the_definition(spark, url):

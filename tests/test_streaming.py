@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from dataclasses import replace
+from functools import partial
 from itertools import count
 from threading import Event
 
@@ -10,17 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airstar.jobs import JOBS
 from airstar.plans.transform import list_star
 from airstar.schemas import FEED_RESPONSES, FEEDS, LOGS, POLLUTION, WEATHER
 from airstar.sources.inputs import Inputs
-from airstar.sources.keyed_logs import scan_log_files
-from airstar.streaming.backfill import backfill, replay_logs
+from airstar.streaming import refresh as refresh_module
+from airstar.streaming.backfill import backfill_in_order, backfill_logs
 from airstar.streaming.ingest import LogFileImport, PollPairing
 from airstar.streaming.monitors import Alerts, DailyAirQuality, LatestConditions
 from airstar.streaming.refresh import StarRefresh, incremental_refresh
 from airstar.streaming.runner import StreamJob, repeat
-from tests.compare import assert_same_rows, rows_of, run_spec
-from tests.rows import HOUR, START, arrow_table, at, entry, observation, reading
+from tests.compare import assert_same_rows, final_plan, rows_of, run_spec
+from tests.rows import HOUR, START, arrow_table, at, entry, observation, reading, settings
 
 
 class Inbox:
@@ -111,7 +114,7 @@ def test_a_watched_folder_lands_each_entry_once(spark, tmp_path):
 
     (tmp_path / "in").mkdir()
     importer = LogFileImport(spark, str(tmp_path))
-    job = importer.job(scan_log_files(spark.readStream, f"{tmp_path}/in", WEATHER))
+    job = importer.watch(f"{tmp_path}/in", WEATHER)
     drop("b.json", log(("2025-03-09T02:00:00", 1)), START)
     drop("a.json", log(("2025-03-09T02:00:00", 2)), START + 1)
     job.catch_up(f"{tmp_path}/progress")
@@ -155,16 +158,82 @@ def test_the_streamed_star_equals_the_built_one_but_for_its_keys(spark, request,
     assert_same_rows(streamed.select(["table_name", "sk"]), built.select(["table_name", "sk"]))
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_backfill_brings_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
-    log, batches = Inputs(spark, odd_dir).log(WEATHER), []
-    log.repartition(files).write.parquet(f"{tmp_path}/weather_log.parquet")
-    [replay] = replay_logs(Inputs(spark, tmp_path), f"{tmp_path}/copy", [WEATHER])
-    job = StreamJob(replay.stream.select("entry_id"), lambda rows, _: batches.append(rows_of(rows)))
-    backfill(job, f"{tmp_path}/progress", replay)
-    assert len(batches) == 3
-    assert_same_rows(sum(batches, []), log.select("entry_id"))
-    assert (tmp_path / "copy").exists() == (files == 1)
+def test_a_new_condition_in_one_city_reads_only_that_city_s_bucket_of_history(spark, tmp_path, monkeypatch):
+    weather, pollution = (Inbox(spark, tmp_path / feed, LOGS[feed]) for feed in FEEDS)
+    refresh = StarRefresh(spark, str(tmp_path))
+    job = refresh.job(weather.stream, pollution.stream)
+    weather.deliver(*[entry(n, f"city {n}", observation()) for n in range(20)])
+    pollution.deliver(*[entry(n, f"city {n}", reading()) for n in range(20)])
+    job.catch_up(f"{tmp_path}/progress")
+
+    scans, of_cities = [], refresh_module.of_cities
+    monkeypatch.setattr(refresh_module, "of_cities", lambda rows, cities: scans.append(rows) or of_cities(rows, cities))
+    weather.deliver(entry(20, "city 7", observation(condition=2)))
+    job.catch_up(f"{tmp_path}/progress")
+    assert [rows.count() for rows in refresh.store.read().values()] == [1, 2, 20, 21, 21]
+    assert sorted(rows.count() for rows in scans) == [0, 1, 1, 2]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans = [final_plan(rows) for rows in scans if not rows.isEmpty()]
+    assert all(re.search(r"PushedFilters: \[[^\]]*EqualTo\(city_bucket", plan) for plan in plans)
+
+
+def logs_in_files(spark, data_dir, folder, files):
+    for feed in FEEDS:
+        Inputs(spark, data_dir).log(feed).repartition(files).write.parquet(f"{folder}/{feed}_log.parquet")
+    return Inputs(spark, folder)
+
+
+@pytest.fixture
+def starts(monkeypatch):
+    """The checkpoint of every start of a stream."""
+    started, catch_up = [], StreamJob.catch_up
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job, path: started.append(path) or catch_up(job, path))
+    return started
+
+
+@pytest.mark.parametrize(("files", "batch_bytes", "expected_batches"), [(1, 1, 3), (12, 10**9, 3), (4, 1, 12)])
+def test_a_backfill_reads_in_place_in_bounded_batches(spark, odd_dir, tmp_path, files, batch_bytes, expected_batches):
+    inputs, batches = logs_in_files(spark, odd_dir, tmp_path / "data", files), []
+
+    def job(log):
+        return StreamJob(log.select("entry_id"), lambda rows, _: batches.append(rows_of(rows)))
+
+    for _ in range(2):
+        backfill_logs(job, inputs, f"{tmp_path}/progress", [WEATHER], batch_bytes)
+    assert len(batches) == expected_batches and all(batches)
+    assert_same_rows(sum(batches, []), inputs.log(WEATHER).select("entry_id"))
+    assert not list(tmp_path.glob("progress/**/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "name", ["incremental_refresh", "stream_daily_air_quality", "stream_latest_conditions", "stream_aqi_alerts"]
+)
+def test_streams_of_many_files_stop_and_resume_and_end_with_the_same_rows(spark, odd_dir, tmp_path, starts, name):
+    found = JOBS[name](spark, logs_in_files(spark, odd_dir, tmp_path, 12).data_dir).drop("sk")
+    expected = run_spec(odd_dir, "build_star" if name == "incremental_refresh" else name)
+    assert_same_rows(found, expected.select(found.columns))
+    assert starts == starts[:1] * 3
+
+
+def test_an_ordered_backfill_keeps_its_order_across_files_and_resumes_after_a_failure(spark, tmp_path):
+    table, batches = spark.range(900), {}
+    table.repartition(5).write.parquet(f"{tmp_path}/table")
+
+    def write_batch(rows, batch_id):
+        is_first_attempt = batch_id not in batches
+        batches[batch_id] = rows_of(rows)
+        if is_first_attempt and batch_id == 2:
+            raise InterruptedError
+
+    def run():
+        job = partial(StreamJob, write_batch=write_batch)
+        backfill_in_order(job, spark, f"{tmp_path}/table", table.schema, f"{tmp_path}/progress", batch_bytes=1200)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert list(batches) == list(range(len(batches))) and len(batches) > 3
+    assert sum(batches.values(), []) == rows_of(table) and max(map(len, batches.values())) < 1.2 * 900 / len(batches)
 
 
 def test_an_action_repeats_until_stopped(spark, tmp_path):
