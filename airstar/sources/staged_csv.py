@@ -29,7 +29,7 @@ def records_by_position(files: DataFrame, schema: StructType) -> DataFrame:
     is_aligned = F.array_size("fields").eqNullSafe(len(schema))
     fitting = [f"(`{name}` IS NOT NULL OR get(fields, {at}) = '')" for at, name in enumerate(schema.names)]
     flags = {"is_aligned": is_aligned, "is_valid": is_aligned & F.expr(" AND ".join(fitting))}
-    return typed.withColumns(flags).drop("fields")
+    return typed.withColumns(flags).drop("line", "fields")
 
 
 def records_by_name(files: DataFrame, schema: StructType) -> DataFrame:
@@ -37,16 +37,28 @@ def records_by_name(files: DataFrame, schema: StructType) -> DataFrame:
 
     Columns that a file lacks and unfit fields are null. Records with more or fewer fields than the header are dropped.
     """
-    header = split_fields(F.get(F.split("file_text", r"\r?\n", 2), 0))
+    records = lines_by_name(files, schema, header_names()).where("is_aligned")
+    return records.select(*columns_except(files, ["file_text"]), *schema.names)
+
+
+def header_names() -> Column:
+    return split_fields(F.get(F.split("file_text", r"\r?\n", 2), 0))
+
+
+def lines_by_name(files: DataFrame, schema: StructType, header: Column) -> DataFrame:
+    """Every record with the columns of ``schema``, found by the names that ``header`` gives to its file's fields.
+
+    Also gives ``line_no``, the unchanged ``line``, and ``is_aligned``: whether it has as many fields as the header.
+    """
     positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
     described = (
         files.withColumn("header", header)
         .withColumns({"positions": positions, "width": F.array_size("header")})
         .drop("header")
     )
-    records = _records(described).where(F.array_size("fields") == F.col("width"))
-    typed = _with_typed_fields(records, schema, lambda column_no: F.get("positions", column_no))
-    return typed.select(*columns_except(files, ["file_text"]), *schema.names)
+    typed = _with_typed_fields(_records(described), schema, lambda column_no: F.get("positions", column_no))
+    is_aligned = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    return typed.withColumn("is_aligned", is_aligned).drop("positions", "width", "fields")
 
 
 def _with_typed_fields(records: DataFrame, schema: StructType, position: Callable[[Column], Column]) -> DataFrame:
@@ -70,4 +82,4 @@ def _records(files: DataFrame) -> DataFrame:
     block = F.expr(f"line_no DIV {_BLOCK_LINES}")
     records = lines.where("line_no > 0 AND line != ''").repartition("file_id", block)
     # Coming out of a generator, the fields are split once; a plain column would be copied into every later filter.
-    return records.select(*passed_on, "line_no", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+    return records.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
