@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from airstar.analytics import air_quality, airsheds, models, star_reports, time_series, weather_links
-from airstar.maintenance import compaction, key_repair
+from airstar.maintenance import compaction, key_repair, members, run_repair
 from airstar.plans import (
     deliveries,
     dimensions,
     extract,
     facts,
+    flat_files,
     hourly,
     landing,
     lookups,
@@ -20,6 +21,7 @@ from airstar.plans import (
     publish,
     schema_drift,
     transform,
+    widening,
 )
 from airstar.quality import coverage, feeds, service_health, star_audit
 from airstar.streaming import ingest, monitors, refresh
@@ -29,11 +31,14 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS_BY_TOPIC: dict[str, list[Job]] = {
     "Whole runs": [
         hourly.hourly_run,
+        refresh.incremental_hourly_run,
         extract.extract_polls,
         transform.build_star,
         transform.refresh_star,
+        widening.widen_star,
         transform.transform_log_files,
         publish.publish_star,
+        publish.top_up_warehouse,
     ],
     "Polling and landing": [
         extract.geocode_locations,
@@ -72,6 +77,8 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         deliveries.union_stored_csv,
         deliveries.consolidate_staged_readings,
         publish.export_weather_csv,
+        flat_files.migrate_flat_files,
+        flat_files.refresh_csv_star,
     ],
     "Streams": [
         refresh.incremental_refresh,
@@ -122,6 +129,8 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         compaction.compact_raw_log,
         compaction.compact_stored_facts,
         key_repair.repair_shifted_keys,
+        run_repair.repair_renumbered_runs,
+        members.merge_repeated_members,
     ],
 }
 
