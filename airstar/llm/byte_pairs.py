@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import compress, count, islice
 from pathlib import Path
 
 import duckdb
@@ -147,8 +147,8 @@ class Codec:
     def _encode_words(self, words: list[bytes], lengths: np.ndarray) -> pa.ListArray:
         """A word that is a token as a whole needs no merging."""
         direct = np.fromiter(map(self._ranks.__contains__, words), bool) | (lengths > MAX_QUERY_WORD_BYTES)
-        by_query = self._contract([words[number] for number in np.flatnonzero(~direct).tolist()], lengths[~direct])
-        others = pa.array([merge_by_heap(words[number], self._ranks) for number in np.flatnonzero(direct)], by_query.type)
+        by_query = self._contract(list(compress(words, ~direct)), lengths[~direct])
+        others = pa.array([merge_by_heap(word, self._ranks) for word in compress(words, direct)], by_query.type)
         return pa.concat_arrays([by_query, others]).take(np.argsort(np.argsort(direct, kind="stable")))
 
     def _contract(self, words: list[bytes], lengths: np.ndarray) -> pa.ListArray:

@@ -41,7 +41,10 @@ def text_content(text: Column | str) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, costs: TokenCosts = TokenCosts(), stretch_turns: int = STRETCH_TURNS, piece_chars: int = PIECE_CHARS
+    turns: DataFrame,
+    costs: TokenCosts = TokenCosts(),
+    stretch_turns: int = STRETCH_TURNS,
+    piece_chars: int = PIECE_CHARS,
 ) -> DataFrame:
     """From ``(conv_id, turn, role, content)`` to pieces whose texts, in order of ``(stretch, piece)``, are the chat.
 
@@ -136,7 +139,7 @@ def _map_rows(rows: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]],
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        portions = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         results, size = [], 0
         for result in step(row for portion in portions for row in portion.to_pylist()):
             results.append(result)

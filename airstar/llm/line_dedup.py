@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -41,7 +40,10 @@ _CLEANED = "text string, n_lines bigint, n_dropped bigint"
 
 @dataclass(frozen=True)
 class LineRule:
-    """Keys of ``min_length`` code points or more are repeated once ``min_documents`` documents hold them."""
+    """Keys of ``min_length`` code points or more are repeated once ``min_documents`` documents hold them.
+
+    Their filters are split into ``shards``. Tables with a row per shard are the only ones broadcast unmeasured.
+    """
 
     min_length: int = 20
     min_documents: int = 3
@@ -114,7 +116,7 @@ class LineIndex:
         return references.select("key", "doc_id", F.lit(False).alias("held")).distinct()
 
     def _update(self, references: DataFrame) -> None:
-        version, pending = self._versions(), f"{self.path}/_pending-{uuid.uuid4().hex}"
+        version, pending = self._versions(), self._files.draft(self.path)
 
         def write(table: str, rows: DataFrame) -> DataFrame:
             rows.withColumn("version", F.lit(version)).write.parquet(f"{pending}/{table}")
@@ -153,8 +155,8 @@ class LineIndex:
             return updated
         staying = self.repeated_keys().join(crossings, "key", "left_anti").select("key")
         members = self._sharded(staying.union(crossings.where("repeated").select("key")))
-        rebuilt = members.join(F.broadcast(overflowed), "shard").groupBy("shard").applyInArrow(_new_filter, updated.schema)
-        return updated.where(F.isnotnull("slots")).union(rebuilt)
+        by_shard = members.join(F.broadcast(overflowed), "shard").groupBy("shard")
+        return updated.where(F.isnotnull("slots")).union(by_shard.applyInArrow(_new_filter, updated.schema))
 
     def _probe(self, keys: DataFrame, max_filter_bytes: int) -> DataFrame:
         """The rows whose key may be repeated. Small filters travel to the keys, and otherwise the keys to them."""

@@ -65,7 +65,7 @@ class PhraseIndex:
         return entries.selectExpr("segment", "ordinal", "doc.doc_ids AS doc_id", "doc.doc_words AS n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
-        """All occurrences of stored ``phrases (phrase_id, phrase)``: ``(segment, ordinal, doc_id, phrase_id, start, end)``.
+        """From stored ``(phrase_id, phrase)`` to all occurrences ``(segment, ordinal, doc_id, phrase_id, start, end)``.
 
         The terms must come in order, with at most ``slop`` other words between the first and the last. Each start is
         reported once, with its nearest end; both count the document's words, and the end is excluded. A phrase

@@ -38,7 +38,7 @@ _SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on a SQL ``measure``: good within ``good``, bad outside ``tolerated``. Between them or on null it abstains."""
+    """Votes on a SQL ``measure``: good within ``good``, bad outside ``tolerated``. Otherwise it abstains."""
 
     name: str
     measure: str

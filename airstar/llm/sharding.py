@@ -70,7 +70,7 @@ def place_documents(
     manifest = materialize_as_table(_manifest(docs, dimensions))
     axes = [name for name in manifest.columns if name.startswith("axis_")]
     ranges = [F.struct(F.min(axis), F.max(axis)).alias(axis) for axis in axes]
-    totals = manifest.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(1)).alias("size"), *ranges).first()
+    totals = manifest.agg(F.count("*").alias("rows"), F.expr("coalesce(sum(size), 1) AS size"), *ranges).first()
     shards = shards or math.ceil(totals.size / target_bytes)
     shard_bytes = totals.size / shards
 

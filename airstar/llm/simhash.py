@@ -27,6 +27,8 @@ from airstar.runtime import materialize_as_table
 BITS = 64
 SHINGLE_SEED = 42
 
+# A bucket holds the fingerprints that have one value under one mask.
+_BUCKET = ("mask", "value")
 _LANES = 64
 _WORDS_PER_STEP = 16_384
 _PLANES_BETWEEN_CHECKS = 8
@@ -101,21 +103,21 @@ def _spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> Da
     masks = np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
     placed, settled = _bucketed(fingerprints.withColumn("masks", F.lit(masks).cast("array<bigint>"))), []
     while not (crowded := _crowded_buckets(placed, max_bucket)).isEmpty():
-        marked = look_up(placed, crowded, ["mask", "bucket"], by="fingerprint", how="left")
+        marked = look_up(placed, crowded, _BUCKET, by="fingerprint", how="left")
         settled.append(marked.where(F.isnull("varying")).drop("varying"))
         finer = marked.where(F.isnotnull("varying")).withColumn("masks", F.expr(_finer_masks(radius + 1)))
         placed = materialize_as_table(_bucketed(finer).distinct())
-    in_order = reduce(DataFrame.union, settled, placed).repartition("mask", "bucket").sortWithinPartitions("mask", "bucket")
+    in_order = reduce(DataFrame.union, settled, placed).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
     return in_order.mapInArrow(partial(_link_buckets, radius=radius), "a bigint, b bigint")
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.select("fingerprint", F.explode("masks").alias("mask")).withColumn("bucket", F.expr("fingerprint & mask"))
+    return rows.selectExpr("fingerprint", "explode(masks) AS mask").withColumn("value", F.expr("fingerprint & mask"))
 
 
 def _crowded_buckets(placed: DataFrame, max_bucket: int) -> DataFrame:
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    buckets = placed.groupBy("mask", "bucket").agg(F.count("*").alias("members"), varying.alias("varying"))
+    buckets = placed.groupBy(*_BUCKET).agg(F.count("*").alias("members"), varying.alias("varying"))
     return materialize_as_table(buckets.where(F.col("members") > max_bucket).drop("members"))
 
 
@@ -143,7 +145,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
     """Regroup sorted batches so that no bucket is cut: the fingerprints, and for each the end of its bucket."""
     waiting = np.empty((0, 3), np.int64)
     for batch in batches:
-        arrived = np.column_stack([batch[name].to_numpy() for name in ("fingerprint", "mask", "bucket")])
+        arrived = np.column_stack([batch[name].to_numpy() for name in ("fingerprint", *_BUCKET)])
         rows = np.concatenate([waiting, arrived])
         ends = np.flatnonzero((rows[1:, 1:] != rows[:-1, 1:]).any(axis=1)) + 1
         complete, waiting = np.split(rows, [ends.max(initial=0)])
