@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that three documents share only in the highest id. All rows stay, with a true ``n_chars``."""
+    """Leave each long line that three documents share only in the highest id. All rows stay; ``n_chars`` follows."""
     cleaned = line_dedup.without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
