@@ -9,13 +9,14 @@ partitioned by node range, so where linked nodes have close numbers, two or thre
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstar.runtime import materialize_as_table, shipped
+from airstar.runtime import materialize_as_table, scratch_folder, shipped
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,20 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is labelled by one of its nodes. Nodes that have no edge to another node are left out.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    edges, passes = _distinct_edges(edges), []
-    while not edges.isEmpty():
-        merges = materialize_as_table(_merge_within_partitions(edges, seed=len(passes)))
-        edges = _distinct_edges(_follow(_follow(edges, "a", merges), "b", merges))
-        passes.append(merges)
-    # Going backwards, the tables grow, so all of this costs about as much as its last join.
-    for merges in reversed(passes):
-        labels = _follow(merges, "component", labels)
-    return labels
+    with scratch_folder(edges.sparkSession) as scratch:
+        stored = partial(materialize_as_table, folder=scratch)
+        edges, passes = stored(_distinct_edges(edges)), []
+        while not edges.isEmpty():
+            merges = stored(_merge_within_partitions(edges, seed=len(passes)))
+            edges = stored(_distinct_edges(_follow(_follow(edges, "a", merges), "b", merges)))
+            passes.append(merges)
+        # Going backwards, the tables grow, so all of this costs about as much as its last join.
+        for merges in reversed(passes):
+            labels = _follow(merges, "component", labels)
+        return materialize_as_table(labels)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_as_table(ordered.distinct().repartitionByRange("a", "b"))
+    return ordered.distinct().repartitionByRange("a", "b")
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

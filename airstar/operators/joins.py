@@ -12,7 +12,8 @@ from airstar.operators.columns import columns_except, union_by_name
 from airstar.operators.dedup import last_by_key
 from airstar.runtime import materialize, shuffle_partitions
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A hash table of narrow rows takes about five times their measured size.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_GROUP_ROWS = 1_000_000
 MAX_LISTED_VALUES = 2_000
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airstar.sources.filesystem import FileSystem
+
 K = TypeVar("K")
 T = TypeVar("T")
 
@@ -62,6 +65,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/airstar/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder for data that is needed only within the ``with`` block, and deleted after it."""
+    parent = f"{shared_folder(spark).rstrip('/')}/airstar"
+    files = FileSystem(spark, parent)
+    path = files.draft(parent)
+    try:
+        yield path
+    finally:
+        files.discard(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -70,13 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but the planner learns the true size. Use this in loops that join a result with itself.
 
     A checkpoint keeps the size that was estimated for it. Joins multiply estimates, and within twenty passes the
-    numbers have so many digits that planning never ends.
+    numbers have so many digits that planning never ends. The table goes below ``folder``, if one is given.
     """
-    path = run_folder(rows.sparkSession, "intermediate")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

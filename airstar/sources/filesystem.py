@@ -51,7 +51,7 @@ class FileSystem:
 
     def draft(self, parent: str) -> str:
         """A new path below ``parent`` that readers ignore, for a folder that is to be published or discarded."""
-        path = f"{parent}/_pending-{uuid.uuid4().hex}"
+        path = f"{parent}/_pending/{uuid.uuid4().hex}"
         self._own.add(path)
         return path
 

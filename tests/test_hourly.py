@@ -14,7 +14,7 @@ from airstar.schemas import POLLUTANTS_FACT, STAR_TABLES, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.warehouse import CatalogWarehouse
 from airstar.streaming.refresh import incremental_hourly_run
-from tests.compare import assert_same_rows, run_spec
+from tests.compare import assert_same_rows, files_in, run_spec
 from tests.fake_service import ACCESS_KEY, fake_service
 from tests.rows import HOUR, START, observation, reading
 
@@ -67,7 +67,7 @@ def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     for expected in ([1, 1, 1, 1, 1], [2, 2, 1, 2, 4]):
         cli.main(command, spark)
         assert [spark.table(f"{database}.{table.name}").count() for table in STAR_TABLES] == expected
-    assert not list(tmp_path.glob("lake/staging/*/*"))
+    assert not files_in(tmp_path / "lake/staging")
 
     cli.main(["compact", f"{tmp_path}/lake", f"{tmp_path}/merged", "--incremental"], spark)
     successor = Lake(spark, f"{tmp_path}/next", Inputs(spark, f"{tmp_path}/merged"))
