@@ -94,7 +94,8 @@ class LineIndex:
         suspects = materialize_as_table(self._probe(self._keys(docs), max_filter_bytes))
         confirmed = look_up(suspects, materialize_as_table(self.repeated_keys()), ["key"], by="doc_id")
         lost_keys = spare_name(docs, "lost_keys")
-        losses = confirmed.where("NOT doc_id <=> keeper").groupBy("doc_id").agg(F.listagg("key").alias(lost_keys))
+        packed = F.unhex(F.array_join(F.collect_set(F.hex("key")), "")).alias(lost_keys)
+        losses = confirmed.where("NOT doc_id <=> keeper").groupBy("doc_id").agg(packed)
         rule = self.rule
 
         def drop_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
