@@ -26,7 +26,7 @@ def library_for(vocabulary):
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
+def vocabulary(tokenizer_dir):
     return Vocabulary.load()
 
 

@@ -16,6 +16,8 @@ from tests.compare import assert_same_rows, run_spec
 from tests.llm.documents import CLASHING, awkward_documents, documents, prose, sha256
 from tests.rows import frame
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 JOBS = [
     score_toxicity,
     identify_languages,
