@@ -68,7 +68,6 @@ class Novelty:
     reach: int = 40
     context: int = 512
     threshold: float = 0.74
-    level: int = 12
 
 
 class Scanner:
@@ -78,8 +77,12 @@ class Scanner:
         self._novelty = novelty
         self._candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{novelty.min_length},}}={{0,2}}")
         dictionary = zstandard.ZstdCompressionDict(identifiers, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=novelty.level)
-        self._compressor = zstandard.ZstdCompressor(novelty.level, dictionary, write_content_size=False)
+        # A plain compression level would pick its search strategy by the dictionary's size, and so shift all costs.
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTLAZY2, min_match=4, search_log=6, window_log=17, chain_log=17, hash_log=17
+        )
+        dictionary.precompute_compress(compression_params=settings)
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """``(kind, start, end, novelty)`` by start, then in the order of ``SHAPES``."""
