@@ -44,7 +44,7 @@ class CuckooFilter:
         return self.buckets.tobytes()
 
     def insert(self, hashes: np.ndarray) -> None:
-        """In each round every bucket takes one waiting fingerprint. If it is full, it sends an older one away."""
+        """In each step every bucket takes one waiting fingerprint. If it is full, it sends an older one away."""
         mask, random = len(self.buckets) - 1, np.random.default_rng(0)
         prints, buckets = _locate(hashes, mask)
         for _ in range(_MAX_KICKS):

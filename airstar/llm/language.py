@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airstar.llm.blocks import annotate, broadcast, text_slices
 from airstar.llm.corpus import in_fold, read_documents
-from airstar.llm.tokens import Characters, softmax
+from airstar.llm.tokens import ngram_counts, softmax
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = range(1, 5)
@@ -37,11 +37,10 @@ class LanguageModel:
     bits: int
 
     def predict(self, texts: pa.Array) -> dict:
-        characters = Characters.fold(texts, _LETTERS_AND_MARKS)
-        counts = characters.ngram_counts(NGRAM_LENGTHS, self.bits)
+        counts = ngram_counts(texts, _LETTERS_AND_MARKS, NGRAM_LENGTHS, self.bits)
         posteriors = softmax(counts @ self.log_likelihoods.T + self.log_priors)
         best = pa.array(self.languages).take(posteriors.argmax(axis=1))
-        predicted = pc.if_else(characters.has_letter, best, UNDETERMINED)
+        predicted = pc.if_else(pc.match_substring_regex(texts, r"\pL"), best, UNDETERMINED)
         score = pc.if_else(pc.equal(predicted, UNDETERMINED), 0.0, posteriors.max(axis=1))
         return {"lang_pred": predicted, "score": score}
 
@@ -82,9 +81,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: list[str], bits:
     for batch in batches:
         numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         for part in text_slices(batch["text"]):
-            characters = Characters.fold(batch["text"][part].fill_null(""), _LETTERS_AND_MARKS)
-            counts = characters.ngram_counts(NGRAM_LENGTHS, bits)
-            np.add.at(totals, numbers[part][counts.rows] << bits | counts.columns, counts.values.astype(np.int64))
+            counts = ngram_counts(batch["text"][part].fill_null(""), _LETTERS_AND_MARKS, NGRAM_LENGTHS, bits)
+            np.add.at(totals, numbers[part][counts.rows] << bits | counts.columns, counts.values)
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells.astype(np.int32), "seen": totals[cells]})
 

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from airstar.llm.blocks import offsets_of, run_sums
 
+_PIECE_CHARS = 256 * 1024
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -52,53 +52,54 @@ class Words:
         return run_sums(per_entry.to_numpy(zero_copy_only=False)[self.ids], self.offsets, np.int64)
 
 
-@dataclass(frozen=True)
-class Characters:
-    """Lower-cased code points, with 0 for whatever separates words. Every text begins and ends with a 0."""
-
-    codes: np.ndarray
-    offsets: np.ndarray
-    has_letter: np.ndarray
-
-    @classmethod
-    def fold(cls, texts: pa.Array, categories: str) -> Characters:
-        """Words consist of the Unicode ``categories``, given by their initials, such as ``L`` for letters."""
-        joined = "".join(f" {text} " for text in texts.to_pylist())
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        seen = np.bincount(points)
-        folded, is_letter = np.zeros(len(seen), np.uint32), np.zeros(len(seen), bool)
-        for point in np.flatnonzero(seen):
-            if unicodedata.category(chr(point))[0] in categories:
-                folded[point], is_letter[point] = ord(chr(point).lower()[0]), chr(point).isalpha()
-        offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 2)
-        return cls(folded[points], offsets, run_sums(is_letter[points], offsets, bool))
-
-    def ngram_counts(self, orders: range, bits: int) -> SparseRows:
-        """How often each text has an n-gram in each of ``2 ** bits`` hash buckets.
-
-        An n-gram lies within one word, and may include the boundary before or after it.
-        """
-        texts = len(self.offsets) - 1
-        cell_type = np.uint32 if texts << bits < 1 << 32 else np.uint64
-        first_cells = np.arange(texts + 1, dtype=cell_type) << bits
-        row_of = np.repeat(first_cells[:-1], np.diff(self.offsets))
-        found = [(row_of[: len(hashes)] | hashes >> (32 - bits))[fits] for hashes, fits in self._ngrams(orders)]
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        columns = (cells & ((1 << bits) - 1)).astype(np.int32)
-        return SparseRows(np.searchsorted(cells, first_cells), columns, counts.astype(np.int32))
-
-    def _ngrams(self, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the hash of the n-gram at every position, and whether that n-gram counts."""
-        in_word = self.codes != 0
-        hashes, unbroken = np.full(len(self.codes), _ODD_MULTIPLIER), np.ones(len(self.codes), bool)
-        for order in range(1, orders[-1] + 1):
-            last = self.codes[order - 1 :]
-            hashes, unbroken = hashes[: len(last)], unbroken[: len(last)]
-            hashes = (hashes ^ (hashes >> 15) ^ last) * _ODD_MULTIPLIER
-            if order > 2:
-                unbroken = unbroken & in_word[order - 2 : -1]
-            if order in orders:
-                yield hashes, unbroken if order > 2 else in_word[: len(last)] | in_word[order - 1 :]
+def ngram_counts(texts: pa.Array, categories: str, lengths: range, bits: int) -> SparseRows:
+    """How often each text of a block has a lower-cased n-gram in each of ``2 ** bits`` hash buckets.
+
+    Words consist of the Unicode ``categories``, given by their initials, such as ``L`` for letters. An n-gram lies
+    within one word and may include the boundary before or after it, so a long text can be counted piece by piece.
+    """
+    if len(texts) > 1 or texts.nbytes <= _PIECE_CHARS:
+        return _count_ngrams(texts.to_pylist(), categories, lengths, bits)
+    totals = np.zeros(1 << bits, np.int64)
+    for piece in re.finditer(rf".{{1,{_PIECE_CHARS}}}\S*", texts[0].as_py(), re.DOTALL):
+        counts = _count_ngrams([piece[0]], categories, lengths, bits)
+        totals[counts.columns] += counts.values
+    columns = np.flatnonzero(totals)
+    return SparseRows(offsets_of([len(columns)]), columns, totals[columns])
+
+
+def _count_ngrams(texts: list[str], categories: str, lengths: range, bits: int) -> SparseRows:
+    codes = _fold("".join(f" {text} " for text in texts), categories)
+    first_cells = np.arange(len(texts) + 1, dtype=np.uint32 if len(texts) << bits < 1 << 32 else np.uint64) << bits
+    row_of = np.repeat(first_cells[:-1], [len(text) + 2 for text in texts])
+    found = [(row_of[: len(hashes)] | hashes >> (32 - bits))[fits] for hashes, fits in _hash_ngrams(codes, lengths)]
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    return SparseRows(np.searchsorted(cells, first_cells), (cells & ((1 << bits) - 1)).astype(np.intp), counts)
+
+
+def _fold(text: str, categories: str) -> np.ndarray:
+    """Lower-cased code points, with 0 for whatever separates words."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+    seen = np.bincount(points)
+    folded = np.zeros(len(seen), np.uint32)
+    for point in np.flatnonzero(seen):
+        if unicodedata.category(chr(point))[0] in categories:
+            folded[point] = ord(chr(point).lower()[0])
+    return folded[points]
+
+
+def _hash_ngrams(codes: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hash of the n-gram at every position, and whether that n-gram counts."""
+    in_word = codes != 0
+    hashes, unbroken = np.full(len(codes), _ODD_MULTIPLIER), np.ones(len(codes), bool)
+    for length in range(1, lengths[-1] + 1):
+        last = codes[length - 1 :]
+        hashes, unbroken = hashes[: len(last)], unbroken[: len(last)]
+        hashes = (hashes ^ (hashes >> 15) ^ last) * _ODD_MULTIPLIER
+        if length > 2:
+            unbroken = unbroken & in_word[length - 2 : -1]
+        if length in lengths:
+            yield hashes, unbroken if length > 2 else in_word[: len(last)] | in_word[length - 1 :]
 
 
 @dataclass(frozen=True)

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from airstar.llm.blocks import annotate, broadcast, offsets_of, run_sums, text_slices
 from airstar.llm.corpus import ids_and_texts, in_fold, read_documents, read_table, spare_name
-from airstar.llm.tokens import Characters, SparseRows, softmax
+from airstar.llm.tokens import SparseRows, ngram_counts, softmax
 from airstar.runtime import materialize_as_table
 
 THRESHOLD = 0.5
 SUBWORD_LENGTHS = range(3, 7)
 BUCKET_BITS = 20
 
+_LETTERS_MARKS_AND_DIGITS = "LMN"
 # Every bag also holds this many zero vectors, about 15 words' worth, so that one stray n-gram decides nothing.
 _PADDING = 300
 
@@ -108,7 +109,7 @@ def _balanced_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 
 def _bags(texts: pa.Array) -> SparseRows:
-    return Characters.fold(texts, "LMN").ngram_counts(SUBWORD_LENGTHS, BUCKET_BITS)
+    return ngram_counts(texts, _LETTERS_MARKS_AND_DIGITS, SUBWORD_LENGTHS, BUCKET_BITS)
 
 
 def _shares(texts: pa.Array, slots: np.ndarray) -> SparseRows:
