@@ -20,6 +20,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
     def qualified(self, path: str) -> str:
         """The path in the one form that means the same from any working folder."""
         return self._fs.makeQualified(self._path(path)).toString()

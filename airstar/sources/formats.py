@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from airstar.sources.filesystem import FileSystem
+
 Reader = DataFrameReader | DataStreamReader
 
 BATCH_BYTES = 16 * 1024**3
@@ -21,9 +23,10 @@ def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataSt
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d")
 
 
-def as_pattern(path: str) -> str:
-    """A glob that matches only ``path``. A file stream accepts a plain path only if it is a folder."""
-    return f"{path[:-1]}[{path[-1]}]"
+def stream_parquet(reader: DataStreamReader, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table as a stream. Spark streams a single file only if a glob names it."""
+    source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path
+    return reader.schema(schema).parquet(source).select(*schema.names)
 
 
 class FileFormat(Protocol):

@@ -20,7 +20,7 @@ from airstar.operators.columns import empty_frame, union_by_name
 from airstar.operators.dedup import last_by_key
 from airstar.schemas import BIGINT, BOOLEAN, struct
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.formats import BATCH_BYTES, PARQUET, FileFormat, as_pattern, stream_reader
+from airstar.sources.formats import BATCH_BYTES, PARQUET, FileFormat, stream_parquet, stream_reader
 
 COMMIT = "commit"
 
@@ -135,7 +135,8 @@ class AppendTable(_CommitFolder):
         appended = self.file_format.read(stream_reader(self.spark, batch_bytes), commits, self.schema)
         if self.base is None:
             return appended
-        return PARQUET.read(stream_reader(self.spark, batch_bytes), as_pattern(self.base), self.schema).union(appended)
+        older = stream_parquet(stream_reader(self.spark, batch_bytes), self.spark, self.base, self.schema)
+        return older.unionByName(appended)
 
     def next_value(self, column: str) -> int:
         """One more than the highest value of a column that rises from commit to commit, or 0 for an empty table.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from airstar.schemas import FEEDS, LOGS
 from airstar.sources.filesystem import FileSystem
-from airstar.sources.formats import BATCH_BYTES, PARQUET, as_pattern, stream_reader
+from airstar.sources.formats import BATCH_BYTES, PARQUET, stream_parquet, stream_reader
 from airstar.sources.inputs import Inputs
 from airstar.streaming.runner import StreamJob
 
@@ -42,7 +42,7 @@ def backfill_logs(
 
     def source(feed: str, number: int, is_open: bool) -> DataFrame:
         reader = stream_reader(inputs.spark, batch_bytes).option("pathGlobFilter", "*" if is_open else "_no_file")
-        return PARQUET.read(reader, as_pattern(inputs.log_path(feed)), LOGS[feed]).where(ranges[feed][number])
+        return stream_parquet(reader, inputs.spark, inputs.log_path(feed), LOGS[feed]).where(ranges[feed][number])
 
     for start in range(STARTS):
         streams = [reduce(DataFrame.union, [source(feed, n, n <= start) for n in range(STARTS)]) for feed in feeds]
@@ -70,7 +70,7 @@ def backfill_in_order(
         files.publish(draft, plan)
 
     def run(number: int, in_range: Column) -> None:
-        step = job(PARQUET.read(spark.readStream, as_pattern(path), schema).where(in_range))
+        step = job(stream_parquet(spark.readStream, spark, path, schema).where(in_range))
         replace(step, write_batch=lambda rows, _: step.write_batch(rows, number)).catch_up(f"{checkpoint}/{number}")
 
     for number, in_range in enumerate(between_cuts(order, json.loads(files.read_note(f"{plan}/cuts.json")))):

@@ -179,7 +179,8 @@ def test_a_new_condition_in_one_city_reads_only_that_city_s_bucket_of_history(sp
 
 def logs_in_files(spark, data_dir, folder, files):
     for feed in FEEDS:
-        Inputs(spark, data_dir).log(feed).repartition(files).write.parquet(f"{folder}/{feed}_log.parquet")
+        log = Inputs(spark, data_dir).log(feed)
+        log.repartition(files).write.parquet(f"{folder}/{feed}_log.parquet/year=2025")
     return Inputs(spark, folder)
 
 
