@@ -30,14 +30,26 @@ def _audit_dimension(star: Star, dimension: Dimension) -> DataFrame:
 
 
 def _audit_fact(star: Star, fact: Fact) -> DataFrame:
-    facts = star[fact].groupBy(*columns_except(star[fact], [fact.key])).count()
-    failures = {(fact.key, "repeated"): F.col("count") - 1}
-    for key, dimension in fact.foreign_keys.items():
-        members = star[dimension].select(F.col(dimension.key).alias(key), F.lit(True).alias(f"{key}_found"))
-        facts = facts.join(members, key, "left")
-        failures[key, "null_key"] = F.when(F.isnull(key), F.col("count"))
-        failures[key, "dangling_key"] = F.when(F.isnotnull(key) & F.isnull(f"{key}_found"), F.col("count"))
-    return _report(fact, facts, failures)
+    """The facts shrink to one row per foreign key value before they meet the dimensions, so no join has a hot key."""
+    distinct = star[fact].groupBy(*columns_except(star[fact], [fact.key])).count()
+    values = (
+        distinct.unpivot("count", list(fact.foreign_keys), "foreign_key", "value")
+        .groupBy("foreign_key", "value")
+        .agg(F.sum("count").alias("uses"), F.sum(F.col("count") - 1).alias("repeats"))
+    )
+    members = union_by_name(
+        star[dimension].select(F.lit(key), dimension.key, F.lit(True)).toDF("foreign_key", "value", "found")
+        for key, dimension in fact.foreign_keys.items()
+    )
+    # The values of any one foreign key account for every fact once.
+    once = F.col("foreign_key") == "date_sk"
+    failures = {(fact.key, "repeated"): F.when(once, F.col("repeats"))}
+    for key in fact.foreign_keys:
+        uses = F.when(F.col("foreign_key") == key, F.col("uses"))
+        failures[key, "null_key"] = F.when(F.isnull("value"), uses)
+        failures[key, "dangling_key"] = F.when(F.isnotnull("value") & F.isnull("found"), uses)
+    checked = values.join(members, ["foreign_key", "value"], "left").withColumn("count", F.when(once, F.col("uses")))
+    return _report(fact, checked, failures)
 
 
 def _report(table: StarTable, groups: DataFrame, failures: dict[tuple[str, str], Column]) -> DataFrame:
