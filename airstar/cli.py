@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from airstar.jobs import JOBS, JOBS_BY_TOPIC
+from airstar.plans.extract import RememberingGeocoder
 from airstar.plans.facts import AppendMode
 from airstar.plans.hourly import Lake
 from airstar.plans.migrate import migrate
@@ -54,7 +55,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("lake", help="shared folder for the raw logs, the star, staging and the quarantine")
         command.add_argument("--base", help="read-only data folder whose logs and star a new lake continues")
         manner = command.add_mutually_exclusive_group()
-        manner.add_argument("--incremental", action="store_true", help="process and load only what is new")
+        manner.add_argument("--incremental", action="store_true", help="locate, process and load only what is new")
         manner.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
         manner.add_argument("--widen", action="store_true", help="add fact columns for measures that are newly sent")
         command.add_argument("--hourly", action="store_true", help="keep running, once at the start of every hour")
@@ -141,7 +142,8 @@ def _extract(lake: Lake, options: Namespace) -> None:
         city_list = lake.spark.read.parquet(options.city_list)
     else:
         city_list = lake.spark.createDataFrame(list(enumerate(options.city)), CITY_LIST)
-    polled, listed = lake.extract(city_list, service, service).count(), city_list.select("city").distinct().count()
+    geocoder = RememberingGeocoder(lake.spark, service, f"{lake.path}/places") if options.incremental else service
+    polled, listed = lake.extract(city_list, geocoder, service).count(), city_list.select("city").distinct().count()
     if listed and not polled:
         raise ConnectionError("No city could be polled. Check the service's address and the access key.")
     print(f"Polled {polled} of {listed} cities.")

@@ -12,13 +12,14 @@ from airstar.functions.json_text import ARRAY, OBJECT, VALID, decode_json
 from airstar.functions.urls import feed_urls, geocode_url
 from airstar.operators.columns import union_by_name
 from airstar.operators.dedup import last_by_key
-from airstar.operators.joins import join_null_safe
+from airstar.operators.joins import join_null_safe, rows_not_in
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import COORDINATES, FEEDS, POLL_KEY
+from airstar.schemas import COORDINATES, FEEDS, GEOCODE_RESPONSES, POLL_KEY
 from airstar.sources.inputs import Inputs
 from airstar.sources.quarantine import Quarantine, judged_texts
 from airstar.sources.raw_logs import RawLogs
 from airstar.sources.service import HTTP_OK, Feeds, Geocoder, RecordedFeeds, RecordedGeocoder, body_verdict
+from airstar.sources.tables import AppendTable
 
 # Request tables are drawn up for this reserved host name, so they can be shared without reaching anything.
 PLACEHOLDER_URL = "https://feeds.invalid"
@@ -46,6 +47,23 @@ def with_first_hit(answers: DataFrame) -> DataFrame:
     )
 
 
+class RememberingGeocoder:
+    """Asks ``geocoder`` only about cities that it has never located, and keeps the successful answers at ``path``.
+
+    Lookups are throttled, so a long city list could not be located anew every hour. A city then stays where it is.
+    """
+
+    def __init__(self, spark: SparkSession, geocoder: Geocoder, path: str):
+        self.geocoder, self.located = geocoder, AppendTable(spark, path, GEOCODE_RESPONSES)
+
+    def geocode(self, cities: DataFrame) -> DataFrame:
+        known = self.located.read()
+        answers = self.geocoder.geocode(rows_not_in(cities, known, ["city"]))
+        latest = materialize(last_by_key(answers, ["city"], ["response_id"]))
+        self.located.append(with_first_hit(latest).where("located"))
+        return RecordedGeocoder(known).geocode(cities).unionByName(latest)
+
+
 def places_in(rows: DataFrame) -> DataFrame:
     """The distinct complete pairs of coordinates. Cities that share a place share its requests."""
     return rows.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct()

@@ -7,7 +7,14 @@ from urllib.error import HTTPError
 
 import pytest
 
-from airstar.plans.extract import extract, list_landed_polls, locate, poll_outcomes, recorded_service
+from airstar.plans.extract import (
+    RememberingGeocoder,
+    extract,
+    list_landed_polls,
+    locate,
+    poll_outcomes,
+    recorded_service,
+)
 from airstar.schemas import CITY_LIST, FEEDS, POLLUTION, WEATHER
 from airstar.sources import live_service
 from airstar.sources.inputs import Inputs
@@ -39,6 +46,14 @@ def test_live_polls_land_in_both_logs_or_in_neither(spark, tmp_path):
     assert len(calls) == len(set(calls)) == 7 + 4 * len(FEEDS)
 
 
+def test_only_cities_that_were_never_located_are_looked_up_again(spark, tmp_path):
+    geocoder = RememberingGeocoder(spark, fake_service(tmp_path / "calls"), f"{tmp_path}/places")
+    for names in (["good", "silent", "garbled"], ["good", "silent", "twin"]):
+        cities = locate(frame(spark, CITY_LIST, list(enumerate(names))), geocoder)
+    assert_same_rows(cities.select("city", "lat"), [("good", 1.0), ("silent", None), ("twin", 1.0)])
+    assert len((tmp_path / "calls").read_text().splitlines()) == 3 + 2
+
+
 def test_lookups_pause_and_the_key_stays_out_of_plans(spark, tmp_path):
     service = fake_service(tmp_path / "calls", connections=1, lookup_pause=live_service.LOOKUP_PAUSE_SECONDS)
     cities = locate(frame(spark, CITY_LIST, list(enumerate(["good", "silent", "unknown"]))), service)
