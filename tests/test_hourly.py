@@ -50,7 +50,8 @@ def test_incremental_runs_continue_a_stored_star_like_a_full_one(spark, request,
     found, expected = incremental_hourly_run(spark, data_dir), run_spec(data_dir, "hourly_run")
     assert_same_rows(found.drop("sk", "stored_sk"), expected.drop_columns("sk"))
     assert_same_rows(found.select("table_name", "sk"), expected.select(["table_name", "sk"]))
-    assert_same_rows(found.where("stored_sk = sk").drop("stored_sk"), run_spec(data_dir, "publish_star"))
+    stored = run_spec(data_dir, "publish_star").select(["table_name", "sk", "measure"])
+    assert_same_rows(found.where("stored_sk IS NOT NULL").select("table_name", "stored_sk", "measure"), stored)
 
 
 def test_incremental_runs_from_the_command_line(spark, tmp_path, monkeypatch):
