@@ -14,7 +14,8 @@ from airstar.llm.simhash import group_near_duplicates
 from airstar.llm.toxicity import score_toxicity
 from tests.compare import assert_same_rows, run_spec
 from tests.llm.documents import CLASHING, awkward_documents, documents, prose, sha256
-from tests.rows import frame
+from tests.rows import frame, settings
+from tests.test_recovery import losing_shuffle_output
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -51,6 +52,14 @@ def test_job_matches_its_sql(spark, sample_dir, job):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("job", [shard_documents, corpus_pipeline.run])
+def test_results_survive_the_loss_of_shuffle_output(spark, data_root, job):
+    data_dir = str(data_root / "sf0.001")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), losing_shuffle_output(spark):
+        recomputed = job(spark, data_dir).toArrow()
+    assert_same_rows(recomputed, job(spark, data_dir))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
