@@ -59,16 +59,20 @@ def group_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 4096)
 
     Rows with a null id link like any others; ``component_id`` is null only if a group has no id at all.
     """
-    distinct = materialize_as_table(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    per_fingerprint = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
+    distinct = materialize_as_table(docs.groupBy("fingerprint").agg(*per_fingerprint))
     components = connected_components(_spanning_links(distinct.select("fingerprint"), radius, max_bucket))
-    labelled = materialize_as_table(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
+    # Most documents are alone in their group and need no label but their own id.
+    shared = materialize_as_table(
+        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where("component IS NOT NULL OR copies > 1")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    lowest = materialize_as_table(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    groups = look_up(labelled, lowest, ["component"], by="fingerprint").select("fingerprint", "component_id")
-    return look_up(docs.select("doc_id", "fingerprint"), materialize_as_table(groups), ["fingerprint"], by="doc_id")
+    lowest = materialize_as_table(shared.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    groups = look_up(shared, lowest, ["component"], by="fingerprint").select("fingerprint", "component_id")
+    members = docs.select("doc_id", "fingerprint")
+    labelled = look_up(members, materialize_as_table(groups), ["fingerprint"], by="doc_id", how="left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
