@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstar.llm.corpus import join_by_id, read_documents, read_table
 from airstar.llm.phrase_index import PhraseIndex, terms_of
 from airstar.operators.joins import look_up
-from airstar.runtime import materialize_as_table, run_folder
+from airstar.runtime import materialize_as_table, scratch_folder
 
 _DOCUMENT = ["segment", "ordinal"]
 
@@ -54,12 +54,14 @@ def benchmark_overlap(index: PhraseIndex, benchmark: DataFrame, rule: Contaminat
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """Drop the contaminated documents. Rows that share a ``doc_id``, null included, go together."""
-    overlap = benchmark_overlap(_fresh_index(docs), benchmark, rule)
-    return join_by_id(docs, overlap.where("contaminated").select("doc_id").distinct(), "left_anti")
+    contaminated = _overlap_once(docs, benchmark, rule).where("contaminated")
+    return join_by_id(docs, contaminated.select("doc_id").distinct(), "left_anti")
 
 
-def _fresh_index(docs: DataFrame) -> PhraseIndex:
-    return PhraseIndex.build(docs, run_folder(docs.sparkSession, "phrase-index"))
+def _overlap_once(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
+    """``benchmark_overlap`` with an index that is not kept, since it is about as large as the corpus."""
+    with scratch_folder(docs.sparkSession) as path:
+        return materialize_as_table(benchmark_overlap(PhraseIndex.build(docs, path), benchmark, rule))
 
 
 def _windows(benchmark: DataFrame, words: int) -> DataFrame:
@@ -72,8 +74,7 @@ def _windows(benchmark: DataFrame, words: int) -> DataFrame:
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in 13-word benchmark passages, and from which items."""
-    index = _fresh_index(read_documents(spark, data_dir))
-    return benchmark_overlap(index, read_table(spark, data_dir, "benchmark")).select(
+    return _overlap_once(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -25,7 +25,7 @@ from airstar.llm.corpus import ids_and_texts, join_by_id, read_documents, spare_
 from airstar.llm.cuckoo import CuckooFilter, FilterBank, FilterFull
 from airstar.operators.columns import empty_frame
 from airstar.operators.joins import MAX_BROADCAST_BYTES, look_up, measure_bytes
-from airstar.runtime import materialize_as_table, run_folder
+from airstar.runtime import materialize_as_table, scratch_folder
 from airstar.sources.filesystem import FileSystem
 
 _KEY_BYTES = 16
@@ -89,7 +89,7 @@ class LineIndex:
         """Drop from ``text`` the repeated lines that another document keeps.
 
         With ``counts``, add ``n_lines`` and ``n_dropped``. A null or empty text is one line and stays as it is. A text
-        that loses all its lines becomes empty.
+        that loses all its lines becomes empty. The result no longer depends on the index.
         """
         suspects = materialize_as_table(self._probe(self._keys(docs), max_filter_bytes))
         confirmed = look_up(suspects, materialize_as_table(self.repeated_keys()), ["key"], by="doc_id")
@@ -251,10 +251,11 @@ def _without_lines(texts: pa.Array, lost_keys: pa.Array, rule: LineRule) -> dict
 
 
 def without_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), counts: bool = False) -> DataFrame:
-    """Index the documents in a fresh folder and clean them against each other; see ``LineIndex.clean``."""
-    index = LineIndex(docs.sparkSession, run_folder(docs.sparkSession, "line-index"), rule)
-    index.insert(docs)
-    return index.clean(docs, counts)
+    """Clean the documents against each other, with an index that is not kept; see ``LineIndex.clean``."""
+    with scratch_folder(docs.sparkSession) as path:
+        index = LineIndex(docs.sparkSession, path, rule)
+        index.insert(docs)
+        return index.clean(docs, counts)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
