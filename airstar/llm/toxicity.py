@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.llm.blocks import annotate, broadcast, offsets_of, run_sums, text_slices
@@ -101,10 +101,15 @@ def _balanced_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     drawn = materialize_as_table(texts.withColumn("size", F.octet_length("text") + 1))
 
     budget = training.max_bytes // 2
-    sizes = drawn.groupBy("doc_id", "toxic", "draw").agg(F.sum("size").alias("size")).where(F.col("size") <= budget)
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= budget)
-    sample = drawn.join(F.broadcast(fitting), "doc_id", "left_semi").select("draw", "text", "toxic").toArrow()
+    drawn = drawn.where(F.col("size") <= budget)
+    sizes = drawn.groupBy("toxic", "draw").sum("size").toArrow().sort_by("draw")
+    classes, draws, weights = (column.to_numpy() for column in sizes.columns)
+
+    def fitting(label: int) -> Column:
+        beyond = draws[classes == label][np.cumsum(weights[classes == label]) > budget]
+        return (F.col("toxic") == label) & (F.col("draw") < int(beyond[0]) if len(beyond) else True)
+
+    sample = drawn.where(fitting(0) | fitting(1)).select("draw", "text", "toxic").toArrow()
     return sample.sort_by([("draw", "ascending"), ("text", "ascending")])
 
 
