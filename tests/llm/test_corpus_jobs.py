@@ -12,7 +12,8 @@ from airstar.llm.secret_scan import scan_secrets
 from airstar.llm.sharding import shard_documents
 from airstar.llm.simhash import group_near_duplicates
 from airstar.llm.toxicity import score_toxicity
-from tests.compare import assert_same_rows, run_spec
+from airstar.runtime import for_each
+from tests.compare import assert_same_rows, rows_of, run_spec
 from tests.llm.documents import CLASHING, awkward_documents, documents, prose, sha256
 from tests.rows import frame, settings
 from tests.test_recovery import losing_shuffle_output
@@ -52,17 +53,20 @@ def test_job_matches_its_sql(spark, sample_dir, job):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("job", [shard_documents, corpus_pipeline.run])
-def test_results_survive_the_loss_of_shuffle_output(spark, data_root, job):
-    data_dir = str(data_root / "sf0.001")
+def results_of(spark, jobs, data_dir):
+    """On data this small a job mostly waits for planning, so they run side by side."""
+    return for_each(spark, jobs, lambda job: rows_of(job(spark, data_dir)))
+
+
+def test_results_survive_the_loss_of_shuffle_output(spark, data_root):
+    jobs, data_dir = [shard_documents, corpus_pipeline.run], str(data_root / "sf0.001")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), losing_shuffle_output(spark):
-        recomputed = job(spark, data_dir).toArrow()
-    assert_same_rows(recomputed, job(spark, data_dir))
+        recomputed = results_of(spark, jobs, data_dir)
+    assert recomputed == results_of(spark, jobs, data_dir)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+def test_an_empty_corpus_gives_empty_results(spark, empty_corpus):
+    assert results_of(spark, JOBS, empty_corpus) == dict.fromkeys(JOBS, [])
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
