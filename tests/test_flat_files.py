@@ -11,6 +11,7 @@ from airstar.plans.flat_files import CsvStar, migrate_flat_files, read_pieces, r
 from airstar.plans.hourly import Lake
 from airstar.plans.transform import list_star
 from airstar.plans.widening import wide_entries
+from airstar.runtime import for_each
 from airstar.schemas import POLLUTANTS_FACT, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import FILE_ORDER
@@ -117,6 +118,6 @@ def test_the_keys_taken_over_are_those_that_plain_parsers_find(spark, request, d
             keys = [record[0] for record in records if len(record) == len(header)]
             expected |= {(name, int(float(key))) for key in keys if key[:1].isdigit()}
     expected |= {(name, number) for name, count in entries.items() for number in range(count)}
-    taken = migrate_flat_files(spark, folder)
+    taken, continued = for_each(spark, [migrate_flat_files, refresh_csv_star], lambda job: job(spark, folder)).values()
     assert_same_rows(taken.select("table_name", "sk"), expected)
-    assert taken.where("table_name NOT LIKE '%log'").subtract(refresh_csv_star(spark, folder)).isEmpty()
+    assert taken.where("table_name NOT LIKE '%log'").subtract(continued).isEmpty()
