@@ -35,6 +35,12 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def annotate(
     docs: DataFrame, kernel: Callable[[pa.Array], dict], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -25,7 +25,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.llm.blocks import as_struct, bounded_slices, broadcast, expand_ranges, offsets_of, text_blocks, with_fields
+from airstar.llm.blocks import (
+    as_struct,
+    bounded_slices,
+    broadcast,
+    expand_ranges,
+    offsets_of,
+    release_memory,
+    text_blocks,
+    with_fields,
+)
 from airstar.llm.corpus import ids_and_texts, read_documents
 
 # The split pattern of the public 50k byte-level vocabularies, with its commonest alternative first.
@@ -35,8 +44,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The query takes one step per merge, so its work is quadratic in a word's length. Longer words use a heap instead.
 MAX_QUERY_WORD_BYTES = 256
 
-_TEXT_BLOCK_BYTES = 4 * 1024 * 1024
-_ROWS_PER_QUERY = 400_000
+_TEXT_BLOCK_BYTES = 2 * 1024 * 1024
+_ROWS_PER_QUERY = 250_000
 _MAX_REMEMBERED_BYTES = 8 * 1024 * 1024
 
 # A row is the token at bytes [start, stop) with the id that follows it. Contracting drops the pair's left row, turns
@@ -119,6 +128,8 @@ class Codec:
 
     def close(self) -> None:
         self._database.close()
+        self._forget()
+        release_memory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:

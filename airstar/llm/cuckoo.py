@@ -77,6 +77,7 @@ class FilterBank:
     """The filters of many shards in one array, for probing. A shard that has no filter holds nothing."""
 
     def __init__(self, filters: Mapping[int, bytes], shards: int):
+        self.shards = shards
         empty = bytes(SLOTS_PER_BUCKET * _SLOT.itemsize)
         parts = [filters.get(shard, empty) for shard in range(shards)]
         self._buckets = np.frombuffer(b"".join(parts), _SLOT).reshape(-1, SLOTS_PER_BUCKET)

@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +36,7 @@ _TABLES = {
     "counts": "key binary, documents bigint, keeper bigint, repeated boolean, was_repeated boolean, version int",
     "filters": "shard int, slots binary, version int",
 }
+_KEYS = "key binary, doc_id bigint"
 _CLEANED = "text string, n_lines bigint, n_dropped bigint"
 
 
@@ -91,7 +93,7 @@ class LineIndex:
         With ``counts``, add ``n_lines`` and ``n_dropped``. A null or empty text is one line and stays as it is. A text
         that loses all its lines becomes empty. The result no longer depends on the index.
         """
-        suspects = materialize_as_table(self._probe(self._keys(docs), max_filter_bytes))
+        suspects = materialize_as_table(self._probe(docs, max_filter_bytes))
         confirmed = look_up(suspects, materialize_as_table(self.repeated_keys()), ["key"], by="doc_id")
         lost_keys = spare_name(docs, "lost_keys")
         packed = F.unhex(F.array_join(F.collect_set(F.hex("key")), "")).alias(lost_keys)
@@ -106,8 +108,9 @@ class LineIndex:
         cleaned, added = F.arrow_udf(drop_lines, _CLEANED)("text", lost_keys), _CLEANED if counts else "text string"
         return with_fields(join_by_id(docs, losses, "left"), cleaned, added).drop(lost_keys)
 
-    def _keys(self, docs: DataFrame) -> DataFrame:
-        return ids_and_texts(docs).mapInArrow(partial(_distinct_keys, rule=self.rule), "key binary, doc_id bigint")
+    def _keys(self, docs: DataFrame, bank: Broadcast | None = None) -> DataFrame:
+        """Each document's distinct keys; with a ``bank`` of filters, only those that pass."""
+        return ids_and_texts(docs).mapInArrow(partial(_distinct_keys, rule=self.rule, bank=bank), _KEYS)
 
     def _released(self, docs: DataFrame) -> DataFrame:
         """References that undo whatever these documents hold now."""
@@ -148,7 +151,7 @@ class LineIndex:
 
     def _changed_filters(self, crossings: DataFrame) -> DataFrame:
         """Apply the keys that crossed the threshold. A filter that overflows is rebuilt from the exact counts."""
-        changes = self._sharded(crossings).select("shard", "hash", "repeated")
+        changes = self._sharded(crossings).select("shard", "key", "repeated")
         cogrouped = changes.groupBy("shard").cogroup(self._filters().groupBy("shard"))
         updated = materialize_as_table(cogrouped.applyInArrow(_update_filter, "shard int, slots binary"))
         overflowed = updated.where(F.isnull("slots")).select("shard")
@@ -159,24 +162,25 @@ class LineIndex:
         by_shard = members.join(F.broadcast(overflowed), "shard").groupBy("shard")
         return updated.where(F.isnotnull("slots")).union(by_shard.applyInArrow(_new_filter, updated.schema))
 
-    def _probe(self, keys: DataFrame, max_filter_bytes: int) -> DataFrame:
-        """The rows whose key may be repeated. Small filters travel to the keys, and otherwise the keys to them."""
-        probes, filters, shards = self._sharded(keys), self._filters(), self.rule.shards
+    def _probe(self, docs: DataFrame, max_filter_bytes: int) -> DataFrame:
+        """The documents' keys that may be repeated. Small filters travel to the keys, otherwise the keys to them."""
+        filters, shards = self._filters(), self.rule.shards
         if measure_bytes(filters) <= max_filter_bytes:
-            bank = broadcast(self.spark, _bank(filters.toArrow(), shards))
-            return probes.mapInArrow(lambda batches: (_passing(batch, bank.value) for batch in batches), keys.schema)
+            return self._keys(docs, broadcast(self.spark, _bank(filters.toArrow(), shards)))
 
         # Each shard is split by its number of probes, so a line that most documents hold burdens no single task.
-        probes = self._sharded(materialize_as_table(keys))
+        probes = self._sharded(materialize_as_table(self._keys(docs)))
         part_counts = probes.groupBy("shard").agg(F.ceil(F.count("*") / _MAX_PROBES_PER_TASK).alias("parts"))
         parts = F.broadcast(materialize_as_table(part_counts))
         dealt = probes.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), "parts"))
         copies = filters.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
         cogrouped = dealt.drop("parts").groupBy("shard", "part").cogroup(copies.drop("parts").groupBy("shard", "part"))
-        return cogrouped.applyInArrow(lambda rows, stored: _passing(rows, _bank(stored, shards)), keys.schema)
+        return cogrouped.applyInArrow(lambda rows, stored: _passing(rows, _bank(stored, shards)), _KEYS)
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"shard": F.pmod(F.hash("key"), F.lit(self.rule.shards)), "hash": F.xxhash64("key")})
+        """Add each key's ``shard``, as ``_split_keys`` finds it."""
+        leading_bytes = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint")
+        return rows.withColumn("shard", (leading_bytes % self.rule.shards).cast("int"))
 
     def _filters(self) -> DataFrame:
         filters = self._read("filters")
@@ -195,17 +199,27 @@ class LineIndex:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
 
-def _distinct_keys(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+def _distinct_keys(
+    batches: Iterator[pa.RecordBatch], rule: LineRule, bank: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             keys = [sorted(set(map(rule.key_of, text.split(b"\n"))) - {None}) for text in utf8(batch["text"][part])]
             nested = pa.array(keys, pa.list_(pa.binary()))
             doc_ids = batch["doc_id"][part].take(nested.value_parent_indices())
-            yield pa.record_batch({"key": nested.values, "doc_id": doc_ids})
+            rows = pa.record_batch({"key": nested.values, "doc_id": doc_ids})
+            yield _passing(rows, bank.value) if bank else rows
+
+
+def _split_keys(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A key's first four bytes choose its shard, and its last eight are its hash in that shard's filter."""
+    fields = np.frombuffer(b"".join(rows["key"].to_numpy(zero_copy_only=False)), ">u4, V4, <i8")
+    return fields["f0"].astype(np.int64), fields["f2"].astype(np.int64)
 
 
 def _new_filter(members: pa.Table) -> pa.Table:
-    return _filter_row(members, CuckooFilter.holding(np.sort(members["hash"].to_numpy())).to_bytes())
+    _, hashes = _split_keys(members)
+    return _filter_row(members, CuckooFilter.holding(np.sort(hashes)).to_bytes())
 
 
 def _update_filter(changes: pa.Table, stored: pa.Table) -> pa.Table:
@@ -214,7 +228,7 @@ def _update_filter(changes: pa.Table, stored: pa.Table) -> pa.Table:
         return stored.slice(0, 0)
     if stored.num_rows == 0:
         return _new_filter(changes)
-    hashes, entering = changes["hash"].to_numpy(), changes["repeated"].to_numpy()
+    (_, hashes), entering = _split_keys(changes), changes["repeated"].to_numpy()
     cuckoo = CuckooFilter(stored["slots"][0].as_py())
     cuckoo.remove(np.sort(hashes[~entering]))
     try:
@@ -233,8 +247,8 @@ def _bank(filters: pa.Table, shards: int) -> FilterBank:
 
 
 def _passing(probes: pa.Table | pa.RecordBatch, bank: FilterBank) -> pa.Table | pa.RecordBatch:
-    passes = bank.may_hold(probes["shard"].to_numpy(), probes["hash"].to_numpy())
-    return probes.select(["key", "doc_id"]).filter(pa.array(passes))
+    leading_bytes, hashes = _split_keys(probes)
+    return probes.select(["key", "doc_id"]).filter(pa.array(bank.may_hold(leading_bytes % bank.shards, hashes)))
 
 
 def _without_lines(texts: pa.Array, lost_keys: pa.Array, rule: LineRule) -> dict:

@@ -24,7 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.llm.blocks import bounded_slices, broadcast, expand_ranges, offsets_of, run_sums, text_slices, utf8
+from airstar.llm.blocks import (
+    bounded_slices,
+    broadcast,
+    expand_ranges,
+    offsets_of,
+    release_memory,
+    run_sums,
+    text_slices,
+    utf8,
+)
 from airstar.llm.corpus import ids_and_texts
 from airstar.llm.tokens import Words
 from airstar.operators.joins import measure_bytes
@@ -101,6 +110,7 @@ def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[p
     for batch in batches:
         for part in text_slices(batch["text"], segment_bytes):
             yield from _invert_segment(next(numbers), batch["doc_id"][part], _terms(batch["text"][part]))
+    release_memory()
 
 
 def _invert_segment(segment: int, doc_ids: pa.Array, words: Words) -> list[pa.RecordBatch]:
