@@ -14,6 +14,8 @@ from airstar.llm import byte_pairs, decontamination, line_dedup, simhash, toxici
 from airstar.llm.corpus import read_documents, read_table
 from airstar.runtime import run_folder
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the folder's labels calls toxic. Each row is judged on its own."""
@@ -40,6 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, with digests of the ids and of the bytes that they decode to."""
+    # Each worker also holds a database, which leaves less room for texts. A size that the session has set is respected.
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
     return byte_pairs.tokens_with_digests(docs, byte_pairs.Vocabulary.load())
 
 
