@@ -36,6 +36,11 @@ def assign_surrogate_keys(
     return placed.withColumn(key, _dense(F.col(key), _first_keys(placed, start)))
 
 
+def number_few(rows: DataFrame, key: str, order: Sequence[str], start: int = 0) -> DataFrame:
+    """Add ``key``, numbering the rows from ``start`` in one task. Only for rows whose count has a small fixed bound."""
+    return rows.coalesce(1).sortWithinPartitions(*order).withColumn(key, F.monotonically_increasing_id() + start)
+
+
 def explode_with_keys(
     rows: DataFrame,
     key: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstar.functions.times import calendar_parts, epoch_to_timestamp
 from airstar.operators.dedup import first_by_key
 from airstar.operators.joins import rows_not_in
-from airstar.operators.ordered import assign_surrogate_keys
+from airstar.operators.ordered import assign_surrogate_keys, number_few
 from airstar.plans.entries import Entries
 from airstar.runtime import run_folder
 from airstar.schemas import DATE_DIM, LOCATION_DIM, WEATHER_DIM, Dimension
@@ -38,6 +38,9 @@ def upsert_dimension(store: StarStore, dimension: Dimension, entries: Entries) -
 def new_members(dimension: Dimension, entries: Entries, stored: DataFrame, start: int) -> DataFrame:
     """The entries' members whose natural key is not ``stored``, keyed from ``start`` in the order first seen."""
     members, order = _members(dimension, entries)
+    if dimension is DATE_DIM:
+        unseen = members.join(stored, dimension.natural_key, "left_anti")
+        return number_few(unseen, dimension.key, order, start).select(*dimension.schema.names)
     return assign_surrogate_keys(rows_not_in(members, stored, [dimension.natural_key]), dimension.key, order, start)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airstar.functions.times import floor_to_hour
 from airstar.operators.dedup import distinct_rows, first_by_key
 from airstar.operators.joins import broadcast_if_small, join_null_safe
-from airstar.operators.ordered import assign_surrogate_keys
+from airstar.operators.ordered import number_few
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, flatten_pollution, flatten_weather
 from airstar.runtime import materialize
 from airstar.schemas import LOCATION_DIM, LOG_ORDER, WEATHER_DIM
@@ -61,7 +61,9 @@ class Entries:
         readings, observations = of_cities(self.readings, cities), of_cities(self.observations, cities)
         stacked = self._stack(readings, [READING_TIME]).union(self._stack(observations, OBSERVATION_TIMES))
         order = ["role", *self.order]
-        return assign_surrogate_keys(distinct_rows(stacked, order), "hour_rank", order, keep=["hour_start", "role"])
+        # The hours are reduced in parallel. A century has under a million, so one task can then number them.
+        firsts = distinct_rows(stacked, order).repartition(1)
+        return materialize(number_few(firsts, "hour_rank", order).select("hour_rank", "hour_start", "role"))
 
     def _stack(self, rows: DataFrame, times: Sequence[str]) -> DataFrame:
         hours = [

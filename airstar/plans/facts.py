@@ -23,7 +23,7 @@ from airstar.plans.dimensions import build_dimension, upsert_dimension
 from airstar.plans.entries import TIME_ROLES, Entries, of_cities
 from airstar.plans.lookups import with_date_key, with_key, with_observation_keys
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, measure_columns
-from airstar.runtime import concurrently, run_folder
+from airstar.runtime import concurrently, for_each, run_folder
 from airstar.schemas import (
     DIMENSIONS,
     LOCATION_DIM,
@@ -132,16 +132,29 @@ def _in_layout(facts: DataFrame, fact: Fact) -> DataFrame:
     return keys_first(facts, [fact.key, *fact.foreign_keys])
 
 
-def append_fact(store: StarStore, fact: Fact, entries: Entries, mode: AppendMode = AppendMode.NEW_ONLY) -> None:
+def append_facts(
+    store: StarStore, facts: Sequence[Fact], entries: Entries, mode: AppendMode = AppendMode.NEW_ONLY
+) -> None:
     """Append the entries' facts, with keys after the stored ones. The dimensions must have been grown already.
 
     By default, facts that are stored already are skipped, so the call is safe to repeat. ``AppendMode.REAPPEND``
     appends them again, for consumers that expect every run to deliver all logged history.
     """
-    table, star = store[fact], store.read(DIMENSIONS)
-    compares = mode is AppendMode.NEW_ONLY and not table.is_unwritten()
-    stored = table.read().where(may_repeat(entries, star)) if compares else None
-    table.append(NEW_FACTS[fact](entries, star, stored, table.next_value(fact.key)))
+    star, tables = store.read(DIMENSIONS), for_each(store.spark, facts, store.__getitem__)
+    compared = [fact for fact in facts if mode is AppendMode.NEW_ONLY and not tables[fact].is_unwritten()]
+    starts, repeatable = concurrently(
+        store.spark,
+        [
+            lambda: for_each(store.spark, facts, lambda fact: tables[fact].next_value(fact.key)),
+            lambda: may_repeat(entries, star) if compared else None,
+        ],
+    )
+
+    def append(fact: Fact) -> None:
+        stored = tables[fact].read().where(repeatable) if fact in compared else None
+        tables[fact].append(NEW_FACTS[fact](entries, star, stored, starts[fact]))
+
+    for_each(store.spark, facts, append)
 
 
 def may_repeat(entries: Entries, star: Star) -> Column:
@@ -158,7 +171,7 @@ def grow_star(
     Each table changes in one atomic step. After a stop at any point, running again ends with the same star.
     """
     concurrently(store.spark, [partial(upsert_dimension, store, dimension, entries) for dimension in DIMENSIONS])
-    concurrently(store.spark, [partial(append_fact, store, fact, entries, mode) for fact in facts])
+    append_facts(store, facts, entries, mode)
 
 
 def build_weather_fact(spark: SparkSession, data_dir: str) -> DataFrame:

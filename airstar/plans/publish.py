@@ -169,9 +169,10 @@ def _verify(table: StarTable, source: DataFrame, staged: DataFrame) -> None:
     """Compare row counts and checksums. The checksum also makes Spark parse every field, which a count would not."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(F.lit(sign).alias("sign"), F.xxhash64("*").cast("decimal(20, 0)").alias("hash"))
+        return rows.select(F.lit(sign).alias("sign"), F.xxhash64("*").alias("hash"))
 
-    balance = signed(source, 1).union(signed(staged, -1)).agg(F.sum("sign"), F.sum(F.col("sign") * F.col("hash")))
+    # Keys are unique, so a row's hash can cancel only against that of its faithful copy.
+    balance = signed(source, 1).union(signed(staged, -1)).agg(F.sum("sign"), F.bit_xor("hash"))
     try:
         differences = balance.first()
     except (PySparkException, Py4JJavaError) as error:

@@ -24,6 +24,9 @@ from airstar.sources.formats import BATCH_BYTES, PARQUET, FileFormat, stream_par
 
 COMMIT = "commit"
 
+# A write without rows leaves only a header or footer, so a larger one need not be opened to tell that it has some.
+_MAX_EMPTY_BYTES = 128 * 1024
+
 
 class _CommitFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
@@ -52,11 +55,16 @@ class _CommitFolder:
     def _write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = (), keep_empty: bool = True) -> None:
         draft = self._files.draft(self.path)
         self.file_format.write(rows, draft, partition_by)
-        if keep_empty or not self.file_format.read(self.spark.read, draft, rows.schema).isEmpty():
+        if keep_empty or self._holds_rows(draft):
             self._files.publish(draft, self.commit_path(commit))
         else:
             self._files.discard(draft)
 
+    def _holds_rows(self, path: str) -> bool:
+        if self._files.size(path) > _MAX_EMPTY_BYTES:
+            return True
+        return not self.file_format.read(self.spark.read, path, self.schema).isEmpty()
+
     def _read_commits(self, schema: StructType) -> DataFrame:
         schema = struct(schema, **{COMMIT: BIGINT})
         if self.next_commit() == 0:

@@ -66,7 +66,9 @@ def _only(cities: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def _earlier_rows(memory: Memory, conditions: DataFrame, batch_id: int) -> DataFrame:
     """The history of the conditions' cities."""
     history = memory.before(batch_id)
-    return (history.limit(0) if batch_id == 0 else materialize(_only(conditions)(history))).drop(BUCKET)
+    if batch_id == 0 or conditions.isEmpty():
+        return history.drop(BUCKET).limit(0)
+    return materialize(_only(conditions)(history).drop(BUCKET))
 
 
 class StarRefresh:
