@@ -85,18 +85,15 @@ class Scanner:
         self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
-        """``(kind, start, end, novelty)`` by start, then in the order of ``SHAPES``."""
+        """``(kind, start, end, novelty)`` by start, then by kind. One string may be found as several kinds."""
         spans = [
             (shape.kind, *match.span(1), None)
             for shape in SHAPES
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match[1]) >= shape.min_length
         ]
-        covered = np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
-            covered[start:end] = True
         for start, end in self._candidates(text):
-            if not covered[start:end].all() and (cost := self.cost(text, start, end)) >= self._novelty.threshold:
+            if (cost := self.cost(text, start, end)) >= self._novelty.threshold:
                 spans.append((NOVEL, start, end, cost))
         return sorted(spans, key=lambda span: span[1])
 

@@ -46,7 +46,7 @@ def identifiers(spark):
     ],
 )
 def test_known_shapes(identifiers, text, spans):
-    assert [span[:3] for span in Scanner(identifiers).spans(text)] == spans
+    assert [span[:3] for span in Scanner(identifiers).spans(text) if span[0] != "novel"] == spans
 
 
 @pytest.mark.parametrize("surroundings", [SETTINGS, prose(1) + " the key is {} " + prose(2), "auth {}"])
@@ -58,6 +58,11 @@ def test_random_strings_after_sensitive_words_are_novel_and_names_are_not(identi
         assert scanner.spans(surroundings.format(name)) == []
 
 
+def test_novelty_tells_an_assigned_key_from_an_assigned_placeholder(identifiers):
+    kinds = [[span[0] for span in Scanner(identifiers).spans(f"token={value}")] for value in (random_key(0), NAMES[0])]
+    assert kinds == [["assign", "novel"], ["assign"]]
+
+
 def test_context_decides_and_a_copy_hides_nothing(identifiers):
     scanner, key = Scanner(identifiers), random_key(0)
     assert scanner.spans(f"the checksum of this picture is {key}") == []
@@ -76,7 +81,7 @@ def test_the_report_counts_and_lists_spans(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(scan_secrets(spark, tmp_path).collect()) == [
         (0, 0, 0, 0, sha256(""), "", 0),
-        (1, 1, 0, 1, sha256("assign:43:67,hex:43:67"), "novel:4:36,assign:43:67,hex:43:67", 1),
+        (1, 1, 0, 1, sha256("assign:43:67,hex:43:67"), "novel:4:36,assign:43:67,hex:43:67,novel:43:67", 2),
         (2, 0, 0, 1, sha256("hex:300000:300024"), "hex:300000:300024", 0),
     ]
 
