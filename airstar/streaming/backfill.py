@@ -1,7 +1,7 @@
 """Feeding stored history to a streaming job, in place and in batches of bounded size.
 
 The more history there is, the more batches there are; their size does not grow. Whatever the size, the job stops and
-resumes from its saved progress at least twice, and a backfill that fails can be started again with the same arguments.
+resumes from its saved progress on the way. A backfill that fails can be started again, on unchanged history.
 """
 
 from __future__ import annotations
