@@ -171,9 +171,9 @@ def test_a_new_condition_in_one_city_reads_only_that_city_s_bucket_of_history(sp
     weather.deliver(entry(20, "city 7", observation(condition=2)))
     job.catch_up(f"{tmp_path}/progress")
     assert [rows.count() for rows in refresh.store.read().values()] == [1, 2, 20, 21, 21]
-    assert sorted(rows.count() for rows in scans) == [0, 1, 1, 2]
+    assert sorted(rows.count() for rows in scans) == [1, 1, 2]
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plans = [final_plan(rows) for rows in scans if not rows.isEmpty()]
+        plans = [final_plan(rows) for rows in scans]
     assert all(re.search(r"PushedFilters: \[[^\]]*EqualTo\(city_bucket", plan) for plan in plans)
 
 
