@@ -13,7 +13,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``. It can delete only folders that this very object has made."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._path = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
@@ -32,22 +32,31 @@ class FileSystem:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names that match a glob, last first. Each is fetched from the JVM only when it is asked for."""
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        for position in reversed(range(len(matches))):
-            yield matches[position].getPath().getName()
+        """The names that match a glob, last first. All but that one cross from the JVM together, if asked for."""
+        matches = self._fs.globStatus(self._path(pattern))
+        if not matches:
+            return
+        yield matches[-1].getPath().getName()
+        if len(matches) > 1:
+            paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+            joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+            yield from (path.rpartition("/")[2] for path in reversed(joined.split("\0")[:-1]))
 
     def read_note(self, path: str) -> str | None:
         """The text of a small file, or None if there is none."""
-        if not self.exists(path):
-            return None
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self.read_bytes(path).decode() if self.exists(path) else None
 
     def write_note(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def read_bytes(self, path: str) -> bytes:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file that must not exist yet."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

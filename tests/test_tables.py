@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import functions as F
 
 from airstar.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, struct
@@ -122,3 +123,13 @@ def test_every_value_survives_csv(spark, tmp_path):
     lines = written.read_text().splitlines()
     assert lines[0] == "id,text,number,flag,day,time"
     assert lines[7] == '6,"a,""b""",1.0E8,True,2025-03-09,2025-03-09 02:00:00'
+
+
+def test_listing_commits_takes_no_more_calls_to_the_jvm_as_they_pile_up(spark, tmp_path, monkeypatch):
+    table, gateway, calls = AppendTable(spark, str(tmp_path), PAIRS), spark.sparkContext._gateway._gateway_client, []
+    for commit in range(500):
+        Path(table.commit_path(commit)).mkdir()
+    send = gateway.send_command
+    monkeypatch.setattr(gateway, "send_command", lambda command, **rest: calls.append(command) or send(command, **rest))
+    assert list(table.commits()) == list(reversed(range(500)))
+    assert sum(command.startswith(CALL_COMMAND_NAME) for command in calls) < 20
