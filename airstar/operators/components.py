@@ -3,12 +3,13 @@
 Each pass merges the nodes that are connected within one partition of the edges, then rewrites the edges to the merged
 nodes. Representatives are picked in a fresh pseudo-random order every time, which shrinks even a long chain by a
 constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Edges are
-partitioned by node range, so where linked nodes have close numbers, two or three passes are enough.
+partitioned by node range, so where linked nodes have close numbers, two or three passes are enough. A task merges a
+large partition in portions of bounded size, and the edges of a hub are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,25 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstar.operators.joins import MAX_GROUP_ROWS, look_up
 from airstar.runtime import materialize_as_table, scratch_folder, shipped
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = MAX_GROUP_ROWS) -> DataFrame:
     """From undirected edges ``(a, b)`` between bigint nodes to ``(node, component)``.
 
     A component is labelled by one of its nodes. Nodes that have no edge to another node are left out.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     with scratch_folder(edges.sparkSession) as scratch:
         stored = partial(materialize_as_table, folder=scratch)
         edges, passes = stored(_distinct_edges(edges)), []
         while not edges.isEmpty():
-            merges = stored(_merge_within_partitions(edges, seed=len(passes)))
-            edges = stored(_distinct_edges(_follow(_follow(edges, "a", merges), "b", merges)))
+            merges = stored(_merge_within_partitions(edges, edges_at_once, seed=len(passes)))
+            edges = stored(_distinct_edges(_follow(edges, ["a", "b"], merges)))
             passes.append(merges)
         # Going backwards, the tables grow, so all of this costs about as much as its last join.
+        labels = passes.pop() if passes else edges.toDF("node", "component")
         for merges in reversed(passes):
-            labels = _follow(merges, "component", labels)
+            labels = _follow(merges, ["component"], stored(labels))
         return materialize_as_table(labels)
 
 
@@ -43,24 +45,37 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.distinct().repartitionByRange("a", "b")
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by the nodes they were merged into."""
-    merged = rows.join(merges.toDF(column, "_merged"), column, "left")
-    return merged.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _follow(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by the nodes they were merged into."""
+    rows = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    for column in columns:
+        merged = look_up(rows, merges.toDF(column, "_merged"), [column], by="_spread", how="left")
+        rows = merged.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return rows.drop("_spread")
 
 
-def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_within_partitions(edges: DataFrame, edges_at_once: int, seed: int) -> DataFrame:
     ranked = edges.select("a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"])
-    proposals = ranked.mapInArrow(shipped(_propose_representatives), "node bigint, component bigint, rank bigint")
+    propose = partial(shipped(_propose_in_portions), edges_at_once=edges_at_once)
+    proposals = ranked.mapInArrow(propose, "node bigint, component bigint, rank bigint")
     return proposals.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
 
 
-def _propose_representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a partition, the lowest-ranked node that the partition's own edges connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+def _propose_in_portions(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += len(batch)
+        if size >= edges_at_once:
+            yield _propose_representatives(pa.Table.from_batches(portion))
+            portion, size = [], 0
+    if size:
+        yield _propose_representatives(pa.Table.from_batches(portion))
+
+
+def _propose_representatives(edges: pa.Table) -> pa.RecordBatch:
+    """For each node, the lowest-ranked node that these edges connect it to."""
+    a, b, rank_a, rank_b = (column.to_numpy() for column in edges.columns)
     nodes, first_ends, positions = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     ranks = np.concatenate([rank_a, rank_b])[first_ends]
     by_rank = np.argsort(ranks)
@@ -72,4 +87,4 @@ def _propose_representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root], "rank": ranks[root]})
+    return pa.record_batch({"node": nodes, "component": nodes[root], "rank": ranks[root]})

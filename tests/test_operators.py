@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airstar.operators import clustering
+from airstar.operators import clustering, joins
 from airstar.operators.clustering import k_means
 from airstar.operators.columns import columns_matching, keys_first, union_by_name
 from airstar.operators.components import connected_components
@@ -189,6 +189,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert groups_of(rows_of(labels)) == linked_groups(edges)
 
 
+def test_components_in_small_portions_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "measure_bytes", lambda rows: 2**62)
+    edges = [*[(50, node) for node in range(100) if node != 50], *[(node, node + 1) for node in range(200, 260)]]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        labels = connected_components(frame(spark, "a bigint, b bigint", edges), edges_at_once=10)
+    assert groups_of(rows_of(labels)) == linked_groups(edges)
+
+
 def test_a_scattered_chain_that_takes_many_passes_is_one_component(spark):
     edges = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
     with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
