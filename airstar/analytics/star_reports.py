@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.measures import measured
 from airstar.functions.times import HOUR
-from airstar.plans.lookups import with_attributes, with_sun_hours
+from airstar.plans.lookups import with_attributes, with_location, with_sun_hours
 from airstar.schemas import DATE_DIM, DIMENSIONS, LOCATION_DIM, POLLUTANTS_FACT, WEATHER_DIM, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star
@@ -48,7 +48,7 @@ def summarize_weather(star: Star) -> DataFrame:
     """Temperatures, humidity, the commonest condition (ties by name) and hours of daylight per city and date."""
     facts = star[WEATHER_FACT].drop(WEATHER_FACT.key).distinct()
     facts = with_attributes(facts, star, DATE_DIM, "date", how="inner")
-    facts = with_attributes(facts, star, LOCATION_DIM, "city", how="inner")
+    facts = with_location(facts, star, "city", spread_by="date_sk", how="inner")
     facts = with_sun_hours(with_attributes(facts, star, WEATHER_DIM, "weather_main"), star)
     daylight = (F.col("sunset_hour") - F.col("sunrise_hour")).cast("bigint") / HOUR
     return facts.groupBy("city", "date").agg(

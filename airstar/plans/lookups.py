@@ -1,7 +1,7 @@
 """From natural keys to surrogate keys and back.
 
-No lookup forces a broadcast. Spark broadcasts a dimension that it measures to be small, and otherwise shuffles and
-splits the partitions of hot keys.
+A dimension is broadcast only if it is measured to be small. Otherwise the rows of a hot key are salted, or Spark splits
+their partition.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.times import epoch_to_timestamp, floor_to_hour, timestamp_to_epoch
-from airstar.operators.joins import join_null_safe
+from airstar.operators.joins import join_null_safe, look_up
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, flatten_pollution, flatten_weather
 from airstar.schemas import DATE_DIM, DIMENSIONS, LOCATION_DIM, POLLUTION, WEATHER, WEATHER_DIM, Dimension
 from airstar.sources.inputs import Inputs
@@ -53,10 +53,19 @@ def with_attributes(
     return facts.join(star[dimension].select(dimension.key, *attributes), dimension.key, how)
 
 
+def with_location(facts: DataFrame, star: Star, *attributes: str, spread_by: str, how: str = "left") -> DataFrame:
+    """``with_attributes`` for the one dimension that grows with the data, where one city may have most of the facts."""
+    members = star[LOCATION_DIM].select(LOCATION_DIM.key, *attributes)
+    return look_up(facts, members, [LOCATION_DIM.key], by=spread_by, how=how)
+
+
 def with_natural_keys(facts: DataFrame, star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Add the hour, condition id and city that each fact points to, or null where it points to none."""
+    """Add to facts keyed by ``sk`` the hour, condition id and city that each points to, or null where there is none."""
     for dimension in dimensions:
-        facts = with_attributes(facts, star, dimension, dimension.natural_key)
+        if dimension is LOCATION_DIM:
+            facts = with_location(facts, star, dimension.natural_key, spread_by="sk")
+        else:
+            facts = with_attributes(facts, star, dimension, dimension.natural_key)
     return facts
 
 

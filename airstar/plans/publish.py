@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.operators.joins import broadcast_if_small
-from airstar.plans.lookups import with_attributes, with_sun_hours
+from airstar.plans.lookups import with_attributes, with_location, with_sun_hours
 from airstar.plans.transform import list_star
 from airstar.runtime import for_each, materialize, run_folder
-from airstar.schemas import DATE_DIM, DIMENSIONS, FACTS, LOCATION_DIM, WEATHER_DIM, WEATHER_FACT, StarTable
+from airstar.schemas import DATE_DIM, DIMENSIONS, FACTS, WEATHER_DIM, WEATHER_FACT, StarTable
 from airstar.sources.formats import CSV
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star
@@ -205,7 +205,7 @@ def top_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored weather facts as CSV with names and times in place of keys, and read the export back."""
     star = Inputs(spark, data_dir).stored_star((*DIMENSIONS, WEATHER_FACT))
-    facts = with_attributes(star[WEATHER_FACT], star, LOCATION_DIM, "city", "sys_country")
+    facts = with_location(star[WEATHER_FACT], star, "city", "sys_country", spread_by=WEATHER_FACT.key)
     facts = with_attributes(facts, star, WEATHER_DIM, "weather_description")
     facts = with_attributes(facts, star, DATE_DIM, "date_time", "weekday", "is_weekend")
     export = with_sun_hours(facts, star).select(

@@ -4,15 +4,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstar.jobs import JOBS
+from airstar.operators import joins
 from airstar.operators.joins import touched_by
 from airstar.plans.landing import archive, archive_log
+from airstar.plans.lookups import with_natural_keys
 from airstar.runtime import materialize, run_folder, shared_folder
-from airstar.schemas import WEATHER
+from airstar.schemas import LOCATION_DIM, WEATHER
 from airstar.sources.inputs import Inputs
-from tests.compare import final_plan
-from tests.rows import settings
+from tests.compare import assert_same_rows, final_plan
+from tests.rows import frame, settings
 
 SHUFFLES = {
     "normalize_weather": 0,
@@ -54,6 +57,16 @@ def test_the_ranking_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("most_polluted_cities"))
 
 
+def test_a_hot_citys_facts_are_spread_when_the_cities_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "measure_bytes", lambda rows: 2**62)
+    star = {LOCATION_DIM: frame(spark, "location_sk bigint, city string", [(0, "hot"), (1, "quiet")])}
+    facts = frame(spark, "sk bigint, location_sk bigint", list(enumerate([0] * 997 + [1, 2, None])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        named = with_natural_keys(facts, star, [LOCATION_DIM])
+        assert max(size for _, size in named.groupBy(F.spark_partition_id()).agg(F.count("city")).collect()) < 500
+        assert_same_rows(named.select("sk", "city"), enumerate(["hot"] * 997 + ["quiet", None, None]))
+
+
 def test_a_batch_reads_only_the_date_folders_that_it_touches(spark, odd_dir, tmp_path):
     log = archive_log(spark, str(tmp_path))
     archive(Inputs(spark, odd_dir).log(WEATHER), WEATHER, log)
