@@ -57,7 +57,7 @@ def _parser() -> ArgumentParser:
         manner = command.add_mutually_exclusive_group()
         manner.add_argument("--incremental", action="store_true", help="locate, process and load only what is new")
         manner.add_argument("--reappend", action="store_true", help="append all logged facts, stored before or not")
-        manner.add_argument("--widen", action="store_true", help="add fact columns for measures that are newly sent")
+        command.add_argument("--widen", action="store_true", help="add fact columns for measures that are newly sent")
         command.add_argument("--hourly", action="store_true", help="keep running, once at the start of every hour")
         if "extract" in stages:
             command.add_argument("--service-url", required=True, help="scheme and host of the feed service")
@@ -113,7 +113,7 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
 def _open_lake(spark: SparkSession, options: Namespace) -> Lake:
     base = Inputs(spark, options.base) if options.base else None
     if options.incremental:
-        return IncrementalLake(spark, options.lake, base)
+        return IncrementalLake(spark, options.lake, base, widen=options.widen)
     mode = AppendMode.REAPPEND if options.reappend else AppendMode.NEW_ONLY
     return Lake(spark, options.lake, base, mode, options.widen)
 

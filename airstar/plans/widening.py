@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.json_text import OBJECT
@@ -19,7 +19,19 @@ from airstar.plans.publish import Staging, publish
 from airstar.plans.schema_drift import column_name, measure_names, sent_measures
 from airstar.plans.transform import HEADLINE_MEASURES, listed
 from airstar.runtime import for_each, materialize_as_table, run_folder
-from airstar.schemas import DIMENSIONS, FACTS, FEEDS, LOG_ORDER, POLLUTANTS_FACT, POLLUTION, WEATHER, WEATHER_FACT, Fact
+from airstar.schemas import (
+    DIMENSIONS,
+    FACTS,
+    FEEDS,
+    LOG_ORDER,
+    LOGS,
+    MEASURE_PREFIXES,
+    POLLUTANTS_FACT,
+    POLLUTION,
+    WEATHER,
+    WEATHER_FACT,
+    Fact,
+)
 from airstar.sources.inputs import Inputs
 from airstar.sources.quarantine import Quarantine
 from airstar.sources.raw_logs import RawLogs
@@ -28,23 +40,51 @@ from airstar.sources.warehouse import CatalogWarehouse
 
 _LAYOUTS = {WEATHER: (flatten_weather, WEATHER_FACT), POLLUTION: (flatten_pollution, POLLUTANTS_FACT)}
 
+# The prefix makes a packed column count as a measure, and the bare percent sign keeps it apart from every real one.
+_PACKED = {feed: f"{prefix}%packed" for feed, prefix in MEASURE_PREFIXES.items()}
+
 
 def wide_entries(weather_log: DataFrame, pollution_log: DataFrame, order: Sequence[str] = LOG_ORDER) -> Entries:
     """The logs' entries, with a double column for each further measure that any ``payload_json`` holds as a number."""
     logs = {WEATHER: weather_log, POLLUTION: pollution_log}
 
     def flat(feed: str) -> DataFrame:
-        flatten, fact = _LAYOUTS[feed]
-        body = F.col("payload_json")
-        sent = F.when(F.ltrim(body, F.lit(" \t\r\n")).startswith(OBJECT), sent_measures(feed, body))
-        further = F.map_filter(sent, lambda name, _: ~name.isin(fact.schema.names)).alias("further")
-        rows = materialize_as_table(flatten(logs[feed].select("city", *order, "payload", further)))
-        columns = {column_name(name): F.col("further")[name] for name in measure_names(rows, "further")}
-        return rows.withColumns(columns).drop("further")
+        flatten, _ = _LAYOUTS[feed]
+        entries = logs[feed].select("city", *order, "payload", _further_measures(feed).alias("further"))
+        return _as_columns(materialize_as_table(flatten(entries)))
 
     return Entries.from_flat(*for_each(weather_log.sparkSession, FEEDS, flat).values(), order)
 
 
+def pack_measures(feed: str, log: DataFrame) -> DataFrame:
+    """A log's entries with all further measures of ``payload_json`` in one column, null if there are none.
+
+    Equal measures give equal values, so a stream, whose columns are fixed, can compare and remember them.
+    """
+    without_negative_zero = F.transform_values(_further_measures(feed), lambda _, amount: amount + 0.0)
+    packed = F.to_json(F.map_from_entries(F.sort_array(F.map_entries(without_negative_zero))))
+    return log.select(*LOGS[feed].names, F.nullif(packed, F.lit("{}")).alias(_PACKED[feed]))
+
+
+def unpack_measures(feed: str, rows: DataFrame) -> DataFrame:
+    """Give each packed measure of stored rows a column of its own. Rows without a packed column stay as they are."""
+    if _PACKED[feed] not in rows.columns:
+        return rows
+    further = F.from_json(_PACKED[feed], "map<string, double>")
+    return _as_columns(rows.withColumn("further", further).drop(_PACKED[feed]))
+
+
+def _further_measures(feed: str) -> Column:
+    (_, fact), body = _LAYOUTS[feed], F.col("payload_json")
+    sent = F.when(F.ltrim(body, F.lit(" \t\r\n")).startswith(OBJECT), sent_measures(feed, body))
+    return F.map_filter(sent, lambda name, _: ~name.isin(fact.schema.names))
+
+
+def _as_columns(rows: DataFrame) -> DataFrame:
+    columns = {column_name(name): F.col("further")[name] for name in measure_names(rows, "further")}
+    return rows.withColumns(columns).drop("further")
+
+
 def list_measures(star: Star) -> DataFrame:
     """One row per fact and measure: its table's headline measure and each one beyond the usual layout."""
 

@@ -16,6 +16,8 @@ from airstar.schemas import FEEDS, LOGS, PAYLOADS, POLLUTION, STRING, TIMESTAMP,
 from airstar.sources.formats import BATCH_BYTES
 from airstar.sources.tables import COMMIT, AppendTable
 
+LANDED = {feed: struct(LOGS[feed], run_at=TIMESTAMP, payload_json=STRING) for feed in FEEDS}
+
 
 class RawLogs:
     """One append-only log per feed. An entry keeps the body as received next to the decoded payload.
@@ -27,12 +29,7 @@ class RawLogs:
     def __init__(self, spark: SparkSession, path: str, base: Callable[[str], str] | None = None):
         self.spark = spark
         self.tables = {
-            feed: AppendTable(
-                spark,
-                f"{path}/{feed}_log",
-                struct(LOGS[feed], run_at=TIMESTAMP, payload_json=STRING),
-                base=base(feed) if base else None,
-            )
+            feed: AppendTable(spark, f"{path}/{feed}_log", LANDED[feed], base=base(feed) if base else None)
             for feed in FEEDS
         }
 

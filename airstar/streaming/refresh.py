@@ -30,10 +30,13 @@ from airstar.plans.hourly import Lake
 from airstar.plans.normalize import READING_TIME, flatten_pollution, flatten_weather
 from airstar.plans.publish import Staging, restore, top_up
 from airstar.plans.transform import list_star
+from airstar.plans.widening import pack_measures, unpack_measures
 from airstar.runtime import concurrently, materialize, run_folder
-from airstar.schemas import DIMENSIONS, FACTS, FEEDS, LOG_ORDER, LOGS, WEATHER_FACT, Fact
+from airstar.schemas import DIMENSIONS, FACTS, FEEDS, LOG_ORDER, LOGS, POLLUTION, WEATHER, WEATHER_FACT, Fact
+from airstar.sources.filesystem import FileSystem
 from airstar.sources.formats import BATCH_BYTES
 from airstar.sources.inputs import Inputs
+from airstar.sources.raw_logs import LANDED
 from airstar.sources.service import RecordedFeeds
 from airstar.sources.star_store import Star, StarStore
 from airstar.sources.tables import COMMIT, AppendTable
@@ -74,20 +77,24 @@ def _earlier_rows(memory: Memory, conditions: DataFrame, batch_id: int) -> DataF
 class StarRefresh:
     """A star that one stream grows, next to the memories that it needs to do so.
 
-    With ``base``, it continues the stored star of that data folder.
+    With ``base``, it continues the stored star of that data folder. With ``widen``, further measures in the logs'
+    ``payload_json`` become fact columns. That holds from the next batch on and for good, however it is opened later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None):
+    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None, widen: bool = False):
         def table(name: str, like: DataFrame) -> AppendTable:
             return AppendTable(spark, f"{path}/memory/{name}", like.schema, sort_by=[BUCKET])
 
         def distinct(name: str, like: DataFrame, hour: str) -> Memory:
             return Memory(table(name, like), columns_except(like, LOG_ORDER), hour, LOG_ORDER)
 
-        self.spark = spark
+        files, note = FileSystem(spark, path), f"{path}/widening.txt"
+        if widen and not files.exists(note):
+            files.write_note(note, "The facts gain a column for each measure that a feed newly sends.")
+        self.spark, self.widen = spark, files.exists(note)
         self.store = StarStore(spark, f"{path}/star", base=base and base.stored_path)
-        weather, pollution = (empty_frame(spark, LOGS[feed]) for feed in FEEDS)
-        observations, readings, sightings, polled = _digest(flatten_weather(weather), flatten_pollution(pollution))
+        no_entries = [self._flatten(feed, empty_frame(spark, LANDED[feed])) for feed in FEEDS]
+        observations, readings, sightings, polled = _digest(*no_entries)
         self._observations = distinct("observations", observations, "dt")
         self._readings = distinct("readings", readings, READING_TIME)
         self._sightings = Memory(table("sightings", sightings), ["city", "weather_id"], narrow_by=BUCKET)
@@ -95,7 +102,7 @@ class StarRefresh:
         self._memories = (self._observations, self._readings, self._sightings, self._polled)
 
     def job(self, weather_log: DataFrame, pollution_log: DataFrame) -> StreamJob:
-        flat = dict(zip(FEEDS, (flatten_weather(weather_log), flatten_pollution(pollution_log)), strict=True))
+        flat = {WEATHER: self._flatten(WEATHER, weather_log), POLLUTION: self._flatten(POLLUTION, pollution_log)}
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
@@ -127,6 +134,10 @@ class StarRefresh:
         concurrently(self.spark, [partial(upsert_dimension, self.store, each, entries) for each in DIMENSIONS])
         self._append_facts(entries, [(new_readings, conditions), (earlier_readings, new_conditions)], batch_id)
 
+    def _flatten(self, feed: str, log: DataFrame) -> DataFrame:
+        entries = pack_measures(feed, log) if self.widen else log.select(*LOGS[feed].names)
+        return flatten_weather(entries) if feed == WEATHER else flatten_pollution(entries)
+
     def _remember(self, observations: DataFrame, readings: DataFrame, batch_id: int) -> None:
         additions = zip(self._memories, _digest(observations, readings), strict=True)
         concurrently(self.spark, [partial(memory.add, rows, batch_id) for memory, rows in additions])
@@ -150,10 +161,13 @@ class StarRefresh:
             start = table.next_value(fact.key)
             inherited = table.read(before=0).where(may_repeat(entries, star)) if table.base else None
             if fact is WEATHER_FACT:
-                rows = weather_rows(entries.observations, entries.cities, star, inherited)
+                rows = weather_rows(unpack_measures(WEATHER, entries.observations), entries.cities, star, inherited)
                 table.append(assign_surrogate_keys(rows, fact.key, LOG_ORDER, start), batch_id)
             else:
-                rows = union_by_name(pollutant_rows(*pairing, star, inherited) for pairing in pairings)
+                rows = union_by_name(
+                    pollutant_rows(unpack_measures(POLLUTION, readings), conditions, star, inherited)
+                    for readings, conditions in pairings
+                )
                 table.append(explode_with_keys(rows, fact.key, "weather_sk", group=LOG_ORDER, start=start), batch_id)
 
         concurrently(self.spark, [partial(append, fact) for fact in FACTS])
@@ -162,16 +176,24 @@ class StarRefresh:
 class IncrementalLake(Lake):
     """A lake whose runs fold in only the newly landed entries and move only the new rows to the warehouse.
 
-    Its star is separate from that of a plain ``Lake`` in the same folder, and its keys may differ.
+    Its star is separate from that of a plain ``Lake`` in the same folder, and its keys may differ. Once it has been
+    told to ``widen``, it keeps doing so.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: Inputs | None = None, batch_bytes: int = BATCH_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        base: Inputs | None = None,
+        batch_bytes: int = BATCH_BYTES,
+        widen: bool = False,
+    ):
         super().__init__(spark, path, base)
-        self._refresh, self.batch_bytes = StarRefresh(spark, f"{path}/incremental", self.base), batch_bytes
-        self.store = self._refresh.store
+        self._refresh, self.batch_bytes = StarRefresh(spark, f"{path}/incremental", self.base, widen), batch_bytes
+        self.store, self.widen = self._refresh.store, self._refresh.widen
 
     def transform(self) -> None:
-        logs = [self.logs.stream(feed, self.batch_bytes).select(*LOGS[feed].names) for feed in FEEDS]
+        logs = [self.logs.stream(feed, self.batch_bytes) for feed in FEEDS]
         self._refresh.job(*logs).catch_up(f"{self.path}/incremental/progress")
 
     def load(self, warehouse: Warehouse) -> Star:

@@ -13,6 +13,7 @@ from airstar.plans.widening import list_measures, widen_star
 from airstar.schemas import DOUBLE, POLLUTION, WEATHER, WEATHER_FACT, struct
 from airstar.sources.inputs import Inputs, write_data_folder
 from airstar.sources.warehouse import CatalogWarehouse
+from airstar.streaming.refresh import IncrementalLake
 from tests.compare import assert_same_rows
 from tests.rows import START, TABLES, at, frame, observation, reading, write_tables
 
@@ -38,9 +39,13 @@ CELLS = [
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     """Two polls that differ only in new measures. The first one's observation is stored already."""
-    answers = [(at(n), feed, json.dumps(body)) for n, bodies in enumerate(BODIES) for feed, body in bodies.items()]
+    return write_polls(tmp_path_factory.mktemp("widening"), BODIES)
+
+
+def write_polls(folder, polls):
+    answers = [(at(n), feed, json.dumps(body)) for n, bodies in enumerate(polls) for feed, body in bodies.items()]
     return write_tables(
-        tmp_path_factory.mktemp("widening"),
+        folder,
         city_list=[(0, "a")],
         geocode_responses=[(0, "a", at(START), 200, '[{"lat": 1, "lon": 2}]')],
         feed_responses=[(n, run, feed, 1, 2, run, 200, body) for n, (run, feed, body) in enumerate(answers)],
@@ -61,6 +66,26 @@ def test_a_narrow_warehouse_gains_the_columns_and_later_runs_keep_them(spark, da
         assert_same_rows(list_measures(lake.run(inputs.city_list(), *recorded_service(inputs), warehouse)), CELLS)
 
 
+def test_incremental_runs_add_the_columns_and_remember_their_values(spark, data_dir, tmp_path):
+    warehouse = CatalogWarehouse.new_in(spark, str(tmp_path))
+    restore(spark, Inputs(spark, data_dir).stored_star(), warehouse)
+
+    def run(polls, widen):
+        lake = IncrementalLake(spark, f"{tmp_path}/lake", Inputs(spark, data_dir), widen=widen)
+        return list_measures(lake.run(polls.city_list(), *recorded_service(polls), warehouse))
+
+    assert_same_rows(run(Inputs(spark, data_dir), widen=True), CELLS)
+
+    # The same reading with its fields in another order, and a new condition that applies to both earlier readings.
+    third = {WEATHER: observation(condition=2, main={"uv": 7}), POLLUTION: reading(**{"PM.1": 4.0}, pm1=3)}
+    cells = run(Inputs(spark, write_polls(tmp_path / "later", [*BODIES, third])), widen=False)
+    readings = [(*cell[:1], cell[1] + 2, *cell[2:4], 2, *cell[5:]) for cell in CELLS if cell[0] == "pollutants_fact"]
+    amounts = [(5, "main_uv", 1, None), (6, "main_uv", 1, None), (7, "main_uv", 2, 7.0)]
+    amounts += [(7, "main_temp", 2, None), (7, "main_dew_point", 2, None)]
+    observations = [("weather_fact", key, name, "a", sky, at(START), amount) for key, name, sky, amount in amounts]
+    assert_same_rows(cells, CELLS + readings + observations)
+
+
 def test_compaction_and_key_repair_keep_a_further_measure(spark, tmp_path):
     facts = [{"weather_fact_sk": key, "main_dew_point": amount} for key, amount in enumerate([1.0, 2.0, 2.0])]
     wide = frame(spark, struct(WEATHER_FACT.schema, main_dew_point=DOUBLE), facts)
