@@ -35,7 +35,7 @@ def benchmark_overlap(index: PhraseIndex, benchmark: DataFrame, rule: Contaminat
     words but is not listed. A document without words is clean.
     """
     windows = materialize_as_table(_windows(benchmark, rule.window_words))
-    matches = materialize_as_table(index.search(windows, rule.slop))
+    matches = index.search(windows, rule.slop)
 
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     newly_covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.max("end").over(earlier)))

@@ -37,6 +37,7 @@ from airstar.llm.blocks import (
 from airstar.llm.corpus import ids_and_texts
 from airstar.llm.tokens import Words
 from airstar.operators.joins import measure_bytes
+from airstar.runtime import materialize_as_table
 
 TERM_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 SEGMENT_BYTES = 8 * 1024 * 1024
@@ -78,7 +79,8 @@ class PhraseIndex:
 
         The terms must come in order, with at most ``slop`` other words between the first and the last. Each start is
         reported once, with its nearest end; both count the document's words, and the end is excluded. A phrase
-        without terms occurs nowhere. Phrases go to the segments in blocks of about ``block_bytes``.
+        without terms occurs nowhere. Phrases go to the segments in blocks of about ``block_bytes``. Each block's
+        matches are stored before the next is sent, so only one block is ever in memory.
         """
         phrases = phrases.select("phrase_id", "phrase")
         blocks = max(1, math.ceil(measure_bytes(phrases) / block_bytes))
@@ -91,7 +93,7 @@ class PhraseIndex:
         queries = broadcast(self.spark, (phrase_ids, _terms(texts)))
         terms = phrases.select(F.explode(F.array_append(terms_of("phrase"), _DIRECTORY)).alias("term")).distinct()
         id_type = phrases.schema["phrase_id"].dataType.simpleString()
-        return (
+        matches = (
             self.postings.join(F.broadcast(terms), "term", "left_semi")
             .groupBy("segment")
             .applyInArrow(
@@ -99,6 +101,10 @@ class PhraseIndex:
                 f"segment bigint, ordinal int, doc_id bigint, phrase_id {id_type}, start bigint, end bigint",
             )
         )
+        try:
+            return materialize_as_table(matches)
+        finally:
+            queries.destroy()
 
 
 def _terms(texts: pa.Array) -> Words:

@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from airstar.llm import phrase_index
+from airstar.llm.blocks import broadcast
 from airstar.llm.decontamination import Contamination, benchmark_overlap, find_contamination, without_contamination
 from airstar.llm.phrase_index import PhraseIndex
 from airstar.operators import joins
@@ -44,6 +46,21 @@ def test_search_equals_brute_force_across_segments_and_query_blocks(spark, tmp_p
     assert_same_rows(found.select("doc_id", "phrase_id", "start", "end"), expected)
 
 
+def test_a_block_of_phrases_is_released_before_the_next_is_sent(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def send_alone(session, block):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(session, block))
+        return sent[-1]
+
+    monkeypatch.setattr(phrase_index, "broadcast", send_alone)
+    index = PhraseIndex.build(documents(spark, [counting(0, 30)]), f"{tmp_path}/index")
+    phrases = frame(spark, "phrase_id int, phrase string", [(n, counting(n, n + 2)) for n in range(20)])
+    assert_same_rows(index.search(phrases, block_bytes=300).select("phrase_id", "start"), [(n, n) for n in range(20)])
+    assert len(sent) == 3
+
+
 def test_hits_items_and_the_threshold(spark, tmp_path):
     items = [(2, counting(0, 20)), (10, counting(5, 18)), (3, "Été_SHORT item"), (4, "..."), (5, None), (2, "extra")]
     texts = [
