@@ -4,14 +4,16 @@ A line's key is the line without ASCII white space at its ends and with A to Z l
 The index has three tables: which documents hold each key, each key's exact reference count, and sharded cuckoo filters
 of the keys that are currently repeated. A key enters its filter when its count reaches the threshold and leaves it
 when deletions take the count below. Cleaning asks the filters first, so only a few lines go on to the exact counts.
+When the repeated keys outgrow their shards they are dealt into more, so a task's filter is small at any corpus size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,6 +32,7 @@ from airstar.runtime import materialize_as_table, scratch_folder
 from airstar.sources.filesystem import FileSystem
 
 _KEY_BYTES = 16
+_MAX_KEYS_PER_SHARD = 1_000_000
 _MAX_PROBES_PER_TASK = 1_000_000
 _TABLES = {
     "references": "key binary, doc_id bigint, held boolean, version int",
@@ -37,14 +40,16 @@ _TABLES = {
     "filters": "shard int, slots binary, version int",
 }
 _KEYS = "key binary, doc_id bigint"
+_FILTERS = "shard int, slots binary"
 _CLEANED = "text string, n_lines bigint, n_dropped bigint"
+_STILL_HELD = "max(if(held, version, NULL)) = max(version)"
 
 
 @dataclass(frozen=True)
 class LineRule:
     """Keys of ``min_length`` code points or more are repeated once ``min_documents`` documents hold them.
 
-    Their filters are split into ``shards``. Tables with a row per shard are the only ones broadcast unmeasured.
+    Their filters start out as ``shards`` shards. Tables with a row per shard are the only ones broadcast unmeasured.
     """
 
     min_length: int = 20
@@ -58,6 +63,27 @@ class LineRule:
         return hashlib.blake2b(key, digest_size=_KEY_BYTES).digest()
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """There are ``keys`` repeated keys, and their filters have had ``shards`` shards ``since`` that version."""
+
+    shards: int
+    keys: int = 0
+    since: int = 0
+
+    def after(self, gained_keys: int, version: int) -> _Layout:
+        """Shards that are full on average give way to half-full ones, so that all rebuilds together stay linear."""
+        keys = self.keys + gained_keys
+        if keys <= self.shards * _MAX_KEYS_PER_SHARD:
+            return replace(self, keys=keys)
+        return _Layout(math.ceil(2 * keys / _MAX_KEYS_PER_SHARD), keys, version)
+
+    def sharded(self, rows: DataFrame) -> DataFrame:
+        """Add each key's ``shard``, as ``_split_keys`` finds it."""
+        leading_bytes = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint")
+        return rows.withColumn("shard", (leading_bytes % self.shards).cast("int"))
+
+
 class LineIndex:
     """The index kept in the folder ``path``, which has one writer at a time.
 
@@ -80,6 +106,15 @@ class LineIndex:
         """Remove documents by ``doc_id``, as if they had never been inserted. Unknown ids are ignored."""
         self._update(self._released(docs))
 
+    def compact_into(self, path: str) -> LineIndex:
+        """Merge all updates into a new index, which keeps nothing of deleted documents. This one stays as it is."""
+        compacted = LineIndex(self.spark, path, self.rule)
+        if compacted._versions():
+            raise FileExistsError(f"There is an index at {path} already.")
+        references = self._read("references").groupBy("key", "doc_id").agg(F.expr(_STILL_HELD).alias("held"))
+        compacted._update(references.where("held"))
+        return compacted
+
     def repeated_keys(self) -> DataFrame:
         """Each repeated ``key``, the number of ``documents`` that hold it, and the highest of their ids, ``keeper``."""
         # The newest row that touches the threshold tells a key's state, so all other rows are left in the scan.
@@ -93,12 +128,12 @@ class LineIndex:
         With ``counts``, add ``n_lines`` and ``n_dropped``. A null or empty text is one line and stays as it is. A text
         that loses all its lines becomes empty. The result no longer depends on the index.
         """
-        suspects = materialize_as_table(self._probe(docs, max_filter_bytes))
-        confirmed = look_up(suspects, materialize_as_table(self.repeated_keys()), ["key"], by="doc_id")
-        lost_keys = spare_name(docs, "lost_keys")
+        rule, lost_keys = self.rule, spare_name(docs, "lost_keys")
         packed = F.unhex(F.array_join(F.collect_set(F.hex("key")), "")).alias(lost_keys)
-        losses = confirmed.where("NOT doc_id <=> keeper").groupBy("doc_id").agg(packed)
-        rule = self.rule
+        with scratch_folder(self.spark) as scratch:
+            suspects = materialize_as_table(self._probe(docs, max_filter_bytes, scratch), scratch)
+            confirmed = look_up(suspects, materialize_as_table(self.repeated_keys(), scratch), ["key"], by="doc_id")
+            marked = join_by_id(docs, confirmed.where("NOT doc_id <=> keeper").groupBy("doc_id").agg(packed), "left")
 
         def drop_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, lost in batches:
@@ -106,7 +141,7 @@ class LineIndex:
                     yield as_struct(_without_lines(texts[part], lost[part], rule))
 
         cleaned, added = F.arrow_udf(drop_lines, _CLEANED)("text", lost_keys), _CLEANED if counts else "text string"
-        return with_fields(join_by_id(docs, losses, "left"), cleaned, added).drop(lost_keys)
+        return with_fields(marked, cleaned, added).drop(lost_keys)
 
     def _keys(self, docs: DataFrame, bank: Broadcast | None = None) -> DataFrame:
         """Each document's distinct keys; with a ``bank`` of filters, only those that pass."""
@@ -126,20 +161,25 @@ class LineIndex:
             rows.withColumn("version", F.lit(version)).write.parquet(f"{pending}/{table}")
             return self.spark.read.schema(_TABLES[table]).parquet(f"{pending}/{table}")
 
-        counts = write("counts", self._recount(write("references", references)))
-        write("filters", self._changed_filters(counts.where("repeated != was_repeated")))
-        self._files.write_note(f"{pending}/rule.json", json.dumps(asdict(self.rule)))
+        with scratch_folder(self.spark) as scratch:
+            counts = write("counts", self._recount(write("references", references), scratch))
+            crossings = counts.where("repeated != was_repeated")
+            gained_keys = crossings.agg(F.count_if("repeated") - F.count_if("was_repeated")).first()[0]
+            layout = self._layout().after(gained_keys, version)
+            write("filters", self._changed_filters(crossings, layout, scratch))
+        for name, settings in (("rule", self.rule), ("layout", layout)):
+            self._files.write_note(f"{pending}/{name}.json", json.dumps(asdict(settings)))
         self._files.publish(pending, self._version_path(version))
 
-    def _recount(self, changed: DataFrame) -> DataFrame:
+    def _recount(self, changed: DataFrame, scratch: str) -> DataFrame:
         """The new counts of the keys whose references have changed."""
         references = changed.withColumn("is_new", F.lit(True))
         if self._versions():
-            touched = materialize_as_table(changed.select("key").distinct())
+            touched = materialize_as_table(changed.select("key").distinct(), scratch)
             earlier = look_up(self._read("references"), touched, ["key"], by="doc_id", how="left_semi")
             references = references.unionByName(earlier.withColumn("is_new", F.lit(False)))
         holders = references.groupBy("key", "doc_id").agg(
-            F.expr("max(if(held, version, NULL)) = max(version)").alias("holds"),
+            F.expr(_STILL_HELD).alias("holds"),
             F.expr("max(if(held AND NOT is_new, version, NULL)) = max(if(is_new, NULL, version))").alias("held"),
         )
         return holders.groupBy("key").agg(
@@ -149,41 +189,44 @@ class LineIndex:
             (F.count_if("held") >= self.rule.min_documents).alias("was_repeated"),
         )
 
-    def _changed_filters(self, crossings: DataFrame) -> DataFrame:
-        """Apply the keys that crossed the threshold. A filter that overflows is rebuilt from the exact counts."""
-        changes = self._sharded(crossings).select("shard", "key", "repeated")
+    def _changed_filters(self, crossings: DataFrame, layout: _Layout, scratch: str) -> DataFrame:
+        """Apply the keys that crossed the threshold. New and overflowing shards are built from the exact counts."""
+        staying = self.repeated_keys().join(crossings, "key", "left_anti").select("key")
+        members = layout.sharded(staying.union(crossings.where("repeated").select("key")))
+        if layout.since == self._versions():
+            return members.groupBy("shard").applyInArrow(_new_filter, _FILTERS)
+
+        changes = layout.sharded(crossings).select("shard", "key", "repeated")
         cogrouped = changes.groupBy("shard").cogroup(self._filters().groupBy("shard"))
-        updated = materialize_as_table(cogrouped.applyInArrow(_update_filter, "shard int, slots binary"))
+        updated = materialize_as_table(cogrouped.applyInArrow(_update_filter, _FILTERS), scratch)
         overflowed = updated.where(F.isnull("slots")).select("shard")
         if overflowed.isEmpty():
             return updated
-        staying = self.repeated_keys().join(crossings, "key", "left_anti").select("key")
-        members = self._sharded(staying.union(crossings.where("repeated").select("key")))
         by_shard = members.join(F.broadcast(overflowed), "shard").groupBy("shard")
-        return updated.where(F.isnotnull("slots")).union(by_shard.applyInArrow(_new_filter, updated.schema))
+        return updated.where(F.isnotnull("slots")).union(by_shard.applyInArrow(_new_filter, _FILTERS))
 
-    def _probe(self, docs: DataFrame, max_filter_bytes: int) -> DataFrame:
+    def _probe(self, docs: DataFrame, max_filter_bytes: int, scratch: str) -> DataFrame:
         """The documents' keys that may be repeated. Small filters travel to the keys, otherwise the keys to them."""
-        filters, shards = self._filters(), self.rule.shards
+        layout = self._layout()
+        filters, shards = self._filters(), layout.shards
         if measure_bytes(filters) <= max_filter_bytes:
             return self._keys(docs, broadcast(self.spark, _bank(filters.toArrow(), shards)))
 
         # Each shard is split by its number of probes, so a line that most documents hold burdens no single task.
-        probes = self._sharded(materialize_as_table(self._keys(docs)))
+        probes = layout.sharded(materialize_as_table(self._keys(docs), scratch))
         part_counts = probes.groupBy("shard").agg(F.ceil(F.count("*") / _MAX_PROBES_PER_TASK).alias("parts"))
-        parts = F.broadcast(materialize_as_table(part_counts))
+        parts = F.broadcast(materialize_as_table(part_counts, scratch))
         dealt = probes.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), "parts"))
         copies = filters.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
         cogrouped = dealt.drop("parts").groupBy("shard", "part").cogroup(copies.drop("parts").groupBy("shard", "part"))
         return cogrouped.applyInArrow(lambda rows, stored: _passing(rows, _bank(stored, shards)), _KEYS)
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        """Add each key's ``shard``, as ``_split_keys`` finds it."""
-        leading_bytes = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint")
-        return rows.withColumn("shard", (leading_bytes % self.rule.shards).cast("int"))
+    def _layout(self) -> _Layout:
+        stored = self._files.read_note(f"{self._version_path(self._versions() - 1)}/layout.json")
+        return _Layout(**json.loads(stored)) if stored else _Layout(self.rule.shards)
 
     def _filters(self) -> DataFrame:
-        filters = self._read("filters")
+        filters = self._read("filters", since=self._layout().since)
         newest = filters.groupBy("shard").agg(F.max("version").alias("version"))
         return filters.join(F.broadcast(newest), ["shard", "version"]).select("shard", "slots")
 
@@ -193,8 +236,8 @@ class LineIndex:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010}"
 
-    def _read(self, table: str) -> DataFrame:
-        paths = [f"{self._version_path(version)}/{table}" for version in range(self._versions())]
+    def _read(self, table: str, since: int = 0) -> DataFrame:
+        paths = [f"{self._version_path(version)}/{table}" for version in range(since, self._versions())]
         schema = StructType.fromDDL(_TABLES[table])
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 

@@ -105,12 +105,40 @@ def test_insertions_replacements_and_deletions_equal_a_fresh_start(spark, tmp_pa
         LineIndex(spark, str(tmp_path))
 
 
+def test_keys_that_outgrow_their_shards_are_dealt_into_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MAX_KEYS_PER_SHARD", 10)
+    index = LineIndex(spark, str(tmp_path), LineRule(shards=1))
+    few, many = random_texts(range(4), lines=5), random_texts(range(4, 60), lines=150)
+    index.insert(documents(spark, few))
+    assert index._filters().count() == 1
+    index.insert(documents(spark, many))
+    assert index._filters().count() >= index.repeated_keys().count() / 10 > 5
+
+    index.delete(documents(spark, few))
+    assert column(index.clean(documents(spark, many)), "text") == brute_force(many)
+    slots = np.frombuffer(b"".join(column(index._filters(), "slots", "shard")), np.uint16)
+    assert np.count_nonzero(slots) == index._layout().keys == index.repeated_keys().count()
+
+
+def test_a_compacted_index_has_no_trace_of_deleted_documents_and_can_be_continued(spark, tmp_path):
+    index, docs = LineIndex(spark, f"{tmp_path}/old"), documents(spark, [SHARED] * 4)
+    index.insert(docs)
+    index.delete(docs.where("doc_id = 3"))
+    compacted = index.compact_into(f"{tmp_path}/new")
+    assert column(compacted._read("references"), "doc_id") == [0, 1, 2]
+    assert column(compacted.clean(docs.where("doc_id < 3")), "text") == ["", "", SHARED]
+    compacted.delete(docs.where("doc_id = 2"))
+    assert compacted.repeated_keys().isEmpty()
+    with pytest.raises(FileExistsError):
+        index.compact_into(compacted.path)
+
+
 def test_a_failed_update_leaves_no_trace_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     index, docs = LineIndex(spark, str(tmp_path)), documents(spark, [SHARED] * 3)
     for _ in range(2):
         index.insert(docs.where("doc_id < 2"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(index, "_changed_filters", lambda _: 1 / 0)
+        patch.setattr(index, "_changed_filters", lambda *_: 1 / 0)
         index.insert(docs)
     assert column(index.clean(docs), "text") == [SHARED] * 3
 
