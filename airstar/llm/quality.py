@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.llm.blocks import annotate, run_sums, utf8
-from airstar.llm.corpus import ids_and_texts, read_documents
+from airstar.llm.corpus import ids_and_texts, join_by_id, read_documents
 from airstar.llm.tokens import Words, softmax
 from airstar.runtime import materialize_as_table
 
 # At most 3 ** MAX_RULES patterns of votes reach the fit.
 MAX_RULES = 12
+THRESHOLD = 0.5
 SYMBOLS = "[#*$%&|<>]"
 
 # Signals that count the words in which a pattern is found.
@@ -34,6 +35,7 @@ _WORD_PATTERNS = {
     "n_sentence_ends": r"""[.!?。！？]["')]?$""",
 }
 _SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words")
+_SHORT_OR_REPETITIVE = "n_words < 50 OR 2 * n_repeat_words > n_words"
 
 
 @dataclass(frozen=True)
@@ -133,17 +135,33 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
     return LabelModel.fit(patterns[:, :-1], patterns[:, -1])
 
 
-def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, model: LabelModel | None = None) -> DataFrame:
     """Per input row: ``doc_id``, the signals, the names of the ``objections`` and the posterior ``quality``.
 
-    A text on which all rules abstain, such as an empty one, gets the corpus's share of good documents.
+    A text on which all rules abstain, such as an empty one, gets the corpus's share of good documents. Unless a
+    ``model`` of the same rules is given, one is fitted on these documents.
     """
     signals = materialize_as_table(with_signals(ids_and_texts(docs)).drop("text"))
-    quality = fit_label_model(signals, rules).posterior([rule.vote() for rule in rules])
+    quality = (model or fit_label_model(signals, rules)).posterior([rule.vote() for rule in rules])
     objections = F.concat_ws(",", *[F.when(rule.vote() < 0, rule.name) for rule in rules])
     return signals.withColumns({"objections": objections, "quality": quality})
 
 
+def without_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, model: LabelModel | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Drop the documents whose quality is below ``threshold``, and those that are under 50 words or mostly repeats.
+
+    Rows that share a ``doc_id``, null included, go together. The others keep their columns unchanged.
+    """
+    rejected = assess_quality(docs, rules, model).where(~_is_kept(threshold))
+    return join_by_id(docs, rejected.select("doc_id").distinct(), "left_anti")
+
+
+def _is_kept(threshold: float) -> Column:
+    return ~F.expr(_SHORT_OR_REPETITIVE) & (F.col("quality") >= threshold)
+
+
 def _signals(texts: pa.Array) -> dict:
     encoded = utf8(texts)
     words = Words.split(encoded, r"[^\x20\x09-\x0d]")
@@ -178,11 +196,10 @@ def _in_repeated_triple(ids: np.ndarray) -> np.ndarray:
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality and verdict. One under 50 words, or mostly repeats, goes whatever the rules say."""
-    base_failed = F.expr("n_words < 50 OR 2 * n_repeat_words > n_words")
     return assess_quality(read_documents(spark, data_dir)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
-        base_failed.alias("base_failed"),
-        (~base_failed & (F.col("quality") >= 0.5)).alias("kept"),
+        F.expr(_SHORT_OR_REPETITIVE).alias("base_failed"),
+        _is_kept(THRESHOLD).alias("kept"),
         "quality",
         "objections",
     )

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airstar.llm import quality
-from airstar.llm.quality import LabelModel, assess_quality, judge_quality
+from airstar.llm.quality import LabelModel, assess_quality, judge_quality, without_low_quality
+from tests.compare import assert_same_rows
 from tests.llm.documents import ODD_TEXTS, awkward_documents, column, documents, prose
 from tests.rows import read_table
 
@@ -71,6 +72,13 @@ def test_awkward_rows(spark):
     assert all(0 <= value <= 1 for value in assessed["quality"].to_pylist())
 
 
+def test_filtering_keeps_prose_with_all_its_columns(spark):
+    docs = awkward_documents(spark).where("doc_id IS NOT NULL")
+    assert_same_rows(without_low_quality(docs), docs.where(f"doc_id >= {len(ODD_TEXTS) - 1}"))
+    junk = documents(spark, [prose(1).replace(" ", "### "), *map(prose, range(2, 20))])
+    assert column(without_low_quality(junk), "doc_id") == list(range(1, 19))
+
+
 def test_verdicts_agree_with_labels_that_the_fit_never_sees(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     truth = {label["doc_id"]: label["quality"] for label in read_table(data_dir, "labels")}
