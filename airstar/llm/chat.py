@@ -50,7 +50,7 @@ def format_conversations(
 
     ``content`` lists structs with a ``type`` (text, image, audio or document) and any of ``text``, ``uri``, ``width``,
     ``height``, ``seconds`` and ``pages``. Each piece has ``loss_spans`` over the assistant's texts, one entry in
-    ``attachments`` per placeholder, and an estimate of its ``expanded_tokens``. A piece ends with the turn that takes
+    ``attachments`` per placeholder, and its ``expanded_tokens`` by ``costs``. A piece ends with the turn that takes
     it to ``piece_chars``, or at a multiple of ``stretch_turns``; most conversations are one piece.
 
     Every row is a turn, repeated or not. Null turn numbers come last, and ties go by role, then content. Null roles,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Protocol
@@ -103,11 +103,18 @@ def _typed(part: dict) -> Part:
     return Text(part.get("text") or "")
 
 
+def estimate_tokens(text: str, bytes_per_token: float = 4.0) -> int:
+    return math.ceil(len(text.encode()) / bytes_per_token)
+
+
 @dataclass(frozen=True)
 class TokenCosts:
-    """How many tokens a model makes of each part. A missing or impossible size counts as the usual one."""
+    """How many tokens a model makes of each part. A missing or impossible size counts as the usual one.
+
+    For exact counts, let ``text_tokens`` ask the model's tokenizer. It gets each role and text as written, escaped.
+    """
 
-    text_bytes_per_token: float = 4.0
+    text_tokens: Callable[[str], int] = estimate_tokens
     image_patch_pixels: int = 28
     audio_tokens_per_second: float = 25.0
     tokens_per_page: int = 256
@@ -162,7 +169,7 @@ class Transcript:
 
     def _write_text(self, text: str) -> None:
         escaped = escape(text)
-        self._write(escaped, math.ceil(len(escaped.encode()) / self.costs.text_bytes_per_token))
+        self._write(escaped, self.costs.text_tokens(escaped))
 
     def _write(self, text: str, tokens: int = 1) -> None:
         self._written.append(text)
