@@ -1,8 +1,8 @@
 """From raw documents to tokenized training data.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder, which supplies ``labels``
-and ``benchmark``. All but the last return the columns that they were given. Null texts count as empty, other columns
-may hold anything and have any name, and an empty table gives an empty result.
+Each stage takes a session, the documents that the stage before kept, and the data folder, which supplies
+``benchmark``, and ``labels`` for its ``documents``. All but the last return the columns that they were given. Null
+texts count as empty, other columns may hold anything and have any name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from airstar.llm import byte_pairs, decontamination, line_dedup, simhash, toxicity
 from airstar.llm.corpus import read_documents, read_table
 from airstar.runtime import run_folder
+from airstar.sources.filesystem import FileSystem
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels calls toxic. Each row is judged on its own."""
-    return toxicity.without_toxic(docs, toxicity.fit_on_training_folds(docs, sf_dir))
+    """Drop the rows that a model fitted on the folder's labelled documents calls toxic, each by its own text."""
+    return toxicity.without_toxic(docs, toxicity.fit_on_training_folds(read_documents(spark, sf_dir), sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs, folder = read_documents(spark, sf_dir), run_folder(spark, "corpus")
+    return run_in(spark, sf_dir, run_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, with the results below ``folder``. After a stop, calling again skips the stages that finished.
+
+    A result appears whole or not at all. The folder belongs to one data folder, which must not change in between.
+    """
+    docs, files, note = read_documents(spark, sf_dir), FileSystem(spark, folder), f"{folder}/source.txt"
+    source = FileSystem(spark, str(sf_dir)).qualified(str(sf_dir))
+    if (started_from := files.read_note(note)) is None:
+        files.write_note(note, source)
+    elif started_from != source:
+        raise ValueError(f"{folder} holds results for {started_from}, not for {source}.")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not files.exists(result := f"{folder}/{name}"):
+            draft = files.draft(folder)
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.publish(draft, result)
+        docs = spark.read.parquet(result)
     return docs
