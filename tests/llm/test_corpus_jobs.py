@@ -87,3 +87,26 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [n % 2 for n in range(100)], [item]))
     assert_same_rows(result.select("doc_id", "decoded_sha256"), [(n, sha256(text)) for n, text in expected.items()])
+
+
+def test_toxicity_is_learned_from_the_documents_that_the_labels_describe(spark, tmp_path):
+    texts = [prose(n, 60) + " snotwurzler grumptwerpy" * (n % 2) for n in range(100)]
+    data_dir = write_corpus(spark, tmp_path, texts, [n % 2 for n in range(100)])
+    unlabelled = documents(spark, {500: prose(500, 60), 501: prose(501, 60) + " snotwurzler grumptwerpy"})
+    assert_same_rows(corpus_pipeline.drop_toxic(spark, unlabelled, data_dir).select("doc_id"), [(500,)])
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, empty_corpus, monkeypatch):
+    data_dir, folder = write_corpus(spark, tmp_path, ["a", "b", "c"]), f"{tmp_path}/results"
+
+    def run_keeping(*conditions):
+        stages = [(f"stage_{n}", lambda _, docs, __, kept=kept: docs.where(kept)) for n, kept in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_in(spark, data_dir, folder)
+
+    stop = "if(doc_id = 2, raise_error('stopped'), true)"
+    with pytest.raises(Exception, match="stopped"):
+        run_keeping("doc_id > 0", stop)
+    assert_same_rows(run_keeping(stop, "doc_id < 2").select("text"), [("b",)])
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run_in(spark, empty_corpus, folder)
