@@ -25,7 +25,7 @@ from airstar.llm.tokens import Words
 
 @dataclass(frozen=True)
 class Shape:
-    """The secret is the pattern's only group, provided that it has ``min_length`` characters."""
+    """A whole match is reported, provided that the pattern's only group has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -87,7 +87,7 @@ class Scanner:
     def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """``(kind, start, end, novelty)`` by start, then by kind. One string may be found as several kinds."""
         spans = [
-            (shape.kind, *match.span(1), None)
+            (shape.kind, *match.span(), None)
             for shape in SHAPES
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match[1]) >= shape.min_length

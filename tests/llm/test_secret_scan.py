@@ -36,11 +36,11 @@ def identifiers(spark):
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("😀 API_Key\" :  'abc.de'", [("assign", 15, 21)]),
-        ("password=short apikey=123456", [("assign", 22, 28)]),
+        ("😀 API_Key\" :  'abc.de'", [("assign", 2, 21)]),
+        ("password=short apikey=123456", [("assign", 15, 28)]),
         ("secret: token : abcdefg", []),
         ("password\t= abcdefg, toKen=abcdefg", []),
-        (f"token={HEX}", [("assign", 6, 30), ("hex", 6, 30)]),
+        (f"token={HEX}", [("assign", 0, 30), ("hex", 6, 30)]),
         (f"{HEX[:-1]} {HEX.upper()} g{HEX}f", [("hex", 50, 75)]),
         ("AKIA" + "X" * 15 + " xAKIA" + "X" * 16, [("access", 21, 41)]),
     ],
@@ -58,6 +58,13 @@ def test_random_strings_after_sensitive_words_are_novel_and_names_are_not(identi
         assert scanner.spans(surroundings.format(name)) == []
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_measured_by_its_value(identifiers):
+    access = "AKIA" + "X" * 16
+    text = f"password = 'short', Secret : '{access}'"
+    found = [(kind, text[start:end]) for kind, start, end, _ in Scanner(identifiers).spans(text) if kind != "novel"]
+    assert found == [("assign", f"Secret : '{access}"), ("access", access)]
+
+
 def test_novelty_tells_an_assigned_key_from_an_assigned_placeholder(identifiers):
     kinds = [[span[0] for span in Scanner(identifiers).spans(f"token={value}")] for value in (random_key(0), NAMES[0])]
     assert kinds == [["assign", "novel"], ["assign"]]
@@ -81,7 +88,7 @@ def test_the_report_counts_and_lists_spans(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(scan_secrets(spark, tmp_path).collect()) == [
         (0, 0, 0, 0, sha256(""), "", 0),
-        (1, 1, 0, 1, sha256("assign:43:67,hex:43:67"), "novel:4:36,assign:43:67,hex:43:67,novel:43:67", 2),
+        (1, 1, 0, 1, sha256("assign:37:67,hex:43:67"), "novel:4:36,assign:37:67,hex:43:67,novel:43:67", 2),
         (2, 0, 0, 1, sha256("hex:300000:300024"), "hex:300000:300024", 0),
     ]
 
