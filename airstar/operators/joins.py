@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from airstar.operators.columns import columns_except, union_by_name
 from airstar.operators.dedup import last_by_key
@@ -79,18 +79,28 @@ def touched_by(batch: DataFrame, column: str, max_values: int = MAX_LISTED_VALUE
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat, materialized frame and mark it for broadcast if it fits; otherwise it will be shuffled."""
+    """Measure a materialized frame and mark it for broadcast if it fits; otherwise it will be shuffled."""
     return F.broadcast(rows) if measure_bytes(rows) <= max_bytes else rows
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """An upper bound on the size of a flat frame in Spark's row format."""
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
-        raise TypeError("Only flat frames can be measured.")
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    fixed_bytes = F.lit(_WORD_BYTES * (1 + len(rows.columns) + len(texts)))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_bytes)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """An upper bound on the size of a frame in Spark's row format."""
+    columns = (_field_bytes(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(columns, F.lit(_WORD_BYTES)))).first()[0] or 0
+
+
+def _field_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _WORD_BYTES
+    if isinstance(data_type, StructType):
+        return sum((_field_bytes(value[field.name], field.dataType) for field in data_type), 2 * _WORD_BYTES)
+    if isinstance(data_type, ArrayType):
+        zero = F.lit(0).cast("bigint")
+        elements = F.aggregate(value, zero, lambda total, element: total + _field_bytes(element, data_type.elementType))
+        return F.coalesce(elements, zero) + 3 * _WORD_BYTES
+    if isinstance(data_type, AtomicType):
+        return _WORD_BYTES
+    raise TypeError(f"A column of type {data_type.simpleString()} cannot be measured.")
 
 
 def join_as_of(

@@ -54,31 +54,58 @@ def explode_with_keys(
     """Replace ``array`` by its non-null elements and number the resulting rows densely from ``start``.
 
     They are numbered by ``group``, then by position in the array, then by ``order``. The outcome is that of exploding
-    first and then calling ``assign_surrogate_keys``, but rows are shuffled and stored before they multiply. For that
-    a group has to stay in one slice, so ``crowded`` must be true throughout any group that may be too large for one;
-    those are exploded first after all. The ``group`` and ``order`` columns are dropped.
+    first and then calling ``assign_surrogate_keys``, but rows are shuffled, sorted and stored before they multiply. For
+    that a group has to stay in one slice, so ``crowded`` must be true throughout any group that may be too large for
+    one; those are exploded first after all. The ``group`` and ``order`` columns are dropped.
     """
     keep = columns_except(rows, [array, *group, *order])
     is_crowded = F.lit(crowded)
-    cuts = [*group, "_early_position", *[F.when(is_crowded, F.col(name)) for name in order]]
+    cut = F.struct(*group, "_position", *[F.when(is_crowded, F.col(name)) for name in order]).alias("_cut")
+    # The window is partitioned by the very column that the slices are cut by, so it needs no shuffle of its own.
+    in_group = Window.partitionBy("_cut").orderBy(*(order or ["_cut"]))
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    grouped = (
+        _split_where(rows, array, is_crowded)
+        .select(cut, *order, array, *keep)
+        .repartitionByRange("_cut")
+        .withColumn("_filled", F.coalesce(F.transform(array, lambda element: element.isNotNull()), F.array()))
+        .select(
+            "*",
+            (F.row_number().over(in_group) - 1).cast("bigint").alias("_row"),
+            F.count("*").over(whole_group).alias("_rows"),
+            (F.min("_filled").over(whole_group) != F.max("_filled").over(whole_group)).alias("_is_ragged"),
+        )
+    )
     sliced = materialize(
-        rows.select("*", F.posexplode_outer(F.when(is_crowded, F.col(array))).alias("_early_position", "_early"))
-        .withColumn(array, F.when(~is_crowded, F.col(array)))
-        .repartitionByRange(*cuts)
-        .sortWithinPartitions(*group, "_early_position", *order)
+        _split_where(_still_sliced(grouped, ["_cut"]), array, F.col("_is_ragged"))
+        .sortWithinPartitions("_cut", "_position", *order)
+        .select("_row", "_rows", F.array_compact(array).alias(array), *keep)
     )
-    exploded = (
-        sliced.select("*", F.posexplode_outer(array).alias("_late_position", "_late"))
-        .withColumn("_position", F.coalesce("_early_position", "_late_position"))
-        .withColumn(array, F.coalesce("_early", "_late"))
-        .where(F.isnotnull(array))
+    exploded = sliced.withColumn("_columns", F.size(array)).select(
+        "_row", "_rows", "_columns", F.posexplode(array).alias("_column", "_element"), *keep
     )
-    placed = exploded.sortWithinPartitions(*group, "_position", *order).select(
-        F.monotonically_increasing_id().alias(key), array, *keep
+    # A group whose arrays are filled alike is a grid. It comes out row by row and is numbered column by column.
+    to_column_order = F.col("_column") * (F.col("_rows") - 1) - F.col("_row") * (F.col("_columns") - 1)
+    placed = exploded.select(
+        (F.monotonically_increasing_id() + to_column_order).alias(key), F.col("_element").alias(array), *keep
     )
     return placed.withColumn(key, _dense(F.col(key), _first_keys(exploded, start)))
 
 
+def _still_sliced(grouped: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Slices survive a grouping by their ``order``, unless that holds floating-point numbers; then cut them again."""
+    layout = grouped.select(*order).schema.json()
+    return grouped.repartitionByRange(*order) if '"double"' in layout or '"float"' in layout else grouped
+
+
+def _split_where(rows: DataFrame, array: str, condition: Column) -> DataFrame:
+    """Where ``condition`` holds, give each element a row and an array of its own, and its ``_position`` in the old."""
+    split = rows.drop("_position").select(
+        "*", F.posexplode_outer(F.when(condition, F.col(array))).alias("_position", "_element")
+    )
+    return split.withColumn(array, F.when(condition, F.array("_element")).otherwise(F.col(array))).drop("_element")
+
+
 def _first_keys(sliced: DataFrame, start: int) -> list[int]:
     """The key at which each slice starts. One count per slice is all that leaves the executors."""
     slices = sliced.rdd.getNumPartitions()

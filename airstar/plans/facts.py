@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from airstar.functions.times import floor_to_hour
 from airstar.operators.columns import columns_except, keys_first, with_missing_columns
 from airstar.operators.dedup import distinct_rows
-from airstar.operators.joins import MAX_GROUP_ROWS, join_null_safe, rows_not_in, touched_by
+from airstar.operators.joins import MAX_GROUP_ROWS, broadcast_if_small, join_null_safe, rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import build_dimension, upsert_dimension
 from airstar.plans.entries import TIME_ROLES, Entries, of_cities
 from airstar.plans.lookups import with_date_key, with_key, with_observation_keys
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, measure_columns
-from airstar.runtime import concurrently, for_each, run_folder
+from airstar.runtime import concurrently, for_each, materialize, run_folder
 from airstar.schemas import (
     DIMENSIONS,
     LOCATION_DIM,
@@ -58,7 +58,8 @@ def readings_by_hour(readings: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def weather_rows(observations: DataFrame, cities: DataFrame, star: Star, stored: DataFrame | None) -> DataFrame:
     """The distinct observations of the given cities, with surrogate keys, except those that are ``stored``."""
-    keyed = with_observation_keys(observations, {**star, LOCATION_DIM: of_cities(star[LOCATION_DIM], cities)})
+    members = of_cities(star[LOCATION_DIM].select(LOCATION_DIM.key, "city"), cities)
+    keyed = with_observation_keys(observations, {**star, LOCATION_DIM: broadcast_if_small(materialize(members))})
     rows = keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *OBSERVATION_TIMES)
     if stored is None:
         return rows
@@ -78,7 +79,7 @@ def pollutant_rows(
     keyed = with_key(with_key(sightings, star, WEATHER_DIM), star, LOCATION_DIM)
     cities = keyed.groupBy("city", "location_sk", *city_columns).agg(conditions.alias("weather_sk"))
     dated = with_date_key(readings, star, READING_TIME, how="inner")
-    rows = join_null_safe(dated, cities, ["city"]).drop("city", READING_TIME)
+    rows = join_null_safe(dated, broadcast_if_small(materialize(cities)), ["city"]).drop("city", READING_TIME)
     if stored is None:
         return rows
 
@@ -114,17 +115,27 @@ def new_pollutant_facts(entries: Entries, star: Star, stored: DataFrame | None =
     key. A reading stays a single row until the very last step.
     """
     group = ["hour_rank", "city_order"]
-    hour_ranks = entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME))
-    readings = distinct_rows(readings_by_hour(entries.readings, entries.order), entries.order)
-    ranked = readings.join(hour_ranks, READING_TIME)
+    hour_ranks = broadcast_if_small(entries.hours.select("hour_rank", F.col("hour_start").alias(READING_TIME)))
+    readings = readings_by_hour(entries.readings, entries.order)
+    ranked = distinct_rows(readings, entries.order).join(hour_ranks, READING_TIME)
     rows = pollutant_rows(ranked, entries.sightings, star, stored, city_columns=["city_order", "city_readings"])
-    crowded = F.col("city_readings") > MAX_GROUP_ROWS
+    crowded = _is_crowded(readings.join(hour_ranks, READING_TIME), entries.cities)
     facts = explode_with_keys(
         rows, POLLUTANTS_FACT.key, "weather_sk", group=group, order=entries.order, crowded=crowded, start=start
     )
     return _in_layout(facts.drop("city_readings"), POLLUTANTS_FACT)
 
 
+def _is_crowded(readings: DataFrame, cities: DataFrame) -> Column:
+    """Whether a city may have too many readings in an hour for one task. Only the few busiest cities are counted."""
+    is_busy = F.col("city_readings") > MAX_GROUP_ROWS
+    busy = cities.where(is_busy).select("city")
+    if busy.isEmpty():
+        return F.lit(False)
+    sizes = of_cities(readings, broadcast_if_small(busy)).groupBy("city", "hour_rank").count()
+    return is_busy & touched_by(sizes.where(F.col("count") > MAX_GROUP_ROWS), "hour_rank")
+
+
 NEW_FACTS = {WEATHER_FACT: new_weather_facts, POLLUTANTS_FACT: new_pollutant_facts}
 
 

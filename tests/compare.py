@@ -72,6 +72,21 @@ def files_in(folder: Path) -> dict[Path, bytes]:
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action starts."""
+    return len(_job_ids(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's metrics for each stage of the jobs that an action starts."""
+    context = spark.sparkContext
+    stages = {stage for job in _job_ids(spark, action) for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def count_shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def _job_ids(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     tag, context = uuid.uuid4().hex, spark.sparkContext
     context.addJobTag(tag)
     try:
@@ -79,4 +94,4 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    return list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))

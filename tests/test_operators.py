@@ -134,6 +134,16 @@ def test_exploding_late_numbers_like_exploding_first(spark, crowded):
     assert_same_rows(numbered.union(numbered).coalesce(1), expected * 2)
 
 
+@pytest.mark.parametrize("constant", [1, 0.5])
+def test_rows_are_not_sorted_once_they_have_multiplied(spark, constant):
+    rows = [(n % 7, n, [None if k == n % 7 else 10 * n + k for k in range(4)]) for n in range(60)]
+    exploded = sorted((g, at, n, item) for g, n, items in rows for at, item in enumerate(items) if item is not None)
+    source = frame(spark, "g int, n int, items array<int>", rows).withColumn("same", F.lit(constant))
+    numbered = explode_with_keys(source, "sk", "items", group=["same", "g"], order=["n"])
+    assert_same_rows(numbered, [(rank, item) for rank, (*_, item) in enumerate(exploded)])
+    assert "Sort" not in final_plan(numbered)
+
+
 def test_earlier_maximum_crosses_slices(spark):
     random = Random(2)
     rows = [(hot_key(random), n, random.choice([None, n + random.randrange(90)])) for n in range(300)]

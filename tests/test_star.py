@@ -13,7 +13,7 @@ from airstar.schemas import DATE_DIM, FACTS, LOCATION_DIM, POLLUTANTS_FACT, WEAT
 from airstar.sources.formats import CSV, PARQUET
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import StarStore
-from tests.compare import assert_same_rows, count_jobs, rows_of, run_spec
+from tests.compare import assert_same_rows, count_jobs, count_shuffled_rows, rows_of, run_spec
 from tests.rows import HOUR, START, entry, observation, pollution_log, reading, settings, weather_log
 
 
@@ -123,3 +123,15 @@ def test_keys_do_not_depend_on_partitioning_join_strategy_or_crowding(spark, odd
     }
     with settings(spark, like_a_cluster):
         assert_same_rows(refresh_star(spark, odd_dir), run_spec(odd_dir, "refresh_star"))
+
+
+def test_only_the_crowded_hours_of_a_busy_city_multiply_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "MAX_GROUP_ROWS", 100)
+    hours = [0] * 101 + [1 + n % 30 for n in range(3000)]
+    weather = [entry(n, "a", observation(condition=n)) for n in range(5)]
+    pollution = [entry(n, "a", reading(START + hour * HOUR, pm2_5=float(n))) for n, hour in enumerate(hours)]
+    store = StarStore(spark, str(tmp_path))
+    assert count_shuffled_rows(spark, lambda: grow(spark, store, weather, pollution)) < 2.5 * len(pollution)
+    in_order = sorted((hour, condition, n) for n, hour in enumerate(hours) for condition in range(5))
+    found = store[POLLUTANTS_FACT].read().select("pollutants_sk", "date_sk", "weather_sk", "pollution_components_pm2_5")
+    assert_same_rows(found, [(key, *fact) for key, fact in enumerate(in_order)])
