@@ -14,17 +14,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions.times import floor_to_hour
+from airstar.functions.times import floor_to_hour, timestamp_to_epoch
 from airstar.operators.columns import columns_except, keys_first, with_missing_columns
 from airstar.operators.dedup import distinct_rows
 from airstar.operators.joins import MAX_GROUP_ROWS, broadcast_if_small, join_null_safe, rows_not_in, touched_by
 from airstar.operators.ordered import assign_surrogate_keys, explode_with_keys
 from airstar.plans.dimensions import build_dimension, upsert_dimension
 from airstar.plans.entries import TIME_ROLES, Entries, of_cities
-from airstar.plans.lookups import with_date_key, with_key, with_observation_keys
+from airstar.plans.lookups import with_attributes, with_date_key, with_key, with_observation_keys
 from airstar.plans.normalize import OBSERVATION_TIMES, READING_TIME, measure_columns
 from airstar.runtime import concurrently, for_each, materialize, run_folder
 from airstar.schemas import (
+    DATE_DIM,
     DIMENSIONS,
     LOCATION_DIM,
     POLLUTANTS_FACT,
@@ -79,22 +80,33 @@ def pollutant_rows(
     keyed = with_key(with_key(sightings, star, WEATHER_DIM), star, LOCATION_DIM)
     cities = keyed.groupBy("city", "location_sk", *city_columns).agg(conditions.alias("weather_sk"))
     dated = with_date_key(readings, star, READING_TIME, how="inner")
-    rows = join_null_safe(dated, broadcast_if_small(materialize(cities)), ["city"]).drop("city", READING_TIME)
+    rows = join_null_safe(dated, broadcast_if_small(materialize(cities)), ["city"]).drop("city")
     if stored is None:
-        return rows
+        return rows.drop(READING_TIME)
 
-    rows, stored = _with_same_measures(rows, stored.drop(POLLUTANTS_FACT.key), POLLUTION)
+    doubtful, new = _split_by_stored_hours(rows, READING_TIME, stored, star)
+    doubtful, stored = _with_same_measures(doubtful, stored.drop(POLLUTANTS_FACT.key), POLLUTION)
     reading = columns_except(stored, ["weather_sk"])
     held = stored.groupBy(*reading).agg(F.collect_set("weather_sk").alias("held"))
     blanked = F.transform("weather_sk", lambda key: F.when(~F.array_contains("held", key), key))
-    return (
-        join_null_safe(rows, held, reading, "left")
+    return with_missing_columns(new, doubtful.schema).unionByName(
+        join_null_safe(doubtful, held, reading, "left")
         .where(F.isnull("held") | (F.size(F.array_except("weather_sk", "held")) > 0))
         .withColumn("weather_sk", F.when(F.isnull("held"), F.col("weather_sk")).otherwise(blanked))
         .drop("held")
     )
 
 
+def _split_by_stored_hours(rows: DataFrame, hour: str, stored: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``hour`` may have ``stored`` facts, and the others, which need no comparing. Drops ``hour``.
+
+    Unlike the date key, the hour is known in the scan, so each row takes part in the shuffles of one side only.
+    """
+    dates = with_attributes(stored.select(DATE_DIM.key).distinct(), star, DATE_DIM, "date_time")
+    is_stored = touched_by(dates.select(timestamp_to_epoch("date_time").alias(hour)), hour).eqNullSafe(True)
+    return rows.where(is_stored).drop(hour), rows.where(~is_stored).drop(hour)
+
+
 def _with_same_measures(rows: DataFrame, stored: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """A measure that only one side has is null on the other."""
     stored = with_missing_columns(stored, rows.select(*measure_columns(rows, feed)).schema)

@@ -135,3 +135,24 @@ def test_only_the_crowded_hours_of_a_busy_city_multiply_before_the_shuffle(spark
     in_order = sorted((hour, condition, n) for n, hour in enumerate(hours) for condition in range(5))
     found = store[POLLUTANTS_FACT].read().select("pollutants_sk", "date_sk", "weather_sk", "pollution_components_pm2_5")
     assert_same_rows(found, [(key, *fact) for key, fact in enumerate(in_order)])
+
+
+def shuffled_per_entry_of_a_later_run(spark, tmp_path, fact):
+    """Store a few facts of one hour, then append a log of twenty hours that repeats them."""
+
+    def entries(numbers):
+        weather = [entry(n, "a", observation(START + n % 20 * HOUR, temp=float(n))) for n in numbers]
+        pollution = [entry(n, "a", reading(START + n % 20 * HOUR, pm2_5=float(n))) for n in numbers]
+        return Entries.from_logs(weather_log(spark, *weather), pollution_log(spark, *pollution))
+
+    store, later = StarStore(spark, str(tmp_path)), entries(range(4000))
+    grow_star(store, entries(range(0, 2000, 20)), [fact])
+    read = store[fact].read
+    store[fact].read = lambda: read().hint("merge")
+    shuffled = count_shuffled_rows(spark, lambda: grow_star(store, later, [fact]))
+    assert rows_of(read().select(fact.key)) == [(n,) for n in range(4000)]
+    return shuffled / 4000
+
+
+def test_readings_of_new_hours_are_not_shuffled_to_meet_the_stored_ones(spark, tmp_path):
+    assert shuffled_per_entry_of_a_later_run(spark, tmp_path, POLLUTANTS_FACT) < 2.5
