@@ -61,11 +61,13 @@ def weather_rows(observations: DataFrame, cities: DataFrame, star: Star, stored:
     """The distinct observations of the given cities, with surrogate keys, except those that are ``stored``."""
     members = of_cities(star[LOCATION_DIM].select(LOCATION_DIM.key, "city"), cities)
     keyed = with_observation_keys(observations, {**star, LOCATION_DIM: broadcast_if_small(materialize(members))})
-    rows = keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *OBSERVATION_TIMES)
+    hour, *sun_hours = OBSERVATION_TIMES
+    rows = keyed.where(F.isnotnull("location_sk")).drop("city", "weather_id", *sun_hours)
     if stored is None:
-        return rows
+        return rows.drop(hour)
     rows, stored = _with_same_measures(rows, stored.drop(WEATHER_FACT.key), WEATHER)
-    return rows_not_in(rows, stored, stored.columns)
+    doubtful, new = _split_by_stored_hours(rows, hour, stored, star)
+    return new.unionByName(rows_not_in(doubtful, stored, stored.columns))
 
 
 def pollutant_rows(

@@ -156,3 +156,7 @@ def shuffled_per_entry_of_a_later_run(spark, tmp_path, fact):
 
 def test_readings_of_new_hours_are_not_shuffled_to_meet_the_stored_ones(spark, tmp_path):
     assert shuffled_per_entry_of_a_later_run(spark, tmp_path, POLLUTANTS_FACT) < 2.5
+
+
+def test_observations_of_new_hours_are_not_shuffled_to_meet_the_stored_ones(spark, tmp_path):
+    assert shuffled_per_entry_of_a_later_run(spark, tmp_path, WEATHER_FACT) < 2.5
