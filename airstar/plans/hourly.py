@@ -51,7 +51,7 @@ class Lake:
         grow_star(self.store, entries_of(*map(self.logs.read, FEEDS)), FACTS, self.mode)
 
     def load(self, warehouse: Warehouse) -> Star:
-        with Staging(self.spark, f"{self.path}/staging") as staging:
+        with Staging(self.spark, f"{self.path}/staging", gzip=True) as staging:
             return publish(self.store.read(), staging, warehouse)
 
     def run(self, city_list: DataFrame, geocoder: Geocoder, feeds: Feeds, warehouse: Warehouse) -> Star:

@@ -15,7 +15,7 @@ from airstar.plans.lookups import with_attributes, with_location, with_sun_hours
 from airstar.plans.transform import list_star
 from airstar.runtime import for_each, materialize, run_folder
 from airstar.schemas import DATE_DIM, DIMENSIONS, FACTS, WEATHER_DIM, WEATHER_FACT, StarTable
-from airstar.sources.formats import CSV
+from airstar.sources.formats import CSV, GZIP_CSV
 from airstar.sources.inputs import Inputs
 from airstar.sources.star_store import Star
 from airstar.sources.tables import SnapshotTable
@@ -39,18 +39,18 @@ class Staging:
     """The folder in which tables wait as CSV to be loaded, each superseding its last copy.
 
     Used in a ``with`` block, it deletes the copies that it wrote itself once the block has succeeded, so they do not
-    pile up from run to run. Those of a failed run stay, to be looked at.
+    pile up from run to run. Those of a failed run stay, to be looked at. With ``gzip``, the files are compressed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, gzip: bool = False):
+        self.spark, self.path, self.file_format = spark, path, GZIP_CSV if gzip else CSV
         self._written: list[SnapshotTable] = []
 
     def stage(self, star: Star) -> Star:
         """Write the tables and return them as read back."""
 
         def write(table: StarTable) -> DataFrame:
-            copy = SnapshotTable(self.spark, f"{self.path}/{table.name}", star[table].schema, CSV)
+            copy = SnapshotTable(self.spark, f"{self.path}/{table.name}", star[table].schema, self.file_format)
             copy.replace(star[table])
             self._written.append(copy)
             return copy.read()
@@ -184,8 +184,8 @@ def _verify(table: StarTable, source: DataFrame, staged: DataFrame) -> None:
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored star to a new catalog database by way of CSV, and list the warehouse's rows."""
     folder = run_folder(spark, "publish_star")
-    star = Inputs(spark, data_dir).stored_star()
-    return list_star(publish(star, Staging(spark, f"{folder}/staging"), CatalogWarehouse.new_in(spark, folder)))
+    star, staging = Inputs(spark, data_dir).stored_star(), Staging(spark, f"{folder}/staging", gzip=True)
+    return list_star(publish(star, staging, CatalogWarehouse.new_in(spark, folder)))
 
 
 def top_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def top_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     star, warehouse = inputs.stored_star(), CatalogWarehouse.new_in(spark, folder)
     restore(spark, {table: inputs.warehouse_rows(table) for table in star}, warehouse)
     differences = for_each(spark, star, lambda table: compare(table, star[table], warehouse))
-    loaded = settle(differences, Staging(spark, f"{folder}/staging"), warehouse)
+    loaded = settle(differences, Staging(spark, f"{folder}/staging", gzip=True), warehouse)
     marked = {
         table: rows.join(differences[table].due.select(table.key, "change"), table.key, "left")
         for table, rows in loaded.items()

@@ -104,4 +104,4 @@ def widen_star(spark: SparkSession, data_dir: str) -> DataFrame:
     extract(inputs.city_list(), *recorded_service(inputs), logs, Quarantine(spark, f"{folder}/quarantine"))
     grow_star(store, wide_entries(*map(logs.read, FEEDS)), FACTS)
     warehouse = CatalogWarehouse.new_in(spark, folder)
-    return list_measures(publish(store.read(), Staging(spark, f"{folder}/staging"), warehouse))
+    return list_measures(publish(store.read(), Staging(spark, f"{folder}/staging", gzip=True), warehouse))

@@ -17,6 +17,9 @@ Reader = DataFrameReader | DataStreamReader
 
 BATCH_BYTES = 16 * 1024**3
 
+# Higher levels take several times as long for files that are only a little smaller.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader whose batches hold files of at most ``batch_bytes`` together, or else a single file."""
@@ -60,6 +63,9 @@ class Csv:
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
 
+    def __init__(self, **write_options: str):
+        self.write_options = write_options
+
     def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
         has_text = any(isinstance(field.dataType, StringType) for field in schema)
         # Spark reads an empty field as the null marker. With the default marker, empty text, "" would be null too.
@@ -69,7 +75,7 @@ class Csv:
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         flags = [field.name for field in rows.schema if isinstance(field.dataType, BooleanType)]
         spelt = rows.withColumns({flag: F.initcap(F.col(flag).cast("string")) for flag in flags})
-        spelt.write.partitionBy(*partition_by).options(**self.DIALECT).csv(path)
+        spelt.write.partitionBy(*partition_by).options(**self.DIALECT, **self.write_options).csv(path)
 
 
 class WholeFiles:
@@ -83,3 +89,6 @@ class WholeFiles:
 
 
 PARQUET, CSV, WHOLE_FILES = Parquet(), Csv(), WholeFiles()
+
+# A gzip file is read by a single task, so a large table goes into many.
+GZIP_CSV = Csv(**_GZIP, maxRecordsPerFile="500000")

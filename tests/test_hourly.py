@@ -1,5 +1,6 @@
 """Whole runs, from Python and from the command line."""
 
+import gzip
 import json
 
 import pytest
@@ -117,3 +118,21 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
     assert [name for name, _ in listed] == list(JOBS)
     assert all(purpose.endswith(".") for _, purpose in listed)
+
+
+def assert_stages_gzip_csv(spark, lake, tmp_path):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    warehouse = CatalogWarehouse.new_in(spark, str(tmp_path))
+    warehouse.load = stop
+    with pytest.raises(InterruptedError):
+        lake.load(warehouse)
+    [staged] = tmp_path.glob("staging/pollutants_fact/*/part-*")
+    header, *records = gzip.decompress(staged.read_bytes()).decode().splitlines()
+    assert header.split(",") == POLLUTANTS_FACT.schema.names
+    assert len(records) == lake.store[POLLUTANTS_FACT].read().count() > 0
+
+
+def test_a_lake_stages_compressed_csv(spark, odd_dir, tmp_path):
+    assert_stages_gzip_csv(spark, Lake(spark, str(tmp_path), Inputs(spark, odd_dir)), tmp_path)
