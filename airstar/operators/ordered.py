@@ -24,14 +24,23 @@ _POSITION_BITS = 33
 
 
 def assign_surrogate_keys(
-    rows: DataFrame, key: str, order: Sequence[str], start: int = 0, keep: Sequence[str] | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    start: int = 0,
+    keep: Sequence[str] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows densely from ``start`` by ``order``, which must tell all rows apart.
 
     The result has ``key`` followed by the ``keep`` columns: by default, all but those of ``order``.
+
+    With ``distinct``, equal rows are first merged within their slice, at no further shuffle. No ``order`` column may
+    then be a literal, or Spark deals the rows out anew to group them; one struct of all those columns is always safe.
     """
     keep = columns_except(rows, order) if keep is None else keep
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = rows.repartitionByRange(*order)
+    in_order = (_still_sliced(sliced.distinct(), order) if distinct else sliced).sortWithinPartitions(*order)
     placed = materialize(in_order.select(F.monotonically_increasing_id().alias(key), *keep))
     return placed.withColumn(key, _dense(F.col(key), _first_keys(placed, start)))
 

@@ -12,7 +12,7 @@ from airstar.operators.columns import union_by_name, with_missing_columns
 from airstar.operators.joins import rows_not_in, touched_by
 from airstar.runtime import concurrently, materialize, run_folder, shipped
 from airstar.schemas import DATE, ENVELOPE, FEEDS, LOG_FILES, STRING, WEATHER, struct
-from airstar.sources.formats import WHOLE_FILES
+from airstar.sources.formats import GZIP_FILES, WHOLE_FILES
 from airstar.sources.inputs import Inputs
 from airstar.sources.keyed_logs import ENTRIES, parse_log, parse_log_files, to_log_files, unnest_log
 from airstar.sources.log_repair import close_logs
@@ -53,9 +53,9 @@ def import_files(files: DataFrame, log: AppendTable, quarantine: Quarantine) ->
     concurrently(log.spark, [partial(log.append, parsed.entries), partial(quarantine.add, parsed.unreadable)])
 
 
-def export_files(log: DataFrame, path: str, entries_per_file: int = 10_000) -> DataFrame:
+def export_files(log: DataFrame, path: str, entries_per_file: int = 10_000, gzip: bool = False) -> DataFrame:
     """Replace the snapshot at ``path`` by JSON files keyed by city that hold a raw log, and read the files back."""
-    exported = SnapshotTable(log.sparkSession, path, struct(file_text=STRING), WHOLE_FILES)
+    exported = SnapshotTable(log.sparkSession, path, struct(file_text=STRING), GZIP_FILES if gzip else WHOLE_FILES)
     exported.replace(to_log_files(log, entries_per_file))
     return exported.read()
 
@@ -101,11 +101,11 @@ def import_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_keyed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both raw logs as JSON files keyed by city, for tools that need that format, and list what they hold."""
+    """Write both raw logs as gzipped JSON files keyed by city, for tools that need that format; list what they hold."""
     inputs, folder = Inputs(spark, data_dir), run_folder(spark, "export_keyed_logs")
 
     def export(feed: str) -> DataFrame:
-        return export_files(inputs.log(feed), f"{folder}/{feed}").withColumn("feed", F.lit(feed))
+        return export_files(inputs.log(feed), f"{folder}/{feed}", gzip=True).withColumn("feed", F.lit(feed))
 
     files = union_by_name(concurrently(spark, [partial(export, feed) for feed in FEEDS]))
     entries = unnest_log(with_missing_columns(files, LOG_FILES), parse_log(F.col("file_text")))

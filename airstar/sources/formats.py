@@ -81,14 +81,18 @@ class Csv:
 class WholeFiles:
     """A table of one text column, stored as one file per row."""
 
+    def __init__(self, **write_options: str):
+        self.write_options = write_options
+
     def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
         return reader.text(path, wholetext=True).toDF(*schema.names)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
+        rows.write.partitionBy(*partition_by).options(maxRecordsPerFile=1, **self.write_options).text(path)
 
 
 PARQUET, CSV, WHOLE_FILES = Parquet(), Csv(), WholeFiles()
+GZIP_FILES = WholeFiles(**_GZIP)
 
 # A gzip file is read by a single task, so a large table goes into many.
 GZIP_CSV = Csv(**_GZIP, maxRecordsPerFile="500000")

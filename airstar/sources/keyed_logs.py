@@ -46,6 +46,7 @@ ENTRIES = struct(
 )
 
 _TIME_ONLY = struct(dt=BIGINT)
+_ENTRIES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -149,8 +150,13 @@ def to_log_files(log: DataFrame, entries_per_file: int) -> DataFrame:
     """A log's entries, each once, as the ``file_text`` of sound files, in log order. A city may span files."""
     timestamp = F.replace(F.col("ingested_at").cast("string"), F.lit(" "), F.lit("T"))
     entry = F.struct(timestamp.alias("timestamp"), F.col("payload").alias("data")).alias("entry")
-    entries = assign_surrogate_keys(log.select(*LOG_ORDER, "city", entry).distinct(), "position", LOG_ORDER)
-    cities = entries.groupBy(F.expr(f"position DIV {entries_per_file}").alias("file_no"), "city").agg(
+    logged = log.select(F.struct(*LOG_ORDER).alias("place"), "city", entry)
+    entries = assign_surrogate_keys(logged, "position", ["place"], distinct=True)
+    # One shuffle serves both groupings. A task holds its files in memory, so it gets only a few.
+    tasks = entries.count() // _ENTRIES_PER_TASK + 1
+    filed = entries.withColumn("file_no", F.expr(f"position DIV {entries_per_file}"))
+    by_file = filed.repartitionByRange(tasks, "file_no")
+    cities = by_file.groupBy("file_no", "city").agg(
         F.min("position").alias("position"),
         F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("entries"),
     )

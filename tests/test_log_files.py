@@ -1,17 +1,21 @@
 """JSON log files keyed by city. The damaged files are made up for the tests."""
 
+import gzip
 import json
 import os
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from airstar.jobs import JOBS
 from airstar.plans.landing import export_files, import_files, imported_log, salvage, salvage_corrupt_logs
 from airstar.schemas import LOG_FILES, WEATHER
 from airstar.sources.keyed_logs import FileRegister, parse_log_files, scan_log_files
 from airstar.sources.quarantine import Quarantine
-from tests.compare import assert_same_rows, canonical_json
-from tests.rows import START, at, entry, frame, read_table, weather_log
+from tests.compare import assert_same_rows, canonical_json, stages_of
+from tests.rows import START, at, entry, frame, read_table, settings, weather_log, write_tables
 
 
 def log_files(spark, *texts):
@@ -117,3 +121,21 @@ def test_exported_files_are_bounded_json_documents_in_log_order(spark, tmp_path)
     logs = [json.loads(path.read_text()) for path in tmp_path.glob("*/part-*")]
     times = [[(city, [logged["data"]["dt"] for logged in log[city]]) for city in log] for log in logs]
     assert sorted(times) == [[("a", [8, 9])], [("z", [5]), ("a", [6, 7])]]
+
+
+def test_an_export_shuffles_its_payloads_twice_and_cuts_files_across_slices(spark, tmp_path):
+    entries = [entry(n, "a", {"dt": n, "base": Random(n).randbytes(500).hex()}) for n in range(500)]
+    log = weather_log(spark, *entries, *entries[::50]).withColumn("city_pos", F.lit(0))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        stages = stages_of(spark, lambda: export_files(log, str(tmp_path), entries_per_file=100))
+    assert sum(stage.shuffleWriteBytes() > 200_000 for stage in stages) == 2
+    logs = [json.loads(path.read_text()) for path in tmp_path.glob("*/part-*")]
+    times = sorted([logged["data"]["dt"] for logged in log["a"]] for log in logs)
+    assert times == [list(range(first, first + 100)) for first in range(0, 500, 100)]
+
+
+def test_the_export_job_compresses_its_files(spark, tmp_path):
+    logs = {"weather_log": [entry(1, "a", None)], "pollution_log": [entry(1, "b", None)]}
+    files = JOBS["export_keyed_logs"](spark, write_tables(tmp_path, **logs)).inputFiles()
+    texts = [gzip.decompress(Path(file.removeprefix("file://")).read_bytes()) for file in files]
+    assert sorted(list(json.loads(text)) for text in texts) == [["a"], ["b"]]
