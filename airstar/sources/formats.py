@@ -16,6 +16,7 @@ from airstar.sources.filesystem import FileSystem
 Reader = DataFrameReader | DataStreamReader
 
 BATCH_BYTES = 16 * 1024**3
+PARQUET_CODEC = "zstd"
 
 # Higher levels take several times as long for files that are only a little smaller.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
@@ -44,7 +45,7 @@ class Parquet:
         return reader.schema(schema).parquet(path)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=PARQUET_CODEC)
 
 
 class Csv:

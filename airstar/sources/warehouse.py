@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airstar.sources.filesystem import FileSystem
+from airstar.sources.formats import PARQUET_CODEC
 
 
 class Warehouse(Protocol):
@@ -46,7 +47,8 @@ class CatalogWarehouse:
         if not self.spark.catalog.tableExists(self._qualified(table)):
             folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}"
             FileSystem(self.spark, folder).make_folder(folder)
-            self.spark.catalog.createTable(self._qualified(table), folder, schema=schema)
+            options = {"parquet.compression": PARQUET_CODEC}
+            self.spark.catalog.createTable(self._qualified(table), folder, schema=schema, **options)
             return
         columns = self.read(table).columns
         if len(columns) < len(schema) and columns == schema.names[: len(columns)]:

@@ -3,6 +3,7 @@
 import gzip
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from airstar import cli
@@ -14,7 +15,7 @@ from airstar.plans.transform import list_star
 from airstar.schemas import POLLUTANTS_FACT, STAR_TABLES, WEATHER_FACT
 from airstar.sources.inputs import Inputs
 from airstar.sources.warehouse import CatalogWarehouse
-from airstar.streaming.refresh import incremental_hourly_run
+from airstar.streaming.refresh import IncrementalLake, incremental_hourly_run
 from tests.compare import assert_same_rows, files_in, run_spec
 from tests.fake_service import ACCESS_KEY, fake_service
 from tests.rows import HOUR, START, observation, reading
@@ -136,3 +137,12 @@ def assert_stages_gzip_csv(spark, lake, tmp_path):
 
 def test_a_lake_stages_compressed_csv(spark, odd_dir, tmp_path):
     assert_stages_gzip_csv(spark, Lake(spark, str(tmp_path), Inputs(spark, odd_dir)), tmp_path)
+
+
+def test_an_incremental_lake_compresses_what_it_stages_stores_and_loads(spark, odd_dir, tmp_path):
+    lake = IncrementalLake(spark, str(tmp_path))
+    lake.store[POLLUTANTS_FACT].append(Inputs(spark, odd_dir).stored(POLLUTANTS_FACT))
+    assert_stages_gzip_csv(spark, lake, tmp_path)
+    lake.load(CatalogWarehouse.new_in(spark, str(tmp_path)))
+    files = [pq.read_metadata(path) for path in tmp_path.glob("**/pollutants_fact/**/part-*.parquet")]
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD", "ZSTD"]
